@@ -279,3 +279,146 @@ def validate_order_lines(spark, source_dir) -> DataFrame:
     tagged = derive.validate_order_lines(s.marketplace_order_items, s.marketplace_orders,
                                          s.channel_listings)
     return tagged.select("item_id", "order_id", "channel", "updated_at", "reject_reason")
+
+
+# Catalogue and customer upkeep --------------------------------------------------
+
+CATALOG_CUTOFF = "2025-01-01T00:00:00+00:00"
+
+
+def _catalog_standins(spark, source_dir, cutoff=CATALOG_CUTOFF):
+    """The upload is the whole catalogue; the stored catalogue is what existed before ``cutoff``."""
+    from omniwh.functions import utc_timestamp
+
+    catalog = Extracts(spark, source_dir).catalog_master
+    existing = catalog.where(F.col("created_at") < F.lit(utc_timestamp(cutoff)))
+    return catalog, existing
+
+
+def catalog_upload_diff(spark, source_dir, cutoff=CATALOG_CUTOFF) -> DataFrame:
+    from omniwh.plans import upkeep
+    upload, existing = _catalog_standins(spark, source_dir, cutoff)
+    return upkeep.catalog_upload_diff(upload, existing)
+
+
+def catalog_insert_new(spark, source_dir, cutoff=CATALOG_CUTOFF, now=DEFAULT_NOW) -> DataFrame:
+    from omniwh.plans import dimensions, upkeep
+    upload, existing = _catalog_standins(spark, source_dir, cutoff)
+    return upkeep.catalog_insert_new(upload, dimensions.dim_product(existing, now), now)
+
+
+def match_customers(spark, source_dir) -> DataFrame:
+    from omniwh.plans import upkeep
+    cand, existing = upkeep.customer_candidates(Extracts(spark, source_dir).shopper_accounts)
+    return upkeep.match_customers(cand, existing)
+
+
+def register_customers(spark, source_dir, now=DEFAULT_NOW) -> DataFrame:
+    from omniwh.plans import upkeep
+    cand, existing = upkeep.customer_candidates(Extracts(spark, source_dir).shopper_accounts)
+    return upkeep.register_customers(cand, existing, now)
+
+
+def match_products(spark, source_dir) -> DataFrame:
+    from omniwh.plans import upkeep
+    cand, existing = upkeep.product_candidates(Extracts(spark, source_dir).channel_listings)
+    return upkeep.match_products(cand, existing)
+
+
+def register_products(spark, source_dir, now=DEFAULT_NOW) -> DataFrame:
+    from omniwh.plans import upkeep
+    cand, existing = upkeep.product_candidates(Extracts(spark, source_dir).channel_listings)
+    return upkeep.register_products(cand, existing, now)
+
+
+def patch_products(spark, source_dir, now=DEFAULT_NOW) -> DataFrame:
+    from omniwh.plans import upkeep
+    listings = Extracts(spark, source_dir).channel_listings
+    products, patches = upkeep.product_versions_as_patches(
+        listings.where(F.col("channel") == "pos"))
+    return upkeep.apply_patches(products, patches, "product_id", upkeep.PATCH_FIELDS, now)
+
+
+def publish_channel_listings(spark, source_dir) -> DataFrame:
+    from omniwh.plans import upkeep
+    wh = Warehouse(spark, source_dir)
+    return upkeep.publish_channel_listings(wh.src.catalog_master, wh.bridge,
+                                           wh.src.channel_listings)
+
+
+# Point of sale -------------------------------------------------------------------
+
+def _checkout(spark, source_dir):
+    from omniwh.plans.pos import Checkout
+    s = Extracts(spark, source_dir)
+    return Checkout(s.pos_cart_events, s.channel_listings, s.pos_receipts, s.pos_receipt_lines,
+                    s.pos_stock_moves)
+
+
+def parse_carts(spark, source_dir) -> DataFrame:
+    from omniwh.plans import pos
+    return pos.cart_lines(pos.parse_cart_events(Extracts(spark, source_dir).pos_cart_events))
+
+
+def cart_headers(spark, source_dir) -> DataFrame:
+    from omniwh.plans import pos
+    return pos.cart_headers(pos.parse_cart_events(Extracts(spark, source_dir).pos_cart_events))
+
+
+def validate_carts(spark, source_dir) -> DataFrame:
+    from omniwh.plans import pos
+    return pos.validate_carts(pos.parse_cart_events(Extracts(spark, source_dir).pos_cart_events))
+
+
+def consolidate_cart(spark, source_dir) -> DataFrame:
+    from omniwh.plans import pos
+    parsed = pos.parse_cart_events(Extracts(spark, source_dir).pos_cart_events)
+    return pos.consolidate_cart(pos.cart_lines(pos.accepted_carts(parsed)))
+
+
+def checkout_receipts(spark, source_dir) -> DataFrame:
+    return _checkout(spark, source_dir).receipts
+
+
+def checkout_lines(spark, source_dir) -> DataFrame:
+    return _checkout(spark, source_dir).receipt_lines
+
+
+def checkout_movements(spark, source_dir) -> DataFrame:
+    return _checkout(spark, source_dir).movements
+
+
+def checkout_payments(spark, source_dir) -> DataFrame:
+    return _checkout(spark, source_dir).payments
+
+
+def search_receipts(spark, source_dir, start="2025-03-01T00:00:00Z", end="2025-03-08T00:00:00Z",
+                    store_id="POS001", q="0001", limit=50, offset=0) -> DataFrame:
+    from omniwh.plans import pos
+    s = Extracts(spark, source_dir)
+    return pos.search_receipts(s.pos_receipts, s.pos_stores, start, end, store_id, q, limit,
+                               offset)
+
+
+def receipt_detail(spark, source_dir, receipt_ids: DataFrame | None = None,
+                   store_id="POS001", day="2025-03-01") -> DataFrame:
+    """Lines of ``receipt_ids``; by default every receipt of one store on one UTC day."""
+    from omniwh.functions import day_range
+    from omniwh.plans import pos
+    s = Extracts(spark, source_dir)
+    if receipt_ids is None:
+        receipt_ids = s.pos_receipts.where((F.col("store_id") == store_id)
+                                           & day_range("sold_at", day, day)).select("receipt_id")
+    return pos.receipt_detail(s.pos_receipt_lines, receipt_ids,
+                              pos.current_pos_products(s.channel_listings))
+
+
+def search_products(spark, source_dir, q="sneak", limit=50) -> DataFrame:
+    from omniwh.plans import pos
+    products = pos.current_pos_products(Extracts(spark, source_dir).channel_listings)
+    return pos.search_products(products, q, limit)
+
+
+def entity_directory(spark, source_dir, q="an") -> DataFrame:
+    from omniwh.plans import pos
+    return pos.entity_directory(Extracts(spark, source_dir).shopper_accounts, q)
