@@ -74,85 +74,123 @@ def known_customers(accounts: DataFrame) -> DataFrame:
                     .distinct().withColumn("_known", F.lit(True)))
 
 
-def fact_orders_marketplace(orders: DataFrame, accounts: DataFrame) -> DataFrame:
-    """One current row per marketplace order.
-
-    Versions rank by updated_at then ingested_at. order_ts and channel come from
-    the first version; the customer is the buyer of the last version whose buyer
-    is a known account of that channel.
-    """
-    known = known_customers(accounts)
-    v = orders.join(known, (F.col("channel") == F.col("_kc")) & (F.col("buyer_id") == F.col("_kid")),
-                    "left")
-    order = version_order("updated_at", "ingested_at")
-    current = F.struct("status", "currency", "total_amount", "shipping_fee", "tax_total",
-                       "voucher_amount")
-    g = v.groupBy("order_id").agg(
-        F.max_by(current, order).alias("cur"),
-        F.min_by(F.struct("created_at", "channel"), order).alias("first"),
-        F.max_by("buyer_id", F.when(F.col("_known"), order)).alias("customer_id"),
-    )
-    gross = F.coalesce(F.col("cur.total_amount"), F.lit(0).cast(MONEY))
-    return g.select(
-        "order_id",
-        F.col("first.channel").alias("channel"),
-        "customer_id",
+def marketplace_order_versions(orders: DataFrame) -> DataFrame:
+    """Marketplace order rows in the common version shape; versions rank by (updated_at, ingested_at)."""
+    zero = F.lit(0).cast(MONEY)
+    gross = F.coalesce(F.col("total_amount"), zero)
+    return orders.select(
+        "order_id", "channel",
+        F.struct(F.col("updated_at").alias("o1"), F.col("ingested_at").alias("o2")).alias("ord"),
+        F.col("created_at").alias("created_ts"),
+        F.col("buyer_id").alias("customer_id"),
         F.lit(None).cast("string").alias("store_id"),
-        F.col("first.created_at").alias("order_ts"),
-        F.col("cur.status").alias("status"),
-        F.col("cur.currency").alias("currency"),
-        gross.alias("order_total_gross"),
-        (gross - F.coalesce(F.col("cur.voucher_amount"), F.lit(0).cast(MONEY))).cast(MONEY)
-        .alias("order_total_net"),
-        F.col("cur.shipping_fee").alias("shipping_fee"),
-        F.col("cur.tax_total").alias("tax_total"),
-        F.col("cur.voucher_amount").alias("voucher_amount"),
-    )
+        "status", "currency",
+        gross.alias("gross"),
+        (gross - F.coalesce(F.col("voucher_amount"), zero)).cast(MONEY).alias("net"),
+        "shipping_fee", "tax_total", "voucher_amount")
 
 
-def fact_orders_pos(receipts: DataFrame, accounts: DataFrame, stores: DataFrame) -> DataFrame:
-    """One current row per till receipt; versions rank by ingested_at.
+def receipt_versions(receipts: DataFrame) -> DataFrame:
+    """Till receipt rows in the common version shape; versions rank by ingested_at.
 
     Gross is the grand total; net is subtotal minus discounts (tax and shipping
     excluded, so it can be negative); the voucher is the discount total.
     """
-    known = known_customers(accounts).where(F.col("_kc") == "pos")
+    zero = F.lit(0).cast(MONEY)
+    return receipts.select(
+        F.col("receipt_id").alias("order_id"), F.lit("pos").alias("channel"),
+        F.struct(F.col("ingested_at").alias("o1"), F.col("ingested_at").alias("o2")).alias("ord"),
+        F.col("sold_at").alias("created_ts"),
+        "customer_id", "store_id", "status", "currency",
+        F.coalesce(F.col("grand_total"), zero).alias("gross"),
+        (F.coalesce(F.col("subtotal"), zero) - F.coalesce(F.col("discount_total"), zero))
+        .cast(MONEY).alias("net"),
+        "shipping_fee", "tax_total", F.col("discount_total").alias("voucher_amount"))
+
+
+def resolve_versions(versions: DataFrame, accounts: DataFrame, stores: DataFrame) -> DataFrame:
+    """Mark whether each version's customer and store ids are known.
+
+    A customer is known when the id is an account of the same channel; a store
+    when it is on the store list. Works on batch and streaming versions alike
+    (a stream-static left join).
+    """
+    known = known_customers(accounts)
     store_ids = stores.select(F.col("store_id").alias("_sid")).distinct() \
         .withColumn("_store_known", F.lit(True))
-    v = (receipts.join(known, F.col("customer_id") == F.col("_kid"), "left")
-                 .join(store_ids, F.col("store_id") == F.col("_sid"), "left"))
-    order = version_order("ingested_at")
-    current = F.struct("status", "currency", "subtotal", "discount_total", "tax_total",
-                       "shipping_fee", "grand_total")
-    g = v.groupBy(F.col("receipt_id").alias("order_id")).agg(
-        F.max_by(current, order).alias("cur"),
-        F.min_by("sold_at", order).alias("order_ts"),
-        F.max_by("customer_id", F.when(F.col("_known"), order)).alias("customer_id"),
-        F.max_by("store_id", F.when(F.col("_store_known"), order)).alias("store_id"),
-    )
-    zero = F.lit(0).cast(MONEY)
-    return g.select(
+    return (versions
+            .join(known, (F.col("channel") == F.col("_kc"))
+                  & (F.col("customer_id") == F.col("_kid")), "left")
+            .join(store_ids, F.col("store_id") == F.col("_sid"), "left")
+            .select(*versions.columns,
+                    F.coalesce(F.col("_known"), F.lit(False)).alias("customer_known"),
+                    F.coalesce(F.col("_store_known"), F.lit(False)).alias("store_known")))
+
+
+def version_state(resolved: DataFrame) -> DataFrame:
+    """Fold an order's versions into mergeable parts, each a struct led by its version rank.
+
+    cur is the greatest version, first the least; cust and store are the
+    greatest versions with a known id. Every part is a plain max or min, so the
+    fold runs as a partial aggregate, in batch or as streaming state, and two
+    folds merge with greatest/least.
+    """
+    return resolved.groupBy("order_id").agg(
+        F.max(F.struct("ord", "status", "currency", "gross", "net", "shipping_fee",
+                       "tax_total", "voucher_amount")).alias("cur"),
+        F.min(F.struct("ord", "created_ts", "channel")).alias("first"),
+        F.max(F.when(F.col("customer_known"), F.struct("ord", "customer_id"))).alias("cust"),
+        F.max(F.when(F.col("store_known"), F.struct("ord", "store_id"))).alias("store"))
+
+
+def merge_version_states(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Combine two folds of the same orders, as if all versions had been folded at once."""
+    o = old.select("order_id", *[F.col(c).alias(f"_o_{c}") for c in ("cur", "first", "cust", "store")])
+    j = o.join(new, "order_id", "full_outer")
+    return j.select("order_id",
+                    F.greatest("_o_cur", "cur").alias("cur"),
+                    F.least("_o_first", "first").alias("first"),
+                    F.greatest("_o_cust", "cust").alias("cust"),
+                    F.greatest("_o_store", "store").alias("store"))
+
+
+FACT_ORDER_COLUMNS = ["order_id", "channel", "customer_id", "store_id", "order_ts", "status",
+                      "currency", "order_total_gross", "order_total_net", "shipping_fee",
+                      "tax_total", "voucher_amount"]
+
+
+def fact_orders_from_state(state: DataFrame) -> DataFrame:
+    """The order fact row of each folded order."""
+    return state.select(
         "order_id",
-        F.lit("pos").alias("channel"),
-        "customer_id",
-        "store_id",
-        "order_ts",
+        F.col("first.channel").alias("channel"),
+        F.col("cust.customer_id").alias("customer_id"),
+        F.col("store.store_id").alias("store_id"),
+        F.col("first.created_ts").alias("order_ts"),
         F.col("cur.status").alias("status"),
         F.col("cur.currency").alias("currency"),
-        F.coalesce(F.col("cur.grand_total"), zero).alias("order_total_gross"),
-        (F.coalesce(F.col("cur.subtotal"), zero) - F.coalesce(F.col("cur.discount_total"), zero))
-        .cast(MONEY).alias("order_total_net"),
+        F.col("cur.gross").alias("order_total_gross"),
+        F.col("cur.net").alias("order_total_net"),
         F.col("cur.shipping_fee").alias("shipping_fee"),
         F.col("cur.tax_total").alias("tax_total"),
-        F.col("cur.discount_total").alias("voucher_amount"),
-    )
+        F.col("cur.voucher_amount").alias("voucher_amount"))
+
+
+def order_versions(orders: DataFrame, receipts: DataFrame) -> DataFrame:
+    """All marketplace order and till receipt versions in one shape."""
+    return marketplace_order_versions(orders).unionByName(receipt_versions(receipts))
 
 
 def fact_orders(orders: DataFrame, receipts: DataFrame, accounts: DataFrame,
                 stores: DataFrame) -> DataFrame:
-    """The order fact over marketplace orders and till receipts."""
-    return fact_orders_marketplace(orders, accounts).unionByName(
-        fact_orders_pos(receipts, accounts, stores))
+    """One current row per marketplace order and till receipt.
+
+    status, currency and amounts come from the latest version; order_ts and
+    channel from the first; the customer (store) is the id of the latest
+    version whose id is known. Exact repeats of a version change nothing.
+    """
+    resolved = resolve_versions(order_versions(orders, receipts), accounts, stores)
+    return fact_orders_from_state(version_state(resolved))
 
 
 def resolve_customer_keys(orders: DataFrame, receipts: DataFrame, accounts: DataFrame) -> DataFrame:
