@@ -422,3 +422,38 @@ def search_products(spark, source_dir, q="sneak", limit=50) -> DataFrame:
 def entity_directory(spark, source_dir, q="an") -> DataFrame:
     from omniwh.plans import pos
     return pos.entity_directory(Extracts(spark, source_dir).shopper_accounts, q)
+
+
+# Loads, exports and ad-hoc access ------------------------------------------------
+
+def load_warehouse(spark, source_dir, warehouse_dir: str | None = None,
+                   now=DEFAULT_NOW) -> DataFrame:
+    """Load the whole warehouse; with no folder given, a new one under the checkpoint folder."""
+    from omniwh.plans.load import load_warehouse as load
+    from omniwh.session import scratch_dir
+    return load(spark, source_dir, warehouse_dir or scratch_dir(spark, "warehouse"), now)
+
+
+def export_channel_extracts(spark, source_dir, out_dir: str | None = None) -> DataFrame:
+    from omniwh.session import scratch_dir
+    from omniwh.sources import csv_files
+    s = Extracts(spark, source_dir)
+    tables = {name: getattr(s, name) for name in csv_files.EXPORT_TABLES}
+    return csv_files.export_channel_extracts(tables, out_dir or scratch_dir(spark, "extracts"))
+
+
+def warehouse_sql(spark, source_dir, sql: str | None = None, args=None) -> DataFrame:
+    """Caller SQL over the warehouse tables; by default orders and revenue by channel and status."""
+    import datetime as dt
+
+    from omniwh.plans import adhoc
+    wh = Warehouse(spark, source_dir)
+    tables = {"fact_orders": wh.fact_orders, "fact_order_items": wh.fact_order_items,
+              "fact_refunds": wh.fact_refunds, "dim_product": wh.dim_product,
+              "dim_customer": wh.dim_customer, "dim_store": wh.dim_store,
+              "dim_channel": wh.dim_channel, "bridge_products": wh.bridge}
+    if sql is None:
+        sql = adhoc.ORDERS_BY_STATUS_SQL
+        args = args or {"start": dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc),
+                        "end": dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)}
+    return adhoc.warehouse_sql(spark, tables, sql, args)
