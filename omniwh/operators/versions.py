@@ -1,8 +1,11 @@
 """Pick one version per key without a window.
 
-A grouped ``max_by`` runs as a partial aggregate before the shuffle, so a key
-with a huge number of versions is combined map-side instead of being sorted in
-one task, as a ``row_number`` window would do.
+A grouped ``max`` over a struct led by the version order runs as a partial
+aggregate before the shuffle, so a key with a huge number of versions is
+combined map-side instead of being sorted in one task, as a ``row_number``
+window would do. Versions that tie on the order are decided by the remaining
+fields in column order (a non-null value beats null), so the pick is
+deterministic.
 """
 
 from __future__ import annotations
@@ -29,15 +32,14 @@ def pick_version(df: DataFrame, keys: Sequence[str], order: Column,
                  latest: bool = True, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the row with the greatest (or least) ``order``.
 
-    ``order`` must never be null (build it with :func:`version_order`). Ties
-    between rows with equal order are broken arbitrarily.
+    ``order`` must never be null (build it with :func:`version_order`).
     """
     keep = [c for c in (columns or df.columns) if c not in keys]
-    payload = F.struct(*[F.col(c) for c in keep])
-    pick = F.max_by if latest else F.min_by
+    ranked = F.struct(order.alias("_o"), F.struct(*[F.col(c) for c in keep]).alias("_p"))
+    pick = F.max if latest else F.min
     return (df.groupBy(*keys)
-              .agg(pick(payload, order).alias("_v"))
-              .select(*keys, *[F.col("_v")[c].alias(c) for c in keep]))
+              .agg(pick(ranked).alias("_v"))
+              .select(*keys, *[F.col("_v._p")[c].alias(c) for c in keep]))
 
 
 def latest(df: DataFrame, keys: Sequence[str], *order_cols: str | Column,

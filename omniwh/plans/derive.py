@@ -66,8 +66,7 @@ def receipt_totals_from_lines(receipt_lines: DataFrame, receipts: DataFrame) ->
         F.sum(_z("unit_price") * _z("qty")).alias("subtotal"),
         F.sum(_z("line_discount")).alias("discount_total"),
         F.sum(_z("line_tax")).alias("tax_total"))
-    ship = current_receipts(receipts.select("receipt_id", "shipping_fee", "ingested_at")) \
-        .select("receipt_id", "shipping_fee")
+    ship = current_receipts(receipts).select("receipt_id", "shipping_fee")
     return sums.join(ship, "receipt_id", "left").select(
         "receipt_id",
         F.col("subtotal").cast(TOTAL).alias("subtotal"),
@@ -79,7 +78,7 @@ def receipt_totals_from_lines(receipt_lines: DataFrame, receipts: DataFrame) ->
 
 def refundable_amounts(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Refundable amount of each line of a cancelled or refunded order."""
-    status = current_orders(orders.select("order_id", "status", "updated_at", "ingested_at"))
+    status = current_orders(orders)
     closed = status.where(F.col("status").isin("CANCELLED", "REFUNDED")).select("order_id")
     lines = current_order_items(items).join(closed, "order_id", "left_semi")
     amount = _z("price") * _z("qty") - _z("discount") + _z("shipping_fee") + _z("tax")
@@ -97,8 +96,7 @@ def customers_without_orders(accounts: DataFrame, orders: DataFrame,
 
 def order_total_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders whose current stated total differs from the total rebuilt from their lines."""
-    stated = current_orders(orders.select("order_id", "channel", "total_amount", "updated_at",
-                                          "ingested_at")).where(F.col("total_amount").isNotNull())
+    stated = current_orders(orders).where(F.col("total_amount").isNotNull())
     rebuilt = order_totals_from_items(items)
     return (stated.join(rebuilt, "order_id")
             .where(F.col("total_amount") != F.col("total"))
@@ -110,8 +108,7 @@ def order_total_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame
 
 def receipt_total_reconciliation(receipts: DataFrame, receipt_lines: DataFrame) -> DataFrame:
     """Receipts whose last stated subtotal differs from the sum of their lines."""
-    stated = current_receipts(receipts.select("receipt_id", "subtotal", "ingested_at")) \
-        .where(F.col("subtotal").isNotNull())
+    stated = current_receipts(receipts).where(F.col("subtotal").isNotNull())
     rebuilt = receipt_totals_from_lines(receipt_lines, receipts).select(
         "receipt_id", F.col("subtotal").alias("line_subtotal"))
     return (stated.join(rebuilt, "receipt_id")

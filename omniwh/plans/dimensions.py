@@ -138,9 +138,10 @@ def dim_customer(accounts: DataFrame) -> DataFrame:
     region is that of the latest export carrying a non-null region (empty or
     padded text is a value); first_seen_at is the earliest created_at.
     """
-    region_order = F.when(F.col("region").isNotNull(), version_order("exported_at"))
+    last_region = F.max(F.when(F.col("region").isNotNull(),
+                               F.struct(version_order("exported_at"), F.col("region"))))
     return accounts.groupBy("channel", "customer_id").agg(
-        F.max_by("region", region_order).alias("region"),
+        last_region["region"].alias("region"),
         F.min("created_at").alias("first_seen_at"),
     )
 

@@ -19,7 +19,7 @@ def current_listings(listings: DataFrame) -> DataFrame:
 
 def latest_listing_cost(listings: DataFrame) -> DataFrame:
     """Unit cost of every listing from its newest version; a null cost is 0."""
-    cur = current_listings(listings.select("channel", "product_id", "cost", "updated_at"))
+    cur = current_listings(listings)
     return cur.select("channel", "product_id",
                       F.coalesce(F.col("cost"), F.lit(0).cast(MONEY)).alias("unit_cost"))
 
@@ -252,7 +252,7 @@ def fact_order_items(lines: DataFrame, fact_orders_df: DataFrame, bridge: DataFr
         revenue.alias("revenue_net"), cost.alias("cost"),
         (revenue - cost).cast(MONEY).alias("margin"))
     g = kept.groupBy("order_id", "master_product_code").agg(
-        F.max_by(row, F.col("line_ref")).alias("r"))
+        F.max(F.struct(F.col("line_ref"), row.alias("row")))["row"].alias("r"))
     return g.select("order_id", "master_product_code",
                     *[F.col(f"r.{c}").alias(c) for c in
                       ["channel", "qty", "price", "discount", "revenue_net", "cost", "margin"]])
@@ -267,8 +267,7 @@ def fact_refunds(refunds: DataFrame, items: DataFrame, bridge: DataFrame,
     earliest row.
     """
     distinct_refunds = refunds.distinct()
-    line = current_order_items(items.select("item_id", "channel", "product_id", "updated_at")) \
-        .select(F.col("item_id").alias("_line_item"), F.col("channel").alias("_line_channel"),
+    line = current_order_items(items).select(F.col("item_id").alias("_line_item"), F.col("channel").alias("_line_channel"),
                 "product_id")
     listing = bridge.select(F.col("channel").alias("_line_channel"), "product_id",
                             "master_product_code")
@@ -279,10 +278,12 @@ def fact_refunds(refunds: DataFrame, items: DataFrame, bridge: DataFrame,
                 .join(listing, ["_line_channel", "product_id"])
                 .join(orders, "order_id", "left_semi"))
     per_refund = distinct_refunds.groupBy(F.col("refund_id").alias("_rid")).agg(
-        F.max_by(F.struct("amount", "reason", "processed_at"),
-                 version_order("processed_at")).alias("last"))
+        F.max(F.struct(version_order("processed_at").alias("o"),
+                       F.struct("amount", "reason", "processed_at").alias("v")))["v"]
+        .alias("last"))
     per_pair = attached.groupBy("refund_id", "master_product_code").agg(
-        F.min_by(F.struct("channel", "order_id"), version_order("processed_at")).alias("first"))
+        F.min(F.struct(F.col("processed_at").isNull().alias("n"), F.col("processed_at").alias("t"),
+                       F.struct("channel", "order_id").alias("v")))["v"].alias("first"))
     return per_pair.join(per_refund, F.col("refund_id") == F.col("_rid")).select(
         "refund_id", "master_product_code",
         F.col("first.channel").alias("channel"),
