@@ -7,6 +7,8 @@ payload) nulls that value instead of the whole cart.
 
 from __future__ import annotations
 
+import decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -25,6 +27,12 @@ CART_JSON = StructType(
       "order_discount", "shipping_fee", "payment_method", "payment_ref", "cashier_code")]
     + [StructField("items", ArrayType(_ITEM))])
 
+
+def _percent() -> Column:
+    """An exact 0.01, so tax arithmetic stays in decimals at full scale."""
+    return F.lit(decimal.Decimal("0.01"))
+
+
 # Payment method (upper-cased) -> payment reference prefix.
 PAYMENT_PREFIXES = {"TOUCH N GO": "TNGO", "CASH": "CASH", "GRAB PAY": "GRAB",
                     "CREDIT CARD": "CRDC", "DEBIT CARD": "DBTC"}
@@ -133,7 +141,7 @@ def price_carts(headers: DataFrame, lines: DataFrame) -> DataFrame:
     sub = F.coalesce(F.col("subtotal"), zero)
     disc = F.coalesce(F.col("line_discounts"), zero)
     base = F.greatest(F.greatest(sub - disc, zero) - F.col("order_discount"), zero)
-    tax = F.round(base * F.col("tax_rate") / 100, 2)
+    tax = F.round(base * F.col("tax_rate") * _percent(), 2)
     return headers.join(sums, "cart_id", "left").select(
         "cart_id", "store_id", "terminal_id", "cashier_id", "customer_id", "sold_at",
         F.lit("COMPLETED").alias("status"), "currency",
@@ -182,7 +190,8 @@ def checkout_lines(lines: DataFrame, receipts: DataFrame, products: DataFrame,
                  .join(prod, "product_id", "left")
                  .withColumn("line_total", total.cast(MONEY))
                  .withColumn("line_tax",
-                             F.round(F.col("line_total") * F.col("tax_rate") / 100, 2).cast(MONEY)))
+                             F.round(F.col("line_total") * F.col("tax_rate") * _percent(), 2)
+                             .cast(MONEY)))
     numbered = number_rows(rows, ["cart_id", "line_no"], "_n", first_number)
     return numbered.withColumn("line_id", series_id("LINE", 8, F.col("_n"))).select(*LINE_COLUMNS)
 

@@ -422,3 +422,429 @@ GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 1"""
 AVG_ORDER_LAST_MONTH_SQL = f"""WITH {FACT_ORDERS_CTE}
 SELECT CAST(round(sum(order_total_gross) / NULLIF(count(*), 0), 2) AS DECIMAL(18,2)) AS avg_order
 FROM fact_orders WHERE {_range('2025-10-01', '2025-10-31')}"""
+
+
+# Derivations and checks ----------------------------------------------------------
+
+def _desc(*cols: str) -> str:
+    return ", ".join(f"{c} DESC NULLS LAST" for c in cols)
+
+
+ITEMS_CTE = f"""
+m_items AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY item_id
+            ORDER BY updated_at DESC, {_desc('channel', 'order_id', 'product_id', 'product_name',
+                                             'category', 'sku', 'qty', 'price', 'discount',
+                                             'shipping_fee', 'tax')}) AS rn
+            FROM marketplace_order_items) WHERE rn = 1)"""
+
+CURRENT_ORDER_CTE = f"""
+cur_order AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id
+              ORDER BY updated_at DESC, ingested_at DESC,
+              {_desc('channel', 'buyer_id', 'created_at', 'status', 'currency', 'total_amount',
+                     'shipping_fee', 'tax_total', 'voucher_amount', 'campaign_id',
+                     'influencer_id', 'market_region')}) AS rn
+              FROM marketplace_orders) WHERE rn = 1)"""
+
+CURRENT_RECEIPT_CTE = f"""
+cur_receipt AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY receipt_id
+                ORDER BY ingested_at DESC,
+                {_desc('store_id', 'terminal_id', 'cashier_id', 'sold_at', 'status',
+                       'customer_id', 'currency', 'subtotal', 'discount_total', 'tax_total',
+                       'shipping_fee', 'grand_total')}) AS rn
+                FROM pos_receipts) WHERE rn = 1)"""
+
+SOURCE_LINE_TAX_SQL = f"""WITH {ITEMS_CTE}
+SELECT item_id AS line_ref, channel, CAST(round(price * qty * 0.06, 2) AS DECIMAL(18,2)) AS tax,
+       CAST(NULL AS DECIMAL(18,2)) AS line_total
+FROM m_items
+UNION ALL
+SELECT line_id, 'pos', CAST(round(unit_price * qty * 0.06, 2) AS DECIMAL(18,2)),
+       CAST(unit_price * qty + round(unit_price * qty * 0.06, 2) AS DECIMAL(18,2))
+FROM (SELECT DISTINCT * FROM pos_receipt_lines)"""
+
+ORDER_TOTALS_CTE = f"""
+{ITEMS_CTE},
+order_totals AS (
+  SELECT order_id,
+    CAST(sum(COALESCE(price, 0) * COALESCE(qty, 0) - COALESCE(discount, 0)
+             + COALESCE(shipping_fee, 0) + COALESCE(tax, 0)) AS DECIMAL(28,2)) AS total,
+    CAST(sum(COALESCE(shipping_fee, 0)) AS DECIMAL(28,2)) AS shipping_total,
+    CAST(sum(COALESCE(tax, 0)) AS DECIMAL(28,2)) AS tax_total,
+    CAST(sum(COALESCE(discount, 0)) AS DECIMAL(28,2)) AS voucher
+  FROM m_items GROUP BY order_id)"""
+
+ORDER_TOTALS_FROM_ITEMS_SQL = f"WITH {ORDER_TOTALS_CTE}\nSELECT * FROM order_totals"
+
+RECEIPT_TOTALS_CTE = f"""
+{CURRENT_RECEIPT_CTE},
+receipt_totals AS (
+  SELECT l.receipt_id,
+    CAST(sum(COALESCE(unit_price, 0) * COALESCE(qty, 0)) AS DECIMAL(28,2)) AS subtotal,
+    CAST(sum(COALESCE(line_discount, 0)) AS DECIMAL(28,2)) AS discount_total,
+    CAST(sum(COALESCE(line_tax, 0)) AS DECIMAL(28,2)) AS tax_total,
+    CAST(sum(COALESCE(unit_price, 0) * COALESCE(qty, 0)) - sum(COALESCE(line_discount, 0))
+         + sum(COALESCE(line_tax, 0)) + COALESCE(any_value(r.shipping_fee), 0) AS DECIMAL(28,2))
+      AS grand_total
+  FROM (SELECT DISTINCT * FROM pos_receipt_lines) l
+  LEFT JOIN cur_receipt r ON r.receipt_id = l.receipt_id
+  GROUP BY l.receipt_id)"""
+
+RECEIPT_TOTALS_FROM_LINES_SQL = f"WITH {RECEIPT_TOTALS_CTE}\nSELECT * FROM receipt_totals"
+
+REFUNDABLE_AMOUNTS_SQL = f"""WITH {ITEMS_CTE}, {CURRENT_ORDER_CTE}
+SELECT i.item_id, i.order_id, i.channel,
+       CAST(COALESCE(i.price, 0) * COALESCE(i.qty, 0) - COALESCE(i.discount, 0)
+            + COALESCE(i.shipping_fee, 0) + COALESCE(i.tax, 0) AS DECIMAL(28,2)) AS amount
+FROM m_items i
+WHERE i.order_id IN (SELECT order_id FROM cur_order WHERE status IN ('CANCELLED', 'REFUNDED'))"""
+
+CUSTOMERS_WITHOUT_ORDERS_SQL = """
+SELECT DISTINCT a.channel, a.customer_id FROM shopper_accounts a
+WHERE NOT EXISTS (SELECT 1 FROM marketplace_orders o
+                  WHERE o.channel = a.channel AND o.buyer_id = a.customer_id)
+  AND NOT (a.channel = 'pos' AND EXISTS (SELECT 1 FROM pos_receipts r
+                                         WHERE r.customer_id = a.customer_id))"""
+
+ORDER_TOTAL_RECONCILIATION_SQL = f"""WITH {ORDER_TOTALS_CTE}, {CURRENT_ORDER_CTE}
+SELECT o.order_id, o.channel, o.total_amount AS stated_total, t.total AS line_total,
+       CAST(o.total_amount - t.total AS DECIMAL(28,2)) AS difference
+FROM cur_order o JOIN order_totals t USING (order_id)
+WHERE o.total_amount IS NOT NULL AND o.total_amount <> t.total"""
+
+RECEIPT_TOTAL_RECONCILIATION_SQL = f"""WITH {RECEIPT_TOTALS_CTE}
+SELECT r.receipt_id, r.subtotal AS stated_subtotal, t.subtotal AS line_subtotal,
+       CAST(r.subtotal - t.subtotal AS DECIMAL(28,2)) AS difference
+FROM cur_receipt r JOIN receipt_totals t USING (receipt_id)
+WHERE r.subtotal IS NOT NULL AND r.subtotal <> t.subtotal"""
+
+VALIDATE_ORDER_LINES_SQL = f"""
+SELECT item_id, order_id, channel, updated_at,
+  CASE WHEN product_id IS NULL OR {_strip('product_id')} = '' THEN 'missing_product'
+       WHEN qty IS NULL OR qty <= 0 THEN 'missing_qty'
+       WHEN price IS NULL OR price < 0 THEN 'missing_price'
+       WHEN NOT EXISTS (SELECT 1 FROM marketplace_orders o WHERE o.order_id = i.order_id
+                        AND o.channel = i.channel) THEN 'unknown_order'
+       WHEN NOT EXISTS (SELECT 1 FROM channel_listings l WHERE l.product_id = i.product_id
+                        AND l.channel = i.channel) THEN 'unknown_listing'
+  END AS reject_reason
+FROM (SELECT DISTINCT * FROM marketplace_order_items) i"""
+
+
+# Catalogue and customer upkeep ------------------------------------------------------
+
+def _fold(col: str) -> str:
+    return f"CASE WHEN {_strip(col)} <> '' THEN lower({_strip(col)}) END"
+
+
+CATALOG_UPLOAD_DIFF_SQL = """
+SELECT u.master_product_code,
+       u.master_product_code IN (SELECT master_product_code FROM catalog_master
+                                 WHERE created_at < TIMESTAMPTZ '2025-01-01 00:00:00+00')
+         AS exists_in_db
+FROM catalog_master u"""
+
+CATALOG_INSERT_NEW_SQL = """
+WITH old AS (SELECT * FROM catalog_master WHERE created_at < TIMESTAMPTZ '2025-01-01 00:00:00+00')
+SELECT master_product_code, name, category, brand,
+       CAST(trunc(starting_inventory) AS DECIMAL(15,3)) AS starting_inventory, created_at,
+       false AS is_new
+FROM old
+UNION ALL
+SELECT master_product_code, name, category, brand,
+       CAST(trunc(starting_inventory) AS DECIMAL(15,3)),
+       TIMESTAMPTZ '2026-01-01 00:00:00+00', true
+FROM catalog_master WHERE master_product_code NOT IN (SELECT master_product_code FROM old)"""
+
+CUSTOMERS_CTE = f"""
+cust AS (SELECT channel, customer_id, name, region, {_fold('name')} AS k
+         FROM (SELECT *, row_number() OVER (PARTITION BY channel, customer_id
+               ORDER BY exported_at DESC, name DESC NULLS LAST, region DESC NULLS LAST) AS rn
+               FROM shopper_accounts) WHERE rn = 1),
+cand AS (SELECT * FROM cust WHERE channel <> 'pos'),
+existing AS (SELECT * FROM cust WHERE channel = 'pos')"""
+
+MATCH_CUSTOMERS_SQL = f"""WITH {CUSTOMERS_CTE}
+SELECT c.channel, c.customer_id,
+       (SELECT min(e.customer_id) FROM existing e WHERE e.k = c.k) AS matched_customer_id
+FROM cand c"""
+
+REGISTER_CUSTOMERS_SQL = f"""WITH {CUSTOMERS_CTE},
+tagged AS (
+  SELECT c.*,
+    CASE WHEN c.k IS NULL THEN 'blank_name'
+         WHEN c.k IN (SELECT k FROM existing WHERE k IS NOT NULL)
+           OR EXISTS (SELECT 1 FROM cand d WHERE d.k = c.k
+                      AND (d.channel < c.channel OR (d.channel = c.channel
+                                                    AND d.customer_id < c.customer_id)))
+           THEN 'duplicate_name' END AS reject_reason
+  FROM cand c),
+top AS (SELECT COALESCE(max(TRY_CAST(regexp_extract(customer_id, '^POSC([0-9]+)$', 1)
+                                     AS HUGEINT)), 0) AS n FROM existing)
+SELECT channel, customer_id, reject_reason,
+  CASE WHEN reject_reason IS NULL THEN printf('POSC%08d', (SELECT n FROM top) + row_number()
+       OVER (PARTITION BY reject_reason IS NULL ORDER BY channel, customer_id)) END
+    AS new_customer_id,
+  CASE WHEN reject_reason IS NULL THEN {_strip('name')} END AS name,
+  CASE WHEN reject_reason IS NULL THEN {_strip('region')} END AS region,
+  CASE WHEN reject_reason IS NULL THEN TIMESTAMPTZ '2026-01-01 00:00:00+00' END AS created_at
+FROM tagged"""
+
+PRODUCTS_CTE = f"""
+{CURRENT_LISTINGS_CTE},
+prod AS (SELECT *, {_fold('sku')} AS ks, {_fold('name')} AS kn FROM cur_listing),
+cand AS (SELECT * FROM prod WHERE channel <> 'pos'),
+existing AS (SELECT * FROM prod WHERE channel = 'pos')"""
+
+MATCH_PRODUCTS_SQL = f"""WITH {PRODUCTS_CTE}
+SELECT c.channel, c.product_id,
+       (SELECT min(e.product_id) FROM existing e WHERE e.ks = c.ks OR e.kn = c.kn)
+         AS matched_product_id
+FROM cand c"""
+
+REGISTER_PRODUCTS_SQL = f"""WITH {PRODUCTS_CTE},
+marked AS (
+  SELECT c.*, NOT (c.ks IS NULL OR c.kn IS NULL OR {_strip('c.category')} IS NULL
+                   OR {_strip('c.category')} = '' OR {_strip('c.brand')} IS NULL
+                   OR {_strip('c.brand')} = '' OR {_strip('c.currency')} IS NULL
+                   OR {_strip('c.currency')} = '' OR c.price IS NULL) AS complete
+  FROM cand c),
+tagged AS (
+  SELECT m.*,
+    CASE WHEN NOT m.complete THEN 'incomplete'
+         WHEN m.ks IN (SELECT ks FROM existing WHERE ks IS NOT NULL)
+           OR m.kn IN (SELECT kn FROM existing WHERE kn IS NOT NULL)
+           OR EXISTS (SELECT 1 FROM marked d WHERE d.complete AND (d.ks = m.ks OR d.kn = m.kn)
+                      AND (d.channel < m.channel OR (d.channel = m.channel
+                                                    AND d.product_id < m.product_id)))
+           THEN 'duplicate' END AS reject_reason
+  FROM marked m),
+top AS (SELECT COALESCE(max(TRY_CAST(regexp_extract(product_id, '^POS-PROD([0-9]+)$', 1)
+                                     AS HUGEINT)), 0) AS n FROM existing)
+SELECT channel, product_id, reject_reason,
+  CASE WHEN reject_reason IS NULL THEN printf('POS-PROD%04d', (SELECT n FROM top) + row_number()
+       OVER (PARTITION BY reject_reason IS NULL ORDER BY channel, product_id)) END
+    AS new_product_id,
+  CASE WHEN reject_reason IS NULL THEN {_strip('sku')} END AS sku,
+  CASE WHEN reject_reason IS NULL THEN {_strip('name')} END AS name,
+  CASE WHEN reject_reason IS NULL THEN CAST(COALESCE(cost, 0) AS DECIMAL(18,2)) END AS cost,
+  CASE WHEN reject_reason IS NULL THEN price END AS price,
+  CASE WHEN reject_reason IS NULL THEN TIMESTAMPTZ '2026-01-01 00:00:00+00' END AS created_at
+FROM tagged"""
+
+PATCH_PRODUCTS_SQL = """
+WITH pos AS (SELECT * FROM channel_listings WHERE channel = 'pos'),
+first AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY product_id
+          ORDER BY updated_at NULLS LAST, channel NULLS FIRST, sku NULLS FIRST, name NULLS FIRST,
+          category NULLS FIRST, brand NULLS FIRST, cost NULLS FIRST, price NULLS FIRST,
+          currency NULLS FIRST) AS rn FROM pos) WHERE rn = 1),
+patches AS (SELECT p.* FROM pos p JOIN first f USING (product_id)
+            WHERE f.updated_at IS NOT NULL AND (p.updated_at IS NULL OR p.updated_at > f.updated_at)),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY product_id
+         ORDER BY updated_at DESC NULLS FIRST, name DESC NULLS LAST, price DESC NULLS LAST,
+         brand DESC NULLS LAST, category DESC NULLS LAST, cost DESC NULLS LAST,
+         currency DESC NULLS LAST) AS rn FROM patches) WHERE rn = 1)
+SELECT f.product_id,
+       CASE WHEN l.product_id IS NULL THEN f.name ELSE l.name END AS name,
+       CASE WHEN l.product_id IS NULL THEN f.price ELSE l.price END AS price,
+       CASE WHEN l.product_id IS NULL THEN f.brand ELSE l.brand END AS brand,
+       CASE WHEN l.product_id IS NULL THEN f.category ELSE l.category END AS category,
+       CASE WHEN l.product_id IS NULL THEN f.cost ELSE l.cost END AS cost,
+       CASE WHEN l.product_id IS NULL THEN f.currency ELSE l.currency END AS currency,
+       CASE WHEN l.product_id IS NULL THEN f.updated_at
+            ELSE TIMESTAMPTZ '2026-01-01 00:00:00+00' END AS updated_at
+FROM first f LEFT JOIN last l USING (product_id)"""
+
+PUBLISH_CHANNEL_LISTINGS_SQL = f"""WITH {BRIDGE_CTE},
+todo AS (SELECT * FROM catalog_master WHERE is_active
+         AND master_product_code NOT IN (SELECT master_product_code FROM bridge
+                                         WHERE channel = 'tiktok')),
+top AS (SELECT COALESCE(max(TRY_CAST(regexp_extract(product_id, '^TIK-PROD([0-9]+)$', 1)
+                                     AS HUGEINT)), 0) AS n
+        FROM channel_listings WHERE channel = 'tiktok')
+SELECT master_product_code,
+       printf('TIK-PROD%04d', (SELECT n FROM top) + row_number() OVER (ORDER BY master_product_code))
+         AS product_id,
+       'TIK-' || master_product_code AS sku, name, category, brand, base_cost AS cost,
+       base_price AS price, 'MYR' AS currency
+FROM todo"""
+
+
+# Point of sale ------------------------------------------------------------------------
+
+CARTS_CTE = f"""
+ev AS (SELECT DISTINCT ON (cart_id) cart_id, sold_at, payload FROM pos_cart_events
+       ORDER BY cart_id),
+valid AS (SELECT cart_id, sold_at, CASE WHEN json_valid(payload) THEN payload END AS vp FROM ev),
+obj AS (SELECT cart_id, sold_at, CASE WHEN json_type(vp) = 'OBJECT' THEN vp END AS payload,
+               COALESCE(json_type(vp) = 'OBJECT', false) AS is_object FROM valid),
+checked AS (
+  SELECT cart_id, sold_at, payload, is_object,
+    CASE WHEN NOT is_object THEN 'malformed'
+         WHEN COALESCE({_strip("json_extract_string(payload, '$.store_id')")}, '') = ''
+           THEN 'missing_store'
+         WHEN COALESCE({_strip("json_extract_string(payload, '$.customer_id')")}, '') = ''
+           THEN 'missing_customer'
+         WHEN COALESCE({_strip("json_extract_string(payload, '$.currency')")}, '') = ''
+           THEN 'missing_currency'
+         WHEN json_type(payload, '$.items') IS DISTINCT FROM 'ARRAY'
+           OR json_array_length(payload, '$.items') = 0 THEN 'empty_items'
+    END AS reject_reason
+  FROM obj),
+item_rows AS (
+  SELECT cart_id, CAST(n AS INTEGER) AS line_no,
+         json_extract(payload, '$.items[' || (n - 1) || ']') AS item
+  FROM (SELECT cart_id, payload, unnest(generate_series(1, CAST(json_array_length(payload, '$.items') AS BIGINT)))
+          AS n
+        FROM obj WHERE is_object AND json_type(payload, '$.items') = 'ARRAY'
+          AND json_array_length(payload, '$.items') > 0)),
+lines AS (
+  SELECT cart_id, line_no, json_extract_string(item, '$.product_id') AS product_id,
+    CASE WHEN regexp_matches({_strip("json_extract_string(item, '$.qty')")}, '^[+-]?[0-9]+$')
+         THEN TRY_CAST({_strip("json_extract_string(item, '$.qty')")} AS INTEGER) END AS qty,
+    TRY_CAST({_strip("json_extract_string(item, '$.unit_price')")} AS DECIMAL(18,2))
+      AS unit_price,
+    COALESCE(TRY_CAST({_strip("json_extract_string(item, '$.line_discount')")}
+                      AS DECIMAL(18,2)), 0) AS line_discount
+  FROM item_rows)"""
+
+PARSE_CARTS_SQL = f"WITH {CARTS_CTE}\nSELECT * FROM lines"
+
+VALIDATE_CARTS_SQL = f"WITH {CARTS_CTE}\nSELECT cart_id, reject_reason FROM checked"
+
+CONSOLIDATE_CART_SQL = f"""WITH {CARTS_CTE},
+ok AS (SELECT * FROM lines WHERE cart_id IN (SELECT cart_id FROM checked
+                                             WHERE reject_reason IS NULL)),
+firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cart_id, product_id
+           ORDER BY line_no) AS rn FROM ok) WHERE rn = 1)
+SELECT f.cart_id, f.product_id, f.line_no AS first_line_no,
+       (SELECT CAST(sum(GREATEST(COALESCE(o.qty, 1), 1)) AS INTEGER) FROM ok o
+        WHERE o.cart_id = f.cart_id AND o.product_id IS NOT DISTINCT FROM f.product_id) AS qty,
+       f.unit_price, GREATEST(f.line_discount, 0) AS line_discount
+FROM firsts f"""
+
+CHECKOUT_CTE = f"""{CARTS_CTE},
+{CURRENT_LISTINGS_CTE},
+good AS (SELECT * FROM checked WHERE reject_reason IS NULL),
+good_lines AS (SELECT * FROM lines WHERE cart_id IN (SELECT cart_id FROM good)),
+hdr AS (
+  SELECT cart_id, sold_at,
+    {_strip("json_extract_string(payload, '$.store_id')")} AS store_id,
+    NULLIF({_strip("json_extract_string(payload, '$.terminal_id')")}, '') AS terminal_id,
+    NULLIF({_strip("json_extract_string(payload, '$.cashier_id')")}, '') AS cashier_id,
+    {_strip("json_extract_string(payload, '$.customer_id')")} AS customer_id,
+    json_extract_string(payload, '$.currency') AS currency,
+    COALESCE(TRY_CAST({_strip("json_extract_string(payload, '$.tax_rate')")}
+                      AS DECIMAL(18,6)), 0) AS tax_rate,
+    COALESCE(TRY_CAST({_strip("json_extract_string(payload, '$.order_discount')")}
+                      AS DECIMAL(18,2)), 0) AS order_discount,
+    COALESCE(TRY_CAST({_strip("json_extract_string(payload, '$.shipping_fee')")}
+                      AS DECIMAL(18,2)), 0) AS shipping_fee,
+    json_extract_string(payload, '$.payment_method') AS payment_method,
+    json_extract_string(payload, '$.payment_ref') AS payment_ref
+  FROM good),
+sums AS (SELECT cart_id, sum(unit_price * COALESCE(qty, 0)) AS subtotal,
+                sum(line_discount * COALESCE(qty, 0)) AS line_discounts
+         FROM good_lines GROUP BY cart_id),
+priced AS (
+  SELECT h.*, COALESCE(s.subtotal, 0) AS sub, COALESCE(s.line_discounts, 0) AS disc,
+    GREATEST(GREATEST(COALESCE(s.subtotal, 0) - COALESCE(s.line_discounts, 0), 0)
+             - h.order_discount, 0) AS base
+  FROM hdr h LEFT JOIN sums s USING (cart_id)),
+rec_top AS (SELECT COALESCE(max(TRY_CAST(regexp_extract(receipt_id, '^REC([0-9]+)$', 1)
+                                         AS HUGEINT)), 0) AS n FROM pos_receipts),
+receipts AS (
+  SELECT cart_id,
+    (SELECT n FROM rec_top) + row_number() OVER (ORDER BY cart_id) AS receipt_number,
+    printf('REC%08d', (SELECT n FROM rec_top) + row_number() OVER (ORDER BY cart_id))
+      AS receipt_id,
+    store_id, terminal_id, cashier_id, customer_id, sold_at, 'COMPLETED' AS status, currency,
+    CAST(sub AS DECIMAL(18,2)) AS subtotal,
+    CAST(disc + order_discount AS DECIMAL(18,2)) AS discount_total,
+    CAST(round(base * tax_rate * 0.01, 2) AS DECIMAL(18,2)) AS tax_total,
+    CAST(shipping_fee AS DECIMAL(18,2)) AS shipping_fee,
+    CAST(base + round(base * tax_rate * 0.01, 2) + shipping_fee AS DECIMAL(18,2)) AS grand_total,
+    payment_method, payment_ref, tax_rate
+  FROM priced),
+line_top AS (SELECT COALESCE(max(TRY_CAST(regexp_extract(line_id, '^LINE([0-9]+)$', 1)
+                                          AS HUGEINT)), 0) AS n FROM pos_receipt_lines),
+rlines AS (
+  SELECT l.cart_id, l.line_no,
+    printf('LINE%08d', (SELECT n FROM line_top) + row_number() OVER (ORDER BY l.cart_id, l.line_no))
+      AS line_id,
+    r.receipt_id, l.product_id, p.name AS product_name, p.category, p.sku, l.qty, l.unit_price,
+    l.line_discount,
+    CAST(GREATEST((l.unit_price - l.line_discount) * COALESCE(l.qty, 0), 0) AS DECIMAL(18,2))
+      AS line_total,
+    CAST(round(CAST(GREATEST((l.unit_price - l.line_discount) * COALESCE(l.qty, 0), 0)
+                    AS DECIMAL(18,2)) * r.tax_rate * 0.01, 2) AS DECIMAL(18,2)) AS line_tax,
+    r.store_id, r.sold_at
+  FROM good_lines l JOIN receipts r USING (cart_id)
+  LEFT JOIN (SELECT * FROM cur_listing WHERE channel = 'pos') p USING (product_id))"""
+
+CHECKOUT_RECEIPTS_SQL = f"""WITH {CHECKOUT_CTE}
+SELECT cart_id, receipt_id, store_id, terminal_id, cashier_id, customer_id, sold_at, status,
+       currency, subtotal, discount_total, tax_total, shipping_fee, grand_total
+FROM receipts"""
+
+CHECKOUT_LINES_SQL = f"""WITH {CHECKOUT_CTE}
+SELECT cart_id, line_no, line_id, receipt_id, product_id, product_name, category, sku, qty,
+       unit_price, line_discount, line_total, line_tax
+FROM rlines"""
+
+CHECKOUT_MOVEMENTS_SQL = f"""WITH {CHECKOUT_CTE},
+imv_top AS (SELECT COALESCE(max(TRY_CAST(regexp_extract(movement_id, '^IMV([0-9]+)$', 1)
+                                         AS HUGEINT)), 0) AS n FROM pos_stock_moves)
+SELECT cart_id, line_no,
+  printf('IMV%06d', (SELECT n FROM imv_top) + row_number() OVER (ORDER BY cart_id, line_no))
+    AS movement_id,
+  product_id, store_id, 'Sale' AS movement_type,
+  CAST(-COALESCE(qty, 0) AS DECIMAL(15,3)) AS qty_delta, receipt_id AS reference_id,
+  sold_at AS moved_at, 'Sold ' || COALESCE(product_id, 'null') || ' via ' || receipt_id AS note
+FROM rlines"""
+
+CHECKOUT_PAYMENTS_SQL = f"""WITH {CHECKOUT_CTE},
+pm AS (SELECT *, CASE WHEN COALESCE({_strip('payment_method')}, '') = '' THEN 'CASH'
+                      ELSE {_strip('payment_method')} END AS method FROM receipts)
+SELECT cart_id, printf('PAY%08d', row_number() OVER (ORDER BY cart_id)) AS payment_id,
+  receipt_id, method, grand_total AS amount,
+  CASE WHEN COALESCE({_strip('payment_ref')}, '') <> '' THEN {_strip('payment_ref')}
+       ELSE CASE upper(method) WHEN 'TOUCH N GO' THEN 'TNGO' WHEN 'CASH' THEN 'CASH'
+                 WHEN 'GRAB PAY' THEN 'GRAB' WHEN 'CREDIT CARD' THEN 'CRDC'
+                 WHEN 'DEBIT CARD' THEN 'DBTC' ELSE 'PAY' END
+            || printf('%010d', receipt_number) END AS ref_no,
+  sold_at AS paid_at
+FROM pm"""
+
+SEARCH_RECEIPTS_SQL = f"""WITH {CURRENT_RECEIPT_CTE}
+SELECT r.receipt_id, r.store_id, s.name AS store_name, r.terminal_id, r.cashier_id,
+       r.customer_id, r.sold_at, r.status, r.grand_total
+FROM cur_receipt r LEFT JOIN pos_stores s USING (store_id)
+WHERE r.sold_at >= TIMESTAMPTZ '2025-03-01 00:00:00+00'
+  AND r.sold_at < TIMESTAMPTZ '2025-03-08 00:00:00+00' AND r.store_id = 'POS001'
+  AND (r.receipt_id ILIKE '%0001%' OR r.customer_id ILIKE '%0001%' OR r.cashier_id ILIKE '%0001%')
+ORDER BY r.sold_at DESC, r.receipt_id DESC LIMIT 50 OFFSET 0"""
+
+RECEIPT_DETAIL_SQL = """
+SELECT DISTINCT receipt_id, line_id, product_id, sku, product_name, qty, unit_price,
+       line_discount, line_tax, line_total
+FROM pos_receipt_lines
+WHERE receipt_id IN (SELECT receipt_id FROM pos_receipts WHERE store_id = 'POS001'
+                     AND CAST(timezone('UTC', sold_at) AS DATE) = DATE '2025-03-01')
+ORDER BY receipt_id, product_name NULLS LAST, line_id"""
+
+SEARCH_PRODUCTS_SQL = f"""WITH {CURRENT_LISTINGS_CTE}
+SELECT product_id, sku, name, category, brand, COALESCE(price, 0) AS price,
+       COALESCE(cost, 0) AS cost, currency
+FROM cur_listing WHERE channel = 'pos' AND (sku ILIKE '%sneak%' OR name ILIKE '%sneak%')
+ORDER BY name NULLS LAST, product_id LIMIT 50"""
+
+ENTITY_DIRECTORY_SQL = f"""
+WITH cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id
+             ORDER BY exported_at DESC, name DESC NULLS LAST) AS rn
+             FROM shopper_accounts WHERE channel = 'pos') WHERE rn = 1),
+named AS (SELECT customer_id AS id,
+                 CASE WHEN COALESCE({_strip('name')}, '') = '' THEN customer_id
+                      ELSE {_strip('name')} END AS name FROM cur)
+SELECT id, name FROM named
+WHERE contains(lower(name), 'an') OR contains(lower(id), 'an')
+ORDER BY name, id"""
