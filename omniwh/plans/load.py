@@ -108,7 +108,8 @@ class StoredWarehouse:
 
     @cached_property
     def fact_orders(self):
-        return self._t("fact_orders").drop("order_month")
+        """The stored order fact, keeping its ``order_month`` partition column for pruning."""
+        return self._t("fact_orders")
 
     @cached_property
     def fact_order_items(self):

@@ -22,8 +22,16 @@ TOTAL = "decimal(28,2)"
 
 
 def in_range(fact_orders: DataFrame, start, end) -> DataFrame:
-    """Orders whose UTC day lies in [start, end]; pushed to the scan as a time range."""
-    return fact_orders.where(day_range("order_ts", start, end))
+    """Orders whose UTC day lies in [start, end]; pushed to the scan as a time range.
+
+    A stored order fact is partitioned by ``order_month``; when that column is
+    present, the same range also prunes whole month folders.
+    """
+    rows = fact_orders.where(day_range("order_ts", start, end))
+    if "order_month" in fact_orders.columns:
+        lo, hi = as_date(start).replace(day=1), as_date(end).replace(day=1)
+        rows = rows.where(F.col("order_month").between(F.lit(lo), F.lit(hi)))
+    return rows
 
 
 def report_window(fact_orders: DataFrame) -> DataFrame:

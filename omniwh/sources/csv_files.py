@@ -10,18 +10,21 @@ from pyspark.sql import functions as F
 from omniwh.schemas import RAW
 
 # Options shared by writer and reader so that files round-trip exactly:
-# RFC 4180 quote doubling, padding kept, null as an empty field, "" as empty text.
+# RFC 4180 quote doubling and padding kept. A null is written as an empty
+# field and empty text as "".
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd",
 }
+# On reading, a bare empty field is null and "" is empty text; the null marker
+# is set to a character that never occurs in the extracts, so that Spark does
+# not also turn "" into null.
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true", "mode": "FAILFAST"}
 EXPORT_TABLES = ("marketplace_orders", "marketplace_order_items", "marketplace_refunds",
                  "shopper_accounts", "channel_listings")
 FOLDER_COLUMN = "export_channel"
@@ -38,8 +41,7 @@ def write_source_csv(df: DataFrame, path: str) -> None:
 
 def read_source_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a CSV extract with the table's declared schema; a malformed row fails the read."""
-    df = (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
-          .option("mode", "FAILFAST").schema(RAW[table]).csv(path))
+    df = spark.read.options(**READ_OPTIONS).schema(RAW[table]).csv(path)
     return df.select(*RAW[table].fieldNames())
 
 
