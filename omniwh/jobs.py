@@ -159,34 +159,35 @@ def revenue_daily_by_channel_filled(spark, source_dir, start=START, end=END) ->
 
 def top_products(spark, source_dir, start=START, end=END, k: int = 10) -> DataFrame:
     wh = Warehouse(spark, source_dir)
-    return reports.top_products(wh.fact_order_items, wh.fact_orders, wh.dim_product, start, end, k)
+    return reports.top_products(wh.fact_order_items_timed, wh.fact_orders, wh.dim_product,
+                                start, end, k)
 
 
 def daily_sales_by_category(spark, source_dir, start=START, end=END) -> DataFrame:
     wh = Warehouse(spark, source_dir)
-    return reports.daily_sales_by_category(wh.fact_order_items, wh.fact_orders, wh.dim_product,
-                                           start, end)
+    return reports.daily_sales_by_category(wh.fact_order_items_timed, wh.fact_orders,
+                                           wh.dim_product, start, end)
 
 
 def daily_sales_by_product(spark, source_dir, start=START, end=END) -> DataFrame:
     wh = Warehouse(spark, source_dir)
-    return reports.daily_sales_by_product(wh.fact_order_items, wh.fact_orders, wh.dim_product,
-                                          start, end)
+    return reports.daily_sales_by_product(wh.fact_order_items_timed, wh.fact_orders,
+                                          wh.dim_product, start, end)
 
 
 def inventory_health(spark, source_dir) -> DataFrame:
     wh = Warehouse(spark, source_dir)
-    return reports.inventory_health(wh.fact_inventory(), wh.dim_product)
+    return reports.inventory_health(wh.latest_stock(), wh.dim_product, latest_only=True)
 
 
 def low_stock(spark, source_dir, k: int = 15) -> DataFrame:
     wh = Warehouse(spark, source_dir)
-    return reports.low_stock(wh.fact_inventory(), wh.dim_product, k)
+    return reports.low_stock(wh.latest_stock(), wh.dim_product, k, latest_only=True)
 
 
 def inventory_by_category(spark, source_dir) -> DataFrame:
     wh = Warehouse(spark, source_dir)
-    return reports.inventory_by_category(wh.fact_inventory(), wh.dim_product)
+    return reports.inventory_by_category(wh.latest_stock(), wh.dim_product, latest_only=True)
 
 
 def region_sales(spark, source_dir, start=START, end=END) -> DataFrame:

@@ -228,19 +228,22 @@ def sale_lines(items: DataFrame, receipt_lines: DataFrame) -> DataFrame:
     return market.unionByName(till)
 
 
-def fact_order_items(lines: DataFrame, fact_orders_df: DataFrame, bridge: DataFrame) -> DataFrame:
+def fact_order_items(lines: DataFrame, fact_orders_df: DataFrame, bridge: DataFrame,
+                     with_order_ts: bool = False) -> DataFrame:
     """Order-line fact per (order_id, master product) with net revenue, cost and margin.
 
     ``lines`` is the output of :func:`sale_lines`. A line counts only if its
     order is in the order fact with the same channel and its listing is bridged.
     Discount is per unit. When several lines share an order and product, the one
-    with the greatest line reference wins; nothing is summed.
+    with the greatest line reference wins; nothing is summed. With
+    ``with_order_ts`` the order time is kept, so day-based reports need no
+    second join to the order fact.
     """
-    orders = fact_orders_df.select("order_id", "channel")
+    orders = fact_orders_df.select("order_id", "channel", "order_ts")
     listing = bridge.select("channel", "product_id", "master_product_code",
                             F.coalesce(F.col("cost_native"), F.lit(0).cast(MONEY))
                             .alias("unit_cost"))
-    kept = (lines.join(orders, ["order_id", "channel"], "left_semi")
+    kept = (lines.join(orders, ["order_id", "channel"])
                  .join(listing, ["channel", "product_id"]))
     zero = F.lit(0)
     qty = F.coalesce(F.col("qty"), zero)
@@ -250,12 +253,14 @@ def fact_order_items(lines: DataFrame, fact_orders_df: DataFrame, bridge: DataFr
     row = F.struct(
         F.col("channel"), F.col("qty"), F.col("price"), F.col("discount"),
         revenue.alias("revenue_net"), cost.alias("cost"),
-        (revenue - cost).cast(MONEY).alias("margin"))
+        (revenue - cost).cast(MONEY).alias("margin"), F.col("order_ts"))
     g = kept.groupBy("order_id", "master_product_code").agg(
         F.max(F.struct(F.col("line_ref"), row.alias("row")))["row"].alias("r"))
+    extra = ["order_ts"] if with_order_ts else []
     return g.select("order_id", "master_product_code",
                     *[F.col(f"r.{c}").alias(c) for c in
-                      ["channel", "qty", "price", "discount", "revenue_net", "cost", "margin"]])
+                      ["channel", "qty", "price", "discount", "revenue_net", "cost", "margin",
+                       *extra]])
 
 
 def fact_refunds(refunds: DataFrame, items: DataFrame, bridge: DataFrame,

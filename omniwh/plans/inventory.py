@@ -39,13 +39,15 @@ def daily_units_sold(fact_items: DataFrame, fact_orders_df: DataFrame,
     Line quantities are summed map-side before the shuffle, so a best-selling
     product does not pile its lines into one task.
     """
-    orders = fact_orders_df.select("order_id", "order_ts")
+    if "order_ts" in fact_items.columns:
+        lines = fact_items.select("master_product_code", "qty", "order_ts")
+    else:
+        lines = fact_items.select("order_id", "master_product_code", "qty").join(
+            fact_orders_df.select("order_id", "order_ts"), "order_id")
     if start is not None and end is not None:
-        orders = orders.where(day_range("order_ts", start, end))
+        lines = lines.where(day_range("order_ts", start, end))
     day = utc_day("order_ts")
-    return (fact_items.select("order_id", "master_product_code", "qty")
-            .join(orders, "order_id")
-            .where(_window_filter(day, start, end))
+    return (lines.where(_window_filter(day, start, end))
             .groupBy("master_product_code", day.alias("day"))
             .agg(F.sum("qty").cast(QTY).alias("units_sold")))
 
@@ -126,6 +128,29 @@ def fact_inventory(dim_product_df: DataFrame, deltas: DataFrame, start, end) ->
         "master_product_code", "stock_qty")
 
 
+def stock_on_last_day(dim_product_df: DataFrame, deltas: DataFrame, start, end) -> DataFrame:
+    """The rows of :func:`fact_inventory` on day ``end`` alone, from the sparse deltas.
+
+    Stock on the last day is the starting stock plus every counted delta, so
+    the product x day grid is never built.
+    """
+    start, end = as_date(start), as_date(end)
+    created = utc_day("created_at")
+    products = dim_product_df.select(
+        "master_product_code",
+        F.coalesce(F.col("starting_inventory"), F.lit(0).cast(QTY)).alias("base"),
+        F.when(F.col("created_at").isNull(), F.lit(start))
+         .otherwise(F.greatest(F.lit(start), created)).alias("first_day"),
+    ).where(F.col("first_day") <= F.lit(end))
+    moved = (deltas.where(F.col("day").between(F.lit(start), F.lit(end)))
+             .join(products.select("master_product_code", "first_day"), "master_product_code")
+             .where(F.col("day") >= F.col("first_day"))
+             .groupBy("master_product_code").agg(F.sum("delta").alias("total")))
+    return products.join(moved, "master_product_code", "left").select(
+        F.lit(end).alias("snapshot_date"), "master_product_code",
+        (F.col("base") + F.coalesce(F.col("total"), F.lit(0))).cast(QTY).alias("stock_qty"))
+
+
 def refresh_inventory_window(stored: DataFrame, dim_product_df: DataFrame, deltas: DataFrame,
                              start, end) -> DataFrame:
     """The stored stock table with exactly the days of [start, end] recomputed."""

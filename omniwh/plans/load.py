@@ -18,15 +18,14 @@ from omniwh.operators.upsert import (
     COALESCE, KEEP, LEAST, assign_surrogate_keys, insert_missing, merge_upsert,
     replace_date_window,
 )
+from omniwh.plans import dimensions, facts, inventory
 from omniwh.plans.dimensions import DEFAULT_NOW
 from omniwh.plans.model import Warehouse
 from omniwh.sources.store import WarehouseStore
 
-# Load order; each entry: (table, natural key, surrogate key, column rules).
+# Natural key, surrogate key and column rules of each stored table.
 TABLE_RULES = [
     ("dim_channel", ["channel_id"], None, None),
-    ("dim_date", ["date_key"], None, None),
-    ("fx_rates", ["date_key", "currency"], None, None),
     ("dim_product", ["master_product_code"], "product_sk", {"is_active": KEEP}),
     ("dim_store", ["store_id"], "store_sk", {}),
     ("dim_customer", ["channel", "customer_id"], "customer_sk",
@@ -34,6 +33,8 @@ TABLE_RULES = [
     ("bridge_products", ["channel", "product_id"], "bridge_id", {}),
     ("fact_orders", ["order_id"], "order_sk",
      {"order_ts": KEEP, "channel": KEEP, "customer_id": COALESCE, "store_id": COALESCE}),
+    ("dim_date", ["date_key"], None, None),
+    ("fx_rates", ["date_key", "currency"], None, None),
     ("fact_order_items", ["order_id", "master_product_code"], None, {}),
     ("fact_refunds", ["refund_id", "master_product_code"], None,
      {"order_id": KEEP, "channel": KEEP}),
@@ -58,42 +59,73 @@ def _strip_partition_columns(df: DataFrame | None) -> DataFrame | None:
     return df.drop("order_month", "snapshot_month")
 
 
+def _merge(table: str, stored: DataFrame | None, fresh: DataFrame, keys, sk, rules,
+           window=None) -> DataFrame:
+    if table == "fact_inventory":
+        return replace_date_window(stored, fresh, "snapshot_date", *window)
+    if table in INSERT_ONLY:
+        return insert_missing(stored, fresh, keys)
+    merged = merge_upsert(stored, fresh, keys, rules)
+    if sk is None:
+        return merged
+    base = stored.select(*keys, sk) if stored is not None else None
+    keyed = assign_surrogate_keys(base, merged.drop(sk) if sk in merged.columns else merged,
+                                  keys, sk)
+    return keyed.select(sk, *[c for c in keyed.columns if c != sk])
+
+
 def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, now=DEFAULT_NOW,
                    stock_start=None, stock_end=None) -> DataFrame:
-    """Load all raw extracts into the stored warehouse; returns (table_name, row_count)."""
+    """Load all raw extracts into the stored warehouse; returns (table_name, row_count).
+
+    Tables are loaded in dependency order and each later table is computed from
+    the stored versions just written (the facts from the stored bridge and
+    order fact), so no upstream table is recomputed and the facts agree with
+    the dimensions they were loaded against. Each table commits on its own: a
+    failure leaves every earlier table loaded and every later one at its
+    previous version.
+    """
     wh = Warehouse(spark, source_dir, now)
     store = WarehouseStore(spark, warehouse_dir)
-    start, end = wh.stock_window(stock_start, stock_end)
-    fresh = {
-        "dim_channel": wh.dim_channel,
-        "dim_date": wh.dim_date(start, end),
-        "fx_rates": wh.fx_rates(start, end),
-        "dim_product": wh.dim_product,
-        "dim_store": wh.dim_store,
-        "dim_customer": wh.dim_customer,
-        "bridge_products": wh.bridge,
-        "fact_orders": wh.fact_orders,
-        "fact_order_items": wh.fact_order_items,
-        "fact_refunds": wh.fact_refunds,
-    }
+    loaded: dict[str, DataFrame] = {}
     counts = []
-    for table, keys, sk, rules in TABLE_RULES:
+    rules = {t: (keys, sk, r) for t, keys, sk, r in TABLE_RULES}
+    window = None
+
+    def fresh_rows(table: str) -> DataFrame:
+        nonlocal window
+        if table in ("dim_channel", "dim_product", "dim_store", "dim_customer"):
+            return getattr(wh, table)
+        if table == "bridge_products":
+            return wh.bridge
+        if table == "fact_orders":
+            return wh.fact_orders
+        orders = loaded["fact_orders"]
+        if window is None:
+            window = inventory.stock_window(orders, stock_start, stock_end)
+        if table == "dim_date":
+            return dimensions.dim_date(orders, *window)
+        if table == "fx_rates":
+            return dimensions.fx_rates(orders, *window)
+        bridge = loaded["bridge_products"]
+        if table == "fact_order_items":
+            return facts.fact_order_items(wh.sale_lines, orders, bridge)
+        if table == "fact_refunds":
+            return facts.fact_refunds(wh.src.marketplace_refunds, wh.src.marketplace_order_items,
+                                      bridge, orders)
+        sold = inventory.daily_units_sold(loaded["fact_order_items"], orders, *window)
+        moved = inventory.daily_stock_movements(wh.src.pos_stock_moves, bridge, *window)
+        return inventory.fact_inventory(loaded["dim_product"],
+                                        inventory.daily_stock_deltas(sold, moved), *window)
+
+    for table, *_ in TABLE_RULES:
+        keys, sk, table_rules = rules[table]
         stored = _strip_partition_columns(store.read(table))
-        if table == "fact_inventory":
-            rows = wh.fact_inventory(start, end)
-            merged = replace_date_window(stored, rows, "snapshot_date", start, end)
-        elif table in INSERT_ONLY:
-            merged = insert_missing(stored, fresh[table], keys)
-        else:
-            updates = fresh[table]
-            merged = merge_upsert(stored, updates, keys, rules)
-            if sk is not None:
-                base = stored.select(*keys, sk) if stored is not None else None
-                keyed = assign_surrogate_keys(base, merged.drop(sk) if sk in merged.columns
-                                              else merged, keys, sk)
-                merged = keyed.select(sk, *[c for c in keyed.columns if c != sk])
+        merged = _merge(table, stored, fresh_rows(table), keys, sk, table_rules, window)
         path = store.write(table, _partition_columns(table, merged), PARTITIONS.get(table))
-        counts.append((table, spark.read.parquet(path).count()))
+        written = spark.read.parquet(path)
+        counts.append((table, written.count()))
+        loaded[table] = _strip_partition_columns(written)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

@@ -58,9 +58,14 @@ class Warehouse:
     def sale_lines(self) -> DataFrame:
         return facts.sale_lines(self.src.marketplace_order_items, self.src.pos_receipt_lines)
 
+    @cached_property
+    def fact_order_items_timed(self) -> DataFrame:
+        """The line fact with each line's order time, for day-based reports."""
+        return facts.fact_order_items(self.sale_lines, self.fact_orders, self.bridge, True)
+
     @cached_property
     def fact_order_items(self) -> DataFrame:
-        return facts.fact_order_items(self.sale_lines, self.fact_orders, self.bridge)
+        return self.fact_order_items_timed.drop("order_ts")
 
     @cached_property
     def fact_refunds(self) -> DataFrame:
@@ -77,7 +82,7 @@ class Warehouse:
         return inventory.stock_window(self.fact_orders, start, end)
 
     def daily_units_sold(self, start=None, end=None) -> DataFrame:
-        return inventory.daily_units_sold(self.fact_order_items, self.fact_orders, start, end)
+        return inventory.daily_units_sold(self.fact_order_items_timed, self.fact_orders, start, end)
 
     def daily_stock_movements(self, start=None, end=None) -> DataFrame:
         return inventory.daily_stock_movements(self.src.pos_stock_moves, self.bridge, start, end)
@@ -90,3 +95,9 @@ class Warehouse:
         start, end = self.stock_window(start, end)
         return inventory.fact_inventory(self.dim_product, self.daily_stock_deltas(start, end),
                                         start, end)
+
+    def latest_stock(self, start=None, end=None) -> DataFrame:
+        """The stock table's rows on its latest day (the window's end), without the daily grid."""
+        start, end = self.stock_window(start, end)
+        return inventory.stock_on_last_day(self.dim_product, self.daily_stock_deltas(start, end),
+                                           start, end)

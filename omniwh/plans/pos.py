@@ -8,6 +8,7 @@ payload) nulls that value instead of the whole cart.
 from __future__ import annotations
 
 import decimal
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -242,7 +243,11 @@ def checkout_payments(receipts: DataFrame, first_number: int = 1) -> DataFrame:
 
 
 class Checkout:
-    """The four checkout outputs of a set of cart events, numbered after existing ids."""
+    """The four checkout outputs of a set of cart events, numbered after existing ids.
+
+    Each output is built on first use, so asking for receipts alone does not
+    scan the line or movement tables for their highest ids.
+    """
 
     def __init__(self, events: DataFrame, listings: DataFrame, receipts: DataFrame | None = None,
                  receipt_lines: DataFrame | None = None, moves: DataFrame | None = None,
@@ -253,26 +258,43 @@ class Checkout:
         good = accepted_carts(self.parsed)
         self.headers = cart_headers(good)
         self.lines = cart_lines(good)
-        self.products = current_pos_products(listings)
-        if receipt_start is None:
-            receipt_start = 1 + (highest_series_number(receipts, "receipt_id", "REC")
-                                 if receipts is not None else 0)
-        if line_start is None:
-            line_start = 1 + (highest_series_number(receipt_lines, "line_id", "LINE")
-                              if receipt_lines is not None else 0)
-        if movement_start is None:
-            movement_start = 1 + (highest_series_number(moves, "movement_id", "IMV")
-                                  if moves is not None else 0)
-        self.receipts_full = checkout_receipts(price_carts(self.headers, self.lines), receipt_start)
-        self.receipts = self.receipts_full.select(*RECEIPT_COLUMNS)
-        self.receipt_lines = checkout_lines(self.lines, self.receipts_full, self.products,
-                                            line_start)
-        self.movements = checkout_movements(self.receipt_lines, self.receipts_full,
-                                            movement_start)
-        self.payments = checkout_payments(self.receipts_full, payment_start).select(
-            *PAYMENT_COLUMNS)
+        self._listings = listings
+        self._existing = {"REC": (receipts, "receipt_id", receipt_start),
+                          "LINE": (receipt_lines, "line_id", line_start),
+                          "IMV": (moves, "movement_id", movement_start)}
+        self._payment_start = payment_start
         self.rejected = self.validation.where(F.col("reject_reason").isNotNull())
 
+    def _start(self, prefix: str) -> int:
+        table, column, start = self._existing[prefix]
+        if start is not None:
+            return start
+        return 1 + (highest_series_number(table, column, prefix) if table is not None else 0)
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return current_pos_products(self._listings)
+
+    @cached_property
+    def receipts_full(self) -> DataFrame:
+        return checkout_receipts(price_carts(self.headers, self.lines), self._start("REC"))
+
+    @cached_property
+    def receipts(self) -> DataFrame:
+        return self.receipts_full.select(*RECEIPT_COLUMNS)
+
+    @cached_property
+    def receipt_lines(self) -> DataFrame:
+        return checkout_lines(self.lines, self.receipts_full, self.products, self._start("LINE"))
+
+    @cached_property
+    def movements(self) -> DataFrame:
+        return checkout_movements(self.receipt_lines, self.receipts_full, self._start("IMV"))
+
+    @cached_property
+    def payments(self) -> DataFrame:
+        return checkout_payments(self.receipts_full, self._payment_start).select(*PAYMENT_COLUMNS)
+
 
 # Till searches ---------------------------------------------------------------
 

@@ -118,6 +118,10 @@ def revenue_by_channel(fact_orders, start=DEFAULT_START, end=DEFAULT_END) -> Dat
 
 
 def _lines_in_range(fact_items, fact_orders, start, end):
+    """In-range lines with their order time; lines that carry it need no join."""
+    if "order_ts" in fact_items.columns:
+        return fact_items.select("master_product_code", "revenue_net", "order_ts") \
+            .where(day_range("order_ts", start, end))
     orders = in_range(fact_orders, start, end).select("order_id", "order_ts")
     return fact_items.select("order_id", "master_product_code", "revenue_net").join(orders, "order_id")
 
@@ -155,25 +159,31 @@ def daily_sales_by_product(fact_items, fact_orders, dim_product, start=DEFAULT_S
     return _daily_sales(fact_items, fact_orders, dim_product, start, end, "name", "product")
 
 
-def inventory_health(fact_inventory: DataFrame, dim_product: DataFrame) -> DataFrame:
+def inventory_health(fact_inventory: DataFrame, dim_product: DataFrame,
+                     latest_only: bool = False) -> DataFrame:
     """Every product's stock on the latest snapshot day of the whole table, lowest first.
 
-    The latest day is a one-row aggregate joined back (a scalar subquery).
+    The latest day is a one-row aggregate joined back (a scalar subquery);
+    ``latest_only`` says the rows given are already those of the latest day.
     """
-    latest_day = fact_inventory.agg(F.max("snapshot_date").alias("snapshot_date"))
-    on_day = fact_inventory.join(F.broadcast(latest_day), "snapshot_date")
+    if latest_only:
+        on_day = fact_inventory
+    else:
+        latest_day = fact_inventory.agg(F.max("snapshot_date").alias("snapshot_date"))
+        on_day = fact_inventory.join(F.broadcast(latest_day), "snapshot_date")
     return (on_day.join(dim_product.select("master_product_code", F.col("name").alias("product")),
                         "master_product_code", "left")
             .select("master_product_code", "product", "stock_qty")
             .orderBy(F.col("stock_qty").asc_nulls_last(), "master_product_code"))
 
 
-def low_stock(fact_inventory, dim_product, k: int = 15) -> DataFrame:
-    return inventory_health(fact_inventory, dim_product).limit(k)
+def low_stock(fact_inventory, dim_product, k: int = 15, latest_only: bool = False) -> DataFrame:
+    return inventory_health(fact_inventory, dim_product, latest_only).limit(k)
 
 
-def inventory_by_category(fact_inventory, dim_product) -> DataFrame:
-    health = inventory_health(fact_inventory, dim_product).select("master_product_code", "stock_qty")
+def inventory_by_category(fact_inventory, dim_product, latest_only: bool = False) -> DataFrame:
+    health = inventory_health(fact_inventory, dim_product, latest_only).select(
+        "master_product_code", "stock_qty")
     return (health.join(dim_product.select("master_product_code", "category"), "master_product_code",
                         "left")
             .groupBy("category").agg(F.sum("stock_qty").cast("decimal(25,3)").alias("stock_qty"))
