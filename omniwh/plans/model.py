@@ -24,8 +24,7 @@ class Warehouse:
     @cached_property
     def dim_channel(self) -> DataFrame:
         s = self.src
-        return dimensions.dim_channel(s.channel_listings, s.shopper_accounts, s.marketplace_orders,
-                                      s.marketplace_order_items, s.marketplace_refunds)
+        return dimensions.dim_channel(s.channel_listings, s.shopper_accounts, s.marketplace_orders)
 
     @cached_property
     def dim_product(self) -> DataFrame:

@@ -274,3 +274,13 @@ def test_numbering_is_consecutive_across_partitions(spark):
     df = spark.range(0, 5000, numPartitions=7).select((F.col("id") * 7 % 5000).alias("k"))
     got = number_rows(df.repartition(5), ["k"], "n", 11).collect()
     assert sorted((r.k, r.n) for r in got) == [(k, k + 11) for k in range(5000)]
+
+
+def test_channel_dimension_fails_on_an_unknown_name(spark):
+    import pytest
+    good = raw(spark, "channel_listings", [{"product_id": "P", "channel": "pos"}])
+    assert sorted(tuple(r) for r in dimensions.dim_channel(good).collect()) == [
+        (1, "lazada"), (2, "shopee"), (3, "tiktok"), (4, "pos")]
+    bad = raw(spark, "channel_listings", [{"product_id": "P", "channel": "Lazada"}])
+    with pytest.raises(Exception, match="unknown channel name"):
+        dimensions.dim_channel(good, bad).collect()
