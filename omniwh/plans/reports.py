@@ -228,11 +228,17 @@ def region_sales_complete(region_sales_df: DataFrame, regions: DataFrame) -> Dat
 def product_channels(dim_product: DataFrame, bridge: DataFrame) -> DataFrame:
     """Each product with its listing channels, sorted and joined by ', ' ('' when none).
 
-    Listings are grouped per product before the join, so a product with many
-    listings is combined map-side.
+    Listings are first counted per (product, channel) map-side, so a product's
+    group holds one entry per channel however many listings it has; the list
+    is rebuilt by repeating each channel by its count.
     """
-    chans = bridge.groupBy("master_product_code").agg(
-        F.array_join(F.sort_array(F.collect_list("channel")), ", ").alias("channels"))
+    per_channel = bridge.groupBy("master_product_code", "channel").agg(
+        F.count(F.lit(1)).cast("int").alias("n"))
+    chans = per_channel.groupBy("master_product_code").agg(
+        F.sort_array(F.collect_list(F.struct("channel", "n"))).alias("c")).select(
+        "master_product_code",
+        F.array_join(F.flatten(F.transform("c", lambda x: F.array_repeat(x["channel"], x["n"]))),
+                     ", ").alias("channels"))
     return (dim_product.select("master_product_code", "name", "category", "brand")
             .join(chans, "master_product_code", "left")
             .select("master_product_code", "name", "category", "brand",

@@ -12,6 +12,7 @@ replayed batch yields the same ids and is read once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from omniwh.operators.numbering import highest_series_number
@@ -35,6 +36,7 @@ _MOVE_ROW = ("cart_id long, line_no int, movement_id string, product_id string,
 _PAY_ROW = ("cart_id long, payment_id string, receipt_id string, method string, "
             "amount decimal(18,2), ref_no string, paid_at timestamp")
 _REJECT_ROW = "cart_id long, reject_reason string"
+_COUNTER_ROW = "next_rec long, next_line long, next_imv long, next_pay long"
 
 
 def read_cart_stream(spark: SparkSession, events_dir: str,
@@ -55,7 +57,7 @@ class CheckoutSink:
         self.spark = spark
         self.listings = listings
         self.logs = {name: ChangeLog(spark, f"{root}/{name}") for name in
-                     ("receipts", "lines", "movements", "payments", "rejected")}
+                     ("receipts", "lines", "movements", "payments", "rejected", "counters")}
         self.base = {
             "REC": 0 if receipts is None else highest_series_number(receipts, "receipt_id", "REC"),
             "LINE": 0 if receipt_lines is None else highest_series_number(receipt_lines, "line_id",
@@ -63,23 +65,31 @@ class CheckoutSink:
             "IMV": 0 if moves is None else highest_series_number(moves, "movement_id", "IMV"),
         }
 
-    def _next(self, log: str, schema: str, column: str, prefix: str, batch_id: int) -> int:
-        earlier = self.logs[log].rows(schema, batch_id)
-        top = highest_series_number(earlier, column, prefix)
-        return 1 + max(top, self.base.get(prefix, 0))
+    def _starts(self, batch_id: int) -> tuple[int, int, int, int]:
+        """Next free numbers: from the last earlier batch's counters, else after stored ids.
+
+        Each batch records where its numbering ended, so a batch reads one
+        small row instead of every earlier output.
+        """
+        last = self.logs["counters"].latest_row(_COUNTER_ROW, batch_id)
+        if last is not None:
+            return last["next_rec"], last["next_line"], last["next_imv"], last["next_pay"]
+        return (self.base["REC"] + 1, self.base["LINE"] + 1, self.base["IMV"] + 1, 1)
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
-        co = Checkout(
-            events, self.listings,
-            receipt_start=self._next("receipts", _RECEIPT_ROW, "receipt_id", "REC", batch_id),
-            line_start=self._next("lines", _LINE_ROW, "line_id", "LINE", batch_id),
-            movement_start=self._next("movements", _MOVE_ROW, "movement_id", "IMV", batch_id),
-            payment_start=self._next("payments", _PAY_ROW, "payment_id", "PAY", batch_id))
+        rec, line, imv, pay = self._starts(batch_id)
+        co = Checkout(events, self.listings, receipt_start=rec, line_start=line,
+                      movement_start=imv, payment_start=pay)
+        used = co.receipts_full.agg(F.count(F.lit(1)).alias("r")).first()["r"]
+        lines = co.receipt_lines.agg(F.count(F.lit(1)).alias("n")).first()["n"]
         self.logs["rejected"].append(co.rejected, batch_id)
         self.logs["receipts"].append(co.receipts, batch_id)
         self.logs["lines"].append(co.receipt_lines, batch_id)
         self.logs["movements"].append(co.movements, batch_id)
         self.logs["payments"].append(co.payments, batch_id)
+        counters = self.spark.createDataFrame(
+            [(rec + used, line + lines, imv + lines, pay + used)], _COUNTER_ROW)
+        self.logs["counters"].append(counters, batch_id)
 
     def table(self, name: str) -> DataFrame:
         cols = {"receipts": RECEIPT_COLUMNS, "lines": LINE_COLUMNS,

@@ -53,8 +53,9 @@ def order_state_stream(orders_stream: DataFrame, receipts_stream: DataFrame, acc
 class OrderStreamSink:
     """foreachBatch target: order rows into one change log, revenue deltas into another."""
 
-    def __init__(self, spark: SparkSession, out_dir: str):
+    def __init__(self, spark: SparkSession, out_dir: str, compact_every: int = 20):
         self.spark = spark
+        self.compact_every = compact_every
         self.orders = ChangeLog(spark, f"{out_dir.rstrip('/')}/fact_orders")
         self.revenue = ChangeLog(spark, f"{out_dir.rstrip('/')}/revenue_deltas")
 
@@ -72,6 +73,10 @@ class OrderStreamSink:
             self.orders.append(new, batch_id)
         finally:
             new.unpersist()
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.orders.compact_latest(_ORDER_ROW, ["order_id"], batch_id)
+            self.revenue.compact_sums(_REVENUE_ROW, ["order_date", "channel"],
+                                      ["revenue", "orders"], batch_id)
 
     @staticmethod
     def _contribution(rows: DataFrame, sign: int) -> DataFrame:
@@ -94,9 +99,13 @@ class OrderStreamSink:
 
 def start_order_stream(spark: SparkSession, orders_stream: DataFrame, receipts_stream: DataFrame,
                        accounts: DataFrame, stores: DataFrame, out_dir: str, checkpoint: str,
-                       available_now: bool = True) -> tuple[StreamingQuery, OrderStreamSink]:
-    """Start the order-fact stream; returns the query and the sink that reads its tables."""
-    sink = OrderStreamSink(spark, out_dir)
+                       available_now: bool = True,
+                       compact_every: int = 20) -> tuple[StreamingQuery, OrderStreamSink]:
+    """Start the order-fact stream; returns the query and the sink that reads its tables.
+
+    Every ``compact_every`` batches the two change logs are compacted.
+    """
+    sink = OrderStreamSink(spark, out_dir, compact_every)
     writer = (order_state_stream(orders_stream, receipts_stream, accounts, stores)
               .writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)

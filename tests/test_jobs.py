@@ -55,7 +55,8 @@ def test_order_stream_equals_batch_and_survives_restart(spark, small_dir, scratc
     ck, out = f"{scratch}/ck", f"{scratch}/out"
     for _ in range(2):  # the second run restarts from the checkpoint and adds nothing
         o, r = read_order_streams(spark, o_dir, r_dir, max_files_per_trigger=1)
-        q, sink = start_order_stream(spark, o, r, src.shopper_accounts, src.pos_stores, out, ck)
+        q, sink = start_order_stream(spark, o, r, src.shopper_accounts, src.pos_stores, out, ck,
+                                     compact_every=2)
         q.awaitTermination()
     assert same_rows(sink.fact_orders(), jobs.fact_orders(spark, small_dir))
     assert same_rows(sink.revenue_daily_by_channel(),
