@@ -202,6 +202,11 @@ def region_sales_complete(spark, source_dir, start=START, end=END) -> DataFrame:
         reports.listed_regions(wh.src.pos_stores))
 
 
+def margin_by_channel_month(spark, source_dir, start=START, end=END) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return reports.margin_by_channel_month(wh.fact_order_items_timed, wh.fact_orders, start, end)
+
+
 def region_customers_approx(spark, source_dir) -> DataFrame:
     return reports.region_customers_approx(Warehouse(spark, source_dir).dim_customer)
 
@@ -420,6 +425,18 @@ def search_products(spark, source_dir, q="sneak", limit=50) -> DataFrame:
     return pos.search_products(products, q, limit)
 
 
+def terminal_directory(spark, source_dir, store_id="POS001", q=None) -> DataFrame:
+    """The till's terminal list for one store: terminals seen on its receipts."""
+    from omniwh.plans import pos
+    return pos.directory(Extracts(spark, source_dir).pos_receipts, "terminal", store_id, q)
+
+
+def cashier_directory(spark, source_dir, store_id="POS001", q=None) -> DataFrame:
+    """The till's cashier list for one store: cashiers seen on its receipts."""
+    from omniwh.plans import pos
+    return pos.directory(Extracts(spark, source_dir).pos_receipts, "cashier", store_id, q)
+
+
 def entity_directory(spark, source_dir, q="an") -> DataFrame:
     from omniwh.plans import pos
     return pos.entity_directory(Extracts(spark, source_dir).shopper_accounts, q)

@@ -848,3 +848,25 @@ named AS (SELECT customer_id AS id,
 SELECT id, name FROM named
 WHERE contains(lower(name), 'an') OR contains(lower(id), 'an')
 ORDER BY name, id"""
+
+
+MARGIN_BY_CHANNEL_MONTH_SQL = f"""WITH {FACT_ORDER_ITEMS_CTE}
+SELECT CAST(date_trunc('month', {_day('o.order_ts')}) AS DATE) AS month, i.channel,
+       CAST(sum(i.revenue_net) AS DECIMAL(28,2)) AS revenue_net,
+       CAST(sum(i.cost) AS DECIMAL(28,2)) AS cost, CAST(sum(i.margin) AS DECIMAL(28,2)) AS margin,
+       CAST(round(sum(i.margin) / NULLIF(sum(i.revenue_net), 0), 6) AS DECIMAL(18,6))
+         AS margin_rate
+FROM fact_order_items i JOIN fact_orders o USING (order_id)
+WHERE {_range().replace('order_ts', 'o.order_ts')}
+GROUP BY 1, 2 ORDER BY 1, 2"""
+
+
+def _till_directory(id_col: str) -> str:
+    return f"""
+SELECT DISTINCT {id_col} AS id, {id_col} AS name FROM pos_receipts
+WHERE store_id = 'POS001' AND {id_col} IS NOT NULL
+ORDER BY name, id"""
+
+
+TERMINAL_DIRECTORY_SQL = _till_directory("terminal_id")
+CASHIER_DIRECTORY_SQL = _till_directory("cashier_id")

@@ -207,6 +207,14 @@ def region_sales(fact_orders, dim_customer, start=DEFAULT_START, end=DEFAULT_END
              .orderBy("region"))
 
 
+def regions_from_geojson(spark, path: str) -> DataFrame:
+    """Region names of a GeoJSON feature collection (``features[].properties.name``)."""
+    doc = spark.read.option("multiLine", "true").json(path)
+    return (doc.select(F.explode("features").alias("f"))
+               .select(F.col("f.properties.name").cast("string").alias("region"))
+               .where(F.col("region").isNotNull() & (F.col("region") != "")).distinct())
+
+
 def listed_regions(stores: DataFrame) -> DataFrame:
     """Distinct non-empty region names of the store list, as written."""
     return (stores.where(F.col("region").isNotNull() & (F.col("region") != ""))
@@ -258,6 +266,28 @@ def listings_by_channel(dim_product: DataFrame, bridge: DataFrame) -> DataFrame:
                   .orderBy("channel"))
 
 
+def margin_by_channel_month(fact_items: DataFrame, fact_orders: DataFrame, start=DEFAULT_START,
+                            end=DEFAULT_END) -> DataFrame:
+    """Net line revenue, cost and margin per UTC order month and channel, with margin rate.
+
+    Lines join their order for its time unless they already carry it.
+    """
+    lines = fact_items.select("order_id", "channel", "revenue_net", "cost", "margin",
+                              *(["order_ts"] if "order_ts" in fact_items.columns else []))
+    if "order_ts" not in lines.columns:
+        lines = lines.join(in_range(fact_orders, start, end).select("order_id", "order_ts"),
+                           "order_id")
+    lines = lines.where(day_range("order_ts", start, end))
+    per = lines.groupBy(F.trunc(utc_day("order_ts"), "month").alias("month"), "channel").agg(
+        F.sum("revenue_net").cast(TOTAL).alias("revenue_net"),
+        F.sum("cost").cast(TOTAL).alias("cost"),
+        F.sum("margin").cast(TOTAL).alias("margin"))
+    return per.select("month", "channel", "revenue_net", "cost", "margin",
+                      F.round(F.try_divide(F.col("margin"), F.nullif(F.col("revenue_net"),
+                                                                     F.lit(0))), 6)
+                      .cast("decimal(18,6)").alias("margin_rate")).orderBy("month", "channel")
+
+
 def region_customers_approx(dim_customer: DataFrame, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog++ count of distinct customer ids per customer region."""
     c = dim_customer.select(F.coalesce(F.col("region"), F.lit("Unknown")).alias("region"),

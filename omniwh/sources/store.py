@@ -18,10 +18,18 @@ _MANIFEST_SCHEMA = "table_name string, version int, path string, committed_at ti
 
 
 class WarehouseStore:
+    """One writer's view of a warehouse folder.
+
+    The manifest is read once per store object and kept up to date as this
+    object commits, so a load of many tables does not re-read it before every
+    table. One writer at a time is assumed.
+    """
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._manifest_path = f"{self.root}/_manifest"
+        self._versions: dict[str, tuple[int, str]] | None = None
 
     def _manifest(self) -> DataFrame | None:
         try:
@@ -33,12 +41,12 @@ class WarehouseStore:
 
     def versions(self) -> dict[str, tuple[int, str]]:
         """Newest committed (version, path) of every table; one row per table reaches the driver."""
-        m = self._manifest()
-        if m is None:
-            return {}
-        rows = m.groupBy("table_name").agg(
-            F.max_by(F.struct("version", "path"), F.col("version")).alias("v")).collect()
-        return {r["table_name"]: (r["v"]["version"], r["v"]["path"]) for r in rows}
+        if self._versions is None:
+            m = self._manifest()
+            rows = [] if m is None else m.groupBy("table_name").agg(
+                F.max_by(F.struct("version", "path"), F.col("version")).alias("v")).collect()
+            self._versions = {r["table_name"]: (r["v"]["version"], r["v"]["path"]) for r in rows}
+        return self._versions
 
     def read(self, table: str) -> DataFrame | None:
         v = self.versions().get(table)
@@ -55,4 +63,5 @@ class WarehouseStore:
         entry = self.spark.createDataFrame(
             [(table, version, path, dt.datetime.now(dt.timezone.utc))], _MANIFEST_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self._manifest_path)
+        self.versions()[table] = (version, path)
         return path

@@ -284,3 +284,30 @@ def test_channel_dimension_fails_on_an_unknown_name(spark):
     bad = raw(spark, "channel_listings", [{"product_id": "P", "channel": "Lazada"}])
     with pytest.raises(Exception, match="unknown channel name"):
         dimensions.dim_channel(good, bad).collect()
+
+
+def test_directory_finds_columns_by_name(spark):
+    # Store, terminal and cashier rows below are made up for the test.
+    stores = spark.createDataFrame([("S1", "Mid Valley"), ("S2", None)], "store_code string, label string")
+    assert [tuple(r) for r in pos.directory(stores, "store").collect()] == [
+        ("S1", "Mid Valley"), ("S2", "S2")]
+    terminals = spark.createDataFrame([("T1", "S1", " Till one "), ("T2", "S2", "Till two")],
+                                      "terminal_id string, outlet_id string, name string")
+    assert [tuple(r) for r in pos.directory(terminals, "terminal", store_id="S1").collect()] == [
+        ("T1", "Till one")]
+    cashiers = spark.createDataFrame([("C1", "Ana"), ("C2", "Bo")], "id string, display_name string")
+    assert [r.id for r in pos.directory(cashiers, "cashier", store_id="S1", q="AN").collect()] == [
+        "C1"]
+
+
+def test_regions_from_geojson(spark, scratch):
+    import json
+    import os
+    path = os.path.join(scratch, "regions.geojson")
+    with open(path, "w") as fh:
+        json.dump({"type": "FeatureCollection", "features": [
+            {"type": "Feature", "properties": {"name": "North"}},
+            {"type": "Feature", "properties": {"name": "South"}},
+            {"type": "Feature", "properties": {"name": ""}}]}, fh, indent=1)
+    assert sorted(r.region for r in reports.regions_from_geojson(spark, path).collect()) == [
+        "North", "South"]
