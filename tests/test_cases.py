@@ -107,7 +107,8 @@ def test_later_version_updates_status_but_keeps_first_time_and_known_buyer(spark
 
 
 def _line_fact(spark, lines):
-    orders = spark.createDataFrame([("O1", "lazada")], "order_id string, channel string")
+    orders = spark.createDataFrame([("O1", "lazada", ts(2025, 1, 1))],
+                                   "order_id string, channel string, order_ts timestamp")
     bridge = spark.createDataFrame([("lazada", "P1", "SKU1", D("30.00"))],
                                    "channel string, product_id string, "
                                    "master_product_code string, cost_native decimal(18,2)")
@@ -288,14 +289,16 @@ def test_channel_dimension_fails_on_an_unknown_name(spark):
 
 def test_directory_finds_columns_by_name(spark):
     # Store, terminal and cashier rows below are made up for the test.
-    stores = spark.createDataFrame([("S1", "Mid Valley"), ("S2", None)], "store_code string, label string")
+    stores = spark.createDataFrame([("S1", "Mid Valley"), ("S2", None)],
+                                   "store_code string, label string")
     assert [tuple(r) for r in pos.directory(stores, "store").collect()] == [
         ("S1", "Mid Valley"), ("S2", "S2")]
     terminals = spark.createDataFrame([("T1", "S1", " Till one "), ("T2", "S2", "Till two")],
                                       "terminal_id string, outlet_id string, name string")
     assert [tuple(r) for r in pos.directory(terminals, "terminal", store_id="S1").collect()] == [
         ("T1", "Till one")]
-    cashiers = spark.createDataFrame([("C1", "Ana"), ("C2", "Bo")], "id string, display_name string")
+    cashiers = spark.createDataFrame([("C1", "Ana"), ("C2", "Bo")],
+                                     "id string, display_name string")
     assert [r.id for r in pos.directory(cashiers, "cashier", store_id="S1", q="AN").collect()] == [
         "C1"]
 
