@@ -870,3 +870,47 @@ ORDER BY name, id"""
 
 TERMINAL_DIRECTORY_SQL = _till_directory("terminal_id")
 CASHIER_DIRECTORY_SQL = _till_directory("cashier_id")
+
+
+def _window_inventory(tag: str, start: str, end: str) -> str:
+    """CTEs inv_<tag>: the stock table for one explicit window [start, end]."""
+    lo, hi = f"DATE '{start}'", f"DATE '{end}'"
+    return f"""
+units_{tag} AS (
+  SELECT i.master_product_code, {_day('o.order_ts')} AS day, sum(i.qty) AS units_sold
+  FROM fact_order_items i JOIN fact_orders o USING (order_id)
+  WHERE {_day('o.order_ts')} BETWEEN {lo} AND {hi} GROUP BY 1, 2),
+moved_{tag} AS (
+  SELECT b.master_product_code, {_day('m.moved_at')} AS day, sum(m.qty_delta) AS moved
+  FROM (SELECT DISTINCT * FROM pos_stock_moves) m
+  JOIN bridge b ON b.channel = 'pos' AND b.product_id = m.product_id
+  WHERE m.movement_type IS NOT NULL AND m.movement_type <> 'Sale'
+    AND {_day('m.moved_at')} BETWEEN {lo} AND {hi} GROUP BY 1, 2),
+deltas_{tag} AS (
+  SELECT COALESCE(u.master_product_code, m.master_product_code) AS master_product_code,
+         COALESCE(u.day, m.day) AS day, COALESCE(m.moved, 0) - COALESCE(u.units_sold, 0) AS delta
+  FROM units_{tag} u FULL OUTER JOIN moved_{tag} m
+    ON u.master_product_code = m.master_product_code AND u.day = m.day),
+spine_{tag} AS (
+  SELECT p.master_product_code, COALESCE(p.starting_inventory, 0) AS base,
+         CAST(d.day AS DATE) AS snapshot_date,
+         GREATEST({lo}, COALESCE({_day('p.created_at')}, {lo})) AS first_day
+  FROM dim_product p,
+       generate_series(GREATEST({lo}, COALESCE({_day('p.created_at')}, {lo})), {hi},
+                       INTERVAL 1 DAY) AS d(day)),
+inv_{tag} AS (
+  SELECT s.snapshot_date, s.master_product_code,
+         CAST(s.base + COALESCE((SELECT sum(x.delta) FROM deltas_{tag} x
+              WHERE x.master_product_code = s.master_product_code
+                AND x.day BETWEEN s.first_day AND s.snapshot_date), 0) AS DECIMAL(15,3))
+           AS stock_qty
+  FROM spine_{tag} s)"""
+
+
+REFRESH_INVENTORY_WINDOW_SQL = f"""WITH {FACT_ORDER_ITEMS_CTE},
+{DIM_PRODUCT_CTE},
+{_window_inventory('stored', '2023-01-01', '2025-06-30')},
+{_window_inventory('fresh', '2025-06-01', '2025-12-31')}
+SELECT * FROM inv_stored WHERE snapshot_date < DATE '2025-06-01'
+UNION ALL
+SELECT * FROM inv_fresh"""
