@@ -117,3 +117,44 @@ def test_fact_scans_push_filters_and_prune_columns(spark, small_dir, scratch):
         ._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(order_ts), GreaterThanOrEqual(order_ts" in plan
     assert "order_month" in plan and "PartitionFilters: [isnotnull(order_month" in plan
+
+
+def test_replayed_checkout_batch_gives_the_same_ids_once(spark, small_dir, scratch):
+    from omniwh.streaming.checkout import CheckoutSink
+    src = Extracts(spark, small_dir)
+    events = src.pos_cart_events.dropDuplicates(["cart_id"])
+    sink = CheckoutSink(spark, scratch, src.channel_listings, src.pos_receipts,
+                        src.pos_receipt_lines, src.pos_stock_moves)
+    first_half = events.where("cart_id % 2 = 0")
+    sink(first_half, 0)
+    sink(first_half, 0)  # the same batch again, as after a crash before Spark's commit
+    sink(events.where("cart_id % 2 = 1"), 1)
+    receipts = sink.table("receipts")
+    assert receipts.count() == receipts.select("receipt_id").distinct().count()
+    assert receipts.count() == receipts.select("cart_id").distinct().count()
+    again = CheckoutSink(spark, scratch, src.channel_listings, src.pos_receipts,
+                         src.pos_receipt_lines, src.pos_stock_moves)
+    assert same_rows(again.table("receipts"), receipts)
+
+
+def test_failed_load_leaves_earlier_tables_intact(spark, small_dir, scratch, monkeypatch):
+    from omniwh.plans import facts
+    load_warehouse(spark, small_dir, scratch)
+    before = WarehouseStore(spark, scratch).versions()
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("line fact failed")
+
+    monkeypatch.setattr(facts, "fact_order_items", broken)
+    try:
+        load_warehouse(spark, small_dir, scratch)
+    except RuntimeError:
+        pass
+    after = WarehouseStore(spark, scratch).versions()
+    order = [t for t, *_ in TABLE_RULES]
+    failed_at = order.index("fact_order_items")
+    for table in order[:failed_at]:
+        assert after[table][0] == before[table][0] + 1, table
+    for table in order[failed_at:]:
+        assert after[table] == before[table], table
+        assert WarehouseStore(spark, scratch).read(table).count() > 0
