@@ -35,3 +35,14 @@ def test_small_tables(spark, small_dir, duck_small, name):
 @pytest.mark.parametrize("name", NAMES)
 def test_odd_rows(spark, odd_dir, duck_odd, name):
     _check(spark, odd_dir, duck_odd, name)
+
+
+@pytest.mark.parametrize("name", ["revenue_daily_by_channel", "daily_units_sold", "dim_date",
+                                  "checkout_receipts", "search_receipts"])
+def test_days_do_not_depend_on_the_session_zone(spark, small_dir, duck_small, name):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kuala_Lumpur")
+    try:
+        _check(spark, small_dir, duck_small, name)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
