@@ -207,6 +207,20 @@ def margin_by_channel_month(spark, source_dir, start=START, end=END) -> DataFram
     return reports.margin_by_channel_month(wh.fact_order_items_timed, wh.fact_orders, start, end)
 
 
+def refund_rate_by_product(spark, source_dir, start=START, end=END) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return reports.refund_rate_by_product(wh.fact_order_items, wh.fact_refunds, wh.fact_orders,
+                                          start, end)
+
+
+def stock_cover_days(spark, source_dir, days: int = 30) -> DataFrame:
+    """Days of stock cover at the default stock window's last day."""
+    wh = Warehouse(spark, source_dir)
+    start, end = wh.stock_window()
+    return reports.stock_cover_days(wh.latest_stock(start, end), wh.daily_units_sold(start, end),
+                                    wh.dim_product, days)
+
+
 def region_customers_approx(spark, source_dir) -> DataFrame:
     return reports.region_customers_approx(Warehouse(spark, source_dir).dim_customer)
 

@@ -914,3 +914,52 @@ REFRESH_INVENTORY_WINDOW_SQL = f"""WITH {FACT_ORDER_ITEMS_CTE},
 SELECT * FROM inv_stored WHERE snapshot_date < DATE '2025-06-01'
 UNION ALL
 SELECT * FROM inv_fresh"""
+
+
+REFUND_RATE_BY_PRODUCT_SQL = f"""WITH {FACT_ORDER_ITEMS_CTE},
+m_items2 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY item_id
+             ORDER BY updated_at DESC, channel DESC NULLS LAST, order_id DESC NULLS LAST,
+             product_id DESC NULLS LAST, product_name DESC NULLS LAST, category DESC NULLS LAST,
+             sku DESC NULLS LAST, qty DESC NULLS LAST, price DESC NULLS LAST,
+             discount DESC NULLS LAST, shipping_fee DESC NULLS LAST, tax DESC NULLS LAST) AS rn
+             FROM marketplace_order_items) WHERE rn = 1),
+refs AS (SELECT DISTINCT * FROM marketplace_refunds),
+att AS (
+  SELECT r.*, b.master_product_code FROM refs r
+  JOIN m_items2 i ON i.item_id = r.item_id AND i.channel = r.channel
+  JOIN bridge b ON b.channel = i.channel AND b.product_id = i.product_id
+  WHERE r.order_id IN (SELECT order_id FROM fact_orders)),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY refund_id
+         ORDER BY processed_at DESC, amount DESC NULLS LAST, reason DESC NULLS LAST) AS rn
+         FROM refs) WHERE rn = 1),
+first AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY refund_id,
+          master_product_code ORDER BY processed_at, channel, order_id) AS rn FROM att)
+          WHERE rn = 1),
+fact_refunds AS (SELECT f.refund_id, f.master_product_code, f.order_id, l.amount AS amount_native
+                 FROM first f JOIN last l USING (refund_id)),
+months AS (SELECT order_id, CAST(date_trunc('month', {_day('order_ts')}) AS DATE) AS month
+           FROM fact_orders WHERE {_range()}),
+sold AS (SELECT i.master_product_code, m.month, sum(i.revenue_net) AS revenue_net
+         FROM fact_order_items i JOIN months m USING (order_id) GROUP BY 1, 2),
+refunded AS (SELECT r.master_product_code, m.month, sum(r.amount_native) AS refunded
+             FROM fact_refunds r JOIN months m USING (order_id) GROUP BY 1, 2)
+SELECT COALESCE(s.master_product_code, r.master_product_code) AS master_product_code,
+       COALESCE(s.month, r.month) AS month,
+       CAST(COALESCE(s.revenue_net, 0) AS DECIMAL(28,2)) AS revenue_net,
+       CAST(COALESCE(r.refunded, 0) AS DECIMAL(28,2)) AS refunded,
+       CAST(round(COALESCE(r.refunded, 0) / NULLIF(s.revenue_net, 0), 6) AS DECIMAL(18,6))
+         AS refund_rate
+FROM sold s FULL OUTER JOIN refunded r
+  ON s.master_product_code = r.master_product_code AND s.month = r.month"""
+
+STOCK_COVER_DAYS_SQL = f"""WITH {INVENTORY_CTE},
+last_day AS (SELECT max(snapshot_date) AS d FROM fact_inventory),
+latest AS (SELECT * FROM fact_inventory WHERE snapshot_date = (SELECT d FROM last_day)),
+recent AS (SELECT master_product_code, sum(units_sold) AS sold FROM units
+           WHERE day > (SELECT d FROM last_day) - 30 AND day <= (SELECT d FROM last_day)
+           GROUP BY 1)
+SELECT l.master_product_code, p.name AS product, l.stock_qty,
+       CAST(round(r.sold / 30, 3) AS DECIMAL(18,3)) AS daily_rate,
+       CAST(round(l.stock_qty * 30 / NULLIF(r.sold, 0), 1) AS DECIMAL(18,1)) AS cover_days
+FROM latest l LEFT JOIN recent r USING (master_product_code)
+LEFT JOIN dim_product p USING (master_product_code)"""

@@ -288,6 +288,59 @@ def margin_by_channel_month(fact_items: DataFrame, fact_orders: DataFrame, start
                       .cast("decimal(18,6)").alias("margin_rate")).orderBy("month", "channel")
 
 
+def refund_rate_by_product(fact_items: DataFrame, fact_refunds: DataFrame, fact_orders: DataFrame,
+                           start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Refunded amount against net line revenue per master product and UTC order month.
+
+    Both sides are aggregated per (product, month) before they meet, so the
+    join is between two small tables whatever the number of lines.
+    """
+    orders = in_range(fact_orders, start, end).select(
+        "order_id", F.trunc(utc_day("order_ts"), "month").alias("month"))
+    sold = (fact_items.select("order_id", "master_product_code", "revenue_net").join(orders,
+                                                                                     "order_id")
+            .groupBy("master_product_code", "month")
+            .agg(F.sum("revenue_net").cast(TOTAL).alias("revenue_net")))
+    refunded = (fact_refunds.select("order_id", "master_product_code", "amount_native")
+                .join(orders, "order_id")
+                .groupBy("master_product_code", "month")
+                .agg(F.sum("amount_native").cast(TOTAL).alias("refunded")))
+    both = sold.join(refunded, ["master_product_code", "month"], "full_outer")
+    zero = F.lit(0).cast(TOTAL)
+    return both.select(
+        "master_product_code", "month",
+        F.coalesce("revenue_net", zero).alias("revenue_net"),
+        F.coalesce("refunded", zero).alias("refunded"),
+        F.round(F.try_divide(F.coalesce("refunded", zero),
+                             F.nullif(F.col("revenue_net"), F.lit(0))), 6)
+        .cast("decimal(18,6)").alias("refund_rate")).orderBy("month", "master_product_code")
+
+
+def stock_cover_days(latest_stock: DataFrame, units_sold: DataFrame, dim_product: DataFrame,
+                     days: int = 30) -> DataFrame:
+    """Days of stock left per product at the latest snapshot, at its recent selling rate.
+
+    The rate is the units sold over the ``days`` days ending on the snapshot
+    day, divided by ``days``; products that sold nothing have no cover figure.
+    """
+    day = latest_stock.agg(F.max("snapshot_date").alias("d"))
+    recent = (units_sold.join(F.broadcast(day), how="inner")
+              .where((F.col("day") > F.date_sub("d", days)) & (F.col("day") <= F.col("d")))
+              .groupBy("master_product_code")
+              .agg(F.sum("units_sold").alias("sold")))
+    rate = F.col("sold") / F.lit(days)
+    return (latest_stock.select("master_product_code", "stock_qty")
+            .join(recent, "master_product_code", "left")
+            .join(dim_product.select("master_product_code", F.col("name").alias("product")),
+                  "master_product_code", "left")
+            .select("master_product_code", "product", "stock_qty",
+                    F.round(rate, 3).cast("decimal(18,3)").alias("daily_rate"),
+                    F.round(F.try_divide(F.col("stock_qty") * F.lit(days),
+                                         F.nullif(F.col("sold"), F.lit(0))), 1)
+                    .cast("decimal(18,1)").alias("cover_days"))
+            .orderBy(F.col("cover_days").asc_nulls_last(), "master_product_code"))
+
+
 def region_customers_approx(dim_customer: DataFrame, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog++ count of distinct customer ids per customer region."""
     c = dim_customer.select(F.coalesce(F.col("region"), F.lit("Unknown")).alias("region"),
