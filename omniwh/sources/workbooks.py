@@ -10,16 +10,22 @@ from __future__ import annotations
 
 import io
 import posixpath
+import sys
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omniwh.schemas import RAW
 
+# The decoder runs in Python workers; shipping this module's functions by
+# value means the workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
