@@ -9,9 +9,6 @@ from omniwh.functions import ustrip
 from omniwh.operators.versions import latest, version_order
 from omniwh.schemas import MONEY
 
-_LISTING_FIELDS = ["sku", "name", "cost", "price", "currency", "updated_at"]
-
-
 def current_listings(listings: DataFrame) -> DataFrame:
     """Each listing (channel, product_id) at its newest version; a null time ranks lowest."""
     return latest(listings, ["channel", "product_id"], "updated_at")
@@ -33,15 +30,19 @@ def bridge_products(listings: DataFrame, overrides: DataFrame, catalog: DataFram
 
     Each listing yields up to three candidate codes, all checked against the
     catalogue in one join; the best-ranked hit per listing is then kept with a
-    grouped ``min_by``.
+    grouped ``min_by`` that also carries the listing's current fields, so the
+    listings are folded and shuffled once.
     """
     cur = current_listings(listings)
+    fields = F.struct(F.col("sku").alias("source_sku"), F.col("name").alias("source_name"),
+                      F.col("cost").alias("cost_native"), F.col("price").alias("price_native"),
+                      F.col("currency").alias("currency_native"), F.col("updated_at"))
     override = (overrides.select("channel", F.col("source_product_id").alias("product_id"),
                                  F.col("master_product_code").alias("_override"))
                          .dropDuplicates(["channel", "product_id"]))
     stripped = ustrip("sku")
     candidates = (cur.join(override, ["channel", "product_id"], "left")
-                     .select("channel", "product_id", F.explode(F.array(
+                     .select("channel", "product_id", fields.alias("l"), F.explode(F.array(
                          F.struct(F.lit(1).alias("rank"), F.lit("override").alias("rule"),
                                   F.col("_override").alias("code")),
                          F.struct(F.lit(2).alias("rank"), F.lit("exact").alias("rule"),
@@ -53,19 +54,14 @@ def bridge_products(listings: DataFrame, overrides: DataFrame, catalog: DataFram
     codes = catalog.select(F.col("master_product_code").alias("_code"))
     hits = candidates.join(codes, F.col("c.code") == F.col("_code"))
     best = hits.groupBy("channel", "product_id").agg(
-        F.min_by(F.struct(F.col("c.code").alias("code"), F.col("c.rule").alias("rule")),
-                 F.col("c.rank")).alias("m"))
-    return best.join(cur, ["channel", "product_id"]).select(
+        F.min_by(F.struct(F.col("c.code").alias("code"), F.col("c.rule").alias("rule"),
+                          F.col("l")), F.col("c.rank")).alias("m"))
+    return best.select(
         "channel", "product_id",
         F.col("m.code").alias("master_product_code"),
         F.col("m.rule").alias("match_rule"),
-        F.col("sku").alias("source_sku"),
-        F.col("name").alias("source_name"),
-        F.col("cost").alias("cost_native"),
-        F.col("price").alias("price_native"),
-        F.col("currency").alias("currency_native"),
-        "updated_at",
-    )
+        *[F.col(f"m.l.{c}").alias(c) for c in ("source_sku", "source_name", "cost_native",
+                                               "price_native", "currency_native", "updated_at")])
 
 
 def known_customers(accounts: DataFrame) -> DataFrame:
