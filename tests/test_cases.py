@@ -314,3 +314,10 @@ def test_regions_from_geojson(spark, scratch):
             {"type": "Feature", "properties": {"name": ""}}]}, fh, indent=1)
     assert sorted(r.region for r in reports.regions_from_geojson(spark, path).collect()) == [
         "North", "South"]
+
+
+def test_command_line_keeps_text_parameters_as_text():
+    from omniwh import jobs
+    from omniwh.__main__ import _typed
+    assert _typed(jobs.search_receipts, {"q": "0001", "limit": "7", "store_id": "none"}) == {
+        "q": "0001", "limit": 7, "store_id": None}
