@@ -101,13 +101,26 @@ def fact_inventory(spark, source_dir, start=None, end=None) -> DataFrame:
 
 
 def refresh_inventory_window(spark, source_dir, stored_start="2023-01-01",
-                             stored_end="2025-06-30", start="2025-06-01",
-                             end="2025-12-31") -> DataFrame:
-    """Build the stored stock table for one window, then recompute a later window in it."""
+                             stored_end="2025-06-30", start="2025-06-01", end="2025-12-31",
+                             warehouse_dir: str | None = None) -> DataFrame:
+    """Store the stock table for one window, then replace exactly a later window's days in it.
+
+    The stored table is written as a version in ``warehouse_dir`` (a new folder
+    under the checkpoint folder by default); the refresh deletes the window's
+    days, inserts the recomputed ones and writes the next version, which is
+    returned.
+    """
+    from omniwh.session import scratch_dir
+    from omniwh.sources.store import WarehouseStore
+
     wh = Warehouse(spark, source_dir)
-    stored = wh.fact_inventory(stored_start, stored_end)
-    return _refresh(stored, wh.dim_product, wh.daily_stock_deltas(as_date(start), as_date(end)),
-                    start, end)
+    store = WarehouseStore(spark, warehouse_dir or scratch_dir(spark, "stock"))
+    if store.read("fact_inventory") is None:
+        store.write("fact_inventory", wh.fact_inventory(stored_start, stored_end))
+    stored = store.read("fact_inventory")
+    refreshed = _refresh(stored, wh.dim_product,
+                         wh.daily_stock_deltas(as_date(start), as_date(end)), start, end)
+    return spark.read.parquet(store.write("fact_inventory", refreshed))
 
 
 # Reports -------------------------------------------------------------------
@@ -294,11 +307,26 @@ def receipt_total_reconciliation(spark, source_dir) -> DataFrame:
     return derive.receipt_total_reconciliation(s.pos_receipts, s.pos_receipt_lines)
 
 
-def validate_order_lines(spark, source_dir) -> DataFrame:
+def validate_order_lines(spark, source_dir, out_dir: str | None = None) -> DataFrame:
+    """Tag arriving lines, write the clean ones and the quarantined ones, return the tags.
+
+    Passing rows go to table ``order_lines_clean`` and failing rows, with their
+    reason, to ``order_lines_quarantine`` in ``out_dir`` (a new folder under the
+    checkpoint folder by default).
+    """
+    from omniwh.session import scratch_dir
+    from omniwh.sources.store import WarehouseStore
+
     s = Extracts(spark, source_dir)
     tagged = derive.validate_order_lines(s.marketplace_order_items, s.marketplace_orders,
                                          s.channel_listings)
-    return tagged.select("item_id", "order_id", "channel", "updated_at", "reject_reason")
+    store = WarehouseStore(spark, out_dir or scratch_dir(spark, "order-lines"))
+    path = store.write("order_lines_tagged", tagged)
+    written = spark.read.parquet(path)
+    store.write("order_lines_clean", written.where(F.col("reject_reason").isNull())
+                .drop("reject_reason"))
+    store.write("order_lines_quarantine", written.where(F.col("reject_reason").isNotNull()))
+    return written.select("item_id", "order_id", "channel", "updated_at", "reject_reason")
 
 
 # Catalogue and customer upkeep --------------------------------------------------
@@ -385,9 +413,24 @@ def cart_headers(spark, source_dir) -> DataFrame:
     return pos.cart_headers(pos.parse_cart_events(Extracts(spark, source_dir).pos_cart_events))
 
 
-def validate_carts(spark, source_dir) -> DataFrame:
+def validate_carts(spark, source_dir, out_dir: str | None = None) -> DataFrame:
+    """Tag every cart with its first failed rule and write the rejected ones to quarantine.
+
+    Rejected carts, with reason and payload, go to table ``cart_quarantine`` in
+    ``out_dir`` (a new folder under the checkpoint folder by default).
+    """
     from omniwh.plans import pos
-    return pos.validate_carts(pos.parse_cart_events(Extracts(spark, source_dir).pos_cart_events))
+    from omniwh.session import scratch_dir
+    from omniwh.sources.store import WarehouseStore
+
+    parsed = pos.parse_cart_events(Extracts(spark, source_dir).pos_cart_events)
+    tags = pos.validate_carts(parsed)
+    store = WarehouseStore(spark, out_dir or scratch_dir(spark, "carts"))
+    path = store.write("cart_tags", tags)
+    written = spark.read.parquet(path)
+    store.write("cart_quarantine", written.where(F.col("reject_reason").isNotNull())
+                .join(parsed.select("cart_id", "sold_at", "payload"), "cart_id"))
+    return written
 
 
 def consolidate_cart(spark, source_dir) -> DataFrame:

@@ -158,3 +158,25 @@ def test_failed_load_leaves_earlier_tables_intact(spark, small_dir, scratch, mon
     for table in order[failed_at:]:
         assert after[table] == before[table], table
         assert WarehouseStore(spark, scratch).read(table).count() > 0
+
+
+def test_validation_writes_clean_and_quarantine_tables(spark, odd_dir, scratch):
+    tags = jobs.validate_order_lines(spark, odd_dir, scratch)
+    store = WarehouseStore(spark, scratch)
+    clean, bad = store.read("order_lines_clean"), store.read("order_lines_quarantine")
+    assert clean.count() + bad.count() == tags.count()
+    assert bad.where("reject_reason IS NULL").count() == 0
+    assert clean.count() == tags.where("reject_reason IS NULL").count()
+
+
+def test_refresh_replaces_only_the_window(spark, small_dir, scratch):
+    refreshed = jobs.refresh_inventory_window(spark, small_dir, "2024-01-01", "2024-03-31",
+                                              "2024-03-01", "2024-04-30", scratch)
+    store = WarehouseStore(spark, scratch)
+    first = spark.read.parquet(f"{scratch}/fact_inventory/v00001")
+    outside = "snapshot_date < DATE'2024-03-01'"
+    assert same_rows(first.where(outside), refreshed.where(outside))
+    inside = "snapshot_date >= DATE'2024-03-01'"
+    want = jobs.fact_inventory(spark, small_dir, "2024-03-01", "2024-04-30")
+    assert same_rows(refreshed.where(inside), want)
+    assert store.versions()["fact_inventory"][0] == 2
