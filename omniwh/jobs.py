@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omniwh.functions import as_date
+from omniwh.functions import as_date, fold
 from omniwh.plans import derive, reports
 from omniwh.plans.dimensions import DEFAULT_NOW
 from omniwh.plans.inventory import refresh_inventory_window as _refresh
@@ -349,10 +349,28 @@ def catalog_upload_diff(spark, source_dir, cutoff=CATALOG_CUTOFF) -> DataFrame:
     return upkeep.catalog_upload_diff(upload, existing)
 
 
-def catalog_insert_new(spark, source_dir, cutoff=CATALOG_CUTOFF, now=DEFAULT_NOW) -> DataFrame:
+def _store(spark, out_dir, name):
+    from omniwh.session import scratch_dir
+    from omniwh.sources.store import WarehouseStore
+    return WarehouseStore(spark, out_dir or scratch_dir(spark, name))
+
+
+def catalog_insert_new(spark, source_dir, cutoff=CATALOG_CUTOFF, now=DEFAULT_NOW,
+                       out_dir: str | None = None) -> DataFrame:
+    """Append the upload's new product codes to the stored product dimension.
+
+    The stored dimension (``dim_product`` in ``out_dir``) starts as the products
+    that existed before ``cutoff``; the next version adds only new codes.
+    """
     from omniwh.plans import dimensions, upkeep
     upload, existing = _catalog_standins(spark, source_dir, cutoff)
-    return upkeep.catalog_insert_new(upload, dimensions.dim_product(existing, now), now)
+    store = _store(spark, out_dir, "catalogue")
+    if store.read("dim_product") is None:
+        store.write("dim_product", dimensions.dim_product(existing, now))
+    result = upkeep.catalog_insert_new(upload, store.read("dim_product"), now)
+    written = spark.read.parquet(store.write("dim_product_staged", result))
+    store.write("dim_product", written.drop("is_new"))
+    return written
 
 
 def match_customers(spark, source_dir) -> DataFrame:
@@ -361,10 +379,26 @@ def match_customers(spark, source_dir) -> DataFrame:
     return upkeep.match_customers(cand, existing)
 
 
-def register_customers(spark, source_dir, now=DEFAULT_NOW) -> DataFrame:
+def register_customers(spark, source_dir, now=DEFAULT_NOW,
+                       out_dir: str | None = None) -> DataFrame:
+    """Register marketplace customers at the till and append the accepted ones.
+
+    The till's customer table (``pos_customers`` in ``out_dir``) starts as the
+    'pos' accounts; accepted candidates are appended under their new ids.
+    """
     from omniwh.plans import upkeep
     cand, existing = upkeep.customer_candidates(Extracts(spark, source_dir).shopper_accounts)
-    return upkeep.register_customers(cand, existing, now)
+    store = _store(spark, out_dir, "customers")
+    if store.read("pos_customers") is None:
+        store.write("pos_customers", existing.select("customer_id", "name", "region"))
+    # Checked and numbered against the stored table, which holds earlier registrations.
+    stored = store.read("pos_customers").withColumn("_key", fold("name"))
+    written = spark.read.parquet(store.write("customer_registrations",
+                                             upkeep.register_customers(cand, stored, now)))
+    added = written.where(F.col("reject_reason").isNull()).select(
+        F.col("new_customer_id").alias("customer_id"), "name", "region")
+    store.write("pos_customers", store.read("pos_customers").unionByName(added))
+    return written
 
 
 def match_products(spark, source_dir) -> DataFrame:
@@ -373,10 +407,27 @@ def match_products(spark, source_dir) -> DataFrame:
     return upkeep.match_products(cand, existing)
 
 
-def register_products(spark, source_dir, now=DEFAULT_NOW) -> DataFrame:
+def register_products(spark, source_dir, now=DEFAULT_NOW,
+                      out_dir: str | None = None) -> DataFrame:
+    """Register marketplace listings as till products and append the accepted ones.
+
+    The till's product table (``pos_products`` in ``out_dir``) starts as the
+    current 'pos' listings; accepted candidates are appended under their new ids.
+    """
     from omniwh.plans import upkeep
     cand, existing = upkeep.product_candidates(Extracts(spark, source_dir).channel_listings)
-    return upkeep.register_products(cand, existing, now)
+    store = _store(spark, out_dir, "products")
+    if store.read("pos_products") is None:
+        store.write("pos_products", existing.select("product_id", "sku", "name", "cost", "price"))
+    # Checked and numbered against the stored table, which holds earlier registrations.
+    stored = store.read("pos_products").withColumn("_sku", fold("sku")) \
+        .withColumn("_name", fold("name"))
+    written = spark.read.parquet(store.write("product_registrations",
+                                             upkeep.register_products(cand, stored, now)))
+    added = written.where(F.col("reject_reason").isNull()).select(
+        F.col("new_product_id").alias("product_id"), "sku", "name", "cost", "price")
+    store.write("pos_products", store.read("pos_products").unionByName(added))
+    return written
 
 
 def patch_products(spark, source_dir, now=DEFAULT_NOW) -> DataFrame:

@@ -180,3 +180,15 @@ def test_refresh_replaces_only_the_window(spark, small_dir, scratch):
     want = jobs.fact_inventory(spark, small_dir, "2024-03-01", "2024-04-30")
     assert same_rows(refreshed.where(inside), want)
     assert store.versions()["fact_inventory"][0] == 2
+
+
+def test_registration_appends_and_a_rerun_continues_numbering(spark, small_dir, scratch):
+    first = jobs.register_customers(spark, small_dir, out_dir=scratch)
+    accepted = first.where("reject_reason IS NULL").count()
+    store = WarehouseStore(spark, scratch)
+    before = store.read("pos_customers").count()
+    assert before == spark.read.parquet(f"{scratch}/pos_customers/v00001").count() + accepted
+    again = jobs.register_customers(spark, small_dir, out_dir=scratch)
+    # Every candidate's name now matches a registered customer, so nothing is added twice.
+    assert again.where("reject_reason IS NULL").count() == 0
+    assert WarehouseStore(spark, scratch).read("pos_customers").count() == before
