@@ -192,3 +192,12 @@ def test_registration_appends_and_a_rerun_continues_numbering(spark, small_dir,
     # Every candidate's name now matches a registered customer, so nothing is added twice.
     assert again.where("reject_reason IS NULL").count() == 0
     assert WarehouseStore(spark, scratch).read("pos_customers").count() == before
+
+
+def test_fact_windows_are_partitioned(spark, small_dir):
+    for name in ("fact_orders", "fact_order_items", "fact_inventory", "fact_refunds",
+                 "daily_stock_deltas"):
+        plan = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().executedPlan() \
+            .toString()
+        # A window spec that starts with its frame has no partition keys.
+        assert "windowspecdefinition(specifiedwindowframe" not in plan, name
