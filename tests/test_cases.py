@@ -321,3 +321,26 @@ def test_command_line_keeps_text_parameters_as_text():
     from omniwh.__main__ import _typed
     assert _typed(jobs.search_receipts, {"q": "0001", "limit": "7", "store_id": "none"}) == {
         "q": "0001", "limit": 7, "store_id": None}
+
+
+def test_field_patches_change_only_supplied_fields(spark):
+    from omniwh.plans import upkeep
+    products = spark.createDataFrame(
+        [("P1", "Tee", D("10.00"), "B", "Tops", D("4.00"), "MYR", ts(2024, 1, 1)),
+         ("P2", "Cap", D("5.00"), "B", "Hats", D("2.00"), "MYR", ts(2024, 1, 1))],
+        "product_id string, name string, price decimal(18,2), brand string, category string, "
+        "cost decimal(18,2), currency string, updated_at timestamp")
+    patches = spark.createDataFrame(
+        [("P1", 1, ["price"], None, D("12.00"), None, None, None, None),
+         ("P1", 2, ["name", "cost"], "Tee v2", None, None, None, None, None),
+         ("P1", 3, ["price"], None, D("11.00"), None, None, None, None),
+         ("P9", 1, ["name"], "Ghost", None, None, None, None, None)],
+        "product_id string, seq int, supplied array<string>, name string, price decimal(18,2), "
+        "brand string, category string, cost decimal(18,2), currency string")
+    got = {r.product_id: r for r in upkeep.apply_patches(
+        products, patches, "product_id", upkeep.PATCH_FIELDS, now="2026-01-01").collect()}
+    p1 = got["P1"]
+    assert (p1.name, p1.price, p1.cost, p1.brand) == ("Tee v2", D("11.00"), None, "B")
+    assert p1.updated_at == dt.datetime(2026, 1, 1)
+    assert (got["P2"].price, got["P2"].updated_at) == (D("5.00"), dt.datetime(2024, 1, 1))
+    assert set(got) == {"P1", "P2"}
