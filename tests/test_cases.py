@@ -344,3 +344,32 @@ def test_field_patches_change_only_supplied_fields(spark):
     assert p1.updated_at == dt.datetime(2026, 1, 1)
     assert (got["P2"].price, got["P2"].updated_at) == (D("5.00"), dt.datetime(2024, 1, 1))
     assert set(got) == {"P1", "P2"}
+
+
+def test_product_matching_and_registration_rules(spark):
+    from omniwh.plans import upkeep
+    # Listing rows below are made up for the test.
+    rows = [
+        {"product_id": "POS-PROD0007", "channel": "pos", "sku": "ABC", "name": "Tee"},
+        {"product_id": "POS-PROD0002", "channel": "pos", "sku": " ", "name": "Cap"},
+        {"product_id": "L1", "channel": "lazada", "sku": " abc ", "name": "Other"},
+        {"product_id": "L2", "channel": "lazada", "sku": "", "name": "CAP"},
+        {"product_id": "L3", "channel": "lazada", "sku": "NEW1", "name": "Fresh"},
+        {"product_id": "L4", "channel": "lazada", "sku": "new1", "name": "Other fresh"},
+        {"product_id": "L5", "channel": "lazada", "sku": "NEW2", "name": "fresh"},
+        {"product_id": "L6", "channel": "lazada", "sku": "NEW3", "name": "Brand new"},
+        {"product_id": "L7", "channel": "lazada", "sku": "NEW4", "name": None},
+    ]
+    full = [{**r, "category": "C", "brand": "B", "currency": "MYR", "price": D("1.00"),
+             "updated_at": ts(2024, 1, 1)} for r in rows]
+    cand, existing = upkeep.product_candidates(raw(spark, "channel_listings", full))
+    matched = dict((r.product_id, r.matched_product_id)
+                   for r in upkeep.match_products(cand, existing).collect())
+    assert matched == {"L1": "POS-PROD0007", "L2": "POS-PROD0002", "L3": None, "L4": None,
+                       "L5": None, "L6": None, "L7": None}
+    reg = {r.product_id: (r.reject_reason, r.new_product_id)
+           for r in upkeep.register_products(cand, existing).collect()}
+    assert reg == {"L1": ("duplicate", None), "L2": ("incomplete", None),
+                   "L3": (None, "POS-PROD0008"), "L4": ("duplicate", None),
+                   "L5": ("duplicate", None), "L6": (None, "POS-PROD0009"),
+                   "L7": ("incomplete", None)}
