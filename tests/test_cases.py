@@ -373,3 +373,23 @@ def test_product_matching_and_registration_rules(spark):
                    "L3": (None, "POS-PROD0008"), "L4": ("duplicate", None),
                    "L5": ("duplicate", None), "L6": (None, "POS-PROD0009"),
                    "L7": ("incomplete", None)}
+
+
+def test_customer_registration_rules(spark):
+    from omniwh.plans import upkeep
+    # Customer names below are made up for the test.
+    rows = [("POSC00000041", "pos", "Aina Lim"), ("WALKIN", "pos", "Walk-in"),
+            ("LAZC1", "lazada", " aina lim "), ("LAZC2", "lazada", "   "),
+            ("LAZC3", "lazada", "Bo Tan"), ("SHPC1", "shopee", "BO TAN"),
+            ("SHPC2", "shopee", "Chen Wei")]
+    accounts = raw(spark, "shopper_accounts", [
+        {"customer_id": c, "channel": ch, "name": n, "region": " North ",
+         "exported_at": ts(2025, 1, 1)} for c, ch, n in rows])
+    cand, existing = upkeep.customer_candidates(accounts)
+    got = {r.customer_id: (r.reject_reason, r.new_customer_id, r.name, r.region)
+           for r in upkeep.register_customers(cand, existing).collect()}
+    assert got == {"LAZC1": ("duplicate_name", None, None, None),
+                   "LAZC2": ("blank_name", None, None, None),
+                   "LAZC3": (None, "POSC00000042", "Bo Tan", "North"),
+                   "SHPC1": ("duplicate_name", None, None, None),
+                   "SHPC2": (None, "POSC00000043", "Chen Wei", "North")}
