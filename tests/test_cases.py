@@ -393,3 +393,25 @@ def test_customer_registration_rules(spark):
                    "LAZC3": (None, "POSC00000042", "Bo Tan", "North"),
                    "SHPC1": ("duplicate_name", None, None, None),
                    "SHPC2": (None, "POSC00000043", "Chen Wei", "North")}
+
+
+def test_receipt_search_paging_and_wildcards(spark):
+    receipts = raw(spark, "pos_receipts", [
+        {"receipt_id": f"REC{i:04d}", "store_id": "S1",
+         "cashier_id": "CASH_1" if i % 2 else "CASH2",
+         "sold_at": ts(2025, 3, 1, i), "ingested_at": ts(2025, 3, 2), "status": "COMPLETED"}
+        for i in range(1, 6)])
+    stores = spark.createDataFrame([("S1", "Central")], "store_id string, name string")
+
+    def ids(df):
+        return [r.receipt_id for r in df.collect()]
+
+    assert ids(pos.search_receipts(receipts, stores, limit=0)) == ["REC0005"]
+    assert ids(pos.search_receipts(receipts, stores, limit=2, offset=-3)) == ["REC0005", "REC0004"]
+    assert ids(pos.search_receipts(receipts, stores, limit=2, offset=3)) == ["REC0002", "REC0001"]
+    # '_' matches any one character: both CASH_1 and CASH2.
+    assert ids(pos.search_receipts(receipts, stores, q="cash_")) == [
+        "REC0005", "REC0004", "REC0003", "REC0002", "REC0001"]
+    assert ids(pos.search_receipts(receipts, stores, q="h\\_1")) == ["REC0005", "REC0003", "REC0001"]
+    assert ids(pos.search_receipts(receipts, stores, start="2025-03-01T02:00:00Z",
+                                   end="2025-03-01T04:00:00Z")) == ["REC0003", "REC0002"]
