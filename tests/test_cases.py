@@ -25,7 +25,8 @@ def raw(spark, table, rows):
 
 def test_calendar_weeks_and_weekends(spark):
     days = spark.createDataFrame([(dt.date(2025, 1, 1),), (dt.date(2025, 1, 4),),
-                                  (dt.date(2025, 1, 5),), (dt.date(2023, 12, 31),)], "date_key date")
+                                  (dt.date(2025, 1, 5),), (dt.date(2023, 12, 31),)],
+                                 "date_key date")
     got = {r.date_key: (r.week_of_year, r.is_weekend)
            for r in dimensions.calendar_rows(days).collect()}
     assert got == {dt.date(2025, 1, 1): (0, False), dt.date(2025, 1, 4): (0, True),
@@ -412,6 +413,7 @@ def test_receipt_search_paging_and_wildcards(spark):
     # '_' matches any one character: both CASH_1 and CASH2.
     assert ids(pos.search_receipts(receipts, stores, q="cash_")) == [
         "REC0005", "REC0004", "REC0003", "REC0002", "REC0001"]
-    assert ids(pos.search_receipts(receipts, stores, q="h\\_1")) == ["REC0005", "REC0003", "REC0001"]
+    assert ids(pos.search_receipts(receipts, stores, q="h\\_1")) == [
+        "REC0005", "REC0003", "REC0001"]
     assert ids(pos.search_receipts(receipts, stores, start="2025-03-01T02:00:00Z",
                                    end="2025-03-01T04:00:00Z")) == ["REC0003", "REC0002"]
