@@ -417,3 +417,25 @@ def test_receipt_search_paging_and_wildcards(spark):
         "REC0005", "REC0003", "REC0001"]
     assert ids(pos.search_receipts(receipts, stores, start="2025-03-01T02:00:00Z",
                                    end="2025-03-01T04:00:00Z")) == ["REC0003", "REC0002"]
+
+
+def test_refunds_attach_through_the_refunded_line(spark):
+    items = raw(spark, "marketplace_order_items", [
+        {"item_id": "I1", "channel": "lazada", "order_id": "O1", "product_id": "P1",
+         "updated_at": ts(2025, 1, 1)},
+        {"item_id": "I1", "channel": "lazada", "order_id": "O1", "product_id": "P2",
+         "updated_at": ts(2025, 1, 2)}])
+    bridge = spark.createDataFrame([("lazada", "P1", "SKU1"), ("lazada", "P2", "SKU2")],
+                                   "channel string, product_id string, master_product_code string")
+    orders = spark.createDataFrame([("O1",)], "order_id string")
+    base = {"refund_id": "R1", "channel": "lazada", "order_id": "O1", "item_id": "I1"}
+    refunds = raw(spark, "marketplace_refunds", [
+        {**base, "amount": D("5.00"), "reason": "Late", "processed_at": ts(2025, 2, 1)},
+        {**base, "amount": D("7.00"), "reason": "Damaged", "processed_at": ts(2025, 2, 3)},
+        {**base, "amount": D("7.00"), "reason": "Damaged", "processed_at": ts(2025, 2, 3)},
+        {**base, "refund_id": "R2", "item_id": "UNKNOWN", "processed_at": ts(2025, 2, 1)},
+        {**base, "refund_id": "R3", "order_id": "O9", "processed_at": ts(2025, 2, 1)},
+        {**base, "refund_id": "R4", "channel": "shopee", "processed_at": ts(2025, 2, 1)}])
+    got = [tuple(r) for r in facts.fact_refunds(refunds, items, bridge, orders).collect()]
+    assert got == [("R1", "SKU2", "lazada", "O1", D("7.00"), "Damaged",
+                    dt.datetime(2025, 2, 3))]
