@@ -439,3 +439,28 @@ def test_refunds_attach_through_the_refunded_line(spark):
     got = [tuple(r) for r in facts.fact_refunds(refunds, items, bridge, orders).collect()]
     assert got == [("R1", "SKU2", "lazada", "O1", D("7.00"), "Damaged",
                     dt.datetime(2025, 2, 3))]
+
+
+def test_receipts_resolve_known_customers_and_stores_only(spark):
+    accounts = raw(spark, "shopper_accounts", [
+        {"customer_id": "POSC1", "channel": "pos", "exported_at": ts(2025, 1, 1)},
+        {"customer_id": "LAZC1", "channel": "lazada", "exported_at": ts(2025, 1, 1)}])
+    stores = raw(spark, "pos_stores", [{"store_id": "POS001", "name": "Central"}])
+    base = {"sold_at": ts(2025, 1, 1), "status": "COMPLETED", "grand_total": D("10.00")}
+    receipts = raw(spark, "pos_receipts", [
+        {**base, "receipt_id": "R1", "store_id": "POS001", "customer_id": "POSC1",
+         "ingested_at": ts(2025, 1, 1)},
+        {**base, "receipt_id": "R1", "store_id": "POS099", "customer_id": "NOBODY",
+         "status": "REFUNDED", "ingested_at": ts(2025, 1, 2)},
+        {**base, "receipt_id": "R2", "store_id": "POS099", "customer_id": "WALKIN",
+         "ingested_at": ts(2025, 1, 1)},
+        {**base, "receipt_id": "R3", "store_id": "POS001", "customer_id": "LAZC1",
+         "ingested_at": ts(2025, 1, 1)}])
+    got = {r.order_id: (r.status, r.customer_id, r.store_id) for r in facts.fact_orders(
+        raw(spark, "marketplace_orders", []), receipts, accounts, stores).collect()}
+    assert got == {"R1": ("REFUNDED", "POSC1", "POS001"), "R2": ("COMPLETED", None, None),
+                   "R3": ("COMPLETED", None, "POS001")}
+    keys = {(r.order_id, r.raw_customer_id): r.known for r in facts.resolve_customer_keys(
+        raw(spark, "marketplace_orders", []), receipts, accounts).collect()}
+    assert keys == {("R1", "POSC1"): True, ("R1", "NOBODY"): False, ("R2", "WALKIN"): False,
+                    ("R3", "LAZC1"): False}
