@@ -464,3 +464,22 @@ def test_receipts_resolve_known_customers_and_stores_only(spark):
         raw(spark, "marketplace_orders", []), receipts, accounts).collect()}
     assert keys == {("R1", "POSC1"): True, ("R1", "NOBODY"): False, ("R2", "WALKIN"): False,
                     ("R3", "LAZC1"): False}
+
+
+def test_product_channel_lists_and_upload_column_check(spark):
+    import pytest
+
+    from omniwh.plans import upkeep
+    products = spark.createDataFrame([("A", "n", "c", "b"), ("B", "m", "c", "b")],
+                                     "master_product_code string, name string, category string, "
+                                     "brand string")
+    bridge = spark.createDataFrame([("A", "tiktok"), ("A", "lazada"), ("A", "tiktok")],
+                                   "master_product_code string, channel string")
+    got = {r.master_product_code: r.channels
+           for r in reports.product_channels(products, bridge).collect()}
+    assert got == {"A": "lazada, tiktok, tiktok", "B": ""}
+    upload = spark.createDataFrame([("A", "n", "c", "b")],
+                                   "master_product_code string, name string, category string, "
+                                   "brand string")
+    with pytest.raises(ValueError, match="starting_inventory"):
+        upkeep.catalog_upload_diff(upload, products)
