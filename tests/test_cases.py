@@ -483,3 +483,26 @@ def test_product_channel_lists_and_upload_column_check(spark):
                                    "brand string")
     with pytest.raises(ValueError, match="starting_inventory"):
         upkeep.catalog_upload_diff(upload, products)
+
+
+def test_customer_and_product_dimensions(spark):
+    accounts = raw(spark, "shopper_accounts", [
+        {"customer_id": "C1", "channel": "pos", "region": " North ", "created_at": ts(2024, 5, 1),
+         "exported_at": ts(2025, 1, 1)},
+        {"customer_id": "C1", "channel": "pos", "region": None, "created_at": ts(2024, 3, 1),
+         "exported_at": ts(2025, 2, 1)},
+        {"customer_id": "C1", "channel": "shopee", "region": "", "exported_at": ts(2025, 1, 1)}])
+    got = {(r.channel, r.customer_id): (r.region, r.first_seen_at)
+           for r in dimensions.dim_customer(accounts).collect()}
+    assert got == {("pos", "C1"): (" North ", dt.datetime(2024, 3, 1)),
+                   ("shopee", "C1"): ("", None)}
+    catalog = raw(spark, "catalog_master", [
+        {"master_product_code": "A", "starting_inventory": D("12.750"),
+         "created_at": ts(2024, 1, 1)},
+        {"master_product_code": "B", "starting_inventory": D("-3.500")},
+        {"master_product_code": "C"}])
+    got = {r.master_product_code: (r.starting_inventory, r.created_at, r.is_active)
+           for r in dimensions.dim_product(catalog, "2026-01-01T00:00:00Z").collect()}
+    assert got == {"A": (D("12.000"), dt.datetime(2024, 1, 1), None),
+                   "B": (D("-3.000"), dt.datetime(2026, 1, 1), None),
+                   "C": (None, dt.datetime(2026, 1, 1), None)}
