@@ -19,7 +19,8 @@ def test_reload_changes_nothing(spark, small_dir, scratch):
     first = {r.table_name: r.row_count for r in load_warehouse(spark, small_dir, scratch).collect()}
     store = WarehouseStore(spark, scratch)
     snapshot = {t: store.read(t).collect() for t, *_ in TABLE_RULES}
-    second = {r.table_name: r.row_count for r in load_warehouse(spark, small_dir, scratch).collect()}
+    second = {r.table_name: r.row_count
+              for r in load_warehouse(spark, small_dir, scratch).collect()}
     assert first == second
     for table, rows in snapshot.items():
         after = store.read(table)
