@@ -20,7 +20,8 @@ def first_present(df: DataFrame, candidates: Sequence[str]) -> str | None:
     return None
 
 
-def conform_columns(df: DataFrame, spec: Mapping[str, tuple[Sequence[str], object, str]]) -> DataFrame:
+def conform_columns(df: DataFrame,
+                    spec: Mapping[str, tuple[Sequence[str], object, str]]) -> DataFrame:
     """One output column per entry of ``spec``: name -> (candidates, default, type).
 
     Each output takes the first candidate column present, cast to the type,

@@ -71,7 +71,10 @@ def known_customers(accounts: DataFrame) -> DataFrame:
 
 
 def marketplace_order_versions(orders: DataFrame) -> DataFrame:
-    """Marketplace order rows in the common version shape; versions rank by (updated_at, ingested_at)."""
+    """Marketplace order rows in the common version shape.
+
+    Versions rank by (updated_at, ingested_at).
+    """
     zero = F.lit(0).cast(MONEY)
     gross = F.coalesce(F.col("total_amount"), zero)
     return orders.select(
@@ -141,7 +144,8 @@ def version_state(resolved: DataFrame) -> DataFrame:
 
 def merge_version_states(old: DataFrame, new: DataFrame) -> DataFrame:
     """Combine two folds of the same orders, as if all versions had been folded at once."""
-    o = old.select("order_id", *[F.col(c).alias(f"_o_{c}") for c in ("cur", "first", "cust", "store")])
+    parts = ("cur", "first", "cust", "store")
+    o = old.select("order_id", *[F.col(c).alias(f"_o_{c}") for c in parts])
     j = o.join(new, "order_id", "full_outer")
     return j.select("order_id",
                     F.greatest("_o_cur", "cur").alias("cur"),
@@ -209,7 +213,9 @@ def current_order_items(items: DataFrame) -> DataFrame:
 
 
 def sale_lines(items: DataFrame, receipt_lines: DataFrame) -> DataFrame:
-    """Marketplace and till lines in one shape: line_ref, channel, order_id, product_id, qty, price, discount.
+    """Marketplace and till lines in one shape.
+
+    Columns: line_ref, channel, order_id, product_id, qty, price, discount.
 
     Marketplace lines are taken at their newest version; exact repeats of till
     lines count once.
@@ -268,7 +274,8 @@ def fact_refunds(refunds: DataFrame, items: DataFrame, bridge: DataFrame,
     earliest row.
     """
     distinct_refunds = refunds.distinct()
-    line = current_order_items(items).select(F.col("item_id").alias("_line_item"), F.col("channel").alias("_line_channel"),
+    line = current_order_items(items).select(F.col("item_id").alias("_line_item"),
+                                             F.col("channel").alias("_line_channel"),
                 "product_id")
     listing = bridge.select(F.col("channel").alias("_line_channel"), "product_id",
                             "master_product_code")

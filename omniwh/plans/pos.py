@@ -125,7 +125,8 @@ def consolidate_cart(lines: DataFrame) -> DataFrame:
     return g.select("cart_id", "product_id",
                     F.col("f.line_no").alias("first_line_no"), "qty",
                     F.col("f.unit_price").alias("unit_price"),
-                    F.greatest(F.col("f.line_discount"), F.lit(0).cast(MONEY)).alias("line_discount"))
+                    F.greatest(F.col("f.line_discount"), F.lit(0).cast(MONEY))
+                    .alias("line_discount"))
 
 
 def price_carts(headers: DataFrame, lines: DataFrame) -> DataFrame:

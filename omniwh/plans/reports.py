@@ -39,7 +39,8 @@ def report_window(fact_orders: DataFrame) -> DataFrame:
     day = utc_day("order_ts")
     b = fact_orders.agg(F.min(day).alias("min_date"), F.max(day).alias("max_date"))
     return b.select("min_date", "max_date",
-                    F.greatest(F.col("min_date"), F.date_sub("max_date", 30)).alias("default_start"))
+                    F.greatest(F.col("min_date"), F.date_sub("max_date", 30))
+                    .alias("default_start"))
 
 
 def _avg_order(revenue, orders):
@@ -123,7 +124,8 @@ def _lines_in_range(fact_items, fact_orders, start, end):
         return fact_items.select("master_product_code", "revenue_net", "order_ts") \
             .where(day_range("order_ts", start, end))
     orders = in_range(fact_orders, start, end).select("order_id", "order_ts")
-    return fact_items.select("order_id", "master_product_code", "revenue_net").join(orders, "order_id")
+    return fact_items.select("order_id", "master_product_code", "revenue_net") \
+        .join(orders, "order_id")
 
 
 def _with_product(lines, dim_product):
@@ -184,7 +186,8 @@ def low_stock(fact_inventory, dim_product, k: int = 15, latest_only: bool = Fals
 def inventory_by_category(fact_inventory, dim_product, latest_only: bool = False) -> DataFrame:
     health = inventory_health(fact_inventory, dim_product, latest_only).select(
         "master_product_code", "stock_qty")
-    return (health.join(dim_product.select("master_product_code", "category"), "master_product_code",
+    categories = dim_product.select("master_product_code", "category")
+    return (health.join(categories, "master_product_code",
                         "left")
             .groupBy("category").agg(F.sum("stock_qty").cast("decimal(25,3)").alias("stock_qty"))
             .orderBy(F.col("stock_qty").desc_nulls_last(), F.col("category").asc_nulls_last()))
@@ -261,7 +264,8 @@ def catalog_kpis(dim_product: DataFrame, bridge: DataFrame) -> DataFrame:
 
 def listings_by_channel(dim_product: DataFrame, bridge: DataFrame) -> DataFrame:
     """Bridge rows per channel whose product is in the dimension (listings, not products)."""
-    return (bridge.join(dim_product.select("master_product_code"), "master_product_code", "left_semi")
+    codes = dim_product.select("master_product_code")
+    return (bridge.join(codes, "master_product_code", "left_semi")
                   .groupBy("channel").agg(F.count(F.lit(1)).alias("product_count"))
                   .orderBy("channel"))
 
