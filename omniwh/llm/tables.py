@@ -28,3 +28,17 @@ def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
 
 def read_table(spark, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def with_rest(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, text, rest): ``rest`` holds every column but the text, whatever its name."""
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"),
+                       F.col(text_col).cast("string").alias("text"),
+                       F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("rest"))
+
+
+def with_new_text(changed: DataFrame, columns: list[str], text_col: str = "text") -> DataFrame:
+    """Back to the columns of the table that ``with_rest`` took, with the text as it is now."""
+    return changed.select(*[F.col("text").alias(c) if c == text_col else
+                            F.length("text").cast(changed.schema["rest"].dataType["n_chars"].dataType).alias(c)
+                            if c == "n_chars" else F.col(f"rest.`{c}`").alias(c) for c in columns])
