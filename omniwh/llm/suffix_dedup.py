@@ -146,9 +146,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """Passages of at least ``min_words`` words that occur more than once.
 
     Returns (doc_id, start_word, n_words, repeat), one row per passage of a document.
-    ``repeat`` is false for the copy with the smallest id (in one text, the first),
-    which is the one to keep. Words are compared with A-Z as a-z. Rows with a null id or text
-    and shorter texts hold no passage. Copies within one text count too.
+    ``repeat`` is true for a passage that a smaller id, or the same text before it, has
+    too: it can go, and a first copy stays. It is false for one that occurs again later;
+    a document can have both. Words are compared with A-Z as a-z. Rows with a null id or
+    text and shorter texts hold no passage.
     """
     key = ["key", "doc_id", "pos"]
     rows = (texts(docs, id_col, text_col).where("doc_id is not null and text is not null")
