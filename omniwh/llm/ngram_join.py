@@ -24,7 +24,8 @@ from omniwh.llm.tables import stored, texts
 from omniwh.llm.words import mix, shingle_sets
 
 BLOCK = 256
-_BINS = 64
+#: Shingles are counted by the leading bits of their hashes; large sets need more bins to tell apart.
+_BINS, _WIDE_BINS, _WIDE_FROM = 64, 2048, 1000
 
 
 def band_tops(size: int, percent: int) -> list[int]:
@@ -54,20 +55,25 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
+def _counts(grams: np.ndarray, bins: int) -> bytes:
+    """How many shingles fall in each bin, at most 255; two sets differ at least as much as these counts."""
+    at = (grams >> np.uint64(65 - bins.bit_length())).astype(np.int64)
+    return np.minimum(np.bincount(at, minlength=bins), 255).astype(np.uint8).tobytes()
+
+
 def _profiles(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for grams in shingle_sets(batch.column(1), size):
-                bins = np.bincount((grams >> np.uint64(58)).astype(np.int64), minlength=_BINS)
                 rows.append((len(grams), int(mix(grams).sum(dtype=np.uint64).astype(np.int64)),
                              int(mix(~grams).sum(dtype=np.uint64).astype(np.int64)),
-                             np.minimum(bins, 255).astype(np.uint8).tobytes()))
-            n, low, high, bins = zip(*rows) if rows else ((), (), (), ())
+                             _counts(grams, _BINS), _counts(grams, _WIDE_BINS) if len(grams) >= _WIDE_FROM else None))
+            n, low, high, bins, wide = zip(*rows) if rows else ((), (), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(low, pa.int64()),
-                 pa.array(high, pa.int64()), pa.array(bins, pa.binary())],
-                ["doc_id", "n_shingles", "low", "high", "bins"])
+                 pa.array(high, pa.int64()), pa.array(bins, pa.binary()), pa.array(wide, pa.binary())],
+                ["doc_id", "n_shingles", "low", "high", "bins", "wide"])
     return run
 
 
@@ -146,12 +152,17 @@ def _cross_pairs(percent: int):
         block = table["block"].to_numpy()
         ids, comp, n = (table[c].to_numpy() for c in ("doc_id", "comp", "n_shingles"))
         bins = np.frombuffer(b"".join(table["bins"].to_pylist()), np.uint8).reshape(-1, _BINS).astype(np.int16)
+        wide = [None if w is None else np.frombuffer(w, np.uint8).astype(np.int16) for w in table["wide"].to_pylist()]
         x, y = np.flatnonzero(block == left), np.flatnonzero(block == right)
         a, b = [], []
         for i in x:
             j = y[(comp[y] != comp[i]) & ((ids[y] > ids[i]) | (left != right))]
             apart = np.abs(bins[j] - bins[i]).sum(axis=1)
             j = j[apart * (100 + percent) <= (n[j] + n[i]) * (100 - percent)]
+            if wide[i] is not None and len(j):
+                far = [wide[k] is not None and int(np.abs(wide[k] - wide[i]).sum()) * (100 + percent) >
+                       (n[k] + n[i]) * (100 - percent) for k in j.tolist()]
+                j = j[~np.array(far)]
             a.append(np.full(len(j), ids[i]))
             b.append(ids[j])
         a, b = (np.concatenate(v or [ids[:0]]).astype(np.int64) for v in (a, b))
@@ -190,7 +201,7 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     docs = texts(docs, id_col, text_col)
     profiles = stored(docs.mapInArrow(
-        _profiles(size), "doc_id long, n_shingles long, low long, high long, bins binary"), "profiles")
+        _profiles(size), "doc_id long, n_shingles long, low long, high long, bins binary, wide binary"), "profiles")
     known = docs.where("doc_id is not null and text is not null")
     shared = stored(
         known.mapInArrow(_signature_rows(size, percent), "sig long, doc_id long")
@@ -210,7 +221,7 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                   .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
                   .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                   .select("sig", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
-                          "block", "doc_id", "comp", "n_shingles", "bins"))
+                          "block", "doc_id", "comp", "n_shingles", "bins", "wide"))
     more = (rest.groupBy("sig", "left", "right").applyInArrow(_cross_pairs(percent), "a long, b long")
                 .distinct().join(first, ["a", "b"], "left_anti"))
     groups = connected_components(links.union(_linked(more, profiles, known, size, percent)))
