@@ -110,17 +110,18 @@ def refresh_inventory_window(spark, source_dir, stored_start="2023-01-01",
     days, inserts the recomputed ones and writes the next version, which is
     returned.
     """
+    from omniwh.plans.load import strip_partition_columns, write_table
     from omniwh.session import scratch_dir
     from omniwh.sources.store import WarehouseStore
 
     wh = Warehouse(spark, source_dir)
     store = WarehouseStore(spark, warehouse_dir or scratch_dir(spark, "stock"))
     if store.read("fact_inventory") is None:
-        store.write("fact_inventory", wh.fact_inventory(stored_start, stored_end))
-    stored = store.read("fact_inventory")
+        write_table(store, "fact_inventory", wh.fact_inventory(stored_start, stored_end))
+    stored = strip_partition_columns(store.read("fact_inventory"))
     refreshed = _refresh(stored, wh.dim_product,
                          wh.daily_stock_deltas(as_date(start), as_date(end)), start, end)
-    return spark.read.parquet(store.write("fact_inventory", refreshed))
+    return strip_partition_columns(spark.read.parquet(write_table(store, "fact_inventory", refreshed)))
 
 
 # Reports -------------------------------------------------------------------
@@ -369,7 +370,8 @@ def catalog_insert_new(spark, source_dir, cutoff=CATALOG_CUTOFF, now=DEFAULT_NOW
         store.write("dim_product", dimensions.dim_product(existing, now))
     result = upkeep.catalog_insert_new(upload, store.read("dim_product"), now)
     written = spark.read.parquet(store.write("dim_product_staged", result))
-    store.write("dim_product", written.drop("is_new"))
+    store.write("dim_product", upkeep.with_new_products(
+        store.read("dim_product"), written.where("is_new").drop("is_new")))
     return written
 
 
@@ -573,13 +575,11 @@ def warehouse_sql(spark, source_dir, sql: str | None = None, args=None) -> DataF
     import datetime as dt
 
     from omniwh.plans import adhoc
-    wh = Warehouse(spark, source_dir)
-    tables = {"fact_orders": wh.fact_orders, "fact_order_items": wh.fact_order_items,
-              "fact_refunds": wh.fact_refunds, "dim_product": wh.dim_product,
-              "dim_customer": wh.dim_customer, "dim_store": wh.dim_store,
-              "dim_channel": wh.dim_channel, "bridge_products": wh.bridge}
+    jobs = (fact_orders, fact_order_items, fact_refunds, fact_inventory, dim_product, dim_customer,
+            dim_store, dim_channel, dim_date, dim_campaign, fx_rates, bridge_products)
     if sql is None:
         sql = adhoc.ORDERS_BY_STATUS_SQL
         args = args or {"start": dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc),
                         "end": dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)}
+    tables = {job.__name__: job(spark, source_dir) for job in jobs if job.__name__ in sql.lower()}
     return adhoc.warehouse_sql(spark, tables, sql, args)

@@ -26,4 +26,4 @@ def warehouse_sql(spark: SparkSession, tables: Mapping[str, DataFrame], sql: str
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     text = sql.strip().rstrip(";").strip()
-    return spark.sql(f"SELECT * FROM ({text}) AS q", args=dict(args or {}))
+    return spark.sql(f"SELECT * FROM ({text}\n) AS q", args=dict(args or {}))

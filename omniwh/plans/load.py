@@ -45,7 +45,7 @@ PARTITIONS = {"fact_orders": ["order_month"], "fact_inventory": ["snapshot_month
 INSERT_ONLY = {"dim_channel", "dim_date", "fx_rates"}
 
 
-def _partition_columns(table: str, df: DataFrame) -> DataFrame:
+def partition_columns(table: str, df: DataFrame) -> DataFrame:
     if table == "fact_orders":
         return df.withColumn("order_month", F.trunc(utc_day("order_ts"), "month"))
     if table == "fact_inventory":
@@ -53,12 +53,17 @@ def _partition_columns(table: str, df: DataFrame) -> DataFrame:
     return df
 
 
-def _strip_partition_columns(df: DataFrame | None) -> DataFrame | None:
+def strip_partition_columns(df: DataFrame | None) -> DataFrame | None:
     if df is None:
         return None
     return df.drop("order_month", "snapshot_month")
 
 
+def write_table(store: WarehouseStore, table: str, df: DataFrame) -> str:
+    """Write a version of ``table`` in the layout that every job expects; returns its path."""
+    return store.write(table, partition_columns(table, df), PARTITIONS.get(table))
+
+
 def _merge(table: str, stored: DataFrame | None, fresh: DataFrame, keys, sk, rules,
            window=None) -> DataFrame:
     if table == "fact_inventory":
@@ -120,12 +125,12 @@ def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, now
 
     for table, *_ in TABLE_RULES:
         keys, sk, table_rules = rules[table]
-        stored = _strip_partition_columns(store.read(table))
+        stored = strip_partition_columns(store.read(table))
         merged = _merge(table, stored, fresh_rows(table), keys, sk, table_rules, window)
-        path = store.write(table, _partition_columns(table, merged), PARTITIONS.get(table))
+        path = write_table(store, table, merged)
         written = spark.read.parquet(path)
         counts.append((table, written.count()))
-        loaded[table] = _strip_partition_columns(written)
+        loaded[table] = strip_partition_columns(written)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

@@ -54,10 +54,17 @@ def parse_cart_events(events: DataFrame) -> DataFrame:
     carts = events.dropDuplicates(["cart_id"])
     return carts.select(
         "cart_id", "sold_at", "payload",
-        F.json_object_keys("payload").isNotNull().alias("is_object"),
+        # as the only item of an array, an object with text after it does not parse
+        (F.json_object_keys("payload").isNotNull() & F.coalesce(
+            F.json_array_length(F.concat(F.lit("["), "payload", F.lit("]"))) == 1, F.lit(False))).alias("is_object"),
         F.from_json("payload", CART_JSON).alias("cart"))
 
 
+def _contains(q: str) -> str:
+    """LIKE pattern for text that contains ``q``; a backslash stands for itself."""
+    return "%" + q.strip().replace("\\", "\\\\") + "%"
+
+
 def cart_headers(parsed: DataFrame) -> DataFrame:
     """Header of each parsed cart; tax rate, order discount and shipping default to 0."""
     c = F.col("cart")
@@ -317,7 +324,7 @@ def search_receipts(receipts: DataFrame, stores: DataFrame, start=None, end=None
     if store_id is not None:
         cur = cur.where(F.col("store_id") == F.lit(store_id))
     if q is not None and q.strip():
-        pattern = f"%{q.strip()}%"
+        pattern = _contains(q)
         cur = cur.where(F.col("receipt_id").ilike(pattern) | F.col("customer_id").ilike(pattern)
                         | F.col("cashier_id").ilike(pattern))
     limit = max(1, min(int(limit if limit is not None else 50), 200))
@@ -359,7 +366,7 @@ def search_products(products: DataFrame, q: str | None = "sneak", limit: int = 5
     """Till products whose SKU or name contains ``q`` ignoring case ('%' and '_' are wildcards)."""
     rows = products
     if q is not None and q.strip():
-        pattern = f"%{q.strip()}%"
+        pattern = _contains(q)
         rows = rows.where(F.col("sku").ilike(pattern) | F.col("name").ilike(pattern))
     zero = F.lit(0).cast(MONEY)
     return rows.select(

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from omniwh.schemas import RAW
 
@@ -40,8 +41,14 @@ def write_source_csv(df: DataFrame, path: str) -> None:
 
 
 def read_source_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a CSV extract with the table's declared schema; a malformed row fails the read."""
-    df = spark.read.options(**READ_OPTIONS).schema(RAW[table]).csv(path)
+    """Read a CSV extract with the table's declared types, columns in any order.
+
+    A malformed row fails the read, and so does a file whose header differs from the others'.
+    """
+    header = [c for c in spark.read.options(**READ_OPTIONS).csv(path).columns if c != FOLDER_COLUMN]
+    declared = {f.name: f for f in RAW[table].fields}
+    schema = StructType([declared.get(c, StructField(c, StringType())) for c in header])
+    df = spark.read.options(**READ_OPTIONS, enforceSchema="false").schema(schema).csv(path)
     return df.select(*RAW[table].fieldNames())
 
 

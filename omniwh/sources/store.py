@@ -10,6 +10,7 @@ and every table it did not reach, readable as before.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,9 +54,12 @@ class WarehouseStore:
         return self.spark.read.parquet(v[1]) if v else None
 
     def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write a new version of ``table`` and commit it to the manifest."""
+        """Write a new version of ``table`` and commit it to the manifest.
+
+        Every attempt has a folder of its own, so one that failed is never in the way.
+        """
         version = self.versions().get(table, (0, None))[0] + 1
-        path = f"{self.root}/{table}/v{version:05d}"
+        path = f"{self.root}/{table}/v{version:05d}-{uuid.uuid4().hex[:12]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

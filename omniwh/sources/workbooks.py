@@ -8,8 +8,10 @@ the catalogue's types with Spark's ``try_cast``.
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import posixpath
+import re
 import sys
 import zipfile
 from collections.abc import Iterator
@@ -45,6 +47,22 @@ def _text(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
 
 
+def _date_styles(styles: bytes) -> set[int]:
+    """Cell styles whose number format shows a date or time."""
+    root = ElementTree.fromstring(styles)
+    custom = {f.get("numFmtId"): re.sub(r'"[^"]*"|\[[^]]*\]|\\.', "", f.get("formatCode", ""))
+              for f in root.findall("m:numFmts/m:numFmt", _NS)}
+    # the formats 14 to 22 and 45 to 47 are the built-in ones for dates and times
+    shows = lambda n: int(n) in {*range(14, 23), 45, 46, 47} or re.search("[ymdhs]", custom.get(n, "").lower())
+    return {k for k, xf in enumerate(root.findall("m:cellXfs/m:xf", _NS)) if shows(xf.get("numFmtId", "0"))}
+
+
+def _date(serial: str) -> str:
+    """A day count from a spreadsheet as a timestamp; day 1 is 1900-01-01, with its false leap day."""
+    moment = dt.datetime(1899, 12, 30) + dt.timedelta(milliseconds=round(float(serial) * 86_400_000))
+    return moment.isoformat(sep=" ")
+
+
 def first_sheet_rows(data: bytes) -> list[list[str | None]]:
     """Cell text of the first worksheet, row by row."""
     with zipfile.ZipFile(io.BytesIO(data)) as z:
@@ -59,6 +77,7 @@ def first_sheet_rows(data: bytes) -> list[list[str | None]]:
         if "xl/sharedStrings.xml" in z.namelist():
             sst = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
             shared = [_text(si) for si in sst.findall("m:si", _NS)]
+        dates = _date_styles(z.read("xl/styles.xml")) if "xl/styles.xml" in z.namelist() else set()
         ws = ElementTree.fromstring(z.read(path))
     rows = []
     for row in ws.iter(f"{{{_NS['m']}}}row"):
@@ -73,6 +92,8 @@ def first_sheet_rows(data: bytes) -> list[list[str | None]]:
                 value = shared[int(v.text)]
             elif kind == "b":
                 value = "true" if v.text == "1" else "false"
+            elif kind in (None, "n") and int(c.get("s", 0)) in dates:
+                value = _date(v.text)
             else:
                 value = v.text
             cells[_column_index(c.get("r", "A"))] = value

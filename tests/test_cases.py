@@ -413,8 +413,7 @@ def test_receipt_search_paging_and_wildcards(spark):
     # '_' matches any one character: both CASH_1 and CASH2.
     assert ids(pos.search_receipts(receipts, stores, q="cash_")) == [
         "REC0005", "REC0004", "REC0003", "REC0002", "REC0001"]
-    assert ids(pos.search_receipts(receipts, stores, q="h\\_1")) == [
-        "REC0005", "REC0003", "REC0001"]
+    assert ids(pos.search_receipts(receipts, stores, q="h\\_1")) == []  # a backslash is ordinary text
     assert ids(pos.search_receipts(receipts, stores, start="2025-03-01T02:00:00Z",
                                    end="2025-03-01T04:00:00Z")) == ["REC0003", "REC0002"]
 
