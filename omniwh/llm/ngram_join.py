@@ -214,8 +214,10 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     placed = (shared.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                     .select("sig", "doc_id", F.coalesce("component", "doc_id").alias("comp")))
     undecided = (placed.groupBy("sig").agg(F.count("*").alias("members"), F.min("comp").alias("lo"),
-                                           F.max("comp").alias("hi"))
+                                           F.max("comp").alias("hi"), F.bit_xor(F.xxhash64("doc_id")).alias("x"),
+                                           F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("y"))
                        .where("lo != hi and members > 2")
+                       .groupBy("members", "x", "y").agg(F.min("sig").alias("sig"))  # once per set of documents
                        .select("sig", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks")))
     rest = (placed.join(undecided, "sig").join(profiles, "doc_id")
                   .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))

@@ -135,9 +135,9 @@ def _compare(min_words: int):
 
 def _seams(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(list(batches)) if batches else None
-        if rows.num_rows > 1:
-            yield _found(rows.combine_chunks().to_batches()[0], min_words)
+        batches = [b for b in batches if b.num_rows]
+        if batches:
+            yield _found(pa.Table.from_batches(batches).combine_chunks().to_batches()[0], min_words)
     return run
 
 
