@@ -24,8 +24,6 @@ from omniwh.llm.tables import stored, texts
 from omniwh.llm.words import mix, shingle_sets
 
 BLOCK = 256
-#: Shingles are counted by the leading bits of their hashes; large sets need more bins to tell apart.
-_BINS, _WIDE_BINS, _WIDE_FROM = 64, 2048, 1000
 
 
 def band_tops(size: int, percent: int) -> list[int]:
@@ -55,25 +53,35 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
-def _counts(grams: np.ndarray, bins: int) -> bytes:
-    """How many shingles fall in each bin, at most 255; two sets differ at least as much as these counts."""
-    at = (grams >> np.uint64(65 - bins.bit_length())).astype(np.int64)
-    return np.minimum(np.bincount(at, minlength=bins), 255).astype(np.uint8).tobytes()
+def sketch(grams: np.ndarray) -> np.ndarray:
+    """One bit for each bin of shingle hashes: whether it holds an odd number of shingles.
+
+    Two sets differ in at least as many shingles as their sketches differ in bits. There are
+    two to four bins for each shingle, and 64 at least.
+    """
+    bins = 2 << max(5, (len(grams) - 1).bit_length())
+    odd = np.bincount((grams & np.uint64(bins - 1)).astype(np.int64), minlength=bins) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
+
+
+def folded(bits: np.ndarray, words: int) -> np.ndarray:
+    """A sketch over fewer bins: as if it had been made with ``words`` * 64 of them."""
+    while len(bits) > words:
+        bits = bits[:len(bits) // 2] ^ bits[len(bits) // 2:]
+    return bits
 
 
 def _profiles(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for grams in shingle_sets(batch.column(1), size):
-                rows.append((len(grams), int(mix(grams).sum(dtype=np.uint64).astype(np.int64)),
-                             int(mix(~grams).sum(dtype=np.uint64).astype(np.int64)),
-                             _counts(grams, _BINS), _counts(grams, _WIDE_BINS) if len(grams) >= _WIDE_FROM else None))
-            n, low, high, bins, wide = zip(*rows) if rows else ((), (), (), (), ())
+            rows = [(len(grams), int(mix(grams).sum(dtype=np.uint64).astype(np.int64)),
+                     int(mix(~grams).sum(dtype=np.uint64).astype(np.int64)), sketch(grams).tobytes())
+                    for grams in shingle_sets(batch.column(1), size)]
+            n, low, high, bits = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(low, pa.int64()),
-                 pa.array(high, pa.int64()), pa.array(bins, pa.binary()), pa.array(wide, pa.binary())],
-                ["doc_id", "n_shingles", "low", "high", "bins", "wide"])
+                 pa.array(high, pa.int64()), pa.array(bits, pa.binary())],
+                ["doc_id", "n_shingles", "low", "high", "sketch"])
     return run
 
 
@@ -146,23 +154,23 @@ def _similar(percent: int):
 
 
 def _cross_pairs(percent: int):
-    """Pairs of a group's two blocks that no earlier link joins and whose sizes and bins allow a match."""
+    """Pairs of a group's two blocks that no earlier link joins and whose sizes and sketches allow a match."""
     def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         left, right = key[1].as_py(), key[2].as_py()
-        block = table["block"].to_numpy()
-        ids, comp, n = (table[c].to_numpy() for c in ("doc_id", "comp", "n_shingles"))
-        bins = np.frombuffer(b"".join(table["bins"].to_pylist()), np.uint8).reshape(-1, _BINS).astype(np.int16)
-        wide = [None if w is None else np.frombuffer(w, np.uint8).astype(np.int16) for w in table["wide"].to_pylist()]
+        block, ids, comp, n = (table[c].to_numpy() for c in ("block", "doc_id", "comp", "n_shingles"))
+        bits = [np.frombuffer(v, np.uint64) for v in table["sketch"].to_pylist()]
+        words = np.array([len(v) for v in bits])
+        # sets of one signature have sketches of one length or of two, one twice the other
+        short = np.stack([folded(v, words.min()) for v in bits])
+        full = np.stack([v if len(v) == words.max() else np.zeros(words.max(), np.uint64) for v in bits])
         x, y = np.flatnonzero(block == left), np.flatnonzero(block == right)
         a, b = [], []
         for i in x:
             j = y[(comp[y] != comp[i]) & ((ids[y] > ids[i]) | (left != right))]
-            apart = np.abs(bins[j] - bins[i]).sum(axis=1)
-            j = j[apart * (100 + percent) <= (n[j] + n[i]) * (100 - percent)]
-            if wide[i] is not None and len(j):
-                far = [wide[k] is not None and int(np.abs(wide[k] - wide[i]).sum()) * (100 + percent) >
-                       (n[k] + n[i]) * (100 - percent) for k in j.tolist()]
-                j = j[~np.array(far)]
+            for table_bits, rows in ((short, words >= words.min()), (full, words == words.max())):
+                if rows[i] and len(j):
+                    apart = np.bitwise_count(table_bits[j] ^ table_bits[i]).sum(axis=1, dtype=np.int64)
+                    j = j[~rows[j] | (apart * (100 + percent) <= (n[j] + n[i]) * (100 - percent))]
             a.append(np.full(len(j), ids[i]))
             b.append(ids[j])
         a, b = (np.concatenate(v or [ids[:0]]).astype(np.int64) for v in (a, b))
@@ -170,19 +178,34 @@ def _cross_pairs(percent: int):
     return run
 
 
+def _near(percent: int):
+    """The pairs whose sizes and sketches allow a match."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total = batch.column(2).to_numpy()
+            apart = []
+            for left, right in zip(batch.column(3), batch.column(4)):
+                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (left, right))
+                words = min(len(x), len(y))
+                apart.append(int(np.bitwise_count(folded(x, words) ^ folded(y, words)).sum()))
+            keep = np.array(apart, np.int64) * (100 + percent) <= total * (100 - percent)
+            yield batch.select([0, 1]).filter(pa.array(keep))
+    return run
+
+
 def _linked(pairs: DataFrame, profiles: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose shingle sets are similar enough; exact."""
-    side = lambda c: profiles.select(F.col("doc_id").alias(c), F.struct("n_shingles", "low", "high").alias(f"set_{c}"))
+    side = lambda c: profiles.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}"),
+                                     F.col("sketch").alias(f"sketch_{c}"))
     pairs = stored(pairs.join(side("a"), "a").join(side("b"), "b")
-                        .select("a", "b", (F.col("set_a") == F.col("set_b")).alias("same")), "pairs")
-    open_pairs = pairs.where("not same").select("a", "b")
-    wanted = open_pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+                        .select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "sketch_a", "sketch_b")
+                        .mapInArrow(_near(percent), "a long, b long"), "pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     grams = stored(docs.join(wanted, "doc_id", "left_semi")
                        .mapInArrow(_gram_bytes(size), "doc_id long, grams binary"), "grams")
-    compared = (open_pairs.join(grams.select(F.col("doc_id").alias("a"), F.col("grams").alias("x")), "a")
-                .join(grams.select(F.col("doc_id").alias("b"), F.col("grams").alias("y")), "b")
-                .select("a", "b", "x", "y").mapInArrow(_similar(percent), "a long, b long"))
-    return stored(compared.union(pairs.where("same").select("a", "b")), "similar")
+    return stored(pairs.join(grams.select(F.col("doc_id").alias("a"), F.col("grams").alias("x")), "a")
+                       .join(grams.select(F.col("doc_id").alias("b"), F.col("grams").alias("y")), "b")
+                       .select("a", "b", "x", "y").mapInArrow(_similar(percent), "a long, b long"), "similar")
 
 
 def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -194,19 +217,24 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     id get equal groups. A null or blank text has no shingles and no links; a null id
     links with nothing and has a null component.
 
-    Every document that shares a signature is first compared with the smallest id
-    that has it. Where documents of a signature then still belong to several
-    components, all pairs across these components that sizes and shingle counts
+    Of documents with equal sets only the one with the smallest id is compared. Every
+    document that shares a signature is first compared with the smallest id that has it. Where documents of a signature then still belong to several
+    components, all pairs across these components that sizes and sketches
     allow are compared too, block by block, so a group never meets in one task.
     """
     docs = texts(docs, id_col, text_col)
     profiles = stored(docs.mapInArrow(
-        _profiles(size), "doc_id long, n_shingles long, low long, high long, bins binary, wide binary"), "profiles")
+        _profiles(size), "doc_id long, n_shingles long, low long, high long, sketch binary"), "profiles")
     known = docs.where("doc_id is not null and text is not null")
+    equal = ["n_shingles", "low", "high"]
+    keepers = profiles.where("n_shingles > 0").groupBy(*equal).agg(F.min("doc_id").alias("keeper"))
+    copies = stored(profiles.select("doc_id", *equal).join(keepers, equal).where("doc_id != keeper")
+                            .groupBy("doc_id").agg(F.min("keeper").alias("keeper")), "copies")
     shared = stored(
         known.mapInArrow(_signature_rows(size, percent), "sig long, doc_id long")
              .repartition("sig").sortWithinPartitions("sig", "doc_id")
-             .mapInArrow(_repeated, "sig long, doc_id long, pivot long"), "signatures")
+             .mapInArrow(_repeated, "sig long, doc_id long, pivot long")
+             .join(copies, "doc_id", "left_anti"), "signatures")
     first = shared.where("doc_id != pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = _linked(first, profiles, known, size, percent)
     groups = connected_components(links)
@@ -223,12 +251,13 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                   .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
                   .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                   .select("sig", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
-                          "block", "doc_id", "comp", "n_shingles", "bins", "wide"))
+                          "block", "doc_id", "comp", "n_shingles", "sketch"))
     more = (rest.groupBy("sig", "left", "right").applyInArrow(_cross_pairs(percent), "a long, b long")
                 .distinct().join(first, ["a", "b"], "left_anti"))
     groups = connected_components(links.union(_linked(more, profiles, known, size, percent)))
-    return (profiles.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-                    .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+    return (profiles.select("doc_id", "n_shingles").join(copies, "doc_id", "left")
+                    .withColumn("id", F.coalesce("keeper", "doc_id")).join(groups, "id", "left")
+                    .select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id")))
 
 
 def near_duplicate_groups(spark, sf_dir: str) -> DataFrame:
