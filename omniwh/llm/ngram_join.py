@@ -153,8 +153,11 @@ def _similar(percent: int):
     return run
 
 
-def _cross_pairs(percent: int):
-    """Pairs of a group's two blocks that no earlier link joins and whose sizes and sketches allow a match."""
+def _cross_pairs(percent: int, nearest: bool):
+    """Pairs of a group's two blocks that no earlier link joins and whose sizes and sketches allow a match.
+
+    With ``nearest``, each document of the first block only gets the one with the closest sketch.
+    """
     def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         left, right = key[1].as_py(), key[2].as_py()
         block, ids, comp, n = (table[c].to_numpy() for c in ("block", "doc_id", "comp", "n_shingles"))
@@ -167,10 +170,14 @@ def _cross_pairs(percent: int):
         a, b = [], []
         for i in x:
             j = y[(comp[y] != comp[i]) & ((ids[y] > ids[i]) | (left != right))]
-            for table_bits, rows in ((short, words >= words.min()), (full, words == words.max())):
-                if rows[i] and len(j):
-                    apart = np.bitwise_count(table_bits[j] ^ table_bits[i]).sum(axis=1, dtype=np.int64)
-                    j = j[~rows[j] | (apart * (100 + percent) <= (n[j] + n[i]) * (100 - percent))]
+            apart = np.bitwise_count(short[j] ^ short[i]).sum(axis=1, dtype=np.int64)
+            allowed = apart * (100 + percent) <= (n[j] + n[i]) * (100 - percent)
+            j, apart = j[allowed], apart[allowed]
+            if nearest:
+                j = j[np.argsort(apart, kind="stable")[:1]]
+            elif words[i] == words.max():
+                apart = np.bitwise_count(full[j] ^ full[i]).sum(axis=1, dtype=np.int64)
+                j = j[(words[j] < words.max()) | (apart * (100 + percent) <= (n[j] + n[i]) * (100 - percent))]
             a.append(np.full(len(j), ids[i]))
             b.append(ids[j])
         a, b = (np.concatenate(v or [ids[:0]]).astype(np.int64) for v in (a, b))
@@ -208,6 +215,25 @@ def _linked(pairs: DataFrame, profiles: DataFrame, docs: DataFrame, size: int, p
                        .select("a", "b", "x", "y").mapInArrow(_similar(percent), "a long, b long"), "similar")
 
 
+def _open_pairs(shared: DataFrame, groups: DataFrame, profiles: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """Pairs to compare among documents that share a signature but no component yet."""
+    placed = (shared.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+                    .select("sig", "doc_id", F.coalesce("component", "doc_id").alias("comp")))
+    undecided = (placed.groupBy("sig").agg(F.count("*").alias("members"), F.min("comp").alias("lo"),
+                                           F.max("comp").alias("hi"), F.bit_xor(F.xxhash64("doc_id")).alias("x"),
+                                           F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("y"))
+                       .where("lo != hi and members > 2")
+                       .groupBy("members", "x", "y").agg(F.min("sig").alias("sig"))  # once per set of documents
+                       .select("sig", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks")))
+    rest = (placed.join(undecided, "sig").join(profiles, "doc_id")
+                  .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+                  .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+                  .select("sig", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
+                          "block", "doc_id", "comp", "n_shingles", "sketch"))
+    return (rest.groupBy("sig", "left", "right")
+                .applyInArrow(_cross_pairs(percent, nearest), "a long, b long").distinct())
+
+
 def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a shingle similarity of at least ``percent`` %.
@@ -219,8 +245,9 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Of documents with equal sets only the one with the smallest id is compared. Every
     document that shares a signature is first compared with the smallest id that has it. Where documents of a signature then still belong to several
-    components, all pairs across these components that sizes and sketches
-    allow are compared too, block by block, so a group never meets in one task.
+    components, each is compared with the closest one of another component, and then
+    all pairs that are still apart and that sizes and sketches allow. This goes block
+    by block, so a group never meets in one task.
     """
     docs = texts(docs, id_col, text_col)
     profiles = stored(docs.mapInArrow(
@@ -239,22 +266,11 @@ def ngram_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     links = _linked(first, profiles, known, size, percent)
     groups = connected_components(links)
 
-    placed = (shared.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-                    .select("sig", "doc_id", F.coalesce("component", "doc_id").alias("comp")))
-    undecided = (placed.groupBy("sig").agg(F.count("*").alias("members"), F.min("comp").alias("lo"),
-                                           F.max("comp").alias("hi"), F.bit_xor(F.xxhash64("doc_id")).alias("x"),
-                                           F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("y"))
-                       .where("lo != hi and members > 2")
-                       .groupBy("members", "x", "y").agg(F.min("sig").alias("sig"))  # once per set of documents
-                       .select("sig", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks")))
-    rest = (placed.join(undecided, "sig").join(profiles, "doc_id")
-                  .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-                  .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                  .select("sig", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
-                          "block", "doc_id", "comp", "n_shingles", "sketch"))
-    more = (rest.groupBy("sig", "left", "right").applyInArrow(_cross_pairs(percent), "a long, b long")
-                .distinct().join(first, ["a", "b"], "left_anti"))
-    groups = connected_components(links.union(_linked(more, profiles, known, size, percent)))
+    # most links of a large group show up between closest documents; what is then still apart is compared in full
+    for nearest in (True, False):
+        pairs = _open_pairs(shared, groups, profiles, percent, nearest).join(first, ["a", "b"], "left_anti")
+        links = links.union(_linked(pairs, profiles, known, size, percent))
+        groups = connected_components(links)
     return (profiles.select("doc_id", "n_shingles").join(copies, "doc_id", "left")
                     .withColumn("id", F.coalesce("keeper", "doc_id")).join(groups, "id", "left")
                     .select("doc_id", "n_shingles", F.coalesce("component", "id").alias("component_id")))
