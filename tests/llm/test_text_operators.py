@@ -54,19 +54,41 @@ def docs(spark, rows):
     return spark.createDataFrame(rows, SCHEMA).repartition(3).cache()
 
 
-def test_ngram_groups_equal_all_pairs(docs, rows):
+def groups_by_all_pairs(rows):
+    """{id: (shingles, smallest linked id)} from comparing every pair of documents."""
     sets = {}
     for i, text, *_ in rows:
         w = WORD.findall((text or "").translate(LOWER))
         sets[i] = {tuple(w[k:k + 5]) for k in range(len(w) - 4)} if len(w) >= 5 else {tuple(w)} - {()}
     group = {i: i for i in sets}
-    for _ in range(5):
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
+    for a in sets:
+        for b in sets:
+            if a < b and group[a] != group[b] and sets[a]:
+                if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                    low, high = sorted((group[a], group[b]))
+                    group = {i: low if g == high else g for i, g in group.items()}
+    return {i: (len(sets[i]), group[i]) for i in sets}
+
+
+def test_ngram_groups_equal_all_pairs(docs, rows):
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_groups(docs).collect()}
-    assert found == {i: (len(sets[i]), group[i]) for i in sets}
+    assert found == groups_by_all_pairs(rows)
+
+
+def test_ngram_groups_of_many_variants_around_the_limit(spark):
+    """Made-up variants of one text, more than a block holds, some just similar enough and some not."""
+    rng = random.Random(11)
+    base, rows = words(rng, 260), []
+    for i in range(300):
+        text = list(base)
+        for _ in range(rng.choice([2, 3, 4, 5, 6])):
+            text[rng.randrange(len(text))] = rng.choice(["", f"new{rng.randrange(10**6)}"])
+        rows.append((i, " ".join(text)))
+    rows += [(300 + i, rows[i % 7][1]) for i in range(40)]
+    expected = groups_by_all_pairs(rows)
+    assert 1 < len({g for _, g in expected.values()}) < 300
+    found = ngram_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == expected
 
 
 def test_lines_that_many_documents_hold_go_from_all_but_the_last(docs, rows):
