@@ -7,14 +7,18 @@ collected: the caller decides whether to show, write or count the result.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omniwh.functions import as_date, fold
-from omniwh.plans import derive, reports
+from omniwh.plans import behaviour, derive, reports
 from omniwh.plans.dimensions import DEFAULT_NOW
 from omniwh.plans.inventory import refresh_inventory_window as _refresh
+from omniwh.plans.load import StoredWarehouse
 from omniwh.plans.model import Warehouse
+from omniwh.session import stored
 from omniwh.sources.extracts import Extracts
 
 START, END = reports.DEFAULT_START, reports.DEFAULT_END
@@ -118,157 +122,162 @@ def refresh_inventory_window(spark, source_dir, stored_start="2023-01-01",
     store = WarehouseStore(spark, warehouse_dir or scratch_dir(spark, "stock"))
     if store.read("fact_inventory") is None:
         write_table(store, "fact_inventory", wh.fact_inventory(stored_start, stored_end))
-    stored = strip_partition_columns(store.read("fact_inventory"))
-    refreshed = _refresh(stored, wh.dim_product,
+    before = strip_partition_columns(store.read("fact_inventory"))
+    refreshed = _refresh(before, wh.dim_product,
                          wh.daily_stock_deltas(as_date(start), as_date(end)), start, end)
     return strip_partition_columns(spark.read.parquet(write_table(store, "fact_inventory", refreshed)))
 
 
 # Reports -------------------------------------------------------------------
 
-def report_window(spark, source_dir) -> DataFrame:
-    return reports.report_window(Warehouse(spark, source_dir).fact_orders)
+def _tables(spark, source_dir, warehouse_dir):
+    """A loaded warehouse if its folder is given, else plans over the raw extracts."""
+    return StoredWarehouse(spark, warehouse_dir) if warehouse_dir else Warehouse(spark, source_dir)
+
 
+def report_window(spark, source_dir, warehouse_dir=None) -> DataFrame:
+    return reports.report_window(_tables(spark, source_dir, warehouse_dir).fact_orders)
 
-def dashboard_kpis(spark, source_dir, start=START, end=END) -> DataFrame:
-    return reports.dashboard_kpis(Warehouse(spark, source_dir).fact_orders, start, end)
 
+def dashboard_kpis(spark, source_dir, start=START, end=END, warehouse_dir=None) -> DataFrame:
+    return reports.dashboard_kpis(_tables(spark, source_dir, warehouse_dir).fact_orders, start, end)
 
-def kpi_revenue(spark, source_dir, start=START, end=END) -> DataFrame:
-    return reports.kpi_revenue(Warehouse(spark, source_dir).fact_orders, start, end)
 
+def kpi_revenue(spark, source_dir, start=START, end=END, warehouse_dir=None) -> DataFrame:
+    return reports.kpi_revenue(_tables(spark, source_dir, warehouse_dir).fact_orders, start, end)
 
-def kpi_orders(spark, source_dir, start=START, end=END) -> DataFrame:
-    return reports.kpi_orders(Warehouse(spark, source_dir).fact_orders, start, end)
 
+def kpi_orders(spark, source_dir, start=START, end=END, warehouse_dir=None) -> DataFrame:
+    return reports.kpi_orders(_tables(spark, source_dir, warehouse_dir).fact_orders, start, end)
 
-def kpi_customers(spark, source_dir, start=START, end=END) -> DataFrame:
-    return reports.kpi_customers(Warehouse(spark, source_dir).fact_orders, start, end)
 
+def kpi_customers(spark, source_dir, start=START, end=END, warehouse_dir=None) -> DataFrame:
+    return reports.kpi_customers(_tables(spark, source_dir, warehouse_dir).fact_orders, start, end)
 
-def kpi_avg_order(spark, source_dir, start=START, end=END) -> DataFrame:
-    return reports.kpi_avg_order(Warehouse(spark, source_dir).fact_orders, start, end)
 
+def kpi_avg_order(spark, source_dir, start=START, end=END, warehouse_dir=None) -> DataFrame:
+    return reports.kpi_avg_order(_tables(spark, source_dir, warehouse_dir).fact_orders, start, end)
 
-def kpi_customers_approx(spark, source_dir, start=START, end=END) -> DataFrame:
-    return reports.kpi_customers_approx(Warehouse(spark, source_dir).fact_orders, start, end)
 
+def kpi_customers_approx(spark, source_dir, start=START, end=END, warehouse_dir=None) -> DataFrame:
+    return reports.kpi_customers_approx(_tables(spark, source_dir, warehouse_dir).fact_orders, start, end)
 
-def revenue_daily(spark, source_dir, start=START, end=END) -> DataFrame:
-    return reports.revenue_daily(Warehouse(spark, source_dir).fact_orders, start, end)
 
+def revenue_daily(spark, source_dir, start=START, end=END, warehouse_dir=None) -> DataFrame:
+    return reports.revenue_daily(_tables(spark, source_dir, warehouse_dir).fact_orders, start, end)
 
-def revenue_by_channel(spark, source_dir, start=START, end=END) -> DataFrame:
-    return reports.revenue_by_channel(Warehouse(spark, source_dir).fact_orders, start, end)
 
+def revenue_by_channel(spark, source_dir, start=START, end=END, warehouse_dir=None) -> DataFrame:
+    return reports.revenue_by_channel(_tables(spark, source_dir, warehouse_dir).fact_orders, start, end)
 
-def revenue_daily_by_channel(spark, source_dir, start=START, end=END) -> DataFrame:
-    return reports.revenue_daily_by_channel(Warehouse(spark, source_dir).fact_orders, start, end)
 
+def revenue_daily_by_channel(spark, source_dir, start=START, end=END, warehouse_dir=None) -> DataFrame:
+    return reports.revenue_daily_by_channel(_tables(spark, source_dir, warehouse_dir).fact_orders, start, end)
 
-def revenue_daily_by_channel_filled(spark, source_dir, start=START, end=END) -> DataFrame:
-    return reports.revenue_daily_by_channel_filled(Warehouse(spark, source_dir).fact_orders,
+
+def revenue_daily_by_channel_filled(spark, source_dir, start=START, end=END, warehouse_dir=None) -> DataFrame:
+    return reports.revenue_daily_by_channel_filled(_tables(spark, source_dir, warehouse_dir).fact_orders,
                                                    start, end)
 
 
-def top_products(spark, source_dir, start=START, end=END, k: int = 10) -> DataFrame:
-    wh = Warehouse(spark, source_dir)
+def top_products(spark, source_dir, start=START, end=END, k: int = 10, warehouse_dir=None) -> DataFrame:
+    wh = _tables(spark, source_dir, warehouse_dir)
     return reports.top_products(wh.fact_order_items_timed, wh.fact_orders, wh.dim_product,
                                 start, end, k)
 
 
-def daily_sales_by_category(spark, source_dir, start=START, end=END) -> DataFrame:
-    wh = Warehouse(spark, source_dir)
+def daily_sales_by_category(spark, source_dir, start=START, end=END, warehouse_dir=None) -> DataFrame:
+    wh = _tables(spark, source_dir, warehouse_dir)
     return reports.daily_sales_by_category(wh.fact_order_items_timed, wh.fact_orders,
                                            wh.dim_product, start, end)
 
 
-def daily_sales_by_product(spark, source_dir, start=START, end=END) -> DataFrame:
-    wh = Warehouse(spark, source_dir)
+def daily_sales_by_product(spark, source_dir, start=START, end=END, warehouse_dir=None) -> DataFrame:
+    wh = _tables(spark, source_dir, warehouse_dir)
     return reports.daily_sales_by_product(wh.fact_order_items_timed, wh.fact_orders,
                                           wh.dim_product, start, end)
 
 
-def inventory_health(spark, source_dir) -> DataFrame:
-    wh = Warehouse(spark, source_dir)
+def inventory_health(spark, source_dir, warehouse_dir=None) -> DataFrame:
+    wh = _tables(spark, source_dir, warehouse_dir)
     return reports.inventory_health(wh.latest_stock(), wh.dim_product, latest_only=True)
 
 
-def low_stock(spark, source_dir, k: int = 15) -> DataFrame:
-    wh = Warehouse(spark, source_dir)
+def low_stock(spark, source_dir, k: int = 15, warehouse_dir=None) -> DataFrame:
+    wh = _tables(spark, source_dir, warehouse_dir)
     return reports.low_stock(wh.latest_stock(), wh.dim_product, k, latest_only=True)
 
 
-def inventory_by_category(spark, source_dir) -> DataFrame:
-    wh = Warehouse(spark, source_dir)
+def inventory_by_category(spark, source_dir, warehouse_dir=None) -> DataFrame:
+    wh = _tables(spark, source_dir, warehouse_dir)
     return reports.inventory_by_category(wh.latest_stock(), wh.dim_product, latest_only=True)
 
 
-def region_sales(spark, source_dir, start=START, end=END) -> DataFrame:
-    wh = Warehouse(spark, source_dir)
+def region_sales(spark, source_dir, start=START, end=END, warehouse_dir=None) -> DataFrame:
+    wh = _tables(spark, source_dir, warehouse_dir)
     return reports.region_sales(wh.fact_orders, wh.dim_customer, start, end)
 
 
-def region_sales_complete(spark, source_dir, start=START, end=END) -> DataFrame:
-    wh = Warehouse(spark, source_dir)
+def region_sales_complete(spark, source_dir, start=START, end=END, warehouse_dir=None) -> DataFrame:
+    wh = _tables(spark, source_dir, warehouse_dir)
     return reports.region_sales_complete(
         reports.region_sales(wh.fact_orders, wh.dim_customer, start, end),
-        reports.listed_regions(wh.src.pos_stores))
+        reports.listed_regions(wh.dim_store))
 
 
-def margin_by_channel_month(spark, source_dir, start=START, end=END) -> DataFrame:
-    wh = Warehouse(spark, source_dir)
+def margin_by_channel_month(spark, source_dir, start=START, end=END, warehouse_dir=None) -> DataFrame:
+    wh = _tables(spark, source_dir, warehouse_dir)
     return reports.margin_by_channel_month(wh.fact_order_items_timed, wh.fact_orders, start, end)
 
 
-def refund_rate_by_product(spark, source_dir, start=START, end=END) -> DataFrame:
-    wh = Warehouse(spark, source_dir)
+def refund_rate_by_product(spark, source_dir, start=START, end=END, warehouse_dir=None) -> DataFrame:
+    wh = _tables(spark, source_dir, warehouse_dir)
     return reports.refund_rate_by_product(wh.fact_order_items, wh.fact_refunds, wh.fact_orders,
                                           start, end)
 
 
-def stock_cover_days(spark, source_dir, days: int = 30) -> DataFrame:
+def stock_cover_days(spark, source_dir, days: int = 30, warehouse_dir=None) -> DataFrame:
     """Days of stock cover at the default stock window's last day."""
-    wh = Warehouse(spark, source_dir)
+    wh = _tables(spark, source_dir, warehouse_dir)
     start, end = wh.stock_window()
     return reports.stock_cover_days(wh.latest_stock(start, end), wh.daily_units_sold(start, end),
                                     wh.dim_product, days)
 
 
-def region_customers_approx(spark, source_dir) -> DataFrame:
-    return reports.region_customers_approx(Warehouse(spark, source_dir).dim_customer)
+def region_customers_approx(spark, source_dir, warehouse_dir=None) -> DataFrame:
+    return reports.region_customers_approx(_tables(spark, source_dir, warehouse_dir).dim_customer)
 
 
-def product_channels(spark, source_dir) -> DataFrame:
-    wh = Warehouse(spark, source_dir)
+def product_channels(spark, source_dir, warehouse_dir=None) -> DataFrame:
+    wh = _tables(spark, source_dir, warehouse_dir)
     return reports.product_channels(wh.dim_product, wh.bridge)
 
 
-def catalog_kpis(spark, source_dir) -> DataFrame:
-    wh = Warehouse(spark, source_dir)
+def catalog_kpis(spark, source_dir, warehouse_dir=None) -> DataFrame:
+    wh = _tables(spark, source_dir, warehouse_dir)
     return reports.catalog_kpis(wh.dim_product, wh.bridge)
 
 
-def listings_by_channel(spark, source_dir) -> DataFrame:
-    wh = Warehouse(spark, source_dir)
+def listings_by_channel(spark, source_dir, warehouse_dir=None) -> DataFrame:
+    wh = _tables(spark, source_dir, warehouse_dir)
     return reports.listings_by_channel(wh.dim_product, wh.bridge)
 
 
-def revenue_this_quarter(spark, source_dir, today=TODAY) -> DataFrame:
-    return reports.revenue_this_quarter(Warehouse(spark, source_dir).fact_orders, today)
+def revenue_this_quarter(spark, source_dir, today=TODAY, warehouse_dir=None) -> DataFrame:
+    return reports.revenue_this_quarter(_tables(spark, source_dir, warehouse_dir).fact_orders, today)
 
 
-def monthly_sales_this_year(spark, source_dir, today=TODAY) -> DataFrame:
-    return reports.monthly_sales_this_year(Warehouse(spark, source_dir).fact_orders, today)
+def monthly_sales_this_year(spark, source_dir, today=TODAY, warehouse_dir=None) -> DataFrame:
+    return reports.monthly_sales_this_year(_tables(spark, source_dir, warehouse_dir).fact_orders, today)
 
 
-def top_region_this_month(spark, source_dir, today=TODAY) -> DataFrame:
-    wh = Warehouse(spark, source_dir)
+def top_region_this_month(spark, source_dir, today=TODAY, warehouse_dir=None) -> DataFrame:
+    wh = _tables(spark, source_dir, warehouse_dir)
     return reports.top_region_this_month(wh.fact_orders, wh.dim_customer, today)
 
 
-def avg_order_last_month(spark, source_dir, today=TODAY) -> DataFrame:
-    return reports.avg_order_last_month(Warehouse(spark, source_dir).fact_orders, today)
+def avg_order_last_month(spark, source_dir, today=TODAY, warehouse_dir=None) -> DataFrame:
+    return reports.avg_order_last_month(_tables(spark, source_dir, warehouse_dir).fact_orders, today)
 
 
 # Derivations and checks ------------------------------------------------------
@@ -309,25 +318,17 @@ def receipt_total_reconciliation(spark, source_dir) -> DataFrame:
 
 
 def validate_order_lines(spark, source_dir, out_dir: str | None = None) -> DataFrame:
-    """Tag arriving lines, write the clean ones and the quarantined ones, return the tags.
+    """Tag arriving lines and write them once, apart by whether they pass; returns the tags.
 
-    Passing rows go to table ``order_lines_clean`` and failing rows, with their
-    reason, to ``order_lines_quarantine`` in ``out_dir`` (a new folder under the
-    checkpoint folder by default).
+    Table ``order_lines`` in ``out_dir`` (a new folder under the checkpoint folder by
+    default) has one partition of clean lines and one in quarantine, with their reason.
     """
-    from omniwh.session import scratch_dir
-    from omniwh.sources.store import WarehouseStore
-
     s = Extracts(spark, source_dir)
     tagged = derive.validate_order_lines(s.marketplace_order_items, s.marketplace_orders,
                                          s.channel_listings)
-    store = WarehouseStore(spark, out_dir or scratch_dir(spark, "order-lines"))
-    path = store.write("order_lines_tagged", tagged)
-    written = spark.read.parquet(path)
-    store.write("order_lines_clean", written.where(F.col("reject_reason").isNull())
-                .drop("reject_reason"))
-    store.write("order_lines_quarantine", written.where(F.col("reject_reason").isNotNull()))
-    return written.select("item_id", "order_id", "channel", "updated_at", "reject_reason")
+    store = _store(spark, out_dir, "order-lines")
+    store.write("order_lines", tagged.withColumn("is_clean", F.col("reject_reason").isNull()), ["is_clean"])
+    return store.read("order_lines").select("item_id", "order_id", "channel", "updated_at", "reject_reason")
 
 
 # Catalogue and customer upkeep --------------------------------------------------
@@ -375,6 +376,24 @@ def catalog_insert_new(spark, source_dir, cutoff=CATALOG_CUTOFF, now=DEFAULT_NOW
     return written
 
 
+def upload_catalog_file(spark, path: str, warehouse_dir: str, now=DEFAULT_NOW) -> DataFrame:
+    """Add a catalogue file's new products to the stored product dimension.
+
+    ``path`` is a headered CSV file or an .xlsx workbook. Returns the file's rows with
+    whether their code was stored before. Nothing is stored if the file cannot be read.
+    """
+    from omniwh.plans import upkeep
+    store = _store(spark, warehouse_dir, "catalogue")
+    products = StoredWarehouse(spark, warehouse_dir).dim_product
+    upload = stored(upkeep.read_catalog_upload(spark, path), "upload")
+    new = upkeep.catalog_insert_new(upload.where("master_product_code is not null")
+                                          .dropDuplicates(["master_product_code"]), products, now)
+    store.write("dim_product", upkeep.with_new_products(products, new.where("is_new").drop("is_new")))
+    codes = products.select("master_product_code", F.lit(True).alias("found"))
+    return upload.join(codes, "master_product_code", "left").select(
+        *upkeep.UPLOAD_COLUMNS, F.coalesce("found", F.lit(False)).alias("exists_in_db"))
+
+
 def match_customers(spark, source_dir) -> DataFrame:
     from omniwh.plans import upkeep
     cand, existing = upkeep.customer_candidates(Extracts(spark, source_dir).shopper_accounts)
@@ -473,17 +492,24 @@ def validate_carts(spark, source_dir, out_dir: str | None = None) -> DataFrame:
     ``out_dir`` (a new folder under the checkpoint folder by default).
     """
     from omniwh.plans import pos
-    from omniwh.session import scratch_dir
-    from omniwh.sources.store import WarehouseStore
 
     parsed = pos.parse_cart_events(Extracts(spark, source_dir).pos_cart_events)
-    tags = pos.validate_carts(parsed)
-    store = WarehouseStore(spark, out_dir or scratch_dir(spark, "carts"))
-    path = store.write("cart_tags", tags)
-    written = spark.read.parquet(path)
-    store.write("cart_quarantine", written.where(F.col("reject_reason").isNotNull())
-                .join(parsed.select("cart_id", "sold_at", "payload"), "cart_id"))
-    return written
+    store = _store(spark, out_dir, "carts")
+    store.write("cart_quarantine", pos.rejected_carts(parsed))
+    return pos.validate_carts(parsed)
+
+
+def checkout_rejections(spark, source_dir, out_dir: str | None = None) -> DataFrame:
+    """Check out all carts into stored tables; returns the quarantine of rejected carts.
+
+    Receipts, lines, movements, payments and the quarantine are written to
+    ``out_dir`` (a new folder under the checkpoint folder by default).
+    """
+    from omniwh.streaming.checkout import write_checkout
+
+    store = _store(spark, out_dir, "checkout")
+    write_checkout(_checkout(spark, source_dir), store)
+    return store.read("cart_quarantine").select("cart_id", "sold_at", "payload", "reject_reason")
 
 
 def consolidate_cart(spark, source_dir) -> DataFrame:
@@ -570,8 +596,12 @@ def export_channel_extracts(spark, source_dir, out_dir: str | None = None) -> Da
     return csv_files.export_channel_extracts(tables, out_dir or scratch_dir(spark, "extracts"))
 
 
-def warehouse_sql(spark, source_dir, sql: str | None = None, args=None) -> DataFrame:
-    """Caller SQL over the warehouse tables; by default orders and revenue by channel and status."""
+def warehouse_sql(spark, source_dir, sql: str | None = None, args=None, warehouse_dir=None) -> DataFrame:
+    """Caller SQL over the warehouse tables; by default orders and revenue by channel and status.
+
+    The tables are those stored in ``warehouse_dir``, if given, else plans over the
+    raw extracts; campaigns always come from the extracts.
+    """
     import datetime as dt
 
     from omniwh.plans import adhoc
@@ -581,5 +611,79 @@ def warehouse_sql(spark, source_dir, sql: str | None = None, args=None) -> DataF
         sql = adhoc.ORDERS_BY_STATUS_SQL
         args = args or {"start": dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc),
                         "end": dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)}
-    tables = {job.__name__: job(spark, source_dir) for job in jobs if job.__name__ in sql.lower()}
+    named = [job for job in jobs if job.__name__ in sql.lower()]
+    tables = {job.__name__: StoredWarehouse(spark, warehouse_dir).table(job.__name__)
+              if warehouse_dir and job is not dim_campaign else job(spark, source_dir) for job in named}
     return adhoc.warehouse_sql(spark, tables, sql, args)
+
+
+def _loaded(spark, source_dir, warehouse_dir: str | None) -> str:
+    """The folder of a loaded warehouse; loads it from the extracts if it holds none."""
+    from omniwh.plans.load import TABLE_RULES
+    from omniwh.session import scratch_dir
+    warehouse_dir = warehouse_dir or scratch_dir(spark, "warehouse")
+    if not {t for t, *_ in TABLE_RULES} <= _store(spark, warehouse_dir, "").versions().keys():
+        load_warehouse(spark, source_dir, warehouse_dir)
+    return warehouse_dir
+
+
+def stockout_spells(spark, source_dir, start=None, end=None, warehouse_dir=None) -> DataFrame:
+    """When each product was out of stock, and for how long, by SQL over the stored warehouse."""
+    from omniwh.plans.adhoc import STOCKOUT_SPELLS_SQL
+    return warehouse_sql(spark, source_dir, STOCKOUT_SPELLS_SQL,
+                         {"start": as_date(start), "end": as_date(end)},
+                         _loaded(spark, source_dir, warehouse_dir))
+
+
+def dashboard_refresh(spark, source_dir, start=None, end=None, warehouse_dir=None) -> DataFrame:
+    """Every dashboard report for one date range from the stored warehouse, one row per figure.
+
+    The range defaults to the last 31 days with orders. The warehouse is loaded first
+    when ``warehouse_dir`` (a new folder by default) holds none.
+    """
+    at = _loaded(spark, source_dir, warehouse_dir)
+    if start is None or end is None:
+        window = report_window(spark, source_dir, warehouse_dir=at).first()
+        start, end = start or window.default_start, end or window.max_date
+    ranged = {job: job(spark, source_dir, start, end, warehouse_dir=at) for job in (
+        dashboard_kpis, revenue_daily, revenue_by_channel, revenue_daily_by_channel_filled,
+        top_products, daily_sales_by_category, daily_sales_by_product, region_sales)}
+    stock = {job: job(spark, source_dir, warehouse_dir=at) for job in (inventory_health, inventory_by_category)}
+    figures = [reports.figures(job.__name__, df) for job, df in {**ranged, **stock}.items()]
+    return reduce(DataFrame.unionAll, figures)
+
+
+# Customers, campaigns and tills ---------------------------------------------------
+
+def link_customer_identities(spark, source_dir, out_dir: str | None = None) -> DataFrame:
+    """The bridge from accounts to persons, written as ``bridge_customers`` and returned."""
+    from omniwh.plans import identities
+    s = Extracts(spark, source_dir)
+    store = _store(spark, out_dir, "identities")
+    store.write("bridge_customers", identities.link_customer_identities(s.shopper_accounts, s.shopper_contacts))
+    return store.read("bridge_customers")
+
+
+def customer_retention(spark, source_dir, warehouse_dir=None) -> DataFrame:
+    return behaviour.customer_retention(_tables(spark, source_dir, warehouse_dir).fact_orders)
+
+
+def companion_products(spark, source_dir, k: int = 5) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    return behaviour.companion_products(wh.src.marketplace_orders, wh.src.pos_receipts,
+                                        wh.src.marketplace_order_items, wh.src.pos_receipt_lines,
+                                        wh.bridge, k)
+
+
+def campaign_performance(spark, source_dir) -> DataFrame:
+    s = Extracts(spark, source_dir)
+    return behaviour.campaign_performance(s.campaigns, s.marketplace_orders)
+
+
+def till_settlement(spark, source_dir, out_dir: str | None = None) -> DataFrame:
+    """Due against paid per terminal and day; payments without a receipt go to ``unmatched_payments``."""
+    from omniwh.plans import settlement
+    s = Extracts(spark, source_dir)
+    _store(spark, out_dir, "settlement").write(
+        "unmatched_payments", settlement.unmatched_payments(s.pos_payments, s.pos_receipts))
+    return settlement.till_settlement(s.pos_receipts, s.pos_payments, s.pos_terminals)

@@ -55,3 +55,10 @@ def earliest(df: DataFrame, keys: Sequence[str], *order_cols: str | Column,
     for c in _cols(order_cols):
         parts += [c.isNull(), c]
     return pick_version(df, keys, F.struct(*parts), False, columns)
+
+
+def latest_merged(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                  columns: Sequence[str]) -> DataFrame:
+    """Current version per key; where versions tie, each column takes its greatest non-null value."""
+    merged = df.groupBy(*keys, *order).agg(*[F.max(c).alias(c) for c in columns])
+    return latest(merged, keys, *order, columns=columns)

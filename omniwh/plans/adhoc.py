@@ -14,6 +14,22 @@ GROUP BY channel, status
 ORDER BY channel, status
 """
 
+# Unbroken runs of days without stock: consecutive days less their rank give one date per run.
+STOCKOUT_SPELLS_SQL = """
+WITH empty_days AS (
+  SELECT master_product_code, snapshot_date, stock_qty,
+         date_sub(snapshot_date, CAST(row_number() OVER (
+           PARTITION BY master_product_code ORDER BY snapshot_date) AS INT)) AS run
+  FROM fact_inventory
+  WHERE stock_qty <= 0
+    AND (CAST(:start AS DATE) IS NULL OR snapshot_date >= CAST(:start AS DATE))
+    AND (CAST(:end AS DATE) IS NULL OR snapshot_date <= CAST(:end AS DATE)))
+SELECT master_product_code, min(snapshot_date) AS first_day, max(snapshot_date) AS last_day,
+       CAST(count(*) AS INT) AS days, min(stock_qty) AS lowest_qty
+FROM empty_days
+GROUP BY master_product_code, run
+"""
+
 
 def warehouse_sql(spark: SparkSession, tables: Mapping[str, DataFrame], sql: str,
                   args: Mapping[str, object] | None = None) -> DataFrame:

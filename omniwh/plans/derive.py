@@ -7,6 +7,8 @@ load), and null amounts count as 0.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,9 +41,12 @@ def source_line_tax(items: DataFrame, receipt_lines: DataFrame, rate: float = 0.
     return market.unionByName(till)
 
 
+AMOUNT_COLUMNS = ("qty", "price", "discount", "shipping_fee", "tax")
+
+
 def order_totals_from_items(items: DataFrame) -> DataFrame:
     """Per order: total = sum(price*qty - discount + shipping + tax), and the part sums."""
-    lines = current_order_items(items)
+    lines = current_order_items(items, ["order_id", *AMOUNT_COLUMNS])
     line_total = _z("price") * _z("qty") - _z("discount") + _z("shipping_fee") + _z("tax")
     return lines.groupBy("order_id").agg(
         F.sum(line_total).cast(TOTAL).alias("total"),
@@ -55,9 +60,9 @@ def current_receipts(receipts: DataFrame) -> DataFrame:
     return latest(receipts, ["receipt_id"], "ingested_at")
 
 
-def current_orders(orders: DataFrame) -> DataFrame:
-    """Each marketplace order at its current version (updated_at, then ingested_at)."""
-    return latest(orders, ["order_id"], "updated_at", "ingested_at")
+def current_orders(orders: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of each marketplace order's current version (updated_at, then ingested_at)."""
+    return latest(orders, ["order_id"], "updated_at", "ingested_at", columns=columns)
 
 
 def receipt_totals_from_lines(receipt_lines: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -78,9 +83,9 @@ def receipt_totals_from_lines(receipt_lines: DataFrame, receipts: DataFrame) ->
 
 def refundable_amounts(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Refundable amount of each line of a cancelled or refunded order."""
-    status = current_orders(orders)
+    status = current_orders(orders, ["status"])
     closed = status.where(F.col("status").isin("CANCELLED", "REFUNDED")).select("order_id")
-    lines = current_order_items(items).join(closed, "order_id", "left_semi")
+    lines = current_order_items(items, ["channel", "order_id", *AMOUNT_COLUMNS]).join(closed, "order_id", "left_semi")
     amount = _z("price") * _z("qty") - _z("discount") + _z("shipping_fee") + _z("tax")
     return lines.select("item_id", "order_id", "channel", amount.cast(TOTAL).alias("amount"))
 
@@ -96,7 +101,7 @@ def customers_without_orders(accounts: DataFrame, orders: DataFrame,
 
 def order_total_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders whose current stated total differs from the total rebuilt from their lines."""
-    stated = current_orders(orders).where(F.col("total_amount").isNotNull())
+    stated = current_orders(orders, ["channel", "total_amount"]).where(F.col("total_amount").isNotNull())
     rebuilt = order_totals_from_items(items)
     return (stated.join(rebuilt, "order_id")
             .where(F.col("total_amount") != F.col("total"))

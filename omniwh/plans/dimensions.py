@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omniwh.functions import as_date, sunday_week, utc_day, utc_timestamp
+from omniwh.functions import as_date, blank, sunday_week, utc_day, utc_timestamp
 from omniwh.operators.versions import version_order
 from omniwh.schemas import CHANNEL_IDS, QTY, RATE
 
@@ -146,21 +146,19 @@ def dim_customer(accounts: DataFrame) -> DataFrame:
     )
 
 
-def dim_campaign(orders: DataFrame) -> DataFrame:
-    """TikTok campaigns seen on orders, with the tiktok channel id and MYR currency.
+def dim_campaign(campaigns: DataFrame, orders: DataFrame) -> DataFrame:
+    """TikTok campaigns with the tiktok channel id and MYR currency.
 
-    The extracts carry no campaign table, so a campaign's period is the span of
-    the orders that name it; name and budget stay null.
+    A campaign that only orders name has no name and budget, and the span of
+    those orders as its period.
     """
-    tiktok = orders.where((F.col("channel") == "tiktok") & F.col("campaign_id").isNotNull())
-    return tiktok.groupBy(F.col("campaign_id").alias("source_campaign_id")).agg(
-        F.min("created_at").alias("start_at"),
-        F.max("created_at").alias("end_at"),
-    ).select(
-        "source_campaign_id",
-        F.lit(None).cast("string").alias("name"),
+    tiktok = orders.where((F.col("channel") == "tiktok") & ~blank("campaign_id"))
+    seen = tiktok.groupBy("campaign_id").agg(
+        F.min("created_at").alias("first_order"), F.max("created_at").alias("last_order"))
+    listed = campaigns.withColumn("listed", F.lit(True))
+    period = lambda own, found: F.when(F.col("listed"), F.col(own)).otherwise(F.col(found)).alias(own)
+    return listed.join(seen, "campaign_id", "full").select(
+        F.col("campaign_id").alias("source_campaign_id"), "name",
         F.lit(CHANNEL_IDS["tiktok"]).cast("smallint").alias("channel_id"),
-        "start_at", "end_at",
-        F.lit(None).cast("decimal(18,2)").alias("budget_native"),
-        F.lit("MYR").alias("currency_native"),
-    )
+        period("start_at", "first_order"), period("end_at", "last_order"),
+        F.col("budget").alias("budget_native"), F.lit("MYR").alias("currency_native"))

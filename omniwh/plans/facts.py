@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -142,18 +144,6 @@ def version_state(resolved: DataFrame) -> DataFrame:
         F.max(F.when(F.col("store_known"), F.struct("ord", "store_id"))).alias("store"))
 
 
-def merge_version_states(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Combine two folds of the same orders, as if all versions had been folded at once."""
-    parts = ("cur", "first", "cust", "store")
-    o = old.select("order_id", *[F.col(c).alias(f"_o_{c}") for c in parts])
-    j = o.join(new, "order_id", "full_outer")
-    return j.select("order_id",
-                    F.greatest("_o_cur", "cur").alias("cur"),
-                    F.least("_o_first", "first").alias("first"),
-                    F.greatest("_o_cust", "cust").alias("cust"),
-                    F.greatest("_o_store", "store").alias("store"))
-
-
 FACT_ORDER_COLUMNS = ["order_id", "channel", "customer_id", "store_id", "order_ts", "status",
                       "currency", "order_total_gross", "order_total_net", "shipping_fee",
                       "tax_total", "voucher_amount"]
@@ -181,6 +171,12 @@ def order_versions(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     return marketplace_order_versions(orders).unionByName(receipt_versions(receipts))
 
 
+def first_order_times(orders: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The ``order_ts`` of every order alone, without looking up customers and stores."""
+    return (order_versions(orders, receipts).groupBy("order_id")
+            .agg(F.min(F.struct("ord", "created_ts"))["created_ts"].alias("order_ts")))
+
+
 def fact_orders(orders: DataFrame, receipts: DataFrame, accounts: DataFrame,
                 stores: DataFrame) -> DataFrame:
     """One current row per marketplace order and till receipt.
@@ -207,9 +203,9 @@ def resolve_customer_keys(orders: DataFrame, receipts: DataFrame, accounts: Data
         F.coalesce(F.col("_known"), F.lit(False)).alias("known"))
 
 
-def current_order_items(items: DataFrame) -> DataFrame:
-    """Marketplace lines at their newest version per item_id."""
-    return latest(items, ["item_id"], "updated_at")
+def current_order_items(items: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Marketplace lines at their newest version per item_id, with ``columns`` alone if given."""
+    return latest(items, ["item_id"], "updated_at", columns=columns)
 
 
 def sale_lines(items: DataFrame, receipt_lines: DataFrame) -> DataFrame:
@@ -217,13 +213,13 @@ def sale_lines(items: DataFrame, receipt_lines: DataFrame) -> DataFrame:
 
     Columns: line_ref, channel, order_id, product_id, qty, price, discount.
 
-    Marketplace lines are taken at their newest version; exact repeats of till
-    lines count once.
+    Marketplace lines are taken at their newest version. Repeats of till lines stay:
+    the line fact keeps one line per order and product anyway.
     """
-    market = current_order_items(items).select(
-        F.col("item_id").alias("line_ref"), "channel", "order_id", "product_id",
-        "qty", "price", "discount")
-    till = receipt_lines.distinct().select(
+    market = current_order_items(
+        items, ["channel", "order_id", "product_id", "qty", "price", "discount"]) \
+        .withColumnRenamed("item_id", "line_ref")
+    till = receipt_lines.select(
         F.col("line_id").alias("line_ref"), F.lit("pos").alias("channel"),
         F.col("receipt_id").alias("order_id"), "product_id", "qty",
         F.col("unit_price").alias("price"), F.col("line_discount").alias("discount"))
@@ -274,9 +270,8 @@ def fact_refunds(refunds: DataFrame, items: DataFrame, bridge: DataFrame,
     earliest row.
     """
     distinct_refunds = refunds.distinct()
-    line = current_order_items(items).select(F.col("item_id").alias("_line_item"),
-                                             F.col("channel").alias("_line_channel"),
-                "product_id")
+    line = latest(items, ["channel", "item_id"], "updated_at", columns=["product_id"]).select(
+        F.col("item_id").alias("_line_item"), F.col("channel").alias("_line_channel"), "product_id")
     listing = bridge.select(F.col("channel").alias("_line_channel"), "product_id",
                             "master_product_code")
     orders = fact_orders_df.select("order_id")

@@ -8,8 +8,6 @@ surrogate key, unchanged.
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,12 +39,13 @@ TABLE_RULES = [
     ("fact_inventory", ["snapshot_date", "master_product_code"], None, None),
 ]
 
-PARTITIONS = {"fact_orders": ["order_month"], "fact_inventory": ["snapshot_month"]}
+PARTITIONS = {"fact_orders": ["order_month"], "fact_order_items": ["order_month"],
+              "fact_inventory": ["snapshot_month"]}
 INSERT_ONLY = {"dim_channel", "dim_date", "fx_rates"}
 
 
 def partition_columns(table: str, df: DataFrame) -> DataFrame:
-    if table == "fact_orders":
+    if table in ("fact_orders", "fact_order_items"):
         return df.withColumn("order_month", F.trunc(utc_day("order_ts"), "month"))
     if table == "fact_inventory":
         return df.withColumn("snapshot_month", F.trunc("snapshot_date", "month"))
@@ -60,8 +59,14 @@ def strip_partition_columns(df: DataFrame | None) -> DataFrame | None:
 
 
 def write_table(store: WarehouseStore, table: str, df: DataFrame) -> str:
-    """Write a version of ``table`` in the layout that every job expects; returns its path."""
-    return store.write(table, partition_columns(table, df), PARTITIONS.get(table))
+    """Write a version of ``table`` in the layout that every job expects; returns its path.
+
+    Rows of a month are brought together first, large months in several tasks,
+    so that each task writes few files.
+    """
+    months = PARTITIONS.get(table)
+    df = partition_columns(table, df)
+    return store.write(table, df.hint("rebalance", *months) if months else df, months)
 
 
 def _merge(table: str, stored: DataFrame | None, fresh: DataFrame, keys, sk, rules,
@@ -114,7 +119,7 @@ def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, now
             return dimensions.fx_rates(orders, *window)
         bridge = loaded["bridge_products"]
         if table == "fact_order_items":
-            return facts.fact_order_items(wh.sale_lines, orders, bridge)
+            return facts.fact_order_items(wh.sale_lines, orders, bridge, True)
         if table == "fact_refunds":
             return facts.fact_refunds(wh.src.marketplace_refunds, wh.src.marketplace_order_items,
                                       bridge, orders)
@@ -135,34 +140,41 @@ def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, now
 
 
 class StoredWarehouse:
-    """The same tables as :class:`Warehouse`, read from a loaded warehouse folder."""
+    """The tables that reports use of :class:`Warehouse`, read from a loaded warehouse folder.
+
+    Orders, order lines and stock keep their month partition columns, so that a
+    date range reads only its months.
+    """
 
     def __init__(self, spark: SparkSession, warehouse_dir: str):
         self.store = WarehouseStore(spark, warehouse_dir)
 
-    def _t(self, name):
-        return self.store.read(name)
-
-    @cached_property
-    def fact_orders(self):
-        """The stored order fact, keeping its ``order_month`` partition column for pruning."""
-        return self._t("fact_orders")
-
-    @cached_property
-    def fact_order_items(self):
-        return self._t("fact_order_items")
-
-    @cached_property
-    def dim_product(self):
-        return self._t("dim_product")
-
-    @cached_property
-    def dim_customer(self):
-        return self._t("dim_customer")
-
-    @cached_property
-    def bridge(self):
-        return self._t("bridge_products")
-
-    def fact_inventory(self, start=None, end=None):
-        return self._t("fact_inventory").drop("snapshot_month")
+    def table(self, name: str) -> DataFrame:
+        df = self.store.read(name)
+        if df is None:
+            raise ValueError(f"{self.store.root} holds no table {name}; load the warehouse first")
+        return df
+
+    fact_orders = property(lambda self: self.table("fact_orders"))
+    fact_order_items_timed = property(lambda self: self.table("fact_order_items"))
+    fact_order_items = property(lambda self: self.table("fact_order_items").drop("order_ts", "order_month"))
+    fact_refunds = property(lambda self: self.table("fact_refunds"))
+    dim_product = property(lambda self: self.table("dim_product"))
+    dim_customer = property(lambda self: self.table("dim_customer"))
+    dim_store = property(lambda self: self.table("dim_store"))
+    bridge = property(lambda self: self.table("bridge_products"))
+
+    def stock_window(self, start=None, end=None):
+        return inventory.stock_window(self.fact_orders, start, end)
+
+    def daily_units_sold(self, start=None, end=None) -> DataFrame:
+        return inventory.daily_units_sold(self.fact_order_items_timed, self.fact_orders, start, end)
+
+    def latest_stock(self, start=None, end=None) -> DataFrame:
+        """Stock on the table's latest day, or on the latest one up to ``end``."""
+        stock = self.table("fact_inventory")
+        if end is not None:
+            stock = stock.where(F.col("snapshot_date") <= F.lit(end))
+        day = stock.agg(F.max("snapshot_date")).first()[0]
+        return stock.where((F.col("snapshot_date") == F.lit(day))
+                           & (F.col("snapshot_month") == F.trunc(F.lit(day), "month"))).drop("snapshot_month")

@@ -40,7 +40,7 @@ class Warehouse:
 
     @cached_property
     def dim_campaign(self) -> DataFrame:
-        return dimensions.dim_campaign(self.src.marketplace_orders)
+        return dimensions.dim_campaign(self.src.campaigns, self.src.marketplace_orders)
 
     @cached_property
     def bridge(self) -> DataFrame:
@@ -78,7 +78,8 @@ class Warehouse:
         return dimensions.fx_rates(self.fact_orders, stock_start, stock_end)
 
     def stock_window(self, start=None, end=None):
-        return inventory.stock_window(self.fact_orders, start, end)
+        times = facts.first_order_times(self.src.marketplace_orders, self.src.pos_receipts)
+        return inventory.stock_window(times, start, end)
 
     def daily_units_sold(self, start=None, end=None) -> DataFrame:
         return inventory.daily_units_sold(self.fact_order_items_timed, self.fact_orders, start, end)

@@ -117,6 +117,12 @@ def validate_carts(parsed: DataFrame) -> DataFrame:
     return parsed.select("cart_id", reason.alias("reject_reason"))
 
 
+def rejected_carts(parsed: DataFrame) -> DataFrame:
+    """Carts that fail a rule, as received, with the reason."""
+    tags = validate_carts(parsed).where(F.col("reject_reason").isNotNull())
+    return parsed.select("cart_id", "sold_at", "payload").join(tags, "cart_id")
+
+
 def accepted_carts(parsed: DataFrame) -> DataFrame:
     ok = validate_carts(parsed).where(F.col("reject_reason").isNull()).select("cart_id")
     return parsed.join(ok, "cart_id", "left_semi")
@@ -190,7 +196,8 @@ def checkout_lines(lines: DataFrame, receipts: DataFrame, products: DataFrame,
                    first_number: int) -> DataFrame:
     """Receipt lines: total = max((price - discount) x qty, 0); tax on that total.
 
-    Product name, category and SKU come from the till's product list.
+    Product name, category and SKU come from the till's product list. Keeps
+    ``line_number`` for the stock movements, which follow the same order.
     """
     qty = F.coalesce(F.col("qty"), F.lit(0))
     total = F.greatest((F.col("unit_price") - F.col("line_discount")) * qty, F.lit(0))
@@ -201,22 +208,25 @@ def checkout_lines(lines: DataFrame, receipts: DataFrame, products: DataFrame,
                  .withColumn("line_tax",
                              F.round(F.col("line_total") * F.col("tax_rate") * _percent(), 2)
                              .cast(MONEY)))
-    numbered = number_rows(rows, ["cart_id", "line_no"], "_n", first_number)
-    return numbered.withColumn("line_id", series_id("LINE", 8, F.col("_n"))).select(*LINE_COLUMNS)
+    numbered = number_rows(rows, ["cart_id", "line_no"], "line_number", first_number)
+    return numbered.withColumn("line_id", series_id("LINE", 8, F.col("line_number"))) \
+        .select(*LINE_COLUMNS, "line_number")
 
 
 MOVEMENT_COLUMNS = ["cart_id", "line_no", "movement_id", "product_id", "store_id",
                     "movement_type", "qty_delta", "reference_id", "moved_at", "note"]
 
 
-def checkout_movements(lines: DataFrame, receipts: DataFrame, first_number: int) -> DataFrame:
-    """One 'Sale' movement of minus the quantity for every checkout line."""
-    rows = lines.select("cart_id", "line_no", "product_id", "receipt_id", "qty").join(
+def checkout_movements(lines: DataFrame, receipts: DataFrame, shift: int) -> DataFrame:
+    """One 'Sale' movement of minus the quantity for every checkout line.
+
+    A movement's number is its line's number plus ``shift``.
+    """
+    rows = lines.select("cart_id", "line_no", "product_id", "receipt_id", "qty", "line_number").join(
         receipts.select("cart_id", "store_id", "sold_at"), "cart_id")
-    numbered = number_rows(rows, ["cart_id", "line_no"], "_n", first_number)
-    return numbered.select(
+    return rows.select(
         "cart_id", "line_no",
-        series_id("IMV", 6, F.col("_n")).alias("movement_id"),
+        series_id("IMV", 6, F.col("line_number") + shift).alias("movement_id"),
         "product_id", "store_id",
         F.lit("Sale").alias("movement_type"),
         (-F.coalesce(F.col("qty"), F.lit(0))).cast(QTY).alias("qty_delta"),
@@ -233,8 +243,8 @@ def payment_prefix(method: Column) -> Column:
     return F.coalesce(F.try_element_at(prefixes, F.upper(method)), F.lit(OTHER_PAYMENT_PREFIX))
 
 
-def checkout_payments(receipts: DataFrame, first_number: int = 1) -> DataFrame:
-    """One payment of the grand total per receipt.
+def checkout_payments(receipts: DataFrame, shift: int) -> DataFrame:
+    """One payment of the grand total per receipt, numbered as its receipt plus ``shift``.
 
     The method defaults to CASH; a missing reference becomes the method's
     prefix plus the receipt number padded to 10 digits, so a retry yields the
@@ -243,9 +253,8 @@ def checkout_payments(receipts: DataFrame, first_number: int = 1) -> DataFrame:
     method = F.when(blank("payment_method"), F.lit("CASH")).otherwise(ustrip("payment_method"))
     ref = F.when(~blank("payment_ref"), ustrip("payment_ref")).otherwise(
         F.concat(payment_prefix(method), F.format_string("%010d", F.col("receipt_number"))))
-    numbered = number_rows(receipts, ["cart_id"], "_n", first_number)
-    return numbered.select(
-        "cart_id", series_id("PAY", 8, F.col("_n")).alias("payment_id"), "receipt_id",
+    return receipts.select(
+        "cart_id", series_id("PAY", 8, F.col("receipt_number") + shift).alias("payment_id"), "receipt_id",
         method.alias("method"), F.col("grand_total").alias("amount"),
         ref.alias("ref_no"), F.col("sold_at").alias("paid_at"))
 
@@ -262,7 +271,6 @@ class Checkout:
                  receipt_start: int | None = None, line_start: int | None = None,
                  movement_start: int | None = None, payment_start: int = 1):
         self.parsed = parse_cart_events(events)
-        self.validation = validate_carts(self.parsed)
         good = accepted_carts(self.parsed)
         self.headers = cart_headers(good)
         self.lines = cart_lines(good)
@@ -271,13 +279,14 @@ class Checkout:
                           "LINE": (receipt_lines, "line_id", line_start),
                           "IMV": (moves, "movement_id", movement_start)}
         self._payment_start = payment_start
-        self.rejected = self.validation.where(F.col("reject_reason").isNotNull())
+        self.rejected = rejected_carts(self.parsed)
 
     def _start(self, prefix: str) -> int:
         table, column, start = self._existing[prefix]
-        if start is not None:
-            return start
-        return 1 + (highest_series_number(table, column, prefix) if table is not None else 0)
+        if start is None:
+            start = 1 + (highest_series_number(table, column, prefix) if table is not None else 0)
+            self._existing[prefix] = (table, column, start)
+        return start
 
     @cached_property
     def products(self) -> DataFrame:
@@ -292,16 +301,22 @@ class Checkout:
         return self.receipts_full.select(*RECEIPT_COLUMNS)
 
     @cached_property
-    def receipt_lines(self) -> DataFrame:
+    def lines_full(self) -> DataFrame:
         return checkout_lines(self.lines, self.receipts_full, self.products, self._start("LINE"))
 
+    @cached_property
+    def receipt_lines(self) -> DataFrame:
+        return self.lines_full.select(*LINE_COLUMNS)
+
     @cached_property
     def movements(self) -> DataFrame:
-        return checkout_movements(self.receipt_lines, self.receipts_full, self._start("IMV"))
+        return checkout_movements(self.lines_full, self.receipts_full,
+                                  self._start("IMV") - self._start("LINE"))
 
     @cached_property
     def payments(self) -> DataFrame:
-        return checkout_payments(self.receipts_full, self._payment_start).select(*PAYMENT_COLUMNS)
+        return checkout_payments(self.receipts_full, self._payment_start - self._start("REC")) \
+            .select(*PAYMENT_COLUMNS)
 
 
 # Till searches ---------------------------------------------------------------

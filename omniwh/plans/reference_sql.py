@@ -153,7 +153,7 @@ FROM raw r LEFT JOIN acct a ON a.channel = r.channel AND a.customer_id = r.raw_c
 
 LINES_CTE = """
 m_items AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY item_id
-            ORDER BY updated_at DESC, channel DESC NULLS LAST, order_id DESC NULLS LAST, product_id DESC NULLS LAST, product_name DESC NULLS LAST, category DESC NULLS LAST, sku DESC NULLS LAST,
+            ORDER BY updated_at DESC, channel DESC NULLS LAST, order_id DESC NULLS LAST, product_id DESC NULLS LAST,
             qty DESC NULLS LAST, price DESC NULLS LAST, discount DESC NULLS LAST, shipping_fee DESC NULLS LAST, tax DESC NULLS LAST) AS rn
             FROM marketplace_order_items) WHERE rn = 1),
 sale_lines AS (
@@ -189,15 +189,14 @@ FACT_ORDER_ITEMS_SQL = f"WITH {FACT_ORDER_ITEMS_CTE}\nSELECT * FROM fact_order_i
 
 FACT_REFUNDS_SQL = f"""WITH {FACT_ORDERS_CTE},
 {BRIDGE_CTE},
-m_items AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY item_id
-            ORDER BY updated_at DESC, channel DESC NULLS LAST, order_id DESC NULLS LAST, product_id DESC NULLS LAST, product_name DESC NULLS LAST, category DESC NULLS LAST, sku DESC NULLS LAST,
-            qty DESC NULLS LAST, price DESC NULLS LAST, discount DESC NULLS LAST, shipping_fee DESC NULLS LAST, tax DESC NULLS LAST) AS rn
+line_products AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY channel, item_id
+            ORDER BY updated_at DESC, product_id DESC NULLS LAST) AS rn
             FROM marketplace_order_items) WHERE rn = 1),
 refs AS (SELECT DISTINCT * FROM marketplace_refunds),
 att AS (
   SELECT r.*, b.master_product_code
   FROM refs r
-  JOIN m_items i ON i.item_id = r.item_id AND i.channel = r.channel
+  JOIN line_products i ON i.item_id = r.item_id AND i.channel = r.channel
   JOIN bridge b ON b.channel = i.channel AND b.product_id = i.product_id
   WHERE r.order_id IN (SELECT order_id FROM fact_orders)),
 last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY refund_id
@@ -963,3 +962,56 @@ SELECT l.master_product_code, p.name AS product, l.stock_qty,
        CAST(round(l.stock_qty * 30 / NULLIF(r.sold, 0), 1) AS DECIMAL(18,1)) AS cover_days
 FROM latest l LEFT JOIN recent r USING (master_product_code)
 LEFT JOIN dim_product p USING (master_product_code)"""
+
+CAMPAIGN_PERFORMANCE_SQL = """WITH top AS (
+  SELECT order_id, max(struct_pack(u := updated_at, i := ingested_at)) AS v
+  FROM marketplace_orders WHERE channel = 'tiktok' GROUP BY order_id),
+cur AS (
+  SELECT o.order_id, max(campaign_id) AS campaign_id, max(total_amount) AS amount
+  FROM marketplace_orders o JOIN top t ON o.order_id = t.order_id
+   AND o.updated_at = t.v.u AND o.ingested_at = t.v.i
+  WHERE o.channel = 'tiktok' GROUP BY o.order_id),
+sales AS (SELECT campaign_id, count(*) AS n, sum(amount) AS revenue FROM cur
+          WHERE trim(campaign_id) <> '' GROUP BY campaign_id)
+SELECT COALESCE(c.campaign_id, s.campaign_id), c.name, c.budget, COALESCE(n, 0),
+       CAST(COALESCE(revenue, 0) AS DECIMAL(28,2)),
+       round(CAST(COALESCE(revenue, 0) AS DOUBLE) / NULLIF(CAST(c.budget AS DOUBLE), 0), 6)::DECIMAL(28,6)
+FROM campaigns c FULL JOIN sales s ON c.campaign_id = s.campaign_id"""
+
+TILL_SETTLEMENT_SQL = f"""WITH cur AS (
+  SELECT receipt_id, max(store_id) AS store_id, max(terminal_id) AS terminal_id,
+         max(sold_at) AS sold_at, COALESCE(max(grand_total), 0) AS due
+  FROM pos_receipts r
+  WHERE ingested_at = (SELECT max(ingested_at) FROM pos_receipts x WHERE x.receipt_id = r.receipt_id)
+  GROUP BY receipt_id),
+pay AS (SELECT receipt_id, sum(amount) AS paid FROM (SELECT DISTINCT * FROM pos_payments) GROUP BY receipt_id),
+one AS (SELECT c.*, COALESCE(p.paid, 0) AS paid FROM cur c LEFT JOIN pay p ON c.receipt_id = p.receipt_id)
+SELECT o.store_id, o.terminal_id, {_day('o.sold_at')} AS sold_on,
+       COALESCE(max(t.label), o.terminal_id) AS terminal_name, count(*) AS receipts,
+       sum(due) AS due, sum(paid) AS paid, sum(paid) - sum(due) AS difference,
+       count(*) FILTER (WHERE due <> paid) AS unsettled
+FROM one o LEFT JOIN pos_terminals t ON o.terminal_id = t.terminal_id
+GROUP BY 1, 2, 3"""
+
+CUSTOMER_RETENTION_SQL = f"""WITH {FACT_ORDERS_CTE},
+m AS (SELECT DISTINCT channel, customer_id, date_trunc('month', {_day('order_ts')})::DATE AS month
+      FROM fact_orders WHERE customer_id IS NOT NULL),
+c AS (SELECT *, min(month) OVER (PARTITION BY channel, customer_id) AS cohort FROM m),
+size AS (SELECT cohort, count(*) AS n FROM c WHERE month = cohort GROUP BY cohort)
+SELECT c.cohort, date_diff('month', c.cohort, month), count(*), n,
+       round(count(*)::DOUBLE / n, 6)::DECIMAL(18,6)
+FROM c JOIN size ON c.cohort = size.cohort GROUP BY 1, 2, n"""
+
+COMPANION_PRODUCTS_SQL = f"""WITH {BRIDGE_CTE},
+known AS (SELECT DISTINCT channel, order_id FROM marketplace_orders
+          UNION SELECT 'pos', receipt_id FROM pos_receipts),
+lines AS (SELECT channel, order_id, product_id FROM marketplace_order_items
+          UNION SELECT 'pos', receipt_id, product_id FROM pos_receipt_lines),
+held AS (SELECT DISTINCT channel, order_id, master_product_code
+         FROM lines JOIN known USING (channel, order_id) JOIN bridge USING (channel, product_id)),
+total AS (SELECT master_product_code, count(*) AS n FROM held GROUP BY 1),
+pairs AS (SELECT a.master_product_code AS a, b.master_product_code AS b, count(*) AS n
+          FROM held a JOIN held b ON a.channel = b.channel AND a.order_id = b.order_id
+           AND a.master_product_code <> b.master_product_code GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY a ORDER BY n DESC, b) AS r FROM pairs)
+SELECT a, r, b, ranked.n, total.n FROM ranked JOIN total ON a = master_product_code WHERE r <= 5"""

@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from omniwh.functions import as_date, day_range, utc_day
 from omniwh.operators.gaps import fill_daily_gaps
@@ -121,8 +122,7 @@ def revenue_by_channel(fact_orders, start=DEFAULT_START, end=DEFAULT_END) -> Dat
 def _lines_in_range(fact_items, fact_orders, start, end):
     """In-range lines with their order time; lines that carry it need no join."""
     if "order_ts" in fact_items.columns:
-        return fact_items.select("master_product_code", "revenue_net", "order_ts") \
-            .where(day_range("order_ts", start, end))
+        return in_range(fact_items, start, end).select("master_product_code", "revenue_net", "order_ts")
     orders = in_range(fact_orders, start, end).select("order_id", "order_ts")
     return fact_items.select("order_id", "master_product_code", "revenue_net") \
         .join(orders, "order_id")
@@ -197,10 +197,11 @@ def region_sales(fact_orders, dim_customer, start=DEFAULT_START, end=DEFAULT_END
     """Net revenue and customer count per customer region.
 
     Customers are left-joined to in-range orders, so customers without orders
-    still count; a null region is labelled 'Unknown'; text is not folded.
+    still count; a null region is labelled 'Unknown'; text is not folded. Orders
+    are summed per customer first, so a customer with very many joins as one row.
     """
-    o = in_range(fact_orders, start, end).select(
-        "channel", "customer_id", "order_total_net").where(F.col("customer_id").isNotNull())
+    o = (in_range(fact_orders, start, end).where(F.col("customer_id").isNotNull())
+         .groupBy("channel", "customer_id").agg(F.sum("order_total_net").alias("order_total_net")))
     c = dim_customer.select("channel", "customer_id",
                             F.coalesce(F.col("region"), F.lit("Unknown")).alias("region"))
     return (c.join(o, ["channel", "customer_id"], "left")
@@ -403,3 +404,19 @@ def top_region_this_month(fact_orders, dim_customer, today=DEFAULT_TODAY) -> Dat
 def avg_order_last_month(fact_orders, today=DEFAULT_TODAY) -> DataFrame:
     start, end = _month_bounds(today, 1)
     return kpi_avg_order(fact_orders, start, end)
+
+
+# The column of a report that names what a row is about, in order of preference.
+LABEL_COLUMNS = ("master_product_code", "channel", "product", "category", "region")
+
+
+def figures(report: str, df: DataFrame) -> DataFrame:
+    """A report in long form: one row per row and numeric column of it."""
+    label = next((F.col(c) for c in LABEL_COLUMNS if c in df.columns), F.lit(None))
+    day = F.col("order_date") if "order_date" in df.columns else F.lit(None)
+    numbers = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
+    return df.select(
+        F.lit(report).alias("report"), day.cast("date").alias("order_date"),
+        label.cast("string").alias("label"),
+        F.explode(F.array(*[F.struct(F.lit(n).alias("measure"), F.col(n).cast("decimal(34,6)").alias("value"))
+                            for n in numbers])).alias("f")).select("report", "order_date", "label", "f.*")

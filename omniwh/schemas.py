@@ -1,4 +1,4 @@
-"""Declared schemas of the raw extracts and of the stored warehouse tables.
+"""Declared schemas of the raw extracts.
 
 Every read names its schema, so a file whose columns drift fails at the scan
 instead of silently turning a phone number into an integer.
@@ -70,39 +70,13 @@ RAW = {
         "movement_id string, product_id string, store_id string, movement_type string, "
         "qty_delta qty, reference_id string, moved_at ts, note string"),
     "pos_cart_events": _schema("cart_id long, sold_at ts, payload string"),
-}
-
-# Stored warehouse tables, with their surrogate keys.
-WAREHOUSE = {
-    "dim_date": _schema(
-        "date_key date, year int, quarter int, month int, day int, week_of_year int, "
-        "is_weekend bool"),
-    "fx_rates": _schema("date_key date, currency string, to_myr rate"),
-    "dim_channel": _schema("channel_id short, name string"),
-    "dim_product": _schema(
-        "product_sk long, master_product_code string, name string, category string, "
-        "brand string, is_active bool, starting_inventory qty, created_at ts"),
-    "dim_store": _schema(
-        "store_sk long, store_id string, name string, region string, timezone string"),
-    "dim_customer": _schema(
-        "customer_sk long, channel string, customer_id string, region string, "
-        "first_seen_at ts"),
-    "bridge_products": _schema(
-        "bridge_id long, channel string, product_id string, master_product_code string, "
-        "match_rule string, source_sku string, source_name string, cost_native money, "
-        "price_native money, currency_native string, updated_at ts"),
-    "fact_orders": _schema(
-        "order_sk long, order_id string, channel string, customer_id string, "
-        "store_id string, order_ts ts, status string, currency string, "
-        "order_total_gross money, order_total_net money, shipping_fee money, "
-        "tax_total money, voucher_amount money"),
-    "fact_order_items": _schema(
-        "order_id string, master_product_code string, channel string, qty qty, "
-        "price money, discount money, revenue_net money, cost money, margin money"),
-    "fact_refunds": _schema(
-        "refund_id string, master_product_code string, channel string, order_id string, "
-        "amount_native money, reason string, processed_ts ts"),
-    "fact_inventory": _schema("snapshot_date date, master_product_code string, stock_qty qty"),
+    "pos_terminals": _schema("terminal_id string, store_id string, label string"),
+    "pos_payments": _schema(
+        "payment_id string, receipt_id string, method string, amount money, ref_no string, "
+        "paid_at ts"),
+    "shopper_contacts": _schema(
+        "customer_id string, channel string, email string, phone string, seen_at ts"),
+    "campaigns": _schema("campaign_id string, name string, start_at ts, end_at ts, budget money"),
 }
 
 # The four sales channels and their fixed dimension ids.

@@ -3,7 +3,7 @@
 Workbooks are read as binary files and decoded inside Spark tasks with the
 standard library (an .xlsx file is a zip of XML parts), one file per task, so
 no workbook passes through the driver. Cells come out as text and are cast to
-the catalogue's types with Spark's ``try_cast``.
+the catalogue's types by Spark.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import posixpath
 import re
 import sys
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -44,7 +44,9 @@ def _column_index(ref: str) -> int:
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+    """Text of a cell; characters that XML cannot hold are written as _x000D_ and the like."""
+    text = "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+    return re.sub("_x([0-9A-Fa-f]{4})_", lambda m: chr(int(m[1], 16)), text)
 
 
 def _date_styles(styles: bytes) -> set[int]:
@@ -102,31 +104,38 @@ def first_sheet_rows(data: bytes) -> list[list[str | None]]:
     return rows
 
 
-def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            rows = first_sheet_rows(bytes(content))
-            if not rows:
-                continue
-            header = [str(h).strip() if h is not None else "" for h in rows[0]]
-            records = []
-            for r in rows[1:]:
-                rec = {name: (r[i] if i < len(r) else None) for i, name in enumerate(header)}
-                records.append([path] + [rec.get(c) for c in CATALOG_COLUMNS])
-            yield pd.DataFrame(records, columns=["source_file"] + CATALOG_COLUMNS)
-
-
-def read_catalog_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """Catalogue rows from the first sheet of every .xlsx file in ``folder``."""
+def _decode(required: Sequence[str]):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                rows = first_sheet_rows(bytes(content)) or [[]]
+                header = [str(h).strip() if h is not None else "" for h in rows[0]]
+                missing = [c for c in required if c not in header]
+                if missing:
+                    raise ValueError(f"{path} lacks required columns: {', '.join(missing)}")
+                records = []
+                for r in rows[1:]:
+                    rec = {name: (r[i] if i < len(r) else None) for i, name in enumerate(header)}
+                    records.append([path] + [rec.get(c) for c in CATALOG_COLUMNS])
+                yield pd.DataFrame(records, columns=["source_file"] + CATALOG_COLUMNS)
+    return run
+
+
+def read_catalog_workbooks(spark: SparkSession, folder: str, required: Sequence[str] = ()) -> DataFrame:
+    """Catalogue rows from the first sheet of an .xlsx file, or of all such files in a folder.
+
+    Columns are found by their header. A sheet without a ``required`` one fails the
+    read, and so does a value that is not of its column's type.
+    """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
     text_schema = "source_file string, " + ", ".join(f"{c} string" for c in CATALOG_COLUMNS)
-    raw = files.mapInPandas(_decode, schema=text_schema)
+    raw = files.mapInPandas(_decode(required), schema=text_schema)
     typed = [F.col("source_file")]
     for field in RAW["catalog_master"].fields:
         col = F.col(field.name)
         if field.dataType.simpleString() == "string":
             typed.append(col.alias(field.name))
         else:
-            typed.append(F.trim(col).try_cast(field.dataType).alias(field.name))
+            typed.append(F.nullif(F.trim(col), F.lit("")).cast(field.dataType).alias(field.name))
     return raw.select(*typed)

@@ -83,16 +83,6 @@ class ChangeLog:
                 "_batch", F.lit(None).cast("long"))
         return self.spark.read.parquet(*paths)
 
-    def latest_row(self, schema, before_batch: int | None = None):
-        """The single row of the newest committed batch before ``before_batch``, or None.
-
-        For logs that hold one small row per batch (counters).
-        """
-        paths = self.committed_paths(before_batch)
-        if not paths:
-            return None
-        return self.spark.read.schema(schema).parquet(paths[-1]).first()
-
     def current(self, schema, keys: list[str], before_batch: int | None = None) -> DataFrame:
         """The latest row per key across all committed batches."""
         rows = self.rows(schema, before_batch)

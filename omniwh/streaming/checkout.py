@@ -1,42 +1,20 @@
 """Turn a stream of till carts into receipts, lines, stock movements and payments.
 
-Replayed events are dropped by a streaming ``dropDuplicates`` on cart_id (its
-state lives in the checkpointed state store, so a restart does not process a
-cart twice). Each micro-batch is priced with the batch checkout plan and
-numbered after the highest ids of the stored till tables and of earlier
-batches; carts arrive in cart_id order, so the ids equal those of a single
-batch run. Every output goes to its own change log, keyed by batch id, so a
-replayed batch yields the same ids and is read once.
+The stream only collects: replayed events are dropped by ``dropDuplicates`` on
+cart_id, whose state lives in the checkpoint, and Spark's file sink adds each
+micro-batch to the collected carts exactly once, also after a restart. Pricing
+and numbering then run over all collected carts together, so that ids follow
+cart_id whatever the order and the batches in which the carts arrived.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from omniwh.operators.numbering import highest_series_number
-from omniwh.plans.pos import (
-    LINE_COLUMNS, MOVEMENT_COLUMNS, PAYMENT_COLUMNS, RECEIPT_COLUMNS, Checkout,
-)
+from omniwh.plans.pos import Checkout
 from omniwh.schemas import RAW
-from omniwh.streaming.changelog import ChangeLog
-
-_RECEIPT_ROW = ("cart_id long, receipt_id string, store_id string, terminal_id string, "
-                "cashier_id string, customer_id string, sold_at timestamp, status string, "
-                "currency string, subtotal decimal(18,2), discount_total decimal(18,2), "
-                "tax_total decimal(18,2), shipping_fee decimal(18,2), grand_total decimal(18,2)")
-_LINE_ROW = ("cart_id long, line_no int, line_id string, receipt_id string, product_id string, "
-             "product_name string, category string, sku string, qty int, "
-             "unit_price decimal(18,2), line_discount decimal(18,2), line_total decimal(18,2), "
-             "line_tax decimal(18,2)")
-_MOVE_ROW = ("cart_id long, line_no int, movement_id string, product_id string, store_id string, "
-             "movement_type string, qty_delta decimal(15,3), reference_id string, "
-             "moved_at timestamp, note string")
-_PAY_ROW = ("cart_id long, payment_id string, receipt_id string, method string, "
-            "amount decimal(18,2), ref_no string, paid_at timestamp")
-_REJECT_ROW = "cart_id long, reject_reason string"
-_COUNTER_ROW = "next_rec long, next_line long, next_imv long, next_pay long"
+from omniwh.sources.store import WarehouseStore
 
 
 def read_cart_stream(spark: SparkSession, events_dir: str,
@@ -47,74 +25,33 @@ def read_cart_stream(spark: SparkSession, events_dir: str,
     return r.parquet(events_dir)
 
 
-class CheckoutSink:
-    """foreachBatch target writing the four checkout tables and the rejected carts."""
-
-    def __init__(self, spark: SparkSession, out_dir: str, listings: DataFrame,
-                 receipts: DataFrame | None = None, receipt_lines: DataFrame | None = None,
-                 moves: DataFrame | None = None):
-        root = out_dir.rstrip("/")
-        self.spark = spark
-        self.listings = listings
-        self.logs = {name: ChangeLog(spark, f"{root}/{name}") for name in
-                     ("receipts", "lines", "movements", "payments", "rejected", "counters")}
-        self.base = {
-            "REC": 0 if receipts is None else highest_series_number(receipts, "receipt_id", "REC"),
-            "LINE": 0 if receipt_lines is None else highest_series_number(receipt_lines, "line_id",
-                                                                           "LINE"),
-            "IMV": 0 if moves is None else highest_series_number(moves, "movement_id", "IMV"),
-        }
-
-    def _starts(self, batch_id: int) -> tuple[int, int, int, int]:
-        """Next free numbers: from the last earlier batch's counters, else after stored ids.
-
-        Each batch records where its numbering ended, so a batch reads one
-        small row instead of every earlier output.
-        """
-        last = self.logs["counters"].latest_row(_COUNTER_ROW, batch_id)
-        if last is not None:
-            return last["next_rec"], last["next_line"], last["next_imv"], last["next_pay"]
-        return (self.base["REC"] + 1, self.base["LINE"] + 1, self.base["IMV"] + 1, 1)
-
-    def __call__(self, events: DataFrame, batch_id: int) -> None:
-        rec, line, imv, pay = self._starts(batch_id)
-        co = Checkout(events, self.listings, receipt_start=rec, line_start=line,
-                      movement_start=imv, payment_start=pay)
-        used = co.receipts_full.agg(F.count(F.lit(1)).alias("r")).first()["r"]
-        lines = co.receipt_lines.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-        self.logs["rejected"].append(co.rejected, batch_id)
-        self.logs["receipts"].append(co.receipts, batch_id)
-        self.logs["lines"].append(co.receipt_lines, batch_id)
-        self.logs["movements"].append(co.movements, batch_id)
-        self.logs["payments"].append(co.payments, batch_id)
-        counters = self.spark.createDataFrame(
-            [(rec + used, line + lines, imv + lines, pay + used)], _COUNTER_ROW)
-        self.logs["counters"].append(counters, batch_id)
+def start_cart_collection(cart_stream: DataFrame, carts_dir: str, checkpoint: str,
+                          available_now: bool = True) -> StreamingQuery:
+    """Add every new cart of the stream to the Parquet folder ``carts_dir`` once."""
+    writer = (cart_stream.dropDuplicates(["cart_id"])
+              .writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint).option("path", carts_dir))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
-    def table(self, name: str) -> DataFrame:
-        cols = {"receipts": RECEIPT_COLUMNS, "lines": LINE_COLUMNS,
-                "movements": MOVEMENT_COLUMNS, "payments": PAYMENT_COLUMNS,
-                "rejected": ["cart_id", "reject_reason"]}[name]
-        schema = {"receipts": _RECEIPT_ROW, "lines": _LINE_ROW, "movements": _MOVE_ROW,
-                  "payments": _PAY_ROW, "rejected": _REJECT_ROW}[name]
-        return self.logs[name].rows(schema).select(*cols)
 
+def write_checkout(checkout: Checkout, store: WarehouseStore) -> None:
+    """Write a checkout's four tables and its rejected carts as new versions in ``store``."""
+    store.write("checkout_receipts", checkout.receipts)
+    store.write("checkout_lines", checkout.receipt_lines)
+    store.write("checkout_movements", checkout.movements)
+    store.write("checkout_payments", checkout.payments)
+    store.write("cart_quarantine", checkout.rejected)
 
-def start_checkout_stream(spark: SparkSession, cart_stream: DataFrame, listings: DataFrame,
-                          out_dir: str, checkpoint: str, receipts: DataFrame | None = None,
-                          receipt_lines: DataFrame | None = None, moves: DataFrame | None = None,
-                          available_now: bool = True) -> tuple[StreamingQuery, CheckoutSink]:
-    sink = CheckoutSink(spark, out_dir, listings, receipts, receipt_lines, moves)
-    writer = (cart_stream.dropDuplicates(["cart_id"])
-              .writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(sink))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start(), sink
 
-
-def stream_result(sink: CheckoutSink) -> DataFrame:
-    """The receipts the stream produced, with their totals."""
-    return sink.table("receipts").select(
-        "cart_id", "receipt_id", "subtotal", "discount_total", "tax_total", "shipping_fee",
-        "grand_total", "status")
+def settle_carts(spark: SparkSession, carts_dir: str, store: WarehouseStore, listings: DataFrame,
+                 receipts: DataFrame | None = None, receipt_lines: DataFrame | None = None,
+                 moves: DataFrame | None = None) -> DataFrame:
+    """Check out all carts collected so far; returns the stored receipts.
+
+    Ids continue after those of the till tables given. Settling again without
+    new carts writes the same rows; later carts with smaller ids move the
+    numbers behind them, so settle a period once its carts are in.
+    """
+    carts = spark.read.schema(RAW["pos_cart_events"]).parquet(carts_dir)
+    write_checkout(Checkout(carts, listings, receipts, receipt_lines, moves), store)
+    return store.read("checkout_receipts")

@@ -64,18 +64,24 @@ def test_order_stream_equals_batch_and_survives_restart(spark, small_dir, scratc
                      jobs.revenue_daily_by_channel(spark, small_dir, "2000-01-01", "2100-01-01"))
 
 
-def test_checkout_stream_equals_batch(spark, small_dir, scratch):
-    from omniwh.streaming.checkout import read_cart_stream, start_checkout_stream
+def test_checkout_stream_equals_batch_whatever_arrives_first(spark, small_dir, scratch):
+    from omniwh.streaming.checkout import read_cart_stream, settle_carts, start_cart_collection
     src = Extracts(spark, small_dir)
-    ev = _split(spark, small_dir, "pos_cart_events", "sold_at", scratch)
-    q, sink = start_checkout_stream(spark, read_cart_stream(spark, ev, 1), src.channel_listings,
-                                    f"{scratch}/out", f"{scratch}/ck", src.pos_receipts,
-                                    src.pos_receipt_lines, src.pos_stock_moves)
-    q.awaitTermination()
-    assert same_rows(sink.table("receipts"), jobs.checkout_receipts(spark, small_dir))
-    assert same_rows(sink.table("lines"), jobs.checkout_lines(spark, small_dir))
-    assert same_rows(sink.table("payments"), jobs.checkout_payments(spark, small_dir))
-    assert same_rows(sink.table("movements"), jobs.checkout_movements(spark, small_dir))
+    events, carts = f"{scratch}/events", f"{scratch}/carts"
+    store = WarehouseStore(spark, f"{scratch}/out")
+    middle = src.pos_cart_events.agg(F.expr("percentile(cart_id, 0.5)")).first()[0]
+    # the higher ids first, then the lower ones with a replay of the first part, then nothing new
+    for part in (F.col("cart_id") > middle, F.lit(True), None):
+        if part is not None:
+            src.pos_cart_events.where(part).write.mode("append").parquet(events)
+        start_cart_collection(read_cart_stream(spark, events, 1), carts, f"{scratch}/ck").awaitTermination()
+        settle_carts(spark, carts, store, src.channel_listings, src.pos_receipts,
+                     src.pos_receipt_lines, src.pos_stock_moves)
+    for name in ("checkout_receipts", "checkout_lines", "checkout_movements", "checkout_payments"):
+        assert same_rows(store.read(name), getattr(jobs, name)(spark, small_dir)), name
+    rejected = jobs.checkout_rejections(spark, small_dir)
+    assert rejected.count() > 0 and same_rows(store.read("cart_quarantine"), rejected)
+    assert rejected.join(store.read("checkout_receipts"), "cart_id").count() == 0
 
 
 def test_csv_export_round_trips(spark, odd_dir, scratch):
@@ -120,24 +126,6 @@ def test_fact_scans_push_filters_and_prune_columns(spark, small_dir, scratch):
     assert "order_month" in plan and "PartitionFilters: [isnotnull(order_month" in plan
 
 
-def test_replayed_checkout_batch_gives_the_same_ids_once(spark, small_dir, scratch):
-    from omniwh.streaming.checkout import CheckoutSink
-    src = Extracts(spark, small_dir)
-    events = src.pos_cart_events.dropDuplicates(["cart_id"])
-    sink = CheckoutSink(spark, scratch, src.channel_listings, src.pos_receipts,
-                        src.pos_receipt_lines, src.pos_stock_moves)
-    first_half = events.where("cart_id % 2 = 0")
-    sink(first_half, 0)
-    sink(first_half, 0)  # the same batch again, as after a crash before Spark's commit
-    sink(events.where("cart_id % 2 = 1"), 1)
-    receipts = sink.table("receipts")
-    assert receipts.count() == receipts.select("receipt_id").distinct().count()
-    assert receipts.count() == receipts.select("cart_id").distinct().count()
-    again = CheckoutSink(spark, scratch, src.channel_listings, src.pos_receipts,
-                         src.pos_receipt_lines, src.pos_stock_moves)
-    assert same_rows(again.table("receipts"), receipts)
-
-
 def test_failed_load_leaves_earlier_tables_intact(spark, small_dir, scratch, monkeypatch):
     from omniwh.plans import facts
     load_warehouse(spark, small_dir, scratch)
@@ -164,7 +152,8 @@ def test_failed_load_leaves_earlier_tables_intact(spark, small_dir, scratch, mon
 def test_validation_writes_clean_and_quarantine_tables(spark, odd_dir, scratch):
     tags = jobs.validate_order_lines(spark, odd_dir, scratch)
     store = WarehouseStore(spark, scratch)
-    clean, bad = store.read("order_lines_clean"), store.read("order_lines_quarantine")
+    lines = store.read("order_lines")
+    clean, bad = lines.where("is_clean"), lines.where("not is_clean")
     assert clean.count() + bad.count() == tags.count()
     assert bad.where("reject_reason IS NULL").count() == 0
     assert clean.count() == tags.where("reject_reason IS NULL").count()
@@ -174,7 +163,7 @@ def test_refresh_replaces_only_the_window(spark, small_dir, scratch):
     refreshed = jobs.refresh_inventory_window(spark, small_dir, "2024-01-01", "2024-03-31",
                                               "2024-03-01", "2024-04-30", scratch)
     store = WarehouseStore(spark, scratch)
-    first = spark.read.parquet(f"{scratch}/fact_inventory/v00001")
+    first = spark.read.parquet(f"{scratch}/fact_inventory/v00001-*")
     outside = "snapshot_date < DATE'2024-03-01'"
     assert same_rows(first.where(outside), refreshed.where(outside))
     inside = "snapshot_date >= DATE'2024-03-01'"
@@ -188,7 +177,7 @@ def test_registration_appends_and_a_rerun_continues_numbering(spark, small_dir,
     accepted = first.where("reject_reason IS NULL").count()
     store = WarehouseStore(spark, scratch)
     before = store.read("pos_customers").count()
-    assert before == spark.read.parquet(f"{scratch}/pos_customers/v00001").count() + accepted
+    assert before == spark.read.parquet(f"{scratch}/pos_customers/v00001-*").count() + accepted
     again = jobs.register_customers(spark, small_dir, out_dir=scratch)
     # Every candidate's name now matches a registered customer, so nothing is added twice.
     assert again.where("reject_reason IS NULL").count() == 0

@@ -1,13 +1,17 @@
 """Stored tables survive failed writes and the jobs that share them; readers reject or follow odd input."""
 
+import zipfile
+
 import pytest
 from pyspark.sql import functions as F
 
 from omniwh import jobs
 from omniwh.plans import pos
+from omniwh.plans.identities import link_customer_identities
 from omniwh.schemas import RAW
 from omniwh.sources.csv_files import read_source_csv
 from omniwh.sources.store import WarehouseStore
+from omniwh.sources.workbooks import read_catalog_workbooks
 
 
 def test_failed_write_leaves_old_version_and_does_not_block(spark, scratch):
@@ -56,3 +60,72 @@ def test_search_takes_a_backslash_as_text(spark):
     products = spark.createDataFrame(rows, "product_id string, name string").selectExpr(
         "*", "name sku", "'' category", "'' brand", "0 price", "0 cost", "'MYR' currency")
     assert [r.product_id for r in pos.search_products(products, "a\\b").collect()] == ["P1"]
+
+
+def test_reports_are_the_same_from_stored_tables(spark, small_dir, scratch):
+    found = jobs.dashboard_refresh(spark, small_dir, "2025-01-01", "2025-06-30", scratch)
+    for name, amount, value in (("revenue_daily", "revenue", "order_date"), ("top_products", "revenue", "product"),
+                                ("inventory_health", "stock_qty", "master_product_code"),
+                                ("region_sales", "total_customers", "region")):
+        raw = {(str(r[value]), float(r[amount])) for r in getattr(jobs, name)(spark, small_dir).collect()}
+        kept = found.where((F.col("report") == name) & (F.col("measure") == amount))
+        assert {(str(r.order_date if value == "order_date" else r.label), float(r.value)) for r in kept.collect()} == raw
+    plan = jobs.daily_sales_by_category(spark, small_dir, warehouse_dir=scratch)._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(order_month" in plan and "GreaterThanOrEqual(order_ts" in plan
+
+
+def test_accounts_are_linked_through_chains_of_contacts(spark):
+    # made-up people: a-b share a phone in two spellings, b-c an e-mail, d has only blanks like e
+    accounts = spark.createDataFrame(
+        [("pos", "c", None, " X@Y.my "), ("lazada", "a", "012-3", None), ("lazada", "d", "-", " "), ("pos", "e", "-", "")],
+        "channel string, customer_id string, phone string, email string")
+    contacts = spark.createDataFrame(
+        [("pos", "b", "0 123", "x@y.MY"), ("pos", "unknown", "0123", "q@y.my")], accounts.schema)
+    accounts = accounts.union(spark.createDataFrame([("pos", "b", None, None)] * 2, accounts.schema))
+    found = {r.customer_id: (r.master_customer_id, float(r.confidence))
+             for r in link_customer_identities(accounts, contacts).collect()}
+    assert {k: v[0] for k, v in found.items()} == {"a": 1, "b": 1, "c": 1, "d": 2, "e": 3}
+    assert found["b"][1] > found["a"][1] and found["d"][1] == 1
+
+
+def test_uploaded_files_add_only_new_products(spark, tmp_path):
+    at = str(tmp_path / "wh")
+    stored = spark.createDataFrame([(7, "A1", "old", None, None, True, None, None)], "product_sk long, "
+                                   "master_product_code string, name string, category string, brand string, "
+                                   "is_active boolean, starting_inventory decimal(15,3), created_at timestamp")
+    WarehouseStore(spark, at).write("dim_product", stored)
+    upload = tmp_path / "up.csv"
+    upload.write_text('brand,extra,starting_inventory,name,category,master_product_code\n'
+                      'B,x,1.5," two\nlines, ""q""",,007\nB,x,,new name,c,A1\n')
+    rows = {r.master_product_code: r for r in jobs.upload_catalog_file(spark, str(upload), at).collect()}
+    assert (rows["007"].name, rows["007"].category, rows["007"].exists_in_db) == (' two\nlines, "q"', None, False)
+    assert rows["A1"].exists_in_db
+    now = {r.master_product_code: (r.product_sk, r.name) for r in WarehouseStore(spark, at).read("dim_product").collect()}
+    assert now == {"A1": (7, "old"), "007": (8, ' two\nlines, "q"')}
+    upload.write_text("master_product_code,name\nX,y\n")
+    with pytest.raises(ValueError, match="category"):
+        jobs.upload_catalog_file(spark, str(upload), at)
+    assert WarehouseStore(spark, at).read("dim_product").count() == 2
+
+
+def test_workbook_dates_and_missing_columns(tmp_path, spark):
+    # laid out as a spreadsheet program writes it: shared strings, a styled date and a number
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    parts = {
+        "xl/workbook.xml": f'<workbook {main} xmlns:r="{rel}"><sheets><sheet name="S" sheetId="1" r:id="rId1"/></sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                                      '<Relationship Id="rId1" Target="worksheets/sheet1.xml"/></Relationships>',
+        "xl/styles.xml": f'<styleSheet {main}><cellXfs><xf numFmtId="0"/><xf numFmtId="22"/></cellXfs></styleSheet>',
+        "xl/sharedStrings.xml": f"<sst {main}><si><t>created_at</t></si><si><t>master_product_code</t></si>"
+                                "<si><t>base_cost</t></si><si><t>007</t></si></sst>",
+        "xl/worksheets/sheet1.xml": f'<worksheet {main}><sheetData><row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s">'
+                                    '<v>1</v></c><c r="D1" t="s"><v>2</v></c></row><row r="2"><c r="A2" s="1"><v>45658.5</v></c>'
+                                    '<c r="B2" t="s"><v>3</v></c><c r="D2"><v>12.5</v></c></row></sheetData></worksheet>'}
+    with zipfile.ZipFile(tmp_path / "a.xlsx", "w") as z:
+        for name, text in parts.items():
+            z.writestr(name, text)
+    [row] = read_catalog_workbooks(spark, str(tmp_path)).collect()
+    assert (row.master_product_code, str(row.created_at)[:16], float(row.base_cost)) == ("007", "2025-01-01 12:00", 12.5)
+    with pytest.raises(Exception, match="lacks required columns: brand"):
+        read_catalog_workbooks(spark, str(tmp_path), ["brand"]).collect()
