@@ -327,7 +327,8 @@ def validate_order_lines(spark, source_dir, out_dir: str | None = None) -> DataF
     tagged = derive.validate_order_lines(s.marketplace_order_items, s.marketplace_orders,
                                          s.channel_listings)
     store = _store(spark, out_dir, "order-lines")
-    store.write("order_lines", tagged.withColumn("is_clean", F.col("reject_reason").isNull()), ["is_clean"])
+    store.write("order_lines", tagged.withColumn("outcome", F.when(
+        F.col("reject_reason").isNull(), "clean").otherwise("quarantine")), ["outcome"])
     return store.read("order_lines").select("item_id", "order_id", "channel", "updated_at", "reject_reason")
 
 

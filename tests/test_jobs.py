@@ -75,8 +75,8 @@ def test_checkout_stream_equals_batch_whatever_arrives_first(spark, small_dir, s
         if part is not None:
             src.pos_cart_events.where(part).write.mode("append").parquet(events)
         start_cart_collection(read_cart_stream(spark, events, 1), carts, f"{scratch}/ck").awaitTermination()
-        settle_carts(spark, carts, store, src.channel_listings, src.pos_receipts,
-                     src.pos_receipt_lines, src.pos_stock_moves)
+    settle_carts(spark, carts, store, src.channel_listings, src.pos_receipts,
+                 src.pos_receipt_lines, src.pos_stock_moves)
     for name in ("checkout_receipts", "checkout_lines", "checkout_movements", "checkout_payments"):
         assert same_rows(store.read(name), getattr(jobs, name)(spark, small_dir)), name
     rejected = jobs.checkout_rejections(spark, small_dir)
@@ -153,7 +153,7 @@ def test_validation_writes_clean_and_quarantine_tables(spark, odd_dir, scratch):
     tags = jobs.validate_order_lines(spark, odd_dir, scratch)
     store = WarehouseStore(spark, scratch)
     lines = store.read("order_lines")
-    clean, bad = lines.where("is_clean"), lines.where("not is_clean")
+    clean, bad = lines.where("outcome = 'clean'"), lines.where("outcome = 'quarantine'")
     assert clean.count() + bad.count() == tags.count()
     assert bad.where("reject_reason IS NULL").count() == 0
     assert clean.count() == tags.where("reject_reason IS NULL").count()
