@@ -15,7 +15,8 @@ from omniwh.llm.ngram_join import ngram_groups
 from omniwh.llm.packing import pack_documents
 from omniwh.llm.quality_classifier import score_quality
 from omniwh.llm.suffix_dedup import cut_repeated_passages
-from omniwh.llm.tables import stored, with_new_text
+from omniwh.llm.tables import with_new_text
+from omniwh.session import stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,8 +16,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from omniwh.llm.tables import stored, texts, with_rest
+from omniwh.llm.tables import texts, with_rest
 from omniwh.llm.words import slices, window_hashes, word_hashes
+from omniwh.session import stored
 
 _SUFFIX = "key long, doc_id long, pos long, after long, context binary"
 _FOUND = f"{_SUFFIX}, start long, stop long, repeat boolean, part int"
@@ -97,18 +98,22 @@ def _neighbours(table: pa.Table | pa.RecordBatch, min_words: int) -> list[np.nda
     return [doc[at], pos[at] - left, size, doc[at - 1], pos[at - 1] - left, size]
 
 
-def _found(table: pa.Table | pa.RecordBatch, min_words: int) -> pa.RecordBatch:
+def _found(table: pa.Table | pa.RecordBatch, min_words: int, firsts: bool) -> pa.RecordBatch:
     doc, start, size, other, other_start, _ = _neighbours(table, min_words)
-    none = lambda kind: pa.nulls(2 * len(doc), kind)
+    repeats = len(doc)
+    if not firsts:
+        other, other_start = other[:0], other_start[:0]
+    rows = repeats + len(other)
+    none = lambda kind: pa.nulls(rows, kind)
     begin = np.r_[start, other_start].astype(np.int64)
     return pa.RecordBatch.from_arrays(
         [none(pa.int64()), pa.array(np.r_[doc, other].astype(np.int64)), none(pa.int64()), none(pa.int64()),
-         none(pa.binary()), pa.array(begin), pa.array(begin + np.r_[size, size].astype(np.int64)),
-         pa.array(np.arange(2 * len(doc)) < len(doc)), none(pa.int32())],
+         none(pa.binary()), pa.array(begin), pa.array(begin + np.r_[size, size][:rows].astype(np.int64)),
+         pa.array(np.arange(rows) < repeats), none(pa.int32())],
         ["key", "doc_id", "pos", "after", "context", "start", "stop", "repeat", "part"])
 
 
-def _compare(min_words: int):
+def _compare(min_words: int, firsts: bool):
     """Matches within a sorted partition, and its first and last suffix for the seams."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, last = TaskContext.get().partitionId(), None
@@ -126,40 +131,42 @@ def _compare(min_words: int):
                     yield seam(here.slice(0, 1))
                 else:
                     here = pa.concat_tables([last, here]).combine_chunks()
-                yield _found(here.to_batches()[0], min_words)
+                yield _found(here.to_batches()[0], min_words, firsts)
                 last = here.slice(here.num_rows - 1, 1)
         if last is not None:
             yield seam(last)
     return run
 
 
-def _seams(min_words: int):
+def _seams(min_words: int, firsts: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = [b for b in batches if b.num_rows]
         if batches:
-            yield _found(pa.Table.from_batches(batches).combine_chunks().to_batches()[0], min_words)
+            yield _found(pa.Table.from_batches(batches).combine_chunks().to_batches()[0], min_words, firsts)
     return run
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      min_words: int = 50) -> DataFrame:
+                      min_words: int = 50, firsts: bool = True) -> DataFrame:
     """Passages of at least ``min_words`` words that occur more than once.
 
     Returns (doc_id, start_word, n_words, repeat), one row per passage of a document.
     ``repeat`` is true for a passage that a smaller id, or the same text before it, has
     too: it can go, and a first copy stays. It is false for one that occurs again later;
-    a document can have both. Words are compared with A-Z as a-z. Rows with a null id or
-    text and shorter texts hold no passage.
+    a document can have both. Without ``firsts`` only the former are returned. Words
+    are compared with A-Z as a-z. Rows with a null id or text and shorter texts hold no
+    passage.
     """
     key = ["key", "doc_id", "pos"]
     rows = (texts(docs, id_col, text_col).where("doc_id is not null and text is not null")
             .mapInArrow(_suffixes(min_words), _SUFFIX)
             .repartitionByRange(*key).sortWithinPartitions(*key)
-            .mapInArrow(_compare(min_words), _FOUND))
+            .mapInArrow(_compare(min_words, firsts), _FOUND))
     found = stored(rows, "passages")
     # two rows per partition: small whatever the input
     seams = (found.where("part is not null").select("key", "doc_id", "pos", "after", "context", "part")
-                  .coalesce(1).sortWithinPartitions("part", *key).drop("part").mapInArrow(_seams(min_words), _FOUND))
+                  .coalesce(1).sortWithinPartitions("part", *key).drop("part")
+                  .mapInArrow(_seams(min_words, firsts), _FOUND))
     spans = found.where("part is null").union(seams).select("doc_id", "repeat", "start", "stop").distinct()
     order = Window.partitionBy("doc_id", "repeat").orderBy("start", "stop")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
@@ -195,7 +202,7 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     One copy of each passage stays. A null text stays null.
     """
-    cuts = (repeated_passages(docs, id_col, text_col, min_words).where("repeat")
+    cuts = (repeated_passages(docs, id_col, text_col, min_words, firsts=False)
             .groupBy("doc_id").agg(F.collect_list(F.struct("start_word", "n_words")).alias("cuts")))
     docs = with_rest(docs, id_col, text_col)
     return (docs.join(cuts, "doc_id", "left").select("doc_id", "text", "rest", "cuts")

@@ -11,19 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from omniwh.session import scratch_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once under the shared checkpoint folder and read it back.
-
-    The rows and their split into partitions are fixed from then on, so several
-    later steps can read them without repeating the work, and a lost executor
-    costs only its running tasks.
-    """
-    path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
