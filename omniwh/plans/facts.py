@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -203,9 +201,13 @@ def resolve_customer_keys(orders: DataFrame, receipts: DataFrame, accounts: Data
         F.coalesce(F.col("_known"), F.lit(False)).alias("known"))
 
 
-def current_order_items(items: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Marketplace lines at their newest version per item_id, with ``columns`` alone if given."""
-    return latest(items, ["item_id"], "updated_at", columns=columns)
+# What reports and checks use of a line; versions of equal age are told apart by these too.
+LINE_VALUES = ("channel", "order_id", "product_id", "qty", "price", "discount", "shipping_fee", "tax")
+
+
+def current_order_items(items: DataFrame) -> DataFrame:
+    """Ids and values of marketplace lines at their newest version per item_id."""
+    return latest(items, ["item_id"], "updated_at", columns=LINE_VALUES)
 
 
 def sale_lines(items: DataFrame, receipt_lines: DataFrame) -> DataFrame:
@@ -216,9 +218,9 @@ def sale_lines(items: DataFrame, receipt_lines: DataFrame) -> DataFrame:
     Marketplace lines are taken at their newest version. Repeats of till lines stay:
     the line fact keeps one line per order and product anyway.
     """
-    market = current_order_items(
-        items, ["channel", "order_id", "product_id", "qty", "price", "discount"]) \
-        .withColumnRenamed("item_id", "line_ref")
+    market = current_order_items(items).select(
+        F.col("item_id").alias("line_ref"), "channel", "order_id", "product_id",
+        "qty", "price", "discount")
     till = receipt_lines.select(
         F.col("line_id").alias("line_ref"), F.lit("pos").alias("channel"),
         F.col("receipt_id").alias("order_id"), "product_id", "qty",

@@ -431,8 +431,7 @@ def _desc(*cols: str) -> str:
 
 ITEMS_CTE = f"""
 m_items AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY item_id
-            ORDER BY updated_at DESC, {_desc('channel', 'order_id', 'product_id', 'product_name',
-                                             'category', 'sku', 'qty', 'price', 'discount',
+            ORDER BY updated_at DESC, {_desc('channel', 'order_id', 'product_id', 'qty', 'price', 'discount',
                                              'shipping_fee', 'tax')}) AS rn
             FROM marketplace_order_items) WHERE rn = 1)"""
 
@@ -916,11 +915,8 @@ SELECT * FROM inv_fresh"""
 
 
 REFUND_RATE_BY_PRODUCT_SQL = f"""WITH {FACT_ORDER_ITEMS_CTE},
-m_items2 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY item_id
-             ORDER BY updated_at DESC, channel DESC NULLS LAST, order_id DESC NULLS LAST,
-             product_id DESC NULLS LAST, product_name DESC NULLS LAST, category DESC NULLS LAST,
-             sku DESC NULLS LAST, qty DESC NULLS LAST, price DESC NULLS LAST,
-             discount DESC NULLS LAST, shipping_fee DESC NULLS LAST, tax DESC NULLS LAST) AS rn
+m_items2 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY channel, item_id
+             ORDER BY updated_at DESC, product_id DESC NULLS LAST) AS rn
              FROM marketplace_order_items) WHERE rn = 1),
 refs AS (SELECT DISTINCT * FROM marketplace_refunds),
 att AS (
