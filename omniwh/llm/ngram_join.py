@@ -118,9 +118,8 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fresh = np.r_[sig is None or keys[0] != sig, keys[1:] != keys[:-1]]
         begin = np.flatnonzero(fresh)
         group = np.cumsum(fresh) - 1
-        first = docs[begin][np.maximum(group, 0)]
-        if not fresh[0]:
-            first[group < 0] = pivot
+        # rows before the first new signature belong to the one that the last batch ended in
+        first = np.r_[docs[:1] if pivot is None else pivot, docs[begin]][group + 1]
         alone = np.r_[fresh[1:], False] & fresh
         keep = ~alone
         last_alone = fresh[-1]  # the next batch tells whether this row has partners

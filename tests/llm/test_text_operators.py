@@ -7,11 +7,12 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from omniwh.llm.language_id import identify_languages
 from omniwh.llm.line_dedup import drop_repeated_lines
-from omniwh.llm.ngram_join import ngram_groups
+from omniwh.llm.ngram_join import _repeated, ngram_groups
 from omniwh.llm.packing import pack_documents, plan_sequences
 from omniwh.llm.piece_codec import PieceCodec, encode_pieces
 from omniwh.llm.quality_classifier import score_quality
@@ -91,6 +92,15 @@ def test_ngram_groups_of_many_variants_around_the_limit(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == expected
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 5, 40])
+def test_signature_that_spans_several_batches_keeps_all_its_rows(size):
+    keys = np.repeat([3, 5, 7, 8, 9], [1, 2, 17, 1, 3])
+    ids = np.arange(100, 100 + len(keys))
+    rows = pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids)], ["sig", "doc_id"])
+    found = [tuple(r.values()) for b in _repeated(rows.slice(k, size) for k in range(0, len(keys), size)) for r in b.to_pylist()]
+    assert found == [(k, i, ids[keys == k][0]) for k, i in zip(keys, ids) if k not in (3, 8)]
+
+
 def test_lines_that_many_documents_hold_go_from_all_but_the_last(docs, rows):
     key = lambda x: x.strip(" \t\n\x0b\x0c\r").translate(LOWER)
     holders = defaultdict(set)
