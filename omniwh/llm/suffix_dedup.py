@@ -3,7 +3,9 @@
 Only suffixes at content-selected positions are kept: those whose first words hash
 lowest among their neighbours (minimisers), so equal passages keep equal suffixes.
 The kept suffixes of all texts are sorted across the cluster; each is compared with
-the one before it, and a match is extended word by word to the left and right.
+the one before it, and a match is extended word by word to the left and right. A
+window around a suffix that the one before does not share can still occur further up,
+so those windows are matched by hash with all others of their kind: none is missed.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from omniwh.llm.tables import texts, with_rest
-from omniwh.llm.words import slices, window_hashes, word_hashes
+from omniwh.llm.words import mix, slices, window_hashes, word_hashes
 from omniwh.session import stored
 
 _SUFFIX = "key long, doc_id long, pos long, after long, context binary"
@@ -78,45 +80,85 @@ def _binary(data: bytes, rows: int, step: int) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
-def _neighbours(table: pa.Table | pa.RecordBatch, min_words: int) -> list[np.ndarray]:
-    """Extended matches of each row with the row before: rows, starts and lengths in both texts."""
-    key, doc, pos, after = (table.column(i).to_numpy() for i in range(4))
+def _contexts(table: pa.RecordBatch, rows: np.ndarray, min_words: int) -> np.ndarray:
+    """Words to the left and right of the key of each row, nearest first."""
+    data = b"".join(table.column(4).take(pa.array(rows)).to_pylist())
+    return np.frombuffer(data, np.uint16).reshape(len(rows), 2, min_words - min_words // 2 + 1)
+
+
+def _shared(table: pa.RecordBatch, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows with the key of the row before, and how many words left and right of it both have."""
+    key, _, pos, after = (table.column(i).to_numpy() for i in range(4))
     at = np.flatnonzero(key[1:] == key[:-1]) + 1
-    if not len(at):
-        return [at] * 6
-    rows = np.frombuffer(b"".join(table.column(4).take(pa.array(np.r_[at, at - 1])).to_pylist()), np.uint16)
-    width = min_words - min_words // 2 + 1
-    rows = rows.reshape(2, len(at), 2, width)
-    differ = np.ones((len(at), 2, width + 1), bool)
-    differ[:, :, :-1] = rows[0] != rows[1]
-    reach = differ.argmax(axis=2)
-    left = np.minimum(reach[:, 0], np.minimum(pos[at], pos[at - 1]))
-    right = np.minimum(reach[:, 1], np.minimum(after[at], after[at - 1]))
-    size = left + min_words // 2 + right
-    keep = size >= min_words
-    at, left, size = at[keep], left[keep], size[keep]
-    return [doc[at], pos[at] - left, size, doc[at - 1], pos[at - 1] - left, size]
-
-
-def _found(table: pa.Table | pa.RecordBatch, min_words: int, firsts: bool) -> pa.RecordBatch:
-    doc, start, size, other, other_start, _ = _neighbours(table, min_words)
-    repeats = len(doc)
-    if not firsts:
-        other, other_start = other[:0], other_start[:0]
-    rows = repeats + len(other)
-    none = lambda kind: pa.nulls(rows, kind)
-    begin = np.r_[start, other_start].astype(np.int64)
+    here, before = _contexts(table, at, min_words), _contexts(table, at - 1, min_words)
+    differ = np.ones((len(at), 2, here.shape[2] + 1), bool)
+    differ[:, :, :-1] = here != before
+    room = np.stack([pos, after], axis=1)
+    return at, np.minimum(differ.argmax(axis=2), np.minimum(room[at], room[at - 1]))
+
+
+def _open_windows(table: pa.RecordBatch, at: np.ndarray, shared: np.ndarray, min_words: int,
+                  firsts: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, document and start of the windows around keys that the row before does not have.
+
+    With ``firsts``, also of those that the next row does not have. The first and last holder
+    of a window are then always among them. Keys whose rows all agree need none; at the ends of
+    a batch that is not known.
+    """
+    key, doc, pos, after = (table.column(i).to_numpy() for i in range(4))
+    extra = min_words - min_words // 2
+    left = np.arange(extra + 1)
+    within = lambda room: (left <= room[:, :1]) & (extra - left <= room[:, 1:])
+    exists = within(np.stack([pos, after], axis=1))
+    missing = []
+    for rows in (at, at - 1):
+        room = np.full((len(key), 2), -1)
+        room[rows] = shared
+        missing.append(exists & ~within(room))
+    group = np.cumsum(np.r_[True, key[1:] != key[:-1]]) - 1
+    mixed = np.zeros(group[-1] + 1, bool)
+    mixed[group[at[missing[0][at].any(axis=1) | missing[1][at - 1].any(axis=1)]]] = True
+    mixed[[0, -1]] = True
+    wanted = (missing[0] | missing[1] if firsts else missing[0]) & mixed[group][:, None]
+    rows = np.flatnonzero(wanted.any(axis=1))
+    near = _contexts(table, rows, min_words).astype(np.uint64)
+    place = np.arange(1, 2 * extra + 3, dtype=np.uint64).reshape(2, -1) << np.uint64(16)
+    total = np.zeros((len(rows), 2, extra + 2), np.uint64)
+    np.cumsum(mix(near + place), axis=2, out=total[:, :, 1:])
+    around = total[:, 0, left] + total[:, 1, extra - left]
+    hashes = mix(around + mix(key[rows].view(np.uint64)[:, None] + left.astype(np.uint64)))
+    nth, shift = np.nonzero(wanted[rows])
+    return hashes[nth, shift].view(np.int64), doc[rows[nth]], pos[rows[nth]] - shift
+
+
+def _found(table: pa.RecordBatch, min_words: int, firsts: bool, windows: bool) -> pa.RecordBatch:
+    """Passages that neighbours share and, with ``windows``, those windows that need a look further."""
+    doc, pos = table.column(1).to_numpy(), table.column(2).to_numpy()
+    at, shared = _shared(table, min_words)
+    size = shared.sum(axis=1) + min_words // 2
+    long = size >= min_words
+    rows, left, size = at[long], shared[long, 0], size[long]
+    docs, starts, stops, repeat = [doc[rows]], [pos[rows] - left], [pos[rows] - left + size], [np.ones(len(rows), bool)]
+    if firsts:
+        docs.append(doc[rows - 1])
+        starts.append(pos[rows - 1] - left)
+        stops.append(starts[1] + size)
+        repeat.append(~repeat[0])
+    n = sum(map(len, docs))
+    hashes, owners, begins = _open_windows(table, at, shared, min_words, firsts) if windows else (doc[:0],) * 3
+    known = lambda parts: pa.concat_arrays([pa.array(np.concatenate(parts)), pa.nulls(len(hashes), pa.array(parts[0]).type)])
+    none = lambda kind: pa.nulls(n + len(hashes), kind)
     return pa.RecordBatch.from_arrays(
-        [none(pa.int64()), pa.array(np.r_[doc, other].astype(np.int64)), none(pa.int64()), none(pa.int64()),
-         none(pa.binary()), pa.array(begin), pa.array(begin + np.r_[size, size][:rows].astype(np.int64)),
-         pa.array(np.arange(rows) < repeats), none(pa.int32())],
+        [pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(hashes)]), pa.array(np.concatenate([*docs, owners])),
+         none(pa.int64()), none(pa.int64()), none(pa.binary()), pa.array(np.concatenate([*starts, begins])),
+         known(stops), known(repeat), none(pa.int32())],
         ["key", "doc_id", "pos", "after", "context", "start", "stop", "repeat", "part"])
 
 
 def _compare(min_words: int, firsts: bool):
-    """Matches within a sorted partition, and its first and last suffix for the seams."""
+    """Matches and open windows within a sorted partition, and its first and last suffix for the seams."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, last = TaskContext.get().partitionId(), None
+        part, last, rows = TaskContext.get().partitionId(), None, 0
 
         def seam(rows: pa.Table) -> pa.RecordBatch:
             none = [pa.nulls(1, t) for t in (pa.int64(), pa.int64(), pa.bool_())]
@@ -131,9 +173,10 @@ def _compare(min_words: int, firsts: bool):
                     yield seam(here.slice(0, 1))
                 else:
                     here = pa.concat_tables([last, here]).combine_chunks()
-                yield _found(here.to_batches()[0], min_words, firsts)
+                yield _found(here.to_batches()[0], min_words, firsts, True)
                 last = here.slice(here.num_rows - 1, 1)
-        if last is not None:
+                rows += batch.num_rows
+        if rows > 1:  # a single suffix must not meet itself at the seam
             yield seam(last)
     return run
 
@@ -142,7 +185,7 @@ def _seams(min_words: int, firsts: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = [b for b in batches if b.num_rows]
         if batches:
-            yield _found(pa.Table.from_batches(batches).combine_chunks().to_batches()[0], min_words, firsts)
+            yield _found(pa.Table.from_batches(batches).combine_chunks().to_batches()[0], min_words, firsts, False)
     return run
 
 
@@ -167,7 +210,14 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     seams = (found.where("part is not null").select("key", "doc_id", "pos", "after", "context", "part")
                   .coalesce(1).sortWithinPartitions("part", *key).drop("part")
                   .mapInArrow(_seams(min_words, firsts), _FOUND))
-    spans = found.where("part is null").union(seams).select("doc_id", "repeat", "start", "stop").distinct()
+    spans = found.where("repeat is not null").union(seams).select("doc_id", "repeat", "start", "stop")
+    windows = found.where("repeat is null and part is null").select("key", F.struct("doc_id", "start").alias("at"))
+    ends = windows.groupBy("key").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first != last")
+    kinds = [F.when(F.col("at") != F.col("first"), True), F.when(F.col("at") != F.col("last"), False)]
+    further = (windows.join(ends, "key")
+                      .select("at.doc_id", F.explode(F.array_compact(F.array(*kinds[:1 + firsts]))).alias("repeat"), "at.start")
+                      .withColumn("stop", F.col("start") + min_words))
+    spans = spans.union(further).distinct()
     order = Window.partitionBy("doc_id", "repeat").orderBy("start", "stop")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     fresh = F.coalesce(F.col("start") > F.max("stop").over(before), F.lit(True))

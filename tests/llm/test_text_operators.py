@@ -129,6 +129,27 @@ def test_shared_passage_is_cut_from_all_but_one(spark):
     assert cut[9] is None and cut[10] == "" and cut[None] == passage
 
 
+def test_passages_of_alternating_variants_equal_all_windows(spark):
+    """Made-up texts around one phrase: variants take turns, so the copy before is mostly another variant."""
+    rng = random.Random(13)
+    phrase = words(rng, 32)
+    variants = [(words(rng, 40), words(rng, 40)) for _ in range(4)]
+    texts = []
+    for i in range(40):
+        left, right = variants[i % 4][0], variants[(i // 3) % 4][1]
+        texts.append(words(rng, 9) + left[rng.randrange(40):] + phrase + right[:rng.randrange(40)] + words(rng, 9))
+    holders = defaultdict(list)
+    for i, text in enumerate(texts):
+        for k in range(len(text) - 49):
+            holders[tuple(text[k:k + 50])].append((i, k))
+    expected = {(i, k + j, repeat) for at in holders.values() for repeat, own in ((True, at[1:]), (False, at[:-1]))
+                for i, k in own for j in range(50)}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    covered = lambda found: {(r.doc_id, r.start_word + j, r.repeat) for r in found.collect() for j in range(r.n_words)}
+    assert covered(repeated_passages(docs)) == expected
+    assert covered(repeated_passages(docs, firsts=False)) == {x for x in expected if x[2]}
+
+
 def test_pieces_equal_the_library(docs, rows):
     import sentencepiece
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
