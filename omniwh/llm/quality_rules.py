@@ -1,7 +1,8 @@
 """Filter documents by text statistics whose limits follow the data.
 
 Instead of fixed cutoffs, each language and source has limits of its own: quantiles
-of its documents, read from quantile sketches. Sketches are built in every task and merged per language and
+of its documents, read from quantile sketches. Junk has high values, so the spread is
+taken below the median, where junk does not move it. Sketches are built in every task and merged per language and
 source, so a source with a third of all documents costs no more than its share.
 Everything is DataFrame expressions.
 """
@@ -66,15 +67,18 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def quality_filter(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    group_cols: tuple[str, ...] = ("lang", "source"), quantile: float = 0.9,
-                   spread: float = 4.0, min_words: int = 20, max_repeat_percent: int = 30) -> DataFrame:
+                   spread: float = 4.0, min_words: int = 20, max_repeat_percent: int = 30,
+                   min_group: int = 50) -> DataFrame:
     """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept) of every row.
 
     A text fails the base rules with fewer than ``min_words`` words or more than
     ``max_repeat_percent`` % of them in repeated runs of eight. Of the others, each group's
-    limit for a share is its median plus ``spread`` times the distance from there to its
-    ``quantile``, but never below a value that ordinary text reaches; a document beyond
-    any limit is not kept. Null groups are a group of their own; a null text has no
-    words and fails.
+    limit for a share is its median plus ``spread`` times the distance from there down to its
+    lower quantile, 1 - ``quantile``. A text's share moves in steps of one symbol, one line or one run said
+    twice, so the distance counts as one such step of that text at least. A group with fewer than
+    ``min_group`` such texts, or whose median is beyond the limit of all groups that differ
+    only in the last of ``group_cols``, takes the limit of those. A document beyond any limit
+    is not kept. Null groups are a group of their own; a null text has no words and fails.
     """
     share = lambda part, whole: F.coalesce(F.try_divide(part, whole), F.lit(0.0))
     rows = text_statistics(docs, id_col, text_col, group_cols)
@@ -84,16 +88,25 @@ def quality_filter(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "dup_line_share": share(F.col("n_dup_lines"), F.col("n_lines")),
         "repeat_share": share(F.col("n_repeat_words"), F.col("n_words")),
         "word_length": share(F.col("word_chars"), F.col("n_words"))}), "statistics")
-    #: Below these, a text is ordinary in every language.
-    floors = {"symbol_share": 0.1, "dup_line_share": 0.3, "repeat_share": 0.2, "word_length": 12.0}
-    sketches = rows.where("not base_failed").groupBy("groups").agg(
-        *[F.kll_sketch_agg_double(c).alias(c) for c in _SHARES])
-    at = lambda c, q: F.kll_sketch_get_quantile_double(c, F.lit(q))
-    limits = sketches.select(F.col("groups").alias("of"), *[
-        F.greatest(F.lit(floors[c]), at(c, 0.5) + spread * (at(c, quantile) - at(c, 0.5))).alias(f"max_{c}") for c in _SHARES])
+    step = {"symbol_share": share(F.lit(1), F.col("word_chars")), "dup_line_share": share(F.lit(1), F.col("n_lines")),
+            "repeat_share": share(F.lit(16), F.col("n_words")), "word_length": F.lit(0.0)}
+    wider = F.struct(F.lit(0).alias("all"), *[F.col(f"groups.`{c}`").alias(c) for c in group_cols[:-1]])
+    sketches = stored(rows.where("not base_failed").groupBy("groups").agg(
+        F.count("*").alias("n"), *[F.kll_sketch_agg_double(c).alias(c) for c in _SHARES]).withColumn("wider", wider), "sketches")
+    merged = sketches.groupBy("wider").agg(*[F.kll_merge_agg_double(c).alias(c) for c in _SHARES])
+
+    def middles(name: str) -> list[Column]:
+        at = lambda c, q: F.kll_sketch_get_quantile_double(c, F.lit(q))
+        return [F.struct(at(c, 0.5).alias("median"), (at(c, 0.5) - at(c, 1 - quantile)).alias("down")).alias(f"{name}_{c}")
+                for c in _SHARES]
+
+    limits = (sketches.select(F.col("groups").alias("of"), "n", "wider", *middles("own"))
+                      .join(merged.select(F.col("wider").alias("in"), *middles("all")), F.col("wider").eqNullSafe(F.col("in"))))
     within = F.lit(True)
     for c in _SHARES:
-        within = within & (F.col(c) <= F.col(f"max_{c}"))
+        own, every = (F.col(f"{x}_{c}.median") + spread * F.greatest(F.col(f"{x}_{c}.down"), step[c]) for x in ("own", "all"))
+        foreign = (F.col("n") < min_group) | (F.col(f"own_{c}.median") > every)
+        within = within & (F.col(c) <= F.when(foreign, every).otherwise(own))
     return rows.join(limits, F.col("groups").eqNullSafe(F.col("of")), "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.coalesce(within, F.lit(False))).alias("kept"))

@@ -224,6 +224,23 @@ def test_quality_statistics_equal_plain_counts(docs, rows):
         assert r.base_failed == (len(w) < 20 or 100 * len(again) > 30 * len(w)) and not (r.kept and r.base_failed)
 
 
+def test_quality_limits_hold_where_a_source_has_much_junk(spark):
+    """Made-up texts; those with many symbols are junk: a fifth of one source, most of another, one of a small one."""
+    rng = random.Random(17)
+    rows, junk = [], set()
+    for source, n, bad in (("clean", 300, 3), ("mixed", 100, 20), ("spam", 60, 40), ("small", 4, 1)):
+        for k in range(n):
+            text = words(rng, 60)
+            if k < bad:
+                junk.add(len(rows))
+                text = [w + "#" * rng.choice([1, 2]) if j % 3 == 0 else w for j, w in enumerate(text)]
+            elif k % 10 == 0:
+                text[5] += "%"  # one symbol is no junk
+            rows.append((len(rows), " ".join(text), "en", source))
+    found = quality_filter(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in found.where("not kept").collect()} == junk
+
+
 def test_models_predict_held_out_rows(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
