@@ -7,6 +7,7 @@ collected: the caller decides whether to show, write or count the result.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,9 +113,9 @@ def refresh_inventory_window(spark, source_dir, stored_start="2023-01-01",
     The stored table is written as a version in ``warehouse_dir`` (a new folder
     under the checkpoint folder by default); the refresh deletes the window's
     days, inserts the recomputed ones and writes the next version, which is
-    returned.
+    returned. Only the months that the window touches are read and written.
     """
-    from omniwh.plans.load import strip_partition_columns, write_table
+    from omniwh.plans.load import replace_months, strip_partition_columns, write_table
     from omniwh.session import scratch_dir
     from omniwh.sources.store import WarehouseStore
 
@@ -122,10 +123,12 @@ def refresh_inventory_window(spark, source_dir, stored_start="2023-01-01",
     store = WarehouseStore(spark, warehouse_dir or scratch_dir(spark, "stock"))
     if store.read("fact_inventory") is None:
         write_table(store, "fact_inventory", wh.fact_inventory(stored_start, stored_end))
-    before = strip_partition_columns(store.read("fact_inventory"))
-    refreshed = _refresh(before, wh.dim_product,
-                         wh.daily_stock_deltas(as_date(start), as_date(end)), start, end)
-    return strip_partition_columns(spark.read.parquet(write_table(store, "fact_inventory", refreshed)))
+    start, end = as_date(start), as_date(end)
+    months = [dt.date(m // 12, m % 12 + 1, 1) for m in range(
+        start.year * 12 + start.month - 1, end.year * 12 + end.month)]
+    before = store.read("fact_inventory").where(F.col("snapshot_month").isin(months))
+    refreshed = _refresh(strip_partition_columns(before), wh.dim_product, wh.daily_stock_deltas(start, end), start, end)
+    return strip_partition_columns(replace_months(store, "fact_inventory", refreshed, months))
 
 
 # Reports -------------------------------------------------------------------
@@ -328,7 +331,7 @@ def validate_order_lines(spark, source_dir, out_dir: str | None = None) -> DataF
                                          s.channel_listings)
     store = _store(spark, out_dir, "order-lines")
     store.write("order_lines", tagged.withColumn("outcome", F.when(
-        F.col("reject_reason").isNull(), "clean").otherwise("quarantine")), ["outcome"])
+        F.col("reject_reason").isNull(), "clean").otherwise("quarantine")), "outcome")
     return store.read("order_lines").select("item_id", "order_id", "channel", "updated_at", "reject_reason")
 
 
@@ -603,8 +606,6 @@ def warehouse_sql(spark, source_dir, sql: str | None = None, args=None, warehous
     The tables are those stored in ``warehouse_dir``, if given, else plans over the
     raw extracts; campaigns always come from the extracts.
     """
-    import datetime as dt
-
     from omniwh.plans import adhoc
     jobs = (fact_orders, fact_order_items, fact_refunds, fact_inventory, dim_product, dim_customer,
             dim_store, dim_channel, dim_date, dim_campaign, fx_rates, bridge_products)

@@ -1,7 +1,8 @@
 """The warehouse load: every dimension and fact upserted into stored tables.
 
 Each table is merged with its stored version by its natural key using the
-table's own column rules, then written as a new version. Running the load
+table's own column rules, then written as a new version. Of a table that is
+stored by month, only months that differ are written. Running the load
 again over its own output with the same inputs leaves every table, and every
 surrogate key, unchanged.
 """
@@ -39,8 +40,8 @@ TABLE_RULES = [
     ("fact_inventory", ["snapshot_date", "master_product_code"], None, None),
 ]
 
-PARTITIONS = {"fact_orders": ["order_month"], "fact_order_items": ["order_month"],
-              "fact_inventory": ["snapshot_month"]}
+PARTITIONS = {"fact_orders": "order_month", "fact_order_items": "order_month",
+              "fact_inventory": "snapshot_month"}
 INSERT_ONLY = {"dim_channel", "dim_date", "fx_rates"}
 
 
@@ -58,15 +59,42 @@ def strip_partition_columns(df: DataFrame | None) -> DataFrame | None:
     return df.drop("order_month", "snapshot_month")
 
 
-def write_table(store: WarehouseStore, table: str, df: DataFrame) -> str:
-    """Write a version of ``table`` in the layout that every job expects; returns its path.
+def write_table(store: WarehouseStore, table: str, df: DataFrame) -> DataFrame:
+    """Write a version of ``table`` in the layout that every job expects; returns the stored rows.
 
     Rows of a month are brought together first, large months in several tasks,
     so that each task writes few files.
     """
-    months = PARTITIONS.get(table)
+    month = PARTITIONS.get(table)
     df = partition_columns(table, df)
-    return store.write(table, df.hint("rebalance", *months) if months else df, months)
+    store.write(table, df.hint("rebalance", month) if month else df, month)
+    return store.read(table)
+
+
+def replace_months(store: WarehouseStore, table: str, df: DataFrame, months: list) -> DataFrame:
+    """Write only ``months`` (dates) of a stored table anew, from ``df``; returns the stored rows."""
+    month = PARTITIONS[table]
+    rows = partition_columns(table, df).where(F.col(month).isin(months)) if months else df
+    store.replace_parts(table, rows.hint("rebalance", month) if months else rows, month, months)
+    return store.read(table)
+
+
+def changed_months(table: str, stored: DataFrame, merged: DataFrame) -> list:
+    """Months in which two tables have different rows, found by one count and checksum a month."""
+    month = PARTITIONS[table]
+    columns = [F.col(c) for c in sorted(set(merged.columns) - {month})]
+    hashed = F.xxhash64(*columns)
+
+    def sums(df: DataFrame, sign: int) -> DataFrame:
+        df = partition_columns(table, df).groupBy(month).agg(
+            F.count("*").alias("rows"), F.bit_xor(hashed).alias("mixed"),
+            F.sum(F.shiftright(hashed, 16)).alias("total"))
+        return df.select(month, F.col("rows") * sign, F.col("mixed"), F.col("total") * sign)
+
+    both = sums(stored, -1).toDF(month, "rows", "mixed", "total").union(sums(merged, 1))
+    return [r[0] for r in both.groupBy(month).agg(
+        F.sum("rows").alias("rows"), F.bit_xor("mixed").alias("mixed"), F.sum("total").alias("total"))
+        .where("rows != 0 or mixed != 0 or total != 0").select(month).collect()]
 
 
 def _merge(table: str, stored: DataFrame | None, fresh: DataFrame, keys, sk, rules,
@@ -132,8 +160,10 @@ def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, now
         keys, sk, table_rules = rules[table]
         stored = strip_partition_columns(store.read(table))
         merged = _merge(table, stored, fresh_rows(table), keys, sk, table_rules, window)
-        path = write_table(store, table, merged)
-        written = spark.read.parquet(path)
+        if stored is not None and table in PARTITIONS:
+            written = replace_months(store, table, merged, changed_months(table, stored, merged))
+        else:
+            written = write_table(store, table, merged)
         counts.append((table, written.count()))
         loaded[table] = strip_partition_columns(written)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

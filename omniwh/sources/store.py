@@ -1,21 +1,26 @@
 """Versioned Parquet tables under one warehouse folder.
 
 Parquet has no transactions, so a table is never overwritten in place: each
-load writes ``<root>/<table>/v<N>/`` and then appends one row to a small
-manifest table (``<root>/_manifest``). Readers take the newest version listed
-in the manifest, so a load that fails halfway leaves every earlier version,
+load writes a folder of its own under ``<root>/<table>/`` and then appends one row
+to a small manifest table (``<root>/_manifest``). Readers take the newest version
+listed in the manifest, so a load that fails halfway leaves every earlier version,
 and every table it did not reach, readable as before.
+
+A version of a partitioned table lists one folder per partition value. A load that
+changes a few months writes those alone; the new version takes the other months'
+folders from the one before.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_MANIFEST_SCHEMA = "table_name string, version int, path string, committed_at timestamp"
+_MANIFEST_SCHEMA = "table_name string, version int, path string, committed_at timestamp, parts array<string>"
 
 
 class WarehouseStore:
@@ -30,7 +35,7 @@ class WarehouseStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._manifest_path = f"{self.root}/_manifest"
-        self._versions: dict[str, tuple[int, str]] | None = None
+        self._versions: dict[str, tuple[int, str, list[str] | None]] | None = None
 
     def _manifest(self) -> DataFrame | None:
         try:
@@ -40,32 +45,66 @@ class WarehouseStore:
                 return None
             raise
 
-    def versions(self) -> dict[str, tuple[int, str]]:
-        """Newest committed (version, path) of every table; one row per table reaches the driver."""
+    def versions(self) -> dict[str, tuple[int, str, list[str] | None]]:
+        """Newest committed (version, path, parts) of every table; one row per table reaches the driver."""
         if self._versions is None:
             m = self._manifest()
             rows = [] if m is None else m.groupBy("table_name").agg(
-                F.max_by(F.struct("version", "path"), F.col("version")).alias("v")).collect()
-            self._versions = {r["table_name"]: (r["v"]["version"], r["v"]["path"]) for r in rows}
+                F.max_by(F.struct("version", "path", "parts"), F.col("version")).alias("v")).collect()
+            self._versions = {r["table_name"]: (r["v"]["version"], r["v"]["path"], r["v"]["parts"]) for r in rows}
         return self._versions
 
     def read(self, table: str) -> DataFrame | None:
         v = self.versions().get(table)
-        return self.spark.read.parquet(v[1]) if v else None
+        if not v:
+            return None
+        if not v[2]:
+            return self.spark.read.parquet(v[1])
+        base = f"{self.root}/{table}"
+        return self.spark.read.option("basePath", base).parquet(*[f"{base}/{p}" for p in v[2]]).drop("version")
 
-    def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
+    def write(self, table: str, df: DataFrame, partition_by: str | None = None) -> str:
         """Write a new version of ``table`` and commit it to the manifest.
 
         Every attempt has a folder of its own, so one that failed is never in the way.
         """
-        version = self.versions().get(table, (0, None))[0] + 1
-        path = f"{self.root}/{table}/v{version:05d}-{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("errorifexists")
+        path = self._new_folder(table, bool(partition_by))
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+            self._commit(table, path, self._save(df, path, partition_by))
+        else:
+            df.write.mode("errorifexists").parquet(path)
+            self._commit(table, path, None)
+        return path
+
+    def replace_parts(self, table: str, df: DataFrame, partition_by: str, values: list) -> None:
+        """Commit a version in which ``df`` takes the place of the partitions with ``values``.
+
+        All other partitions stay in the folders that they are in. Without values only the version changes.
+        """
+        path = self._new_folder(table, True)
+        names = {f"{partition_by}={v}" for v in values}
+        kept = [p for p in self.versions()[table][2] or () if p.split("/")[1] not in names]
+        fresh = self._save(df, path, partition_by) if values else []
+        self._commit(table, path if fresh else self.versions()[table][1], sorted(kept + fresh))
+
+    def _new_folder(self, table: str, parts: bool) -> str:
+        version = self.versions().get(table, (0,))[0] + 1
+        return f"{self.root}/{table}/{'version=' * parts}v{version:05d}-{uuid.uuid4().hex[:12]}"
+
+    def _save(self, df: DataFrame, path: str, partition_by: str) -> list[str]:
+        """Write ``df`` and name the partition folders that this made, from the file listing alone."""
+        df.write.mode("errorifexists").partitionBy(partition_by).parquet(path)
+        version = path.rpartition("/")[2]
+        files = [unquote(f) for f in self.spark.read.schema(df.schema).parquet(path).inputFiles()]
+        if not files:  # an empty table still has columns
+            self.spark.createDataFrame([], df.schema).write.mode("append").parquet(path)
+        return sorted({f"{version}/{f.rsplit('/', 2)[1]}" for f in files})
+
+    def _commit(self, table: str, path: str, parts: list[str] | None) -> None:
+        if not parts:
+            parts = None
+        version = self.versions().get(table, (0,))[0] + 1
         entry = self.spark.createDataFrame(
-            [(table, version, path, dt.datetime.now(dt.timezone.utc))], _MANIFEST_SCHEMA)
+            [(table, version, path, dt.datetime.now(dt.timezone.utc), parts)], _MANIFEST_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self._manifest_path)
-        self.versions()[table] = (version, path)
-        return path
+        self.versions()[table] = (version, path, parts)

@@ -163,7 +163,9 @@ def test_refresh_replaces_only_the_window(spark, small_dir, scratch):
     refreshed = jobs.refresh_inventory_window(spark, small_dir, "2024-01-01", "2024-03-31",
                                               "2024-03-01", "2024-04-30", scratch)
     store = WarehouseStore(spark, scratch)
-    first = spark.read.parquet(f"{scratch}/fact_inventory/v00001-*").drop("snapshot_month")
+    first = spark.read.parquet(f"{scratch}/fact_inventory/version=v00001-*").drop("snapshot_month")
+    assert {p.split("/")[0][:14] + p[-10:] for p in store.versions()["fact_inventory"][2]} == {
+        "version=v000012024-01-01", "version=v000012024-02-01", "version=v000022024-03-01", "version=v000022024-04-01"}
     outside = "snapshot_date < DATE'2024-03-01'"
     assert same_rows(first.where(outside), refreshed.where(outside))
     inside = "snapshot_date >= DATE'2024-03-01'"
