@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omniwh.functions import as_date, fold
-from omniwh.plans import behaviour, derive, reports
+from omniwh.plans import audience, behaviour, derive, reports
 from omniwh.plans.dimensions import DEFAULT_NOW
 from omniwh.plans.inventory import refresh_inventory_window as _refresh
 from omniwh.plans.load import StoredWarehouse
@@ -155,9 +155,24 @@ def kpi_orders(spark, source_dir, start=START, end=END, warehouse_dir=None) -> D
 
 
 def kpi_customers(spark, source_dir, start=START, end=END, warehouse_dir=None) -> DataFrame:
+    """Different customers with orders; from stored customer days, if any, without reading orders."""
+    days = _store(spark, warehouse_dir, "").read("customer_days") if warehouse_dir else None
+    if days is not None:
+        return audience.customers_between(days, start, end)
     return reports.kpi_customers(_tables(spark, source_dir, warehouse_dir).fact_orders, start, end)
 
 
+def store_customer_days(spark, warehouse_dir: str) -> DataFrame:
+    """Store which customers ordered on each day, for distinct counts over any range; run it after a load."""
+    wh, store = StoredWarehouse(spark, warehouse_dir), _store(spark, warehouse_dir, "")
+    store.write("customer_days", audience.customer_days(wh.fact_orders, wh.dim_customer))
+    return store.read("customer_days")
+
+
+def active_customers(spark, source_dir, warehouse_dir=None) -> DataFrame:
+    return audience.active_customers(_tables(spark, source_dir, warehouse_dir).fact_orders)
+
+
 def kpi_avg_order(spark, source_dir, start=START, end=END, warehouse_dir=None) -> DataFrame:
     return reports.kpi_avg_order(_tables(spark, source_dir, warehouse_dir).fact_orders, start, end)
 
@@ -592,6 +607,22 @@ def load_warehouse(spark, source_dir, warehouse_dir: str | None = None,
     return load(spark, source_dir, warehouse_dir or scratch_dir(spark, "warehouse"), now)
 
 
+def nightly_load(spark, source_dir, since="2025-12-01T00:00:00Z", warehouse_dir: str | None = None) -> DataFrame:
+    """Merge newly arrived order and receipt rows into the stored order fact; returns the orders that changed.
+
+    A folder without an order fact (a new one by default) first gets the rows that arrived before ``since``.
+    """
+    from omniwh.functions import utc_timestamp
+    from omniwh.plans import incremental
+    s = Extracts(spark, source_dir)
+    store = _store(spark, warehouse_dir, "orders")
+    if store.read(incremental.FOLDS) is None:
+        before = F.col("ingested_at") < F.lit(utc_timestamp(since))
+        incremental.load_new_orders(store, s.marketplace_orders.where(before), s.pos_receipts.where(before),
+                                    s.shopper_accounts, s.pos_stores)
+    return incremental.load_new_orders(store, s.marketplace_orders, s.pos_receipts, s.shopper_accounts, s.pos_stores)
+
+
 def export_channel_extracts(spark, source_dir, out_dir: str | None = None) -> DataFrame:
     from omniwh.session import scratch_dir
     from omniwh.sources import csv_files

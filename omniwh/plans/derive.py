@@ -89,9 +89,13 @@ def refundable_amounts(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 def customers_without_orders(accounts: DataFrame, orders: DataFrame,
                              receipts: DataFrame) -> DataFrame:
-    """Accounts that no order version of their channel names as its customer."""
+    """Accounts that no order version of their channel names as its customer.
+
+    Buyers are made distinct first, in part before the shuffle, so a customer id that very
+    many sales share takes up one row in the join.
+    """
     buyers = orders.select("channel", F.col("buyer_id").alias("customer_id")).unionByName(
-        receipts.select(F.lit("pos").alias("channel"), "customer_id"))
+        receipts.select(F.lit("pos").alias("channel"), "customer_id")).distinct()
     return (accounts.select("channel", "customer_id").distinct()
             .join(buyers, ["channel", "customer_id"], "left_anti"))
 

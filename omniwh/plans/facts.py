@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from omniwh.functions import ustrip
@@ -107,20 +109,31 @@ def receipt_versions(receipts: DataFrame) -> DataFrame:
         "shipping_fee", "tax_total", F.col("discount_total").alias("voucher_amount"))
 
 
-def resolve_versions(versions: DataFrame, accounts: DataFrame, stores: DataFrame) -> DataFrame:
+#: Customer ids that tills use for sales without a customer; they are by far the most frequent ones.
+PLACEHOLDER_CUSTOMERS = ("WALKIN",)
+_SALTS = 64
+
+
+def resolve_versions(versions: DataFrame, accounts: DataFrame, stores: DataFrame,
+                     frequent: Sequence[str] = PLACEHOLDER_CUSTOMERS) -> DataFrame:
     """Mark whether each version's customer and store ids are known.
 
     A customer is known when the id is an account of the same channel; a store
     when it is on the store list. Works on batch and streaming versions alike
-    (a stream-static left join).
+    (a stream-static left join). Versions without a customer and those of ``frequent``
+    ids are spread over many join keys by their order, so that no task gets them all.
     """
-    known = known_customers(accounts)
+    is_frequent = lambda c: F.col(c).isin(list(frequent))
+    known = known_customers(accounts).withColumn("_salt", F.explode(F.when(
+        is_frequent("_kid"), F.sequence(F.lit(0), F.lit(_SALTS - 1))).otherwise(F.array(F.lit(0)))))
+    salt = F.when(is_frequent("customer_id"), F.pmod(F.xxhash64("order_id"), F.lit(_SALTS))).otherwise(0).cast("int")
+    customer = F.coalesce("customer_id", F.concat(F.lit("\0"), "order_id"))
     store_ids = stores.select(F.col("store_id").alias("_sid")).distinct() \
         .withColumn("_store_known", F.lit(True))
     return (versions
-            .join(known, (F.col("channel") == F.col("_kc"))
-                  & (F.col("customer_id") == F.col("_kid")), "left")
             .join(store_ids, F.col("store_id") == F.col("_sid"), "left")
+            .join(known, (F.col("channel") == F.col("_kc")) & (customer == F.col("_kid"))
+                  & (salt == F.col("_salt")), "left")
             .select(*versions.columns,
                     F.coalesce(F.col("_known"), F.lit(False)).alias("customer_known"),
                     F.coalesce(F.col("_store_known"), F.lit(False)).alias("store_known")))
@@ -147,21 +160,18 @@ FACT_ORDER_COLUMNS = ["order_id", "channel", "customer_id", "store_id", "order_t
                       "tax_total", "voucher_amount"]
 
 
+def order_fact_columns() -> list[Column]:
+    """The columns of the order fact, read off a folded order."""
+    return [F.col(source).alias(name) for name, source in (
+        ("order_id", "order_id"), ("channel", "first.channel"), ("customer_id", "cust.customer_id"),
+        ("store_id", "store.store_id"), ("order_ts", "first.created_ts"), ("status", "cur.status"),
+        ("currency", "cur.currency"), ("order_total_gross", "cur.gross"), ("order_total_net", "cur.net"),
+        ("shipping_fee", "cur.shipping_fee"), ("tax_total", "cur.tax_total"), ("voucher_amount", "cur.voucher_amount"))]
+
+
 def fact_orders_from_state(state: DataFrame) -> DataFrame:
     """The order fact row of each folded order."""
-    return state.select(
-        "order_id",
-        F.col("first.channel").alias("channel"),
-        F.col("cust.customer_id").alias("customer_id"),
-        F.col("store.store_id").alias("store_id"),
-        F.col("first.created_ts").alias("order_ts"),
-        F.col("cur.status").alias("status"),
-        F.col("cur.currency").alias("currency"),
-        F.col("cur.gross").alias("order_total_gross"),
-        F.col("cur.net").alias("order_total_net"),
-        F.col("cur.shipping_fee").alias("shipping_fee"),
-        F.col("cur.tax_total").alias("tax_total"),
-        F.col("cur.voucher_amount").alias("voucher_amount"))
+    return state.select(*order_fact_columns())
 
 
 def order_versions(orders: DataFrame, receipts: DataFrame) -> DataFrame:

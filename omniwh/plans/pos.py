@@ -46,6 +46,17 @@ def _int_text(c: Column) -> Column:
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
 
 
+def _is_object(payload: str) -> Column:
+    """True for text that is one JSON object with nothing after it.
+
+    Spark reads the first value of a text and ignores the rest. As the only item of an array and
+    as the only field of an object, an object with a rest fails one of the two.
+    """
+    item = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    field = F.size(F.json_object_keys(F.concat(F.lit('{"k":'), payload, F.lit("}")))) == 1
+    return F.json_object_keys(payload).isNotNull() & F.coalesce(item, F.lit(False)) & F.coalesce(field, F.lit(False))
+
+
 def parse_cart_events(events: DataFrame) -> DataFrame:
     """One row per distinct cart_id with the parsed payload in ``cart`` and ``is_object``.
 
@@ -54,9 +65,7 @@ def parse_cart_events(events: DataFrame) -> DataFrame:
     carts = events.dropDuplicates(["cart_id"])
     return carts.select(
         "cart_id", "sold_at", "payload",
-        # as the only item of an array, an object with text after it does not parse
-        (F.json_object_keys("payload").isNotNull() & F.coalesce(
-            F.json_array_length(F.concat(F.lit("["), "payload", F.lit("]"))) == 1, F.lit(False))).alias("is_object"),
+        _is_object("payload").alias("is_object"),
         F.from_json("payload", CART_JSON).alias("cart"))
 
 

@@ -1011,3 +1011,32 @@ pairs AS (SELECT a.master_product_code AS a, b.master_product_code AS b, count(*
            AND a.master_product_code <> b.master_product_code GROUP BY 1, 2),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY a ORDER BY n DESC, b) AS r FROM pairs)
 SELECT a, r, b, ranked.n, total.n FROM ranked JOIN total ON a = master_product_code WHERE r <= 5"""
+
+ACTIVE_CUSTOMERS_SQL = f"""WITH {FACT_ORDERS_CTE},
+seen AS (SELECT DISTINCT channel, customer_id, CAST(order_ts AT TIME ZONE 'UTC' AS DATE) AS d
+         FROM fact_orders WHERE customer_id IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS order_date FROM seen)
+SELECT order_date, count(DISTINCT CASE WHEN d = order_date THEN channel || customer_id END) AS active_1d,
+       count(DISTINCT CASE WHEN d > order_date - 7 THEN channel || customer_id END) AS active_7d,
+       count(DISTINCT channel || customer_id) AS active_30d
+FROM days LEFT JOIN seen ON d <= order_date AND d > order_date - 30
+GROUP BY order_date"""
+
+NIGHTLY_LOAD_SQL = """
+WITH versions AS (
+  SELECT order_id, max(channel) AS channel, updated_at AS u, ingested_at AS i, max(status) AS status,
+         max(COALESCE(total_amount, 0)) AS gross
+  FROM marketplace_orders GROUP BY order_id, updated_at, ingested_at
+  UNION ALL
+  SELECT receipt_id, 'pos', ingested_at, ingested_at, max(status), max(COALESCE(grand_total, 0))
+  FROM pos_receipts GROUP BY receipt_id, ingested_at),
+now AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY u DESC, i DESC) AS n FROM versions)
+        WHERE n = 1),
+earliest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY u, i) AS n FROM versions)
+             WHERE n = 1),
+before AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY u DESC, i DESC) AS n FROM versions
+                          WHERE i < TIMESTAMPTZ '2025-12-01 00:00:00+00') WHERE n = 1)
+SELECT now.order_id, earliest.channel, CASE WHEN before.order_id IS NULL THEN 'new' ELSE 'changed' END AS change,
+       before.status AS status_before, now.status, before.gross AS gross_before, now.gross
+FROM now JOIN earliest ON earliest.order_id = now.order_id LEFT JOIN before ON before.order_id = now.order_id
+WHERE before.order_id IS NULL OR before.status <> now.status OR before.gross <> now.gross"""

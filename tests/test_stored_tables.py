@@ -38,10 +38,13 @@ def test_jobs_share_a_loaded_warehouse(spark, small_dir, scratch):
 
 def test_cart_with_text_after_the_object_is_malformed(spark):
     # made-up payloads
-    rows = [(1, '{"store_id": "POS001"}'), (2, '{"store_id": "POS001"} more'), (3, '{"a": 1}, {"b": 2}'), (4, "[1]")]
-    carts = spark.createDataFrame(rows, "cart_id long, payload string").withColumn("sold_at", F.lit(None).cast("timestamp"))
+    good = ['{"store_id": "POS001"}', ' {"store_id": "POS001", "items": [{"qty": "}]"}]}\n', "{}"]
+    bad = ['{"store_id": "POS001"} more', '{"a": 1}, {"b": 2}', "[1]", '{"a": 1}]', '{"a": 1}] x', '{"a": 1}} x', '{"a": 1}}',
+           '{"a": 1}, "b": 2', '{"a": 1', "", "null", "7"]
+    carts = spark.createDataFrame(list(enumerate(good + bad)), "cart_id long, payload string").withColumn(
+        "sold_at", F.lit(None).cast("timestamp"))
     found = {r.cart_id: r.is_object for r in pos.parse_cart_events(carts).collect()}
-    assert found == {1: True, 2: False, 3: False, 4: False}
+    assert found == {k: k < len(good) for k in range(len(good + bad))}
 
 
 def test_csv_columns_follow_their_header(spark, tmp_path):
