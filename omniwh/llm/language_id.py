@@ -9,7 +9,6 @@ zero, and a temperature fitted on texts that training did not see calibrates the
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +21,14 @@ SIZE = 1 << 16
 _SCALE = 100.0
 
 
-@cache
-def _letters() -> np.ndarray:
-    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
+_letters: list[np.ndarray] = []  # one table, made where it is first needed
 
 
 def ngram_features(column: pa.Array) -> Iterator[np.ndarray]:
     """Hashed 1-, 2- and 3-grams of each text; none for a text without letters."""
-    letters = _letters()
+    if not _letters:
+        _letters.append(np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000))
+    letters = _letters[0]
     for text in column.to_pylist():
         codes = np.frombuffer((text or "").lower().encode("utf-32-le"), np.uint32)
         inside = letters[codes]

@@ -2,20 +2,23 @@
 
 Instead of fixed cutoffs, each language and source has limits of its own: quantiles
 of its documents, read from quantile sketches. Junk has high values, so the spread is
-taken below the median, where junk does not move it. Sketches are built in every task and merged per language and
-source, so a source with a third of all documents costs no more than its share.
-Everything is DataFrame expressions.
+taken below the median, where junk does not move it. A sketch counts documents in buckets of equal
+relative width; counts add up, so sketches merge exactly and in any order, and a source with a third of
+all documents costs no more than its share. Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from omniwh.session import stored
 
-#: Statistics with a high limit: share of symbols, of repeated lines, of repeated words, and mean word length.
-_SHARES = ("symbol_share", "dup_line_share", "repeat_share", "word_length")
+#: Statistics with a high limit, as logarithms of a ratio of two counts: symbols, repeated lines, repeated words, word length.
+_RATIOS = {"symbols": ("n_symbols", "word_chars"), "dup_lines": ("n_dup_lines", "n_lines"),
+           "repeats": ("n_repeat_words", "n_words"), "word_length": ("word_chars", "n_words")}
+#: Buckets for each factor of e, so a bucket is half a percent wide.
+_BUCKETS = 200
 
 
 def _let(value: Column, use) -> Column:
@@ -65,51 +68,61 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ).select("doc_id", "groups", "w.n_words", "word_chars", "n_symbols", "l.n_lines", "l.n_dup_lines", "w.n_repeat_words")
 
 
+def _middles(counts: DataFrame, group: str, quantile: float) -> DataFrame:
+    """(group, n, middles): the median of each statistic and its distance down to the lower quantile.
+
+    ``counts`` has documents per group, statistic and bucket, a bounded number of rows for each group.
+    """
+    each = Window.partitionBy(group, "statistic")
+    summed = counts.withColumn("upto", F.sum("n").over(each.orderBy("bucket"))).withColumn("all", F.sum("n").over(each))
+    at = lambda q: F.min(F.when(F.col("upto") >= q * F.col("all"), F.col("bucket"))) / _BUCKETS
+    found = summed.groupBy(group, "statistic").agg(F.max("all").alias("n"), at(0.5).alias("median"),
+                                                   (at(0.5) - at(1 - quantile)).alias("down"))
+    return found.groupBy(group).agg(F.max("n").alias("n"), F.map_from_entries(F.collect_list(
+        F.struct("statistic", F.struct("median", "down")))).alias("middles"))
+
+
 def quality_filter(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   group_cols: tuple[str, ...] = ("lang", "source"), quantile: float = 0.9,
-                   spread: float = 4.0, min_words: int = 20, max_repeat_percent: int = 30,
-                   min_group: int = 50) -> DataFrame:
+                   group_cols: tuple[str, ...] = ("lang", "source"), quantile: float = 0.95,
+                   spread: float = 2.5, min_words: int = 20, max_repeat_percent: int = 30,
+                   min_group: int = 200) -> DataFrame:
     """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept) of every row.
 
     A text fails the base rules with fewer than ``min_words`` words or more than
-    ``max_repeat_percent`` % of them in repeated runs of eight. Of the others, each group's
-    limit for a share is its median plus ``spread`` times the distance from there down to its
-    lower quantile, 1 - ``quantile``. A text's share moves in steps of one symbol, one line or one run said
-    twice, so the distance counts as one such step of that text at least. A group with fewer than
-    ``min_group`` such texts, or whose median is beyond the limit of all groups that differ
-    only in the last of ``group_cols``, takes the limit of those. A document beyond any limit
-    is not kept. Null groups are a group of their own; a null text has no words and fails.
+    ``max_repeat_percent`` % of them in repeated runs of eight. The others are judged by the
+    logarithms of their shares of symbols, repeated lines and repeated words and of their word length; one is
+    added to both counts of a share, so that texts without any differ by their length. Each group's limit is its
+    median plus ``spread`` times the distance from there down to its lower quantile, 1 - ``quantile``.
+    A group with fewer than ``min_group`` such texts, without any spread, or whose median is beyond the limit of
+    all groups that differ only in the last of ``group_cols``, takes the limit of those; where these have no spread
+    either there is no limit. A document beyond any limit is not kept, but a single symbol or line is
+    never beyond one. Null groups are a group of their
+    own; a null text has no words and fails.
     """
-    share = lambda part, whole: F.coalesce(F.try_divide(part, whole), F.lit(0.0))
-    rows = text_statistics(docs, id_col, text_col, group_cols)
-    rows = stored(rows.withColumns({
-        "base_failed": (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")),
-        "symbol_share": share(F.col("n_symbols"), F.col("word_chars")),
-        "dup_line_share": share(F.col("n_dup_lines"), F.col("n_lines")),
-        "repeat_share": share(F.col("n_repeat_words"), F.col("n_words")),
-        "word_length": share(F.col("word_chars"), F.col("n_words"))}), "statistics")
-    step = {"symbol_share": share(F.lit(1), F.col("word_chars")), "dup_line_share": share(F.lit(1), F.col("n_lines")),
-            "repeat_share": share(F.lit(16), F.col("n_words")), "word_length": F.lit(0.0)}
+    ratio = lambda part, whole: F.ln((F.col(part) + 1) / (F.col(whole) + 1))
+    rows = text_statistics(docs, id_col, text_col, group_cols).withColumn(
+        "base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
+    rows = stored(rows.withColumns({name: ratio(*counts) for name, counts in _RATIOS.items()}), "statistics")
     wider = F.struct(F.lit(0).alias("all"), *[F.col(f"groups.`{c}`").alias(c) for c in group_cols[:-1]])
-    sketches = stored(rows.where("not base_failed").groupBy("groups").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(c).alias(c) for c in _SHARES]).withColumn("wider", wider), "sketches")
-    merged = sketches.groupBy("wider").agg(*[F.kll_merge_agg_double(c).alias(c) for c in _SHARES])
-
-    def middles(name: str) -> list[Column]:
-        at = lambda c, q: F.kll_sketch_get_quantile_double(c, F.lit(q))
-        return [F.struct(at(c, 0.5).alias("median"), (at(c, 0.5) - at(c, 1 - quantile)).alias("down")).alias(f"{name}_{c}")
-                for c in _SHARES]
+    buckets = F.array(*[F.struct(F.lit(name).alias("statistic"), F.round(F.col(name) * _BUCKETS).cast("int").alias("bucket"))
+                        for name in _RATIOS])
+    counts = stored(rows.where("not base_failed").select("groups", F.inline(buckets))
+                        .groupBy("groups", "statistic", "bucket").agg(F.count("*").alias("n")).withColumn("wider", wider), "sketches")
+    merged = counts.groupBy("wider", "statistic", "bucket").agg(F.sum("n").alias("n"))
+    own = _middles(counts, "groups", quantile).select(F.col("groups").alias("of"), "n", F.col("middles").alias("own"))
+    every = _middles(merged, "wider", quantile).select(F.col("wider").alias("in"), F.col("middles").alias("every"))
+    inside = F.struct(F.lit(0).alias("all"), *[F.col(f"of.`{c}`").alias(c) for c in group_cols[:-1]])
+    limits = own.join(every, inside.eqNullSafe(F.col("in")))
 
-    limits = (sketches.select(F.col("groups").alias("of"), "n", "wider", *middles("own"))
-                      .join(merged.select(F.col("wider").alias("in"), *middles("all")), F.col("wider").eqNullSafe(F.col("in"))))
     within = F.lit(True)
-    for c in _SHARES:
-        own, every = (F.col(f"{x}_{c}.median") + spread * F.greatest(F.col(f"{x}_{c}.down"), step[c]) for x in ("own", "all"))
-        foreign = (F.col("n") < min_group) | (F.col(f"own_{c}.median") > every)
-        within = within & (F.col(c) <= F.when(foreign, every).otherwise(own))
+    for name in _RATIOS:
+        limit = lambda c: F.when(F.col(c)[name]["down"] > 0, F.col(c)[name]["median"] + spread * F.col(c)[name]["down"])
+        foreign = (F.col("n") < min_group) | limit("own").isNull() | (F.col("own")[name]["median"] > limit("every"))
+        inside = F.col(name) <= F.when(foreign, limit("every")).otherwise(limit("own"))
+        within = within & ((F.col(_RATIOS[name][0]) <= 1) | F.coalesce(inside, F.lit(True)))
     return rows.join(limits, F.col("groups").eqNullSafe(F.col("of")), "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & F.coalesce(within, F.lit(False))).alias("kept"))
+        (~F.col("base_failed") & within).alias("kept"))
 
 
 def rule_filter(spark, sf_dir: str) -> DataFrame:

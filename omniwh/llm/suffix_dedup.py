@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from omniwh.llm.tables import texts, with_rest
-from omniwh.llm.words import mix, slices, window_hashes, word_hashes
+from omniwh.llm.words import mix, running_hashes, slices, window_hashes, word_hashes
 from omniwh.session import stored
 
 _SUFFIX = "key long, doc_id long, pos long, after long, context binary"
@@ -42,6 +42,23 @@ def selected(grams: np.ndarray, width: int) -> np.ndarray:
     return np.flatnonzero(_sliding(np.r_[pad, low, pad], width, np.maximum) == grams)
 
 
+def _around(words: np.ndarray, at: np.ndarray, keys: np.ndarray, key_words: int, width: int) -> np.ndarray:
+    """16 bits for each word to the left and right of a key, nearest first.
+
+    Each value is a hash of the key and all words from there to that word. Once two texts differ they
+    stay different, and no two words look alike everywhere.
+    """
+    totals, inverse = running_hashes(words)
+    reach = np.arange(1, width + 1)
+    out = np.empty((len(at), 2 * width), np.uint16)
+    end = at + key_words
+    for side, start, stop in ((0, np.maximum(at[:, None] - reach, 0), at[:, None]),
+                              (width, end[:, None], np.minimum(end[:, None] + reach, len(words)))):
+        hashes = (totals[stop] - totals[start]) * inverse[start]
+        out[:, side:side + width] = mix(hashes ^ keys[:, None]) >> np.uint64(48)
+    return out
+
+
 def _suffixes(min_words: int):
     key_words = min_words // 2
     width = min_words - key_words + 1
@@ -62,11 +79,7 @@ def _suffixes(min_words: int):
                 if not found:
                     continue
                 at, owner, after = (np.concatenate(x) for x in (found, owner, after))
-                near = np.zeros(len(words) + 2 * width, np.uint16)
-                near[width:-width] = (words >> np.uint64(48)).astype(np.uint16)
-                left = at[:, None] + width - 1 - np.arange(width)
-                right = at[:, None] + width + key_words + np.arange(width)
-                context = np.concatenate([near[left], near[np.minimum(right, len(near) - 1)]], axis=1)
+                context = _around(words, at, grams[at], key_words, width)
                 step = context.shape[1] * 2
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(grams[at].view(np.int64)), pa.array(ids[row + owner].astype(np.int64)),

@@ -103,10 +103,16 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
             factor = factor * int(_BASE) % (1 << 64)
             out += words[k:k + n] * np.uint64(factor)
         return mix(out)
+    total, inverse = running_hashes(words)
+    return mix((total[size:] - total[:-size]) * inverse[:n])
+
+
+def running_hashes(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums and factors of which (sums[end] - sums[start]) * factors[start] is a hash of the words between."""
     power, inverse = _power_tables(len(words))
     total = np.zeros(len(words) + 1, np.uint64)
     np.cumsum(words * power[:len(words)], out=total[1:])
-    return mix((total[size:] - total[:-size]) * inverse[:n])
+    return total, inverse
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:

@@ -4,16 +4,21 @@ import hashlib
 import os
 import random
 import re
+import subprocess
+import sys
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
-from omniwh.llm.language_id import identify_languages
+from omniwh.llm.language_id import _predict, identify_languages
 from omniwh.llm.line_dedup import drop_repeated_lines
 from omniwh.llm.ngram_join import _repeated, ngram_groups
 from omniwh.llm.packing import pack_documents, plan_sequences
+from omniwh.llm.page_text import _extract
+from omniwh.llm.periodic_runs import _collapse
 from omniwh.llm.piece_codec import PieceCodec, encode_pieces
 from omniwh.llm.quality_classifier import score_quality
 from omniwh.llm.quality_rules import quality_filter
@@ -220,7 +225,10 @@ def test_quality_statistics_equal_plain_counts(docs, rows):
         seen = Counter(tuple(w[k:k + 8]) for k in range(len(w) - 7))
         again = {k + j for k in range(len(w) - 7) if seen[tuple(w[k:k + 8])] > 1 for j in range(8)}
         r = found[i]
+        lines = [x.strip(" \t\n\x0b\x0c\r") and x for x in (text or "").split("\n")]
+        lines = [x for x in lines if x]
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(w), sum(map(len, w)), len(again))
+        assert (r.n_symbols, r.n_dup_lines) == (sum((text or "").count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)))
         assert r.base_failed == (len(w) < 20 or 100 * len(again) > 30 * len(w)) and not (r.kept and r.base_failed)
 
 
@@ -241,6 +249,56 @@ def test_quality_limits_hold_where_a_source_has_much_junk(spark):
     assert {r.doc_id for r in found.where("not kept").collect()} == junk
 
 
+def test_quality_limits_equal_exact_quantiles(spark):
+    """Made-up texts of many lengths in two sources, one too small for limits of its own; ties and repeated rows."""
+    rng = random.Random(23)
+    rows = []
+    for source, n in (("big", 400), ("tiny", 60)):
+        for _ in range(n):
+            rate = rng.choice([0] * 9 + [0.9])
+            text = [w + "#" * (rng.random() < rate) for w in words(rng, rng.randint(80, 250))]
+            rows.append((len(rows), " ".join(text), source))
+    rows += rows[:5]
+    found = quality_filter(spark.createDataFrame(rows, "doc_id long, text string, source string"), group_cols=("source",))
+    found = [r for r in found.join(spark.createDataFrame(rows, "doc_id long, text string, source string").distinct(), "doc_id").collect()
+             if not r.base_failed]
+    beyond, close = set(), set()
+    for part, whole in (("n_symbols", "word_chars"), ("word_chars", "n_words")):
+        value = lambda r: np.log((r[part] + 1) / (r[whole] + 1))
+        for source in ("big", "tiny"):
+            middle, low = np.quantile([value(r) for r in found if source == "tiny" or r.source == "big"], [0.5, 0.05])
+            limit = middle + 2.5 * (middle - low)
+            own = [r for r in found if r.source == source and r[part] > 1]
+            beyond |= {r.doc_id for r in own if value(r) > limit}
+            close |= {r.doc_id for r in own if abs(value(r) - limit) < 0.02}  # about the width of the buckets
+    assert len(beyond) > 20 and len(close) < 20
+    assert {r.doc_id for r in found if not r.kept} - close == beyond - close
+
+
+def test_passages_end_where_words_differ_whose_hashes_look_alike(spark):
+    """The hashes of w1501 and w2256 share their first 16 bits; the texts share 49 words and no more."""
+    rng = random.Random(2)
+    shared = words(rng, 49)
+    texts = [shared + ["w1501"] + words(rng, 60), words(rng, 9) + shared + ["w2256"] + words(rng, 60)]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    assert repeated_passages(docs).count() == 0
+    longer = docs.selectExpr("doc_id", "replace(text, 'w2256', 'w1501') as text")
+    assert sorted((r.doc_id, r.start_word, r.n_words) for r in repeated_passages(longer).collect()) == [(0, 0, 50), (1, 9, 50)]
+
+
+def test_worker_functions_do_not_need_the_package(tmp_path):
+    """Functions sent to Python workers load and run where only third-party packages are installed."""
+    made = {"words": (_predict(np.ones((1 << 16, 3), np.float32), ["en", "de"], 1.0), [pa.array([1]), pa.array(["some text"]), pa.array([True])]),
+            "runs": (_collapse(6, 4), [pa.array([1]), pa.array(["a b " * 9])]),
+            "pages": (_extract, [pa.array([1]), pa.array(["u"]), pa.array(["<p>text</p>"]), pa.array([None], pa.string())])}
+    (tmp_path / "functions").write_bytes(cloudpickle.dumps(made))
+    code = ("import pickle, sys, pyarrow as pa; sys.modules['omniwh'] = None\n"
+            "for run, columns in pickle.load(open(sys.argv[1], 'rb')).values():\n"
+            "    batch = pa.RecordBatch.from_arrays(columns, [str(k) for k in range(len(columns))])\n"
+            "    assert sum(b.num_rows for b in run(iter([batch]))) == 1")
+    subprocess.run([sys.executable, "-c", code, str(tmp_path / "functions")], check=True, cwd=tmp_path)
+
+
 def test_models_predict_held_out_rows(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
