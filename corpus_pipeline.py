@@ -46,12 +46,20 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), with_ids=True)
 
 
+def _bounded(stage):
+    """``stage`` with a few megabytes of text at a time between Spark and Python, whatever a document's length."""
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+        return stage(spark, docs, sf_dir)
+    return run
+
+
 STAGES = [
-    ("quality_classifier", keep_good),
-    ("line_dedup", drop_lines),
-    ("ngram_join", keep_one_of_each),
-    ("suffix_dedup", cut_passages),
-    ("packing", pack),
+    ("quality_classifier", _bounded(keep_good)),
+    ("line_dedup", _bounded(drop_lines)),
+    ("ngram_join", _bounded(keep_one_of_each)),
+    ("suffix_dedup", _bounded(cut_passages)),
+    ("packing", _bounded(pack)),
 ]
 
 
