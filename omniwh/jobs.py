@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omniwh.functions import as_date, fold
-from omniwh.plans import audience, behaviour, derive, reports
+from omniwh.plans import audience, behaviour, derive, identities, inventory, margins, reports, settlement
 from omniwh.plans.dimensions import DEFAULT_NOW
 from omniwh.plans.inventory import refresh_inventory_window as _refresh
 from omniwh.plans.load import StoredWarehouse
@@ -105,6 +105,21 @@ def fact_inventory(spark, source_dir, start=None, end=None) -> DataFrame:
     return Warehouse(spark, source_dir).fact_inventory(start, end)
 
 
+def stock_on_day(spark, source_dir, day="2025-06-30", start=None, end=None) -> DataFrame:
+    """Stock of every product on one day of the stock window, without building the days around it."""
+    return inventory.stock_on_day(Warehouse(spark, source_dir).stock_spans(start, end), day)
+
+
+def oversold_lines(spark, source_dir, start=None, end=None) -> DataFrame:
+    """Order lines that sold more than the stock all channels share still held."""
+    wh = Warehouse(spark, source_dir)
+    start, end = wh.stock_window(start, end)
+    changes = stored(inventory.stock_changes(wh.fact_order_items_timed, wh.src.pos_stock_moves, wh.bridge, start, end),
+                     "stock-changes")
+    deltas = changes.groupBy("master_product_code", "day").agg(F.sum("delta").alias("delta"))
+    return inventory.oversold_lines(changes, inventory.stock_spans(wh.dim_product, deltas, start, end))
+
+
 def refresh_inventory_window(spark, source_dir, stored_start="2023-01-01",
                              stored_end="2025-06-30", start="2025-06-01", end="2025-12-31",
                              warehouse_dir: str | None = None) -> DataFrame:
@@ -248,6 +263,19 @@ def margin_by_channel_month(spark, source_dir, start=START, end=END, warehouse_d
     return reports.margin_by_channel_month(wh.fact_order_items_timed, wh.fact_orders, start, end)
 
 
+def margin_at_sale(spark, source_dir) -> DataFrame:
+    """Margin per product and month with every line at the cost of its day."""
+    wh = Warehouse(spark, source_dir)
+    span = wh.order_times.agg(F.min("order_ts").alias("first_ts"), F.max("order_ts").alias("last_ts")).first()
+    return margins.margin_at_sale(wh.fact_order_items_listed, wh.src.channel_listings, span.first_ts, span.last_ts)
+
+
+def revenue_drivers(spark, source_dir, before=("2024-12-01", "2024-12-31"), after=("2025-12-01", "2025-12-31")) -> DataFrame:
+    """What each channel, customer region and category added to the change of revenue between two ranges."""
+    wh = Warehouse(spark, source_dir)
+    return margins.revenue_drivers(wh.fact_order_items_timed, wh.fact_orders, wh.dim_customer, wh.dim_product, before, after)
+
+
 def refund_rate_by_product(spark, source_dir, start=START, end=END, warehouse_dir=None) -> DataFrame:
     wh = _tables(spark, source_dir, warehouse_dir)
     return reports.refund_rate_by_product(wh.fact_order_items, wh.fact_refunds, wh.fact_orders,
@@ -553,12 +581,40 @@ def checkout_payments(spark, source_dir) -> DataFrame:
     return _checkout(spark, source_dir).payments
 
 
+def store_search_tables(spark, source_dir, warehouse_dir: str) -> None:
+    """Store current receipts and till products so that text searches read only what may match."""
+    from omniwh.operators.versions import latest
+    from omniwh.plans import pos
+    from omniwh.sources.text_index import write_searchable
+    s, store = Extracts(spark, source_dir), _store(spark, warehouse_dir, "search")
+    write_searchable(store, "receipt_search", latest(s.pos_receipts, ["receipt_id"], "ingested_at"), "receipt_id",
+                     ["receipt_id", "customer_id", "cashier_id"])
+    write_searchable(store, "product_search", pos.current_pos_products(s.channel_listings), "product_id", ["sku", "name"])
+
+
+def _may_match(spark, warehouse_dir, table, q, key) -> DataFrame:
+    from omniwh.plans.pos import contains_pattern
+    from omniwh.sources.text_index import search_candidates
+    return search_candidates(_store(spark, warehouse_dir, ""), table, contains_pattern(q or ""), key)
+
+
 def search_receipts(spark, source_dir, start="2025-03-01T00:00:00Z", end="2025-03-08T00:00:00Z",
-                    store_id="POS001", q="0001", limit=50, offset=0) -> DataFrame:
+                    store_id="POS001", q="0001", limit=50, offset=0, warehouse_dir=None) -> DataFrame:
+    """One page of matching receipts, from the tables of :func:`store_search_tables` if ``warehouse_dir`` has them."""
     from omniwh.plans import pos
     s = Extracts(spark, source_dir)
-    return pos.search_receipts(s.pos_receipts, s.pos_stores, start, end, store_id, q, limit,
-                               offset)
+    receipts = _may_match(spark, warehouse_dir, "receipt_search", q, "receipt_id") if warehouse_dir else s.pos_receipts
+    return pos.search_receipts(receipts, s.pos_stores, start, end, store_id, q, limit, offset)
+
+
+def indexed_receipt_search(spark, source_dir, start=None, end=None, store_id=None, q="0001", limit=50, offset=0,
+                           warehouse_dir: str | None = None) -> DataFrame:
+    """Search the receipts of all time and stores through a stored index, which is made where it is missing."""
+    from omniwh.session import scratch_dir
+    warehouse_dir = warehouse_dir or scratch_dir(spark, "search")
+    if "receipt_search_pieces" not in _store(spark, warehouse_dir, "").versions():
+        store_search_tables(spark, source_dir, warehouse_dir)
+    return search_receipts(spark, source_dir, start, end, store_id, q, limit, offset, warehouse_dir)
 
 
 def receipt_detail(spark, source_dir, receipt_ids: DataFrame | None = None,
@@ -574,9 +630,11 @@ def receipt_detail(spark, source_dir, receipt_ids: DataFrame | None = None,
                               pos.current_pos_products(s.channel_listings))
 
 
-def search_products(spark, source_dir, q="sneak", limit=50) -> DataFrame:
+def search_products(spark, source_dir, q="sneak", limit=50, warehouse_dir=None) -> DataFrame:
+    """Matching till products, from the tables of :func:`store_search_tables` if ``warehouse_dir`` has them."""
     from omniwh.plans import pos
-    products = pos.current_pos_products(Extracts(spark, source_dir).channel_listings)
+    products = (_may_match(spark, warehouse_dir, "product_search", q, "product_id") if warehouse_dir
+                else pos.current_pos_products(Extracts(spark, source_dir).channel_listings))
     return pos.search_products(products, q, limit)
 
 
@@ -690,13 +748,17 @@ def dashboard_refresh(spark, source_dir, start=None, end=None, warehouse_dir=Non
 
 def link_customer_identities(spark, source_dir, out_dir: str | None = None) -> DataFrame:
     """The bridge from accounts to persons, written as ``bridge_customers`` and returned."""
-    from omniwh.plans import identities
     s = Extracts(spark, source_dir)
     store = _store(spark, out_dir, "identities")
     store.write("bridge_customers", identities.link_customer_identities(s.shopper_accounts, s.shopper_contacts))
     return store.read("bridge_customers")
 
 
+def customer_profiles(spark, source_dir) -> DataFrame:
+    """One row per person over all channels: accounts, orders, revenue and main channel."""
+    return identities.customer_profiles(link_customer_identities(spark, source_dir), Warehouse(spark, source_dir).fact_orders)
+
+
 def customer_retention(spark, source_dir, warehouse_dir=None) -> DataFrame:
     return behaviour.customer_retention(_tables(spark, source_dir, warehouse_dir).fact_orders)
 
@@ -715,8 +777,11 @@ def campaign_performance(spark, source_dir) -> DataFrame:
 
 def till_settlement(spark, source_dir, out_dir: str | None = None) -> DataFrame:
     """Due against paid per terminal and day; payments without a receipt go to ``unmatched_payments``."""
-    from omniwh.plans import settlement
     s = Extracts(spark, source_dir)
     _store(spark, out_dir, "settlement").write(
         "unmatched_payments", settlement.unmatched_payments(s.pos_payments, s.pos_receipts))
     return settlement.till_settlement(s.pos_receipts, s.pos_payments, s.pos_terminals)
+
+
+def cashier_review(spark, source_dir) -> DataFrame:
+    return settlement.cashier_review(Extracts(spark, source_dir).pos_receipts)

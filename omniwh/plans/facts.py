@@ -239,7 +239,7 @@ def sale_lines(items: DataFrame, receipt_lines: DataFrame) -> DataFrame:
 
 
 def fact_order_items(lines: DataFrame, fact_orders_df: DataFrame, bridge: DataFrame,
-                     with_order_ts: bool = False) -> DataFrame:
+                     with_order_ts: bool = False, with_listing: bool = False) -> DataFrame:
     """Order-line fact per (order_id, master product) with net revenue, cost and margin.
 
     ``lines`` is the output of :func:`sale_lines`. A line counts only if its
@@ -247,7 +247,7 @@ def fact_order_items(lines: DataFrame, fact_orders_df: DataFrame, bridge: DataFr
     Discount is per unit. When several lines share an order and product, the one
     with the greatest line reference wins; nothing is summed. With
     ``with_order_ts`` the order time is kept, so day-based reports need no
-    second join to the order fact.
+    second join to the order fact, and with ``with_listing`` the line's product_id.
     """
     orders = fact_orders_df.select("order_id", "channel", "order_ts")
     listing = bridge.select("channel", "product_id", "master_product_code",
@@ -263,10 +263,11 @@ def fact_order_items(lines: DataFrame, fact_orders_df: DataFrame, bridge: DataFr
     row = F.struct(
         F.col("channel"), F.col("qty"), F.col("price"), F.col("discount"),
         revenue.alias("revenue_net"), cost.alias("cost"),
-        (revenue - cost).cast(MONEY).alias("margin"), F.col("order_ts"))
+        (revenue - cost).cast(MONEY).alias("margin"), F.col("order_ts"),
+        *[F.col("product_id")] * with_listing)
     g = kept.groupBy("order_id", "master_product_code").agg(
         F.max(F.struct(F.col("line_ref"), row.alias("row")))["row"].alias("r"))
-    extra = ["order_ts"] if with_order_ts else []
+    extra = ["order_ts"] * with_order_ts + ["product_id"] * with_listing
     return g.select("order_id", "master_product_code",
                     *[F.col(f"r.{c}").alias(c) for c in
                       ["channel", "qty", "price", "discount", "revenue_net", "cost", "margin",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from omniwh.functions import fold
 from omniwh.operators.components import connected_components
 from omniwh.operators.numbering import number_rows
+from omniwh.schemas import TOTAL
 
 # How sure a link is: people rarely share a mailbox, but households share a phone.
 EMAIL_CONFIDENCE, PHONE_CONFIDENCE = 0.95, 0.80
@@ -50,3 +51,24 @@ def link_customer_identities(accounts: DataFrame, contacts: DataFrame) -> DataFr
     return rows.join(numbers, "first").select(
         "channel", "customer_id", "master_customer_id",
         F.coalesce("sure", F.lit(1.0)).cast("decimal(18,6)").alias("confidence"))
+
+
+def customer_profiles(people: DataFrame, fact_orders: DataFrame) -> DataFrame:
+    """Accounts, orders, revenue and main channel of every person of :func:`link_customer_identities`.
+
+    Orders shrink to one row per account before they meet the people. The main channel is the
+    one with the highest revenue, the first by name among equals.
+    """
+    bought = fact_orders.where(F.col("customer_id").isNotNull()).groupBy("channel", "customer_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("order_total_gross").alias("revenue"),
+        F.min("order_ts").alias("first_order_ts"), F.max("order_ts").alias("last_order_ts"))
+    channels = people.join(bought, ["channel", "customer_id"], "left").groupBy("master_customer_id", "channel").agg(
+        F.count(F.lit(1)).alias("accounts"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"),
+        F.min("first_order_ts").alias("first_order_ts"), F.max("last_order_ts").alias("last_order_ts"))
+    ordered = F.col("orders").isNotNull()
+    return channels.groupBy("master_customer_id").agg(
+        F.sum("accounts").alias("accounts"), F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(TOTAL).alias("revenue"),
+        F.count_if(ordered).cast("int").alias("channels"),
+        F.min("first_order_ts").alias("first_order_ts"), F.max("last_order_ts").alias("last_order_ts"),
+        F.min(F.when(ordered, F.struct((-F.coalesce("revenue", F.lit(0))).alias("less"), "channel")))["channel"].alias("main_channel"))

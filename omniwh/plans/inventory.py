@@ -52,8 +52,8 @@ def daily_units_sold(fact_items: DataFrame, fact_orders_df: DataFrame,
             .agg(F.sum("qty").cast(QTY).alias("units_sold")))
 
 
-def daily_stock_movements(moves: DataFrame, bridge: DataFrame, start=None, end=None) -> DataFrame:
-    """Net non-sale store movement per master product and UTC day.
+def counted_movements(moves: DataFrame, bridge: DataFrame, start=None, end=None) -> DataFrame:
+    """Store movements that change stock but are no sales, with their master product.
 
     Only the exact type 'Sale' is excluded ('sale' and ' Stock In' count); a null
     type is dropped; exact repeats count once.
@@ -62,10 +62,13 @@ def daily_stock_movements(moves: DataFrame, bridge: DataFrame, start=None, end=N
     counted = moves.where(F.col("movement_type").isNotNull() & (F.col("movement_type") != "Sale"))
     if start is not None and end is not None:
         counted = counted.where(day_range("moved_at", start, end))
-    day = utc_day("moved_at")
-    return (counted.distinct()
-            .join(listing, "product_id")
-            .groupBy("master_product_code", day.alias("day"))
+    return counted.distinct().join(listing, "product_id")
+
+
+def daily_stock_movements(moves: DataFrame, bridge: DataFrame, start=None, end=None) -> DataFrame:
+    """Net store movement of :func:`counted_movements` per master product and UTC day."""
+    return (counted_movements(moves, bridge, start, end)
+            .groupBy("master_product_code", utc_day("moved_at").alias("day"))
             .agg(F.sum("qty_delta").cast(QTY).alias("moved")))
 
 
@@ -84,18 +87,17 @@ def daily_stock_deltas(units_sold: DataFrame, moved: DataFrame) -> DataFrame:
         .cast(QTY).alias("delta"))
 
 
-def fact_inventory(dim_product_df: DataFrame, deltas: DataFrame, start, end) -> DataFrame:
-    """Daily stock of every product over [start, end].
+def stock_spans(dim_product_df: DataFrame, deltas: DataFrame, start, end) -> DataFrame:
+    """Stock of every product over [start, end] as spans of days without a change.
 
     Stock on day d is the product's starting stock plus the deltas from its
     first day through d; the first day is the later of ``start`` and the UTC
     day it was created, and deltas before it are skipped. Every window restarts
-    from starting stock.
+    from starting stock. ``opening_qty`` is the stock before the changes of ``from_day``.
 
     Only sparse rows are shuffled: the deltas and one seed row per product are
-    turned into running totals with a window partitioned by product, each
-    total covers the days up to the product's next change, and the dense
-    product x day rows are generated from those spans without a shuffle.
+    turned into running totals with a window partitioned by product, and each
+    total covers the days up to the product's next change.
     """
     start, end = as_date(start), as_date(end)
     created = utc_day("created_at")
@@ -116,18 +118,63 @@ def fact_inventory(dim_product_df: DataFrame, deltas: DataFrame, start, end) ->
               .groupBy("master_product_code", "day")
               .agg(F.sum("delta").alias("delta"), F.first("base").alias("base")))
     w = Window.partitionBy("master_product_code").orderBy("day")
-    spans = points.select(
+    total = F.col("base") + F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return points.select(
         "master_product_code",
         F.col("day").alias("from_day"),
         F.coalesce(F.date_sub(F.lead("day").over(w), 1), F.lit(end)).alias("to_day"),
-        (F.col("base") + F.sum("delta").over(
-            w.rowsBetween(Window.unboundedPreceding, Window.currentRow))).cast(QTY)
-        .alias("stock_qty"))
-    return spans.select(
+        (total - F.col("delta")).cast(QTY).alias("opening_qty"), total.cast(QTY).alias("stock_qty"))
+
+
+def fact_inventory(dim_product_df: DataFrame, deltas: DataFrame, start, end) -> DataFrame:
+    """Daily stock of every product over [start, end]: :func:`stock_spans` with one row per day.
+
+    The dense product x day rows are generated from the spans without a shuffle.
+    """
+    return stock_spans(dim_product_df, deltas, start, end).select(
         F.explode(F.sequence("from_day", "to_day")).alias("snapshot_date"),
         "master_product_code", "stock_qty")
 
 
+def stock_on_day(spans: DataFrame, day) -> DataFrame:
+    """Stock of every product on one day, from :func:`stock_spans` alone."""
+    day = F.lit(as_date(day))
+    return spans.where((F.col("from_day") <= day) & (F.col("to_day") >= day)).select(
+        day.alias("snapshot_date"), "master_product_code", "stock_qty")
+
+
+def stock_changes(items: DataFrame, moves: DataFrame, bridge: DataFrame, start, end) -> DataFrame:
+    """Every change of stock in [start, end]: counted store movements and, with their order, sold lines."""
+    sold = items.where(day_range("order_ts", start, end)).select(
+        "master_product_code", F.col("order_ts").alias("changed_at"), "order_id", "channel", "qty",
+        (-F.coalesce("qty", F.lit(0))).cast(QTY).alias("delta"))
+    nothing = F.lit(None).cast("string")
+    moved = counted_movements(moves, bridge, start, end).select(
+        "master_product_code", F.col("moved_at").alias("changed_at"), nothing.alias("order_id"),
+        nothing.alias("channel"), F.lit(None).cast(QTY).alias("qty"),
+        F.coalesce("qty_delta", F.lit(0)).cast(QTY).alias("delta"))
+    return moved.unionByName(sold).withColumn("day", utc_day("changed_at"))
+
+
+def oversold_lines(changes: DataFrame, spans: DataFrame) -> DataFrame:
+    """Sold lines of :func:`stock_changes` with a quantity above the stock just before them.
+
+    At the same instant movements come first, then orders by id. The opening stock of each
+    day comes from ``spans``, so only the changes of one product and day are put in
+    order together, not a best-seller's whole history.
+    """
+    opening = spans.select("master_product_code", F.col("from_day").alias("day"), "opening_qty")
+    earlier = (Window.partitionBy("master_product_code", "day")
+               .orderBy("changed_at", F.col("order_id").asc_nulls_first())
+               .rowsBetween(Window.unboundedPreceding, -1))
+    stock = F.col("opening_qty") + F.coalesce(F.sum("delta").over(earlier), F.lit(0))
+    return (changes.join(opening, ["master_product_code", "day"])
+            .withColumn("stock_before", stock.cast("decimal(18,3)"))
+            .where((F.col("qty") > 0) & (F.col("qty") > F.col("stock_before")))
+            .select("order_id", "master_product_code", "channel", F.col("changed_at").alias("order_ts"), "qty", "stock_before",
+                    (F.col("qty") - F.greatest("stock_before", F.lit(0))).cast(QTY).alias("short_qty")))
+
+
 def stock_on_last_day(dim_product_df: DataFrame, deltas: DataFrame, start, end) -> DataFrame:
     """The rows of :func:`fact_inventory` on day ``end`` alone, from the sparse deltas.
 

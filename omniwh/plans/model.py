@@ -66,6 +66,11 @@ class Warehouse:
     def fact_order_items(self) -> DataFrame:
         return self.fact_order_items_timed.drop("order_ts")
 
+    @cached_property
+    def fact_order_items_listed(self) -> DataFrame:
+        """The line fact with each line's order time and listing."""
+        return facts.fact_order_items(self.sale_lines, self.fact_orders, self.bridge, True, True)
+
     @cached_property
     def fact_refunds(self) -> DataFrame:
         return facts.fact_refunds(self.src.marketplace_refunds, self.src.marketplace_order_items,
@@ -77,9 +82,12 @@ class Warehouse:
     def fx_rates(self, stock_start=None, stock_end=None) -> DataFrame:
         return dimensions.fx_rates(self.fact_orders, stock_start, stock_end)
 
+    @cached_property
+    def order_times(self) -> DataFrame:
+        return facts.first_order_times(self.src.marketplace_orders, self.src.pos_receipts)
+
     def stock_window(self, start=None, end=None):
-        times = facts.first_order_times(self.src.marketplace_orders, self.src.pos_receipts)
-        return inventory.stock_window(times, start, end)
+        return inventory.stock_window(self.order_times, start, end)
 
     def daily_units_sold(self, start=None, end=None) -> DataFrame:
         return inventory.daily_units_sold(self.fact_order_items_timed, self.fact_orders, start, end)
@@ -96,6 +104,10 @@ class Warehouse:
         return inventory.fact_inventory(self.dim_product, self.daily_stock_deltas(start, end),
                                         start, end)
 
+    def stock_spans(self, start=None, end=None) -> DataFrame:
+        start, end = self.stock_window(start, end)
+        return inventory.stock_spans(self.dim_product, self.daily_stock_deltas(start, end), start, end)
+
     def latest_stock(self, start=None, end=None) -> DataFrame:
         """The stock table's rows on its latest day (the window's end), without the daily grid."""
         start, end = self.stock_window(start, end)

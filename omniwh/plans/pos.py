@@ -69,7 +69,7 @@ def parse_cart_events(events: DataFrame) -> DataFrame:
         F.from_json("payload", CART_JSON).alias("cart"))
 
 
-def _contains(q: str) -> str:
+def contains_pattern(q: str) -> str:
     """LIKE pattern for text that contains ``q``; a backslash stands for itself."""
     return "%" + q.strip().replace("\\", "\\\\") + "%"
 
@@ -348,7 +348,7 @@ def search_receipts(receipts: DataFrame, stores: DataFrame, start=None, end=None
     if store_id is not None:
         cur = cur.where(F.col("store_id") == F.lit(store_id))
     if q is not None and q.strip():
-        pattern = _contains(q)
+        pattern = contains_pattern(q)
         cur = cur.where(F.col("receipt_id").ilike(pattern) | F.col("customer_id").ilike(pattern)
                         | F.col("cashier_id").ilike(pattern))
     limit = max(1, min(int(limit if limit is not None else 50), 200))
@@ -390,7 +390,7 @@ def search_products(products: DataFrame, q: str | None = "sneak", limit: int = 5
     """Till products whose SKU or name contains ``q`` ignoring case ('%' and '_' are wildcards)."""
     rows = products
     if q is not None and q.strip():
-        pattern = _contains(q)
+        pattern = contains_pattern(q)
         rows = rows.where(F.col("sku").ilike(pattern) | F.col("name").ilike(pattern))
     zero = F.lit(0).cast(MONEY)
     return rows.select(

@@ -1040,3 +1040,68 @@ SELECT now.order_id, earliest.channel, CASE WHEN before.order_id IS NULL THEN 'n
        before.status AS status_before, now.status, before.gross AS gross_before, now.gross
 FROM now JOIN earliest ON earliest.order_id = now.order_id LEFT JOIN before ON before.order_id = now.order_id
 WHERE before.order_id IS NULL OR before.status <> now.status OR before.gross <> now.gross"""
+
+STOCK_ON_DAY_SQL = f"""WITH {INVENTORY_CTE}
+SELECT * FROM fact_inventory WHERE snapshot_date = DATE '2025-06-30'"""
+
+OVERSOLD_LINES_SQL = f"""WITH {INVENTORY_CTE},
+changes AS (
+  SELECT i.master_product_code, o.order_ts AS changed_at, i.order_id, i.channel, i.qty, -COALESCE(i.qty, 0) AS delta
+  FROM fact_order_items i JOIN fact_orders o USING (order_id)
+  UNION ALL
+  SELECT b.master_product_code, m.moved_at, NULL, NULL, NULL, COALESCE(m.qty_delta, 0)
+  FROM (SELECT DISTINCT * FROM pos_stock_moves) m
+  JOIN bridge b ON b.channel = 'pos' AND b.product_id = m.product_id
+  WHERE m.movement_type IS NOT NULL AND m.movement_type <> 'Sale'),
+balances AS (
+  SELECT c.*, p.base + COALESCE(sum(c.delta) OVER (PARTITION BY c.master_product_code
+           ORDER BY c.changed_at, c.order_id NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS stock_before
+  FROM changes c JOIN (SELECT DISTINCT master_product_code, base, first_day FROM spine) p USING (master_product_code)
+  WHERE {_day('c.changed_at')} BETWEEN p.first_day AND DATE '2025-12-31')
+SELECT order_id, master_product_code, channel, changed_at AS order_ts, qty, stock_before,
+       qty - GREATEST(stock_before, 0) AS short_qty
+FROM balances WHERE qty > 0 AND qty > stock_before"""
+
+MARGIN_AT_SALE_SQL = f"""WITH {FACT_ORDER_ITEMS_CTE},
+sold AS (
+  SELECT i.*, l.product_id, o.order_ts,
+    (SELECT COALESCE(v.cost, 0) FROM channel_listings v WHERE v.channel = l.channel AND v.product_id = l.product_id
+     ORDER BY CASE WHEN v.updated_at IS NULL THEN 2 WHEN v.updated_at <= o.order_ts THEN 0 ELSE 1 END,
+              abs(epoch_us(v.updated_at) - epoch_us(o.order_ts)), COALESCE(v.cost, 0) DESC LIMIT 1) AS valid_cost
+  FROM fact_order_items i JOIN one l USING (order_id, master_product_code) JOIN fact_orders o USING (order_id))
+SELECT master_product_code, CAST(date_trunc('month', {_day('order_ts')}) AS DATE) AS month,
+       sum(revenue_net) AS revenue_net, sum(margin) AS margin_stored,
+       sum(revenue_net - CAST(valid_cost * COALESCE(qty, 0) AS DECIMAL(18,2))) AS margin_at_sale
+FROM sold GROUP BY 1, 2"""
+
+REVENUE_DRIVERS_SQL = f"""WITH {FACT_ORDER_ITEMS_CTE}, {DIM_CUSTOMER_CTE}, {DIM_PRODUCT_CTE},
+lines AS (
+  SELECT i.channel, COALESCE(c.region, 'Unknown') AS region, COALESCE(p.category, 'Unknown') AS category, i.revenue_net,
+         {_day('o.order_ts')} BETWEEN DATE '2024-12-01' AND DATE '2024-12-31' AS is_before,
+         {_day('o.order_ts')} BETWEEN DATE '2025-12-01' AND DATE '2025-12-31' AS is_after
+  FROM fact_order_items i JOIN fact_orders o USING (order_id)
+  LEFT JOIN dim_customer c ON c.channel = o.channel AND c.customer_id = o.customer_id
+  LEFT JOIN dim_product p ON p.master_product_code = i.master_product_code)
+SELECT channel, region, category, COALESCE(sum(revenue_net) FILTER (is_before), 0) AS revenue_before,
+       COALESCE(sum(revenue_net) FILTER (is_after), 0) AS revenue_after,
+       COALESCE(sum(revenue_net) FILTER (is_after), 0) - COALESCE(sum(revenue_net) FILTER (is_before), 0) AS change
+FROM lines WHERE is_before OR is_after GROUP BY CUBE (channel, region, category)"""
+
+CASHIER_REVIEW_SQL = f"""WITH newest AS (
+  SELECT receipt_id, max(store_id) AS store_id, max(cashier_id) AS cashier_id, max(sold_at) AS sold_at, max(status) AS status,
+         COALESCE(max(grand_total), 0) AS amount, COALESCE(max(discount_total), 0) AS discount
+  FROM (SELECT *, rank() OVER (PARTITION BY receipt_id ORDER BY ingested_at DESC) AS age FROM pos_receipts)
+  WHERE age = 1 GROUP BY receipt_id),
+flagged AS (SELECT *, CAST(date_trunc('month', {_day('sold_at')}) AS DATE) AS month,
+                   CAST(status IN ('CANCELLED', 'REFUNDED') AS INT) AS gone FROM newest),
+stores AS (SELECT store_id, month, CAST(round(avg(gone), 6) AS DECIMAL(18,6)) AS store_rate FROM flagged GROUP BY ALL)
+SELECT store_id, cashier_id, month, count(*) AS receipts, sum(gone) AS reversed, sum(gone * amount) AS reversed_amount,
+       sum(discount) AS discounts, CAST(round(avg(gone), 6) AS DECIMAL(18,6)) AS reversed_rate, any_value(store_rate) AS store_rate
+FROM flagged JOIN stores USING (store_id, month) GROUP BY 1, 2, 3"""
+
+INDEXED_RECEIPT_SEARCH_SQL = f"""WITH {CURRENT_RECEIPT_CTE}
+SELECT r.receipt_id, r.store_id, s.name AS store_name, r.terminal_id, r.cashier_id,
+       r.customer_id, r.sold_at, r.status, r.grand_total
+FROM cur_receipt r LEFT JOIN pos_stores s USING (store_id)
+WHERE r.receipt_id ILIKE '%0001%' OR r.customer_id ILIKE '%0001%' OR r.cashier_id ILIKE '%0001%'
+ORDER BY r.sold_at DESC, r.receipt_id DESC LIMIT 50"""

@@ -1,9 +1,10 @@
 """Catalogue workbooks (.xlsx): the first sheet of every workbook in a folder.
 
 Workbooks are read as binary files and decoded inside Spark tasks with the
-standard library (an .xlsx file is a zip of XML parts), one file per task, so
-no workbook passes through the driver. Cells come out as text and are cast to
-the catalogue's types by Spark.
+standard library (an .xlsx file is a zip of XML parts), so no workbook passes
+through the driver. Sheets are read as streams and returned in batches of rows, so
+a task needs little more memory than the packed file, however many rows it has.
+Cells come out as text and are cast to the catalogue's types by Spark.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator, Sequence
+from itertools import islice
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -65,8 +67,39 @@ def _date(serial: str) -> str:
     return moment.isoformat(sep=" ")
 
 
-def first_sheet_rows(data: bytes) -> list[list[str | None]]:
-    """Cell text of the first worksheet, row by row."""
+def _cell(c, shared: list[str], dates: set[int]) -> str | None:
+    kind, v = c.get("t"), c.find("m:v", _NS)
+    if kind == "inlineStr":
+        return _text(c.find("m:is", _NS))
+    if v is None:
+        return None
+    if kind == "s":
+        return shared[int(v.text)]
+    if kind == "b":
+        return "true" if v.text == "1" else "false"
+    if kind in (None, "n") and int(c.get("s", 0)) in dates:
+        return _date(v.text)
+    return v.text
+
+
+def _elements(part, tag: str) -> Iterator[ElementTree.Element]:
+    """The top-level ``tag`` elements of an XML part, read one at a time and then forgotten."""
+    name, parents = f"{{{_NS['m']}}}{tag}", []
+    for event, element in ElementTree.iterparse(part, ("start", "end")):
+        if event == "start":
+            parents.append(element)
+            continue
+        parents.pop()
+        if element.tag == name:
+            yield element
+            parents[-1].remove(element)
+
+
+def first_sheet_rows(data: bytes) -> Iterator[list[str | None]]:
+    """Cell text of the first worksheet, row by row.
+
+    The sheet is read as a stream. Only the workbook's shared texts stay in memory.
+    """
     with zipfile.ZipFile(io.BytesIO(data)) as z:
         wb = ElementTree.fromstring(z.read("xl/workbook.xml"))
         sheet = wb.find("m:sheets/m:sheet", _NS)
@@ -77,47 +110,32 @@ def first_sheet_rows(data: bytes) -> list[list[str | None]]:
         path = target.lstrip("/") if target.startswith("/") else posixpath.join("xl", target)
         shared = []
         if "xl/sharedStrings.xml" in z.namelist():
-            sst = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in sst.findall("m:si", _NS)]
+            with z.open("xl/sharedStrings.xml") as part:
+                shared = [_text(si) for si in _elements(part, "si")]
         dates = _date_styles(z.read("xl/styles.xml")) if "xl/styles.xml" in z.namelist() else set()
-        ws = ElementTree.fromstring(z.read(path))
-    rows = []
-    for row in ws.iter(f"{{{_NS['m']}}}row"):
-        cells: dict[int, str | None] = {}
-        for c in row.findall("m:c", _NS):
-            kind, v = c.get("t"), c.find("m:v", _NS)
-            if kind == "inlineStr":
-                value = _text(c.find("m:is", _NS))
-            elif v is None:
-                value = None
-            elif kind == "s":
-                value = shared[int(v.text)]
-            elif kind == "b":
-                value = "true" if v.text == "1" else "false"
-            elif kind in (None, "n") and int(c.get("s", 0)) in dates:
-                value = _date(v.text)
-            else:
-                value = v.text
-            cells[_column_index(c.get("r", "A"))] = value
-        width = max(cells) + 1 if cells else 0
-        rows.append([cells.get(i) for i in range(width)])
-    return rows
-
-
-def _decode(required: Sequence[str]):
+        with z.open(path) as part:
+            for row in _elements(part, "row"):
+                cells = {_column_index(c.get("r", "A")): _cell(c, shared, dates) for c in row.findall("m:c", _NS)}
+                yield [cells.get(i) for i in range(max(cells, default=-1) + 1)]
+
+
+def _decode(required: Sequence[str], rows_per_batch: int = 10_000):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                rows = first_sheet_rows(bytes(content)) or [[]]
-                header = [str(h).strip() if h is not None else "" for h in rows[0]]
+                rows = first_sheet_rows(bytes(content))
+                header = [str(h).strip() if h is not None else "" for h in next(rows, [])]
                 missing = [c for c in required if c not in header]
                 if missing:
                     raise ValueError(f"{path} lacks required columns: {', '.join(missing)}")
-                records = []
-                for r in rows[1:]:
-                    rec = {name: (r[i] if i < len(r) else None) for i, name in enumerate(header)}
-                    records.append([path] + [rec.get(c) for c in CATALOG_COLUMNS])
-                yield pd.DataFrame(records, columns=["source_file"] + CATALOG_COLUMNS)
+                while True:
+                    records = []
+                    for r in islice(rows, rows_per_batch):
+                        rec = dict(zip(header, r))
+                        records.append([path] + [rec.get(c) for c in CATALOG_COLUMNS])
+                    yield pd.DataFrame(records, columns=["source_file"] + CATALOG_COLUMNS)
+                    if len(records) < rows_per_batch:
+                        break
     return run
 
 
