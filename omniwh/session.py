@@ -18,6 +18,8 @@ DEFAULT_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, app_name: str = "omniwh",
                   shuffle_partitions: int | None = None,
@@ -74,8 +76,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     The rows and their split into partitions are fixed from then on, so several
     later steps can read them without repeating the work, and a lost executor
-    costs only its running tasks.
+    costs only its running tasks. The table takes the place of the rows shuffled for
+    it, whose files go at once.
     """
-    path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
