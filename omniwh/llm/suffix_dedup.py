@@ -224,7 +224,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                   .coalesce(1).sortWithinPartitions("part", *key).drop("part")
                   .mapInArrow(_seams(min_words, firsts), _FOUND))
     spans = found.where("repeat is not null").union(seams).select("doc_id", "repeat", "start", "stop")
-    windows = found.where("repeat is null and part is null").select("key", F.struct("doc_id", "start").alias("at"))
+    # dealt by key once, for both the ends and the windows that meet them
+    windows = found.where("repeat is null and part is null").select("key", F.struct("doc_id", "start").alias("at")).repartition("key")
     ends = windows.groupBy("key").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first != last")
     kinds = [F.when(F.col("at") != F.col("first"), True), F.when(F.col("at") != F.col("last"), False)]
     further = (windows.join(ends, "key")
