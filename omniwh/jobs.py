@@ -641,13 +641,13 @@ def search_products(spark, source_dir, q="sneak", limit=50, warehouse_dir=None)
 def terminal_directory(spark, source_dir, store_id="POS001", q=None) -> DataFrame:
     """The till's terminal list for one store: terminals seen on its receipts."""
     from omniwh.plans import pos
-    return pos.directory(Extracts(spark, source_dir).pos_receipts, "terminal", store_id, q)
+    return pos.directory(Extracts(spark, source_dir).pos_receipts, "terminal_id", None, "store_id", store_id, q)
 
 
 def cashier_directory(spark, source_dir, store_id="POS001", q=None) -> DataFrame:
     """The till's cashier list for one store: cashiers seen on its receipts."""
     from omniwh.plans import pos
-    return pos.directory(Extracts(spark, source_dir).pos_receipts, "cashier", store_id, q)
+    return pos.directory(Extracts(spark, source_dir).pos_receipts, "cashier_id", None, "store_id", store_id, q)
 
 
 def entity_directory(spark, source_dir, q="an") -> DataFrame:

@@ -400,39 +400,19 @@ def search_products(products: DataFrame, q: str | None = "sneak", limit: int = 5
     ).orderBy(F.col("name").asc_nulls_last(), "product_id").limit(limit)
 
 
-# Column names tried, in order, for an entity's id, display name and store.
-def _id_candidates(kind: str) -> list[str]:
-    return [f"{kind}_id", f"{kind}_code", "id", "code"]
+def directory(df: DataFrame, id_col: str, name_col: str | None = None, store_col: str | None = None,
+              store_id: str | None = None, q: str | None = None) -> DataFrame:
+    """(id, name) list of the stores, terminals, cashiers or customers in a table, by name then id.
 
-
-def _name_candidates(kind: str) -> list[str]:
-    return ["name", f"{kind}_name", "display_name", "label", "description"]
-
-
-STORE_CANDIDATES = ["store_id", "store", "store_code", "outlet_id", "branch_id"]
-
-
-def directory(df: DataFrame, kind: str, store_id: str | None = None,
-              q: str | None = None) -> DataFrame:
-    """(id, name) list of stores, terminals, cashiers or customers, by name then id.
-
-    Whatever the table calls its columns, the id, name and store columns are
-    found by name; a missing or blank name falls back to the id. The store
-    filter applies only when the table has a store column; ``q`` keeps rows
-    whose lower-cased name or id contains it.
+    A missing or blank name falls back to the id. The store filter applies only with a
+    ``store_col``; ``q`` keeps rows whose lower-cased name or id contains it.
     """
-    from omniwh.operators.conform import conform_columns, first_present
-
-    spec = {"id": (_id_candidates(kind), None, "string"),
-            "name": (_name_candidates(kind), None, "string")}
-    has_store = first_present(df, STORE_CANDIDATES) is not None
-    if has_store:
-        spec["store"] = (STORE_CANDIDATES, None, "string")
-    rows = conform_columns(df, spec).where(F.col("id").isNotNull())
-    if store_id is not None and has_store:
-        rows = rows.where(F.col("store") == F.lit(store_id))
-    rows = rows.select("id", F.when(blank("name"), F.col("id")).otherwise(ustrip("name"))
-                       .alias("name")).distinct()
+    rows = df.where(F.col(id_col).isNotNull())
+    if store_id is not None and store_col is not None:
+        rows = rows.where(F.col(store_col) == F.lit(store_id))
+    key = F.col(id_col).cast("string")
+    name = F.when(~blank(name_col), ustrip(name_col)).otherwise(key) if name_col else key
+    rows = rows.select(key.alias("id"), name.alias("name")).distinct()
     if q is not None and q.strip():
         needle = F.lit(q.strip().lower())
         rows = rows.where(F.lower("name").contains(needle) | F.lower("id").contains(needle))

@@ -288,19 +288,28 @@ def test_channel_dimension_fails_on_an_unknown_name(spark):
         dimensions.dim_channel(good, bad).collect()
 
 
-def test_directory_finds_columns_by_name(spark):
+def test_columns_are_found_under_any_of_their_names(spark):
+    from omniwh.operators.conform import conform_columns
+    rows = spark.createDataFrame([("7", "x", None), (None, "y", "z")], "Amount string, code string, extra string")
+    got = conform_columns(rows, {"id": (["sku", "code"], None, "string"), "amount": (["amount"], 0, "int"),
+                                 "store": (["store_id"], "none", "string")})
+    assert got.dtypes == [("id", "string"), ("amount", "int"), ("store", "string")]
+    assert [(r.id, r.store) for r in got.collect()] == [("x", "none"), ("y", "none")] and got.first().amount == 7
+
+
+def test_directory_of_any_table(spark):
     # Store, terminal and cashier rows below are made up for the test.
     stores = spark.createDataFrame([("S1", "Mid Valley"), ("S2", None)],
                                    "store_code string, label string")
-    assert [tuple(r) for r in pos.directory(stores, "store").collect()] == [
+    assert [tuple(r) for r in pos.directory(stores, "store_code", "label").collect()] == [
         ("S1", "Mid Valley"), ("S2", "S2")]
     terminals = spark.createDataFrame([("T1", "S1", " Till one "), ("T2", "S2", "Till two")],
                                       "terminal_id string, outlet_id string, name string")
-    assert [tuple(r) for r in pos.directory(terminals, "terminal", store_id="S1").collect()] == [
+    assert [tuple(r) for r in pos.directory(terminals, "terminal_id", "name", "outlet_id", store_id="S1").collect()] == [
         ("T1", "Till one")]
     cashiers = spark.createDataFrame([("C1", "Ana"), ("C2", "Bo")],
                                      "id string, display_name string")
-    assert [r.id for r in pos.directory(cashiers, "cashier", store_id="S1", q="AN").collect()] == [
+    assert [r.id for r in pos.directory(cashiers, "id", "display_name", store_id="S1", q="AN").collect()] == [
         "C1"]
 
 
