@@ -83,10 +83,11 @@ class ChangeLog:
                 "_batch", F.lit(None).cast("long"))
         return self.spark.read.parquet(*paths)
 
-    def current(self, schema, keys: list[str], before_batch: int | None = None) -> DataFrame:
-        """The latest row per key across all committed batches."""
+    def current(self, schema, keys: list[str], before_batch: int | None = None,
+                columns: list[str] | None = None) -> DataFrame:
+        """The latest row per key across all committed batches, with all or only some ``columns``."""
         rows = self.rows(schema, before_batch)
-        cols = [c for c in rows.columns if c not in keys and c != "_batch"]
+        cols = columns or [c for c in rows.columns if c not in keys and c != "_batch"]
         g = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("_batch")).alias("_r"))
         return g.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
@@ -100,10 +101,3 @@ class ChangeLog:
         """Snapshot the latest row per key through ``batch_id``, range-sorted by key."""
         current = self.current(schema, keys, batch_id + 1)
         self._snapshot(current.repartitionByRange(*keys).sortWithinPartitions(*keys), batch_id)
-
-    def compact_sums(self, schema, keys: list[str], values: list[str], batch_id: int) -> None:
-        """Snapshot the per-key sums of ``values`` through ``batch_id``."""
-        rows = self.rows(schema, batch_id + 1)
-        sums = rows.groupBy(*keys).agg(
-            *[F.sum(v).cast(rows.schema[v].dataType).alias(v) for v in values])
-        self._snapshot(sums, batch_id)

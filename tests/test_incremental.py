@@ -104,6 +104,15 @@ def test_stream_equals_batch_without_reading_its_output(spark, tables, scratch,
     assert sorted(map(tuple, sink.revenue_daily_by_channel().collect())) == sorted(map(tuple, daily.collect()))
 
 
+def test_stream_folds_orders_without_python(spark, tables, scratch):
+    from omniwh.streaming.orders import order_change_stream, read_order_streams
+    for name, df in (("o", tables[0]), ("r", tables[1])):
+        df.limit(1).write.parquet(f"{scratch}/{name}")
+    changes = order_change_stream(*read_order_streams(spark, f"{scratch}/o", f"{scratch}/r"), *tables[2:])
+    plan = changes._jdf.queryExecution().analyzed().toString()
+    assert changes.isStreaming and "Aggregate" in plan and "Pandas" not in plan
+
+
 def test_sales_without_a_customer_are_spread(spark, tables):
     rows = [receipt(f"R{k}", 1, "COMPLETED", 1, [None, "WALKIN"][k % 2]) for k in range(2000)]
     versions = facts.receipt_versions(spark.createDataFrame(rows, RAW["pos_receipts"]))
