@@ -113,6 +113,18 @@ def test_stream_folds_orders_without_python(spark, tables, scratch):
     assert changes.isStreaming and "Aggregate" in plan and "Pandas" not in plan
 
 
+def test_revenue_follows_orders_through_snapshots(spark, scratch):
+    from omniwh.streaming.orders import OrderStreamSink, _ORDER_ROW
+    sink = OrderStreamSink(spark, scratch, compact_every=2)
+    row = lambda key, day, total: (key, "lazada", None, None, at(24 * day), "PAID", "MYR", decimal.Decimal(total), *[None] * 4)
+    batches = [[row("A", 0, 5), row("B", 0, 7)], [row("A", 1, 6)], [row("B", 1, 1), row("C", 2, 2)]]
+    for n, rows in enumerate([*batches, batches[-1]]):  # the last batch is replayed
+        sink(spark.createDataFrame(rows, _ORDER_ROW), min(n, 2))
+    assert [(r.order_date.day, r.revenue) for r in sink.revenue_daily_by_channel().collect()] == [(2, 7), (3, 2)]
+    read = sink.revenue_daily_by_channel()._jdf.queryExecution().executedPlan().toString()
+    assert "order_total_gross" in read and "shipping_fee" not in read
+
+
 def test_sales_without_a_customer_are_spread(spark, tables):
     rows = [receipt(f"R{k}", 1, "COMPLETED", 1, [None, "WALKIN"][k % 2]) for k in range(2000)]
     versions = facts.receipt_versions(spark.createDataFrame(rows, RAW["pos_receipts"]))
