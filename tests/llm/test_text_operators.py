@@ -218,6 +218,20 @@ def test_vector_links_equal_all_pairs(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i and found[i].kept for i, _ in odd)
 
 
+def test_vectors_meet_in_tiles_without_a_shuffle(spark, monkeypatch):
+    from omniwh.llm import vector_dedup
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(300, 12))
+    x = np.concatenate([base, base[:200] + rng.normal(size=(200, 12)) * 0.1, base[:50]])  # made-up near and exact copies
+    vectors = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    whole = sorted(map(tuple, vector_groups(vectors).collect()))
+    monkeypatch.setattr(vector_dedup, "BLOCK", 40)
+    assert sorted(map(tuple, vector_groups(vectors).collect())) == whole and sum(r[1] for r in whole) >= 100
+    classes = vectors.selectExpr("vec_id", "1L as copies", "embedding as vector")
+    plan = vector_dedup._links(classes, 12, 550, 0.95)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Exchange" not in plan
+
+
 def test_quality_statistics_equal_plain_counts(docs, rows):
     found = {r.doc_id: r for r in quality_filter(docs).collect()}
     for i, text, *_ in rows:
