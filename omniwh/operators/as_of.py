@@ -30,7 +30,8 @@ def join_as_of(events: DataFrame, spans: DataFrame, keys: Sequence[str], at: str
 
     All events lie between the times ``first`` and ``last``. Keys are joined month by month, so an
     event meets the few versions of its month, however long the key's history, and the events
-    of a very frequent key are spread over as many join keys as there are months.
+    of a very frequent key are spread over as many join keys as there are months. Spans are never
+    broadcast: a short table of them grows by the months that each is valid in.
     """
     month = lambda c: F.trunc(utc_day(c), "month")
     begin, end = F.lit(first), F.lit(last)
@@ -44,4 +45,4 @@ def join_as_of(events: DataFrame, spans: DataFrame, keys: Sequence[str], at: str
         same = same & (F.col(k) == F.col(f"_{k}"))
     inside = (F.col("valid_from").isNull() | (F.col(at) >= F.col("valid_from"))) & (
         F.col("valid_to").isNull() | (F.col(at) < F.col("valid_to")))
-    return events.join(held, same & inside, "left").select(*events.columns, "value")
+    return events.join(held.hint("merge"), same & inside, "left").select(*events.columns, "value")

@@ -30,6 +30,14 @@ def test_value_valid_at_an_instant(spark):
     assert [r.value for r in got] == [5, 5, 5, 7, 7, 3, None, None]
 
 
+def test_spans_are_not_broadcast_however_few(spark):
+    spans = spark.createDataFrame([("a", None, None, 1)], "k string, valid_from timestamp, valid_to timestamp, value int")
+    events = spark.createDataFrame([("a", ts(2025, 1, 1)), ("b", ts(2025, 2, 1))], "k string, at timestamp")
+    found = join_as_of(events, spans, ["k"], "at", ts(2020, 1, 1), ts(2025, 12, 31))
+    assert sorted(r.value or 0 for r in found.collect()) == [0, 1]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_margin_bears_the_cost_of_the_day(spark):
     items = spark.createDataFrame(
         [("P1", "shopee", "L1", D(2), D(20), D(6), ts(2025, 1, 5)), ("P1", "shopee", "L1", None, D(0), D(0), ts(2025, 1, 6)),
