@@ -126,12 +126,20 @@ def stock_spans(dim_product_df: DataFrame, deltas: DataFrame, start, end) -> Dat
         (total - F.col("delta")).cast(QTY).alias("opening_qty"), total.cast(QTY).alias("stock_qty"))
 
 
-def fact_inventory(dim_product_df: DataFrame, deltas: DataFrame, start, end) -> DataFrame:
+def fact_inventory(dim_product_df: DataFrame, deltas: DataFrame, start, end, by_month: bool = False) -> DataFrame:
     """Daily stock of every product over [start, end]: :func:`stock_spans` with one row per day.
 
-    The dense product x day rows are generated from the spans without a shuffle.
+    The dense product x day rows are generated from the spans without a shuffle. With
+    ``by_month``, each month's spans are brought together first, for a table stored by month.
     """
-    return stock_spans(dim_product_df, deltas, start, end).select(
+    spans = stock_spans(dim_product_df, deltas, start, end)
+    if by_month:
+        month = lambda day: F.trunc(day, "month")
+        spans = (spans.withColumn("month", F.explode(F.sequence(month("from_day"), month("to_day"), F.expr("interval 1 month"))))
+                      .select("month", "master_product_code", "stock_qty", F.greatest("from_day", "month").alias("from_day"),
+                              F.least("to_day", F.last_day("month")).alias("to_day"))
+                      .hint("rebalance", "month"))
+    return spans.select(
         F.explode(F.sequence("from_day", "to_day")).alias("snapshot_date"),
         "master_product_code", "stock_qty")
 

@@ -59,15 +59,15 @@ def strip_partition_columns(df: DataFrame | None) -> DataFrame | None:
     return df.drop("order_month", "snapshot_month")
 
 
-def write_table(store: WarehouseStore, table: str, df: DataFrame) -> DataFrame:
+def write_table(store: WarehouseStore, table: str, df: DataFrame, by_month: bool = False) -> DataFrame:
     """Write a version of ``table`` in the layout that every job expects; returns the stored rows.
 
     Rows of a month are brought together first, large months in several tasks,
-    so that each task writes few files.
+    so that each task writes few files; ``by_month`` says that ``df`` has them so already.
     """
     month = PARTITIONS.get(table)
     df = partition_columns(table, df)
-    store.write(table, df.hint("rebalance", month) if month else df, month)
+    store.write(table, df.hint("rebalance", month) if month and not by_month else df, month)
     return store.read(table)
 
 
@@ -154,7 +154,7 @@ def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, now
         sold = inventory.daily_units_sold(loaded["fact_order_items"], orders, *window)
         moved = inventory.daily_stock_movements(wh.src.pos_stock_moves, bridge, *window)
         return inventory.fact_inventory(loaded["dim_product"],
-                                        inventory.daily_stock_deltas(sold, moved), *window)
+                                        inventory.daily_stock_deltas(sold, moved), *window, by_month=True)
 
     for table, *_ in TABLE_RULES:
         keys, sk, table_rules = rules[table]
@@ -163,7 +163,7 @@ def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, now
         if stored is not None and table in PARTITIONS:
             written = replace_months(store, table, merged, changed_months(table, stored, merged))
         else:
-            written = write_table(store, table, merged)
+            written = write_table(store, table, merged, by_month=table == "fact_inventory")
         counts.append((table, written.count()))
         loaded[table] = strip_partition_columns(written)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -99,10 +99,10 @@ class Warehouse:
         return inventory.daily_stock_deltas(self.daily_units_sold(start, end),
                                             self.daily_stock_movements(start, end))
 
-    def fact_inventory(self, start=None, end=None) -> DataFrame:
+    def fact_inventory(self, start=None, end=None, by_month: bool = False) -> DataFrame:
         start, end = self.stock_window(start, end)
         return inventory.fact_inventory(self.dim_product, self.daily_stock_deltas(start, end),
-                                        start, end)
+                                        start, end, by_month)
 
     def stock_spans(self, start=None, end=None) -> DataFrame:
         start, end = self.stock_window(start, end)

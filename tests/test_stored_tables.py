@@ -132,3 +132,15 @@ def test_workbook_dates_and_missing_columns(tmp_path, spark):
     assert (row.master_product_code, str(row.created_at)[:16], float(row.base_cost)) == ("007", "2025-01-01 12:00", 12.5)
     with pytest.raises(Exception, match="lacks required columns: brand"):
         read_catalog_workbooks(spark, str(tmp_path), ["brand"]).collect()
+
+
+def test_stock_meets_by_month_before_it_has_a_row_a_day(spark):
+    from omniwh.plans.inventory import fact_inventory
+    products = spark.sql("""select * from values ('A', 5.000BD, timestamp'2025-01-20 00:00:00'), ('B', 1.000BD, null)
+                            as t(master_product_code, starting_inventory, created_at)""")
+    deltas = spark.sql("select * from values ('A', date'2025-01-31', 2.000BD), ('B', date'2025-02-01', -1.000BD) as t(master_product_code, day, delta)")
+    days = fact_inventory(products, deltas, "2025-01-01", "2025-03-02")
+    placed = fact_inventory(products, deltas, "2025-01-01", "2025-03-02", by_month=True)
+    assert sorted(placed.collect()) == sorted(days.collect()) and days.count() == 61 + 42
+    plan = placed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("sequence(from_day") < plan.index("RebalancePartitions")  # the plan lists its last step first
