@@ -249,12 +249,13 @@ def fact_order_items(lines: DataFrame, fact_orders_df: DataFrame, bridge: DataFr
     ``with_order_ts`` the order time is kept, so day-based reports need no
     second join to the order fact, and with ``with_listing`` the line's product_id.
     """
-    orders = fact_orders_df.select("order_id", "channel", "order_ts")
+    orders = fact_orders_df.select("order_id", F.col("channel").alias("_channel"), "order_ts")
     listing = bridge.select("channel", "product_id", "master_product_code",
                             F.coalesce(F.col("cost_native"), F.lit(0).cast(MONEY))
                             .alias("unit_cost"))
-    kept = (lines.join(orders, ["order_id", "channel"])
-                 .join(listing, ["channel", "product_id"]))
+    # Orders come last and by their id alone, so that the lines of an order stay together for the aggregate.
+    same_channel = F.coalesce(F.col("channel") == F.col("_channel"), F.lit(False))
+    kept = lines.join(listing, ["channel", "product_id"]).join(orders, "order_id").where(same_channel)
     zero = F.lit(0)
     qty = F.coalesce(F.col("qty"), zero)
     revenue = ((F.coalesce(F.col("price"), zero) - F.coalesce(F.col("discount"), zero)) * qty) \

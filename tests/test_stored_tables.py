@@ -144,3 +144,16 @@ def test_stock_meets_by_month_before_it_has_a_row_a_day(spark):
     assert sorted(placed.collect()) == sorted(days.collect()) and days.count() == 61 + 42
     plan = placed._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("sequence(from_day") < plan.index("RebalancePartitions")  # the plan lists its last step first
+
+
+def test_lines_of_an_order_are_shuffled_once(spark):
+    from omniwh.plans.facts import fact_order_items
+    lines = spark.sql("""select * from values ('L1', 'pos', 'O', 'P', 2, 3.00BD, 1.00BD), ('L2', 'lazada', 'O', 'P', 2, 3.00BD, 1.00BD),
+                         ('L3', null, 'O', 'P', 2, 3.00BD, 1.00BD)
+                         as t(line_ref, channel, order_id, product_id, qty, price, discount)""")
+    orders = spark.sql("select * from values ('O', 'pos', timestamp'2025-01-01 00:00:00'), ('N', null, null) as t(order_id, channel, order_ts)")
+    bridge = spark.sql("select explode(array('pos', 'lazada')) as channel, 'P' as product_id, 'M' as master_product_code, 1.00BD as cost_native")
+    fact = fact_order_items(lines, orders.hint("merge"), bridge)
+    assert [(r.channel, r.revenue_net, r.margin) for r in fact.collect()] == [("pos", 4, 2)]
+    plan = fact._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange hashpartitioning") == 2  # lines and orders
