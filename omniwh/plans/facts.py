@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from omniwh.functions import ustrip
+from omniwh.functions import ustrip, utc_day
 from omniwh.operators.versions import latest, version_order
 from omniwh.schemas import MONEY
 
@@ -186,15 +186,17 @@ def first_order_times(orders: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def fact_orders(orders: DataFrame, receipts: DataFrame, accounts: DataFrame,
-                stores: DataFrame) -> DataFrame:
+                stores: DataFrame, by_id: bool = False) -> DataFrame:
     """One current row per marketplace order and till receipt.
 
     status, currency and amounts come from the latest version; order_ts and
     channel from the first; the customer (store) is the id of the latest
     version whose id is known. Exact repeats of a version change nothing.
+    With ``by_id``, versions meet in ranges of order ids, so that sorting the orders by id
+    shuffles nothing more.
     """
     resolved = resolve_versions(order_versions(orders, receipts), accounts, stores)
-    return fact_orders_from_state(version_state(resolved))
+    return fact_orders_from_state(version_state(resolved.repartitionByRange("order_id") if by_id else resolved))
 
 
 def resolve_customer_keys(orders: DataFrame, receipts: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -215,9 +217,12 @@ def resolve_customer_keys(orders: DataFrame, receipts: DataFrame, accounts: Data
 LINE_VALUES = ("channel", "order_id", "product_id", "qty", "price", "discount", "shipping_fee", "tax")
 
 
-def current_order_items(items: DataFrame) -> DataFrame:
-    """Ids and values of marketplace lines at their newest version per item_id."""
-    return latest(items, ["item_id"], "updated_at", columns=LINE_VALUES)
+def current_order_items(items: DataFrame, columns: Sequence[str] = LINE_VALUES) -> DataFrame:
+    """Ids and values of marketplace lines at their newest version per item_id.
+
+    The first few of ``LINE_VALUES`` as ``columns`` pick the same versions with less to shuffle.
+    """
+    return latest(items, ["item_id"], "updated_at", columns=columns)
 
 
 def sale_lines(items: DataFrame, receipt_lines: DataFrame) -> DataFrame:
@@ -228,9 +233,7 @@ def sale_lines(items: DataFrame, receipt_lines: DataFrame) -> DataFrame:
     Marketplace lines are taken at their newest version. Repeats of till lines stay:
     the line fact keeps one line per order and product anyway.
     """
-    market = current_order_items(items).select(
-        F.col("item_id").alias("line_ref"), "channel", "order_id", "product_id",
-        "qty", "price", "discount")
+    market = current_order_items(items, LINE_VALUES[:6]).withColumnRenamed("item_id", "line_ref")
     till = receipt_lines.select(
         F.col("line_id").alias("line_ref"), F.lit("pos").alias("channel"),
         F.col("receipt_id").alias("order_id"), "product_id", "qty",
@@ -239,7 +242,8 @@ def sale_lines(items: DataFrame, receipt_lines: DataFrame) -> DataFrame:
 
 
 def fact_order_items(lines: DataFrame, fact_orders_df: DataFrame, bridge: DataFrame,
-                     with_order_ts: bool = False, with_listing: bool = False) -> DataFrame:
+                     with_order_ts: bool = False, with_listing: bool = False,
+                     by_month: bool = False) -> DataFrame:
     """Order-line fact per (order_id, master product) with net revenue, cost and margin.
 
     ``lines`` is the output of :func:`sale_lines`. A line counts only if its
@@ -248,6 +252,8 @@ def fact_order_items(lines: DataFrame, fact_orders_df: DataFrame, bridge: DataFr
     with the greatest line reference wins; nothing is summed. With
     ``with_order_ts`` the order time is kept, so day-based reports need no
     second join to the order fact, and with ``with_listing`` the line's product_id.
+    With ``by_month``, the lines of a month are brought together, for a table stored by month,
+    before they have the amounts that follow from their other columns.
     """
     orders = fact_orders_df.select("order_id", F.col("channel").alias("_channel"), "order_ts")
     listing = bridge.select("channel", "product_id", "master_product_code",
@@ -261,18 +267,16 @@ def fact_order_items(lines: DataFrame, fact_orders_df: DataFrame, bridge: DataFr
     revenue = ((F.coalesce(F.col("price"), zero) - F.coalesce(F.col("discount"), zero)) * qty) \
         .cast(MONEY)
     cost = (F.col("unit_cost") * qty).cast(MONEY)
-    row = F.struct(
-        F.col("channel"), F.col("qty"), F.col("price"), F.col("discount"),
-        revenue.alias("revenue_net"), cost.alias("cost"),
-        (revenue - cost).cast(MONEY).alias("margin"), F.col("order_ts"),
-        *[F.col("product_id")] * with_listing)
+    values = ["channel", "qty", "price", "discount", "cost", "order_ts", *["product_id"] * with_listing]
+    row = F.struct(*[cost.alias(c) if c == "cost" else F.col(c) for c in values])
     g = kept.groupBy("order_id", "master_product_code").agg(
         F.max(F.struct(F.col("line_ref"), row.alias("row")))["row"].alias("r"))
+    found = g.select("order_id", "master_product_code", *[F.col(f"r.{c}").alias(c) for c in values])
+    if by_month:
+        found = found.withColumn("order_month", F.trunc(utc_day("order_ts"), "month")).hint("rebalance", "order_month")
     extra = ["order_ts"] * with_order_ts + ["product_id"] * with_listing
-    return g.select("order_id", "master_product_code",
-                    *[F.col(f"r.{c}").alias(c) for c in
-                      ["channel", "qty", "price", "discount", "revenue_net", "cost", "margin",
-                       *extra]])
+    return found.select("order_id", "master_product_code", "channel", "qty", "price", "discount",
+                        revenue.alias("revenue_net"), "cost", (revenue - F.col("cost")).cast(MONEY).alias("margin"), *extra)
 
 
 def fact_refunds(refunds: DataFrame, items: DataFrame, bridge: DataFrame,

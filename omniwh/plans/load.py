@@ -130,14 +130,15 @@ def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, now
     rules = {t: (keys, sk, r) for t, keys, sk, r in TABLE_RULES}
     window = None
 
-    def fresh_rows(table: str) -> DataFrame:
+    def fresh_rows(table: str, new: bool) -> DataFrame:
         nonlocal window
         if table in ("dim_channel", "dim_product", "dim_store", "dim_customer"):
             return getattr(wh, table)
         if table == "bridge_products":
             return wh.bridge
         if table == "fact_orders":
-            return wh.fact_orders
+            src = wh.src
+            return facts.fact_orders(src.marketplace_orders, src.pos_receipts, src.shopper_accounts, src.pos_stores, by_id=new)
         orders = loaded["fact_orders"]
         if window is None:
             window = inventory.stock_window(orders, stock_start, stock_end)
@@ -147,7 +148,7 @@ def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, now
             return dimensions.fx_rates(orders, *window)
         bridge = loaded["bridge_products"]
         if table == "fact_order_items":
-            return facts.fact_order_items(wh.sale_lines, orders, bridge, True)
+            return facts.fact_order_items(wh.sale_lines, orders, bridge, True, by_month=new)
         if table == "fact_refunds":
             return facts.fact_refunds(wh.src.marketplace_refunds, wh.src.marketplace_order_items,
                                       bridge, orders)
@@ -159,11 +160,11 @@ def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, now
     for table, *_ in TABLE_RULES:
         keys, sk, table_rules = rules[table]
         stored = strip_partition_columns(store.read(table))
-        merged = _merge(table, stored, fresh_rows(table), keys, sk, table_rules, window)
+        merged = _merge(table, stored, fresh_rows(table, stored is None), keys, sk, table_rules, window)
         if stored is not None and table in PARTITIONS:
             written = replace_months(store, table, merged, changed_months(table, stored, merged))
         else:
-            written = write_table(store, table, merged, by_month=table == "fact_inventory")
+            written = write_table(store, table, merged, by_month=table in ("fact_order_items", "fact_inventory"))
         counts.append((table, written.count()))
         loaded[table] = strip_partition_columns(written)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -1,5 +1,6 @@
 """Stored tables survive failed writes and the jobs that share them; readers reject or follow odd input."""
 
+import datetime as dt
 import zipfile
 
 import pytest
@@ -157,3 +158,40 @@ def test_lines_of_an_order_are_shuffled_once(spark):
     assert [(r.channel, r.revenue_net, r.margin) for r in fact.collect()] == [("pos", 4, 2)]
     plan = fact._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
     assert plan.count("Exchange hashpartitioning") == 2  # lines and orders
+
+
+def test_orders_folded_by_id_are_sorted_without_another_shuffle(spark):
+    from omniwh.plans.facts import fact_orders
+    at = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [{"order_id": f"O{n % 7}", "channel": "lazada", "buyer_id": f"C{n % 3}", "created_at": at, "status": f"S{n}",
+             "updated_at": at + dt.timedelta(hours=n), "ingested_at": at + dt.timedelta(hours=n)} for n in range(20)]
+    orders = spark.createDataFrame([tuple(r.get(c) for c in RAW["marketplace_orders"].names) for r in rows], RAW["marketplace_orders"])
+    accounts = spark.createDataFrame([("C1", "lazada", *[None] * 6)], RAW["shopper_accounts"])
+    rest = spark.createDataFrame([], RAW["pos_receipts"]), accounts, spark.createDataFrame([], RAW["pos_stores"])
+    by_id = fact_orders(orders, *rest, by_id=True).orderBy("order_id")
+    assert by_id.collect() == fact_orders(orders, *rest).orderBy("order_id").collect()
+    assert [r.status for r in by_id.collect()] == ["S14", "S15", "S16", "S17", "S18", "S19", "S13"]
+    plan = by_id._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning(order_id" not in plan
+
+
+def test_lines_meet_by_month_before_they_have_derived_amounts(spark):
+    from omniwh.plans.facts import fact_order_items
+    lines = spark.sql("""select * from values ('L1', 'pos', 'O', 'P', 2BD, 3.00BD, 1.00BD), ('L2', 'pos', 'N', 'P', -1BD, 5.00BD, null)
+                         as t(line_ref, channel, order_id, product_id, qty, price, discount)""")
+    orders = spark.sql("""select * from values ('O', 'pos', timestamp'2025-01-01 00:00:00'), ('N', 'pos', timestamp'2025-02-01 00:00:00')
+                          as t(order_id, channel, order_ts)""")
+    bridge = spark.sql("select 'pos' as channel, 'P' as product_id, 'M' as master_product_code, 1.50BD as cost_native")
+    placed = fact_order_items(lines, orders, bridge, True, by_month=True)
+    assert sorted(placed.collect()) == sorted(fact_order_items(lines, orders, bridge, True).collect())
+    assert sorted((r.order_id, r.revenue_net, r.cost, r.margin) for r in placed.collect()) == [("N", -5, -1.5, -3.5), ("O", 4, 3, 1)]
+    plan = placed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("AS margin") < plan.index("RebalancePartitions") and plan.count("AS margin") == 1
+
+
+def test_sale_lines_shuffle_only_what_they_return(spark):
+    from omniwh.plans.facts import sale_lines
+    lines = sale_lines(*[spark.createDataFrame([], RAW[t]) for t in ("marketplace_order_items", "pos_receipt_lines")])
+    assert lines.columns == ["line_ref", "channel", "order_id", "product_id", "qty", "price", "discount"]
+    plan = lines._jdf.queryExecution().analyzed().toString()
+    assert "struct(channel" in plan and "tax, tax" not in plan
