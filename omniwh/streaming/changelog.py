@@ -14,7 +14,6 @@ batch reads stays bounded.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +30,11 @@ class ChangeLog:
         self._commits = f"{self.root}/_commits"
 
     def _commit(self, batch_id: int, path: str, kind: str) -> None:
-        self.spark.createDataFrame(
-            [(batch_id, path, dt.datetime.now(dt.timezone.utc), kind)], _COMMITS) \
-            .coalesce(1).write.mode("append").parquet(self._commits)
+        # built by Spark itself: a row from Python would start a Python worker for every batch
+        self.spark.range(0, 1, 1, 1).select(
+            F.lit(batch_id).cast("long").alias("batch_id"), F.lit(path).alias("path"),
+            F.current_timestamp().alias("committed_at"), F.lit(kind).alias("kind")) \
+            .write.mode("append").parquet(self._commits)
 
     def append(self, df: DataFrame, batch_id: int) -> None:
         path = f"{self.root}/batch={batch_id:010d}/attempt={uuid.uuid4().hex}"
