@@ -42,6 +42,10 @@ TABLE_RULES = [
 
 PARTITIONS = {"fact_orders": "order_month", "fact_order_items": "order_month",
               "fact_inventory": "snapshot_month"}
+
+# A task makes many days of stock out of each row it reads. It writes up to five years of months
+# at once, which takes far less memory than to hold and sort all those days.
+OPEN_MONTHS = {"fact_inventory": 60}
 INSERT_ONLY = {"dim_channel", "dim_date", "fx_rates"}
 
 
@@ -67,7 +71,8 @@ def write_table(store: WarehouseStore, table: str, df: DataFrame, by_month: bool
     """
     month = PARTITIONS.get(table)
     df = partition_columns(table, df)
-    store.write(table, df.hint("rebalance", month) if month and not by_month else df, month)
+    store.write(table, df.hint("rebalance", month) if month and not by_month else df, month,
+                OPEN_MONTHS.get(table, 0))
     return store.read(table)
 
 
@@ -75,7 +80,8 @@ def replace_months(store: WarehouseStore, table: str, df: DataFrame, months: lis
     """Write only ``months`` (dates) of a stored table anew, from ``df``; returns the stored rows."""
     month = PARTITIONS[table]
     rows = partition_columns(table, df).where(F.col(month).isin(months)) if months else df
-    store.replace_parts(table, rows.hint("rebalance", month) if months else rows, month, months)
+    store.replace_parts(table, rows.hint("rebalance", month) if months else rows, month, months,
+                        OPEN_MONTHS.get(table, 0))
     return store.read(table)
 
 

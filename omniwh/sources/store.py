@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _MANIFEST_SCHEMA = "table_name string, version int, path string, committed_at timestamp, parts array<string>"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 class WarehouseStore:
@@ -63,37 +64,45 @@ class WarehouseStore:
         base = f"{self.root}/{table}"
         return self.spark.read.option("basePath", base).parquet(*[f"{base}/{p}" for p in v[2]]).drop("version")
 
-    def write(self, table: str, df: DataFrame, partition_by: str | None = None) -> str:
+    def write(self, table: str, df: DataFrame, partition_by: str | None = None, open_files: int = 0) -> str:
         """Write a new version of ``table`` and commit it to the manifest.
 
         Every attempt has a folder of its own, so one that failed is never in the way.
+        A task sorts its rows by partition before it writes them. With ``open_files`` it writes to
+        up to that many partitions at once instead, and sorts only rows of any others.
         """
         path = self._new_folder(table, bool(partition_by))
         if partition_by:
-            self._commit(table, path, self._save(df, path, partition_by))
+            self._commit(table, path, self._save(df, path, partition_by, open_files))
         else:
             df.write.mode("errorifexists").parquet(path)
             self._commit(table, path, None)
         return path
 
-    def replace_parts(self, table: str, df: DataFrame, partition_by: str, values: list) -> None:
+    def replace_parts(self, table: str, df: DataFrame, partition_by: str, values: list, open_files: int = 0) -> None:
         """Commit a version in which ``df`` takes the place of the partitions with ``values``.
 
         All other partitions stay in the folders that they are in. Without values only the version changes.
+        ``open_files`` is that of :meth:`write`.
         """
         path = self._new_folder(table, True)
         names = {f"{partition_by}={v}" for v in values}
         kept = [p for p in self.versions()[table][2] or () if p.split("/")[1] not in names]
-        fresh = self._save(df, path, partition_by) if values else []
+        fresh = self._save(df, path, partition_by, open_files) if values else []
         self._commit(table, path if fresh else self.versions()[table][1], sorted(kept + fresh))
 
     def _new_folder(self, table: str, parts: bool) -> str:
         version = self.versions().get(table, (0,))[0] + 1
         return f"{self.root}/{table}/{'version=' * parts}v{version:05d}-{uuid.uuid4().hex[:12]}"
 
-    def _save(self, df: DataFrame, path: str, partition_by: str) -> list[str]:
+    def _save(self, df: DataFrame, path: str, partition_by: str, open_files: int) -> list[str]:
         """Write ``df`` and name the partition folders that this made, from the file listing alone."""
-        df.write.mode("errorifexists").partitionBy(partition_by).parquet(path)
+        before = self.spark.conf.get(_OPEN_FILES, "0")
+        self.spark.conf.set(_OPEN_FILES, str(max(open_files, int(before))))
+        try:
+            df.write.mode("errorifexists").partitionBy(partition_by).parquet(path)
+        finally:
+            self.spark.conf.set(_OPEN_FILES, before)
         version = path.rpartition("/")[2]
         files = [unquote(f) for f in self.spark.read.schema(df.schema).parquet(path).inputFiles()]
         if not files:  # an empty table still has columns

@@ -195,3 +195,25 @@ def test_sale_lines_shuffle_only_what_they_return(spark):
     assert lines.columns == ["line_ref", "channel", "order_id", "product_id", "qty", "price", "discount"]
     plan = lines._jdf.queryExecution().analyzed().toString()
     assert "struct(channel" in plan and "tax, tax" not in plan
+
+
+def test_stock_is_written_without_sorting_its_days_by_month(spark, scratch, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from omniwh.plans.load import write_table
+    setting, at_write, parquet = "spark.sql.maxConcurrentOutputFileWriters", {}, DataFrameWriter.parquet
+
+    def watched(self, path, *args, **kwargs):
+        at_write[path.removeprefix(scratch).split("/")[1]] = int(spark.conf.get(setting))
+        return parquet(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    store, before = WarehouseStore(spark, scratch), spark.conf.get(setting)
+    # 70 months in one task are more than it has open at once; a day without a date is kept too
+    days = spark.sql("""select explode(sequence(date'2020-01-15', date'2025-10-15', interval 1 month)) as snapshot_date,
+                        'A' as master_product_code, 1.000BD as stock_qty union all select null, 'B', null""").coalesce(1)
+    kept = write_table(store, "fact_inventory", days, by_month=True).drop("snapshot_month")
+    assert sorted(map(str, kept.collect())) == sorted(map(str, days.collect())) and kept.count() == 71
+    orders = spark.sql("select 'O' as order_id, timestamp'2025-01-01 00:00:00' as order_ts")
+    assert write_table(store, "fact_orders", orders).count() == 1
+    assert at_write["fact_inventory"] >= 36 and at_write["fact_orders"] == int(before) == int(spark.conf.get(setting))
