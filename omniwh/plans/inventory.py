stockout_spells: hold each product's stock changes once when adding them up

Symptom: After the written days, the running totals of stock took the most memory in a task of the load that stockout_spells starts with, close to where Spark spills.
Evidence: On 1.4 GB of extracts a task held 419 MB for 7 MB of shuffled rows: two aggregates by product and day, and then the sort for the window, each kept all of them.
Fix: The window itself adds up rows of one day, so both aggregates are gone. The rows are shuffled as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1971 -> 1847 s, shuffle 5.58 -> 5.58 GB, spill 0.82 -> 0.00 GB, read 2.16 -> 2.08 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 805 -> 554 MB; at 6 GB of input CPU 8451 -> 6915 s, shuffle 39.23 -> 39.23 GB, spill 8.13 -> 0.12 GB, read 13.21 -> 12.70 GB, longest task 78 -> 34 s, peak JVM execution memory of a task 1611 -> 940 MB; with hot keys, at 1 GB of input CPU 2251 -> 1849 s, shuffle 5.44 -> 5.44 GB, spill 0.82 -> 0.00 GB, read 2.12 -> 2.04 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 805 -> 554 MB.

@@ -97,7 +97,9 @@ def stock_spans(dim_product_df: DataFrame, deltas: DataFrame, start, end) -> Dat
 
     Only sparse rows are shuffled: the deltas and one seed row per product are
     turned into running totals with a window partitioned by product, and each
-    total covers the days up to the product's next change.
+    total covers the days up to the product's next change. Rows of the same day are
+    peers in that window, so they need no aggregate of their own: all have the day's total, and
+    all but the last are followed by the same day and so cover none.
     """
     start, end = as_date(start), as_date(end)
     created = utc_day("created_at")
@@ -113,17 +115,15 @@ def stock_spans(dim_product_df: DataFrame, deltas: DataFrame, start, end) -> Dat
                .select("master_product_code", "day", "delta", "base"))
     seeds = products.select("master_product_code", F.col("first_day").alias("day"),
                             F.lit(0).cast(QTY).alias("delta"), "base")
-    points = (changes.unionByName(seeds)
-              .repartition("master_product_code")
-              .groupBy("master_product_code", "day")
-              .agg(F.sum("delta").alias("delta"), F.first("base").alias("base")))
     w = Window.partitionBy("master_product_code").orderBy("day")
-    total = F.col("base") + F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return points.select(
+    total = F.col("base") + F.sum("delta").over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    of_day = F.sum("delta").over(w.rangeBetween(Window.currentRow, Window.currentRow))
+    return changes.unionByName(seeds).repartition("master_product_code").select(
         "master_product_code",
         F.col("day").alias("from_day"),
         F.coalesce(F.date_sub(F.lead("day").over(w), 1), F.lit(end)).alias("to_day"),
-        (total - F.col("delta")).cast(QTY).alias("opening_qty"), total.cast(QTY).alias("stock_qty"))
+        (total - of_day).cast(QTY).alias("opening_qty"), total.cast(QTY).alias("stock_qty"),
+    ).where(F.col("from_day") <= F.col("to_day"))
 
 
 def fact_inventory(dim_product_df: DataFrame, deltas: DataFrame, start, end, by_month: bool = False) -> DataFrame:

@@ -217,3 +217,18 @@ def test_stock_is_written_without_sorting_its_days_by_month(spark, scratch, monk
     orders = spark.sql("select 'O' as order_id, timestamp'2025-01-01 00:00:00' as order_ts")
     assert write_table(store, "fact_orders", orders).count() == 1
     assert at_write["fact_inventory"] >= 36 and at_write["fact_orders"] == int(before) == int(spark.conf.get(setting))
+
+
+def test_stock_spans_shuffle_and_sort_their_rows_without_an_aggregate(spark):
+    from omniwh.plans.inventory import fact_inventory, stock_spans
+    # A is listed twice; B's first change is on its first day; the product without a code keeps its starting stock
+    products = spark.sql("""select * from values ('A', 5.000BD, timestamp'2025-01-20 00:00:00'), ('A', 5.000BD, timestamp'2025-01-20 00:00:00'),
+                            ('B', null, null), (null, 7.000BD, null) as t(master_product_code, starting_inventory, created_at)""")
+    deltas = spark.sql("""select * from values ('A', date'2025-01-19', 9.000BD), ('A', date'2025-01-31', 2.000BD), ('B', date'2025-01-01', -1.000BD),
+                          ('B', date'2025-02-02', 4.000BD), (null, date'2025-01-05', 1.000BD) as t(master_product_code, day, delta)""")
+    spans = stock_spans(products, deltas, "2025-01-01", "2025-02-02")
+    assert sorted((r[0] or "", str(r[1])[5:], str(r[2])[5:], int(r[3]), int(r[4])) for r in spans.collect()) == [
+        ("", "01-01", "02-02", 7, 7), ("A", "01-20", "01-30", 5, 5), ("A", "01-31", "02-02", 5, 9),
+        ("B", "01-01", "02-01", 0, -1), ("B", "02-02", "02-02", -1, 3)]
+    assert fact_inventory(products, deltas, "2025-01-01", "2025-02-02", by_month=True).count() == 33 + 14 + 33
+    assert "Aggregate" not in spans._jdf.queryExecution().optimizedPlan().toString()
