refresh_inventory_window: bring spans of stock together by month instead of single days

Symptom: Storing and refreshing the stock table spilled to disk, and the refresh shuffled a row for every product and day.
Evidence: On 1.4 GB of extracts (6 cores, 5.4 GB of heap) the first write spilled 566 MB and the refresh shuffled 444 MB of days, up to 168 MB in a writing task.
Fix: The refresh brings the spans between two changes of stock together by month and makes the days from them when it writes; only stored days that stay are shuffled as days.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2024 -> 1972 s, shuffle 5.70 -> 5.32 GB, spill 0.69 -> 0.00 GB, read 1.81 -> 1.79 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 1107 -> 688 MB; at 6 GB of input CPU 7056 -> 6790 s, shuffle 37.83 -> 35.55 GB, spill 7.08 -> 0.23 GB, read 11.42 -> 11.13 GB, longest task 46 -> 41 s, peak JVM execution memory of a task 1174 -> 873 MB; with hot keys, at 1 GB of input CPU 1980 -> 1684 s, shuffle 5.48 -> 5.09 GB, spill 0.69 -> 0.00 GB, read 1.80 -> 1.77 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 1107 -> 688 MB.

@@ -128,7 +128,8 @@ def refresh_inventory_window(spark, source_dir, stored_start="2023-01-01",
     The stored table is written as a version in ``warehouse_dir`` (a new folder
     under the checkpoint folder by default); the refresh deletes the window's
     days, inserts the recomputed ones and writes the next version, which is
-    returned. Only the months that the window touches are read and written.
+    returned. Only the months that the window touches are read and written. Stored days that
+    stay and the spans behind the new ones are brought together by month, not the new days.
     """
     from omniwh.plans.load import replace_months, strip_partition_columns, write_table
     from omniwh.session import scratch_dir
@@ -141,9 +142,9 @@ def refresh_inventory_window(spark, source_dir, stored_start="2023-01-01",
     start, end = as_date(start), as_date(end)
     months = [dt.date(m // 12, m % 12 + 1, 1) for m in range(
         start.year * 12 + start.month - 1, end.year * 12 + end.month)]
-    before = store.read("fact_inventory").where(F.col("snapshot_month").isin(months))
-    refreshed = _refresh(strip_partition_columns(before), wh.dim_product, wh.daily_stock_deltas(start, end), start, end)
-    return strip_partition_columns(replace_months(store, "fact_inventory", refreshed, months))
+    before = store.read("fact_inventory").where(F.col("snapshot_month").isin(months)).hint("rebalance", "snapshot_month")
+    refreshed = _refresh(strip_partition_columns(before), wh.dim_product, wh.daily_stock_deltas(start, end), start, end, by_month=True)
+    return strip_partition_columns(replace_months(store, "fact_inventory", refreshed, months, by_month=True))
 
 
 # Reports -------------------------------------------------------------------

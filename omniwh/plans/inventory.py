@@ -207,7 +207,10 @@ def stock_on_last_day(dim_product_df: DataFrame, deltas: DataFrame, start, end)
 
 
 def refresh_inventory_window(stored: DataFrame, dim_product_df: DataFrame, deltas: DataFrame,
-                             start, end) -> DataFrame:
-    """The stored stock table with exactly the days of [start, end] recomputed."""
-    fresh = fact_inventory(dim_product_df, deltas, start, end)
+                             start, end, by_month: bool = False) -> DataFrame:
+    """The stored stock table with exactly the days of [start, end] recomputed.
+
+    ``by_month`` is that of :func:`fact_inventory`, for the recomputed days.
+    """
+    fresh = fact_inventory(dim_product_df, deltas, start, end, by_month)
     return replace_date_window(stored, fresh, "snapshot_date", as_date(start), as_date(end))

@@ -76,11 +76,14 @@ def write_table(store: WarehouseStore, table: str, df: DataFrame, by_month: bool
     return store.read(table)
 
 
-def replace_months(store: WarehouseStore, table: str, df: DataFrame, months: list) -> DataFrame:
-    """Write only ``months`` (dates) of a stored table anew, from ``df``; returns the stored rows."""
+def replace_months(store: WarehouseStore, table: str, df: DataFrame, months: list, by_month: bool = False) -> DataFrame:
+    """Write only ``months`` (dates) of a stored table anew, from ``df``; returns the stored rows.
+
+    ``by_month`` is that of :func:`write_table`.
+    """
     month = PARTITIONS[table]
     rows = partition_columns(table, df).where(F.col(month).isin(months)) if months else df
-    store.replace_parts(table, rows.hint("rebalance", month) if months else rows, month, months,
+    store.replace_parts(table, rows.hint("rebalance", month) if months and not by_month else rows, month, months,
                         OPEN_MONTHS.get(table, 0))
     return store.read(table)
 

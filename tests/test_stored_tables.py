@@ -232,3 +232,16 @@ def test_stock_spans_shuffle_and_sort_their_rows_without_an_aggregate(spark):
         ("B", "01-01", "02-01", 0, -1), ("B", "02-02", "02-02", -1, 3)]
     assert fact_inventory(products, deltas, "2025-01-01", "2025-02-02", by_month=True).count() == 33 + 14 + 33
     assert "Aggregate" not in spans._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_refresh_brings_spans_together_by_month_not_days(spark, small_dir, scratch, monkeypatch):
+    plans, replace = [], WarehouseStore.replace_parts
+    monkeypatch.setattr(WarehouseStore, "replace_parts", lambda self, table, df, *rest: (
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString()), replace(self, table, df, *rest))[1])
+    refreshed = jobs.refresh_inventory_window(spark, small_dir, "2025-01-01", "2025-03-31", "2025-02-10", "2025-03-20", scratch)
+    days = refreshed.groupBy("snapshot_date").count().orderBy("snapshot_date").collect()
+    assert [r[0] for r in days] == [dt.date(2025, 1, 1) + dt.timedelta(n) for n in range(90)]
+    assert refreshed.count() == refreshed.select("snapshot_date", "master_product_code").distinct().count()
+    stays, new = plans[0].split("RebalancePartitions")[1:]  # the plan lists its last step first
+    assert any("Filter" in line and "snapshot_date" in line for line in stays.split("Relation")[0].splitlines())
+    assert "explode(sequence(from_day" in stays and "explode(sequence(from_day" not in new
